@@ -41,7 +41,8 @@ def price_coverage(
     return (
         join_days(days, offered)
         .na.fill(0)
-        .withColumns({"verdict": verdict, "report_rows": F.col("plants") * F.greatest(rows, F.lit(1))})
+        .withColumn("verdict", verdict)
+        .withColumn("report_rows", F.col("plants") * F.greatest(rows, F.lit(1)))
     )
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from gridposition.functions.quantities import total
 from gridposition.market import CAPACITY, COMMITMENTS
 from gridposition.operators.calendar import by_day, with_day_number
-from gridposition.operators.groups import exact_medians, join_group
+from gridposition.operators.groups import join_group
+from gridposition.operators.medians import exact_medians, median_brackets
 from gridposition.operators.position import PLANT_DAY, both_feeds, daily_balances, stack_feeds
+from gridposition.storage.scratch import checkpoint, stage
 
 # Space, tab and no-break space.
-_PADDING = " \t "
+_PADDING = " \t\N{NO-BREAK SPACE}"
 
 
 def feed_quality_by_day(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
@@ -114,6 +116,17 @@ def capacity_gaps(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
 def reading_spikes(capacity: DataFrame, commitments: DataFrame, factor: float = 20) -> DataFrame:
     """Readings above ``factor`` times the exact median of their unit's positive readings."""
     unit = ["feed", "plant", "unit"]
-    readings = both_feeds(capacity, commitments).where(F.col("kwh") > 0).select(*unit, "ts", "kwh")
-    medians = exact_medians(readings, unit, "kwh").withColumnRenamed("median", "median_kwh")
-    return join_group(readings, medians, unit).where(F.col("kwh") > factor * F.col("median_kwh"))
+    kwh = F.col("kwh")
+    readings = both_feeds(capacity, commitments).where(kwh > 0).select(*unit, "ts", kwh)
+    low, is_suspect = F.col("low"), kwh > factor * F.col("low")
+    brackets = median_brackets(readings, unit, "kwh").where(F.col("peak") > factor * low)
+    deciding = checkpoint(
+        join_group(readings, stage(brackets, "brackets"), unit).where(
+            is_suspect | kwh.between(low, F.col("high"))
+        )
+    )
+    return (
+        join_group(deciding.where(is_suspect), exact_medians(deciding, unit, "kwh"), unit)
+        .where(kwh > factor * F.col("median"))
+        .select(*unit, "ts", kwh, F.col("median").alias("median_kwh"))
+    )

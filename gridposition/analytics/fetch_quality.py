@@ -74,7 +74,7 @@ def record_field_drift(commitment_replies: DataFrame, price_replies: DataFrame)
     replies = stack_feeds(commitments=commitment_replies, prices=price_replies)
     return (
         with_fault(spread(replies, "response_id"))
-        .select("feed", "fetched_at", F.when(F.isnull("fault"), F.col("body")).otherwise("{}").alias("body"))
+        .where(F.isnull("fault"))
         .select("feed", "fetched_at", F.inline(count_fields("body")))
         .groupBy("feed", "field_name", "json_type")
         .agg(

@@ -20,7 +20,7 @@ from gridposition.storage.scratch import checkpoint
 
 
 def market_daily_summary(nets: DataFrame) -> DataFrame:
-    """How long or short the fleet is each day; the concentration is the sellers' Herfindahl index."""
+    """How long or short the fleet is each day, and the Herfindahl index of its sellers."""
     net = F.col("net_kwh")
     surplus = total_above_zero(net)
     is_middle = F.abs(2 * F.col("row_no") - F.col("row_total") - 1) <= 1
@@ -48,7 +48,12 @@ def top_daily_trades(nets: DataFrame, day_prices: DataFrame, count: int = 10) ->
     trades = checkpoint(
         join_days(nets, day_prices, "inner")
         .where(amount != 0)
-        .select(*PLANT_DAY, "net_kwh", amount.alias("amount_mmcop"), operation(amount).alias("operation"))
+        .select(
+            *PLANT_DAY,
+            "net_kwh",
+            amount.alias("amount_mmcop"),
+            operation(amount).alias("operation"),
+        )
     )
     totals = trades.groupBy(side).agg(F.sum("amount_mmcop").alias("side_mmcop"))
     largest = first_rows(trades, side, [F.abs("net_kwh").desc(), "plant"], count)
@@ -87,11 +92,14 @@ def match_surplus_to_deficit(nets: DataFrame) -> DataFrame:
     """
     day = ["trade_date"]
     net, sells = F.col("net_kwh"), F.col("sells")
-    orders = nets.where(net != 0).select(*PLANT_DAY, (net > 0).alias("sells"), F.abs(net).alias("size"))
-    queues = running_totals(
+    orders = nets.where(net != 0).select(
+        *PLANT_DAY, (net > 0).alias("sells"), F.abs(net).alias("size")
+    )
+    queued = running_totals(
         orders, [*day, "sells"], [F.desc("size"), "plant"], turn=F.lit(1), energy=F.col("size")
-    ).select(*orders.columns, F.col("turn_through").alias("turn"), F.col("energy_through").alias("end"))
-    queues = checkpoint(queues)
+    )
+    places = [F.col("turn_through").alias("turn"), F.col("energy_through").alias("end")]
+    queues = checkpoint(queued.select(*orders.columns, *places))
 
     # The ends up to a plant's own, less those of its own side, are the partners already used up.
     ends = number_rows(queues, day, ["end", sells, "turn"]).withColumn(

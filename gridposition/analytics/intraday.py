@@ -29,7 +29,7 @@ def _spread_until_next(hours: Column, starts: Column) -> Column:
 
 
 def intraday_shortfall(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """Per plant-day in both feeds: the hours in which commitments exceed capacity, and by how much."""
+    """Per plant-day in both feeds: in which hours commitments exceed capacity, and by how much."""
     hours, starts = F.col("hours"), F.col("starts")
     available = (
         _hourly(capacity, [*PLANT_DAY, "unit"])

@@ -45,7 +45,7 @@ def deficit_streaks(nets: DataFrame, day_prices: DataFrame) -> DataFrame:
 
 
 def capacity_outages(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """Runs of days on which all of a unit's known readings are zero, and what it still committed."""
+    """Runs of days on which all of a unit's known readings are zero, and what it committed."""
     unit = ["plant", "unit"]
     feed = F.col("feed")
     unit_days = (
@@ -61,7 +61,9 @@ def capacity_outages(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
     )
 
 
-def plant_price_sensitivity(nets: DataFrame, day_prices: DataFrame, min_days: int = 14) -> DataFrame:
+def plant_price_sensitivity(
+    nets: DataFrame, day_prices: DataFrame, min_days: int = 14
+) -> DataFrame:
     """Regress each plant's net on the price; a negative slope means it is short when that hurts."""
     net, price = F.col("net_kwh"), F.col("price")
     slope = F.when(is_constant(net), 0.0).otherwise(nan_to_null(F.regr_slope(net, price)))
@@ -88,12 +90,14 @@ def smoothed_net_trend(
 
     def step(last: Column, net: Column) -> Column:
         level = level_weight * net + (1 - level_weight) * (last["level"] + last["trend"])
-        return state(level, trend_weight * (level - last["level"]) + (1 - trend_weight) * last["trend"])
+        trend = trend_weight * (level - last["level"]) + (1 - trend_weight) * last["trend"]
+        return state(level, trend)
 
     def denoised(name: str) -> Column:
         value = F.col("final")[name]
         return F.when(F.abs(value) < KWH_TOLERANCE, 0.0).otherwise(value).alias(f"{name}_kwh")
 
+    days = F.sort_array(F.collect_list(F.struct("trade_date", "net_kwh")))
     series = F.col("series")
     final = F.aggregate(F.slice(series, 2, F.size(series)), state(series[0], F.lit(0.0)), step)
     return (
@@ -101,7 +105,7 @@ def smoothed_net_trend(
         .agg(
             F.count("*").alias("day_count"),
             F.max("trade_date").alias("last_date"),
-            F.sort_array(F.collect_list(F.struct("trade_date", "net_kwh")))["net_kwh"].alias("series"),
+            days["net_kwh"].alias("series"),
         )
         .withColumn("final", final)
         .select("plant", "day_count", "last_date", denoised("level"), denoised("trend"))
@@ -113,7 +117,8 @@ def _fill_stores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, stored = None, 0.0
     for batch in batches:
         on_hand = []
-        for plant, net, limit in zip(*(batch[name].to_pylist() for name in ("plant", "net_kwh", "limit"))):
+        columns = (batch[name].to_pylist() for name in ("plant", "net_kwh", "limit"))
+        for plant, net, limit in zip(*columns):
             if plant != current:
                 current, stored = plant, 0.0
             on_hand.append(stored + net)
@@ -128,9 +133,8 @@ def surplus_carryover(nets: DataFrame, storable_share: float = 0.25) -> DataFram
     sorted rows stream through one small Python loop.
     """
     zero = F.lit(0.0)
-    days = nets.select(
-        *PLANT_DAY, "net_kwh", F.greatest(F.col("capacity_kwh") * storable_share, zero).alias("limit")
-    )
+    storable = F.greatest(F.col("capacity_kwh") * storable_share, zero)
+    days = nets.select(*PLANT_DAY, "net_kwh", storable.alias("limit"))
     on_hand, limit = F.col("on_hand"), F.col("limit")
     return (
         days.repartition("plant")

@@ -29,7 +29,8 @@ def _listed_nets(nets: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 
 def _trader_nets(nets: DataFrame, portfolios: DataFrame) -> DataFrame:
-    return _listed_nets(nets, portfolios).groupBy(_TRADER_DAY).agg(F.sum("net_kwh").alias("net_kwh"))
+    listed = _listed_nets(nets, portfolios)
+    return listed.groupBy(_TRADER_DAY).agg(F.sum("net_kwh").alias("net_kwh"))
 
 
 def trader_daily_netting(
@@ -115,7 +116,7 @@ def trader_value_at_risk(
 
 
 def _price_scenarios(day_prices: DataFrame, lookback_days: int, percent: int) -> DataFrame:
-    """Per day: the number of daily price ``moves`` before it, and their ``rise`` and ``fall`` tails."""
+    """Per day: the number of price ``moves`` before it, and their ``rise`` and ``fall`` tails."""
     yesterdays = day_prices.select(
         F.date_add("trade_date", 1).alias("trade_date"), F.col("price").alias("previous")
     )
@@ -202,7 +203,8 @@ def linked_trader_groups(commitments: DataFrame, portfolios: DataFrame) -> DataF
     """
     listed = listings(portfolios)
     holders = listed.groupBy("plant").agg(F.min("trader_id").alias("holder"))
-    roots = connected_components(join_group(listed, holders, ["plant"]).select("trader_id", "holder"))
+    links = join_group(listed, holders, ["plant"]).select("trader_id", "holder")
+    roots = connected_components(links)
 
     committed = placed(commitments).groupBy("plant").agg(F.sum("kwh").alias("kwh"))
     holdings = (

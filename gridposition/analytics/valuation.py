@@ -16,10 +16,9 @@ _PREFERENCE = ("TXR", "TXF", "TX2", "TX1")
 
 def value_at_best_version(nets: DataFrame, prices: DataFrame) -> DataFrame:
     """Each net at the best version of its day's price that has been published."""
+    version = F.coalesce(*(F.when(F.isnotnull(name), name) for name in _PREFERENCE))
     best = day_prices_by_version(prices).select(
-        "trade_date",
-        F.coalesce(*(F.when(F.isnotnull(name), name) for name in _PREFERENCE)).alias("price_version"),
-        F.coalesce(*_PREFERENCE).alias("price"),
+        "trade_date", version.alias("price_version"), F.coalesce(*_PREFERENCE).alias("price")
     )
     amount = mmcop(F.col("net_kwh"), F.col("price"))
     return (
@@ -69,14 +68,17 @@ def price_version_revaluation(nets: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy("plant", month_of(F.col("trade_date")).alias("trade_month"))
         .agg(
             F.count("*").alias("day_count"),
-            *(F.sum(mmcop(net, F.col(name))).alias(f"{name.lower()}_mmcop") for name in PRICE_VERSIONS),
+            *(
+                F.sum(mmcop(net, F.col(name))).alias(f"{name.lower()}_mmcop")
+                for name in PRICE_VERSIONS
+            ),
             F.sum(mmcop(net, F.col("TXF") - F.col("TXR"))).alias("adjustment_mmcop"),
         )
     )
 
 
 def amount_change_attribution(nets: DataFrame, day_prices: DataFrame) -> DataFrame:
-    """Split the change in a plant's amount since the day before into a volume and a price effect."""
+    """Split the day-to-day change in a plant's amount into a volume and a price effect."""
     net, price = F.col("net_kwh"), F.col("price")
     last_net, last_price = F.col("previous.net_kwh"), F.col("previous.price")
     return (

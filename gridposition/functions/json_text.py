@@ -17,12 +17,11 @@ def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object; never null.
 
     Spark stops reading after the first value and would accept anything that follows it. As the
-    head of an array the text has to end where the object does, or the closing marker is never
-    reached. No member is materialised, so the check costs one pass of the tokeniser.
+    head of an array the text has to end where the object does, or the closing null is not the
+    second element. No member is materialised, so the check costs one pass of the tokeniser.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end of text":true}]'))
-    parsed = parse_json(wrapped, "array<struct<`end of text`:boolean>>")
-    return parsed.cast("string").eqNullSafe("[{null}, {true}]")
+    elements = parse_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<struct<>>")
+    return F.transform(elements, F.isnull).eqNullSafe(F.lit([False, True]))
 
 
 def parse_object(text: Column, schema: str) -> Column:

@@ -19,7 +19,7 @@ def _reasons(code: str, value: str) -> Column:
         "no_code": _is_blank(code),
         "no_version": _is_blank("price_version") if is_price else F.lit(False),
         "no_time": _is_blank("time_text"),
-        "bad_time": ~_is_blank("time_text") & F.col("ts").isNull(),
+        "bad_time": ~_is_blank("time_text") & F.col("trade_date").isNull(),
         "no_value": F.col(value).isNull(),
         "negative_kwh": F.lit(False) if is_price else F.col(value) < 0,
     }

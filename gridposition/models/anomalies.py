@@ -56,7 +56,8 @@ def score_unusual_plant_days(
     )
 
     def z_score(signal: str) -> Column:
-        least = F.lit(_LEAST_SHAPE_SPREAD) if signal == "shape" else F.col("size") * _LEAST_ENERGY_SPREAD
+        is_shape = signal == "shape"
+        least = F.lit(_LEAST_SHAPE_SPREAD) if is_shape else F.col("size") * _LEAST_ENERGY_SPREAD
         spread = F.greatest(median(F.abs(signal)) * _MAD_TO_SIGMA, least)
         return F.when(F.count(signal).over(plant) >= min_days, F.col(signal) / spread)
 
@@ -69,8 +70,10 @@ def score_unusual_plant_days(
     )
     score = F.col("score")
     main_signal = F.coalesce(*(F.when(F.abs(f"{name}_z") == score, name) for name in _SIGNALS))
-    scores = scores.withColumn(
-        "score", F.greatest(*(F.abs(f"{signal}_z") for signal in _SIGNALS))
-    ).withColumns({"main_signal": main_signal, "needs_review": (score >= threshold).eqNullSafe(True)})
+    scores = (
+        scores.withColumn("score", F.greatest(*(F.abs(f"{signal}_z") for signal in _SIGNALS)))
+        .withColumn("main_signal", main_signal)
+        .withColumn("needs_review", score.isNotNull() & (score >= threshold))
+    )
     ranked = number_rows(scores, ["trade_date"], [F.desc("score"), "plant"])
     return ranked.select(*scores.columns, F.col("row_no").alias("review_rank"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridposition.models.features import (
@@ -17,7 +17,7 @@ from gridposition.models.features import (
     with_recent_median,
 )
 from gridposition.operators.calendar import by_day, days_earlier, with_day_number
-from gridposition.operators.position import PLANT_DAY, daily_totals
+from gridposition.operators.position import PLANT_DAY, daily_commitments
 from gridposition.storage.scratch import checkpoint
 
 # A day further than this from its plant's level, in log units, is taken for a fault in the feed.
@@ -46,7 +46,7 @@ def _with_log_history(daily: DataFrame, first_test_day: date) -> DataFrame:
     )
 
 
-def _recent_deviations() -> list:
+def _recent_deviations() -> list[Column]:
     """The plausible recent deviations, and the latest of them, which bridges an absent day."""
     deviations = (F.col(f"deviation_{lag}") for lag in _LAGS)
     plausible = [F.when(F.abs(value) < _PLAUSIBLE_DEVIATION, value) for value in deviations]
@@ -62,7 +62,8 @@ def forecast_commitments(
     its usual level carries over. Working in logs lets plants of every size share it.
     """
     actual = F.col("actual_kwh")
-    totals = daily_totals(commitments, "actual_kwh").withColumn("log_value", finite(F.log(actual)))
+    totals = daily_commitments(commitments).withColumnRenamed("commitment_kwh", "actual_kwh")
+    totals = totals.withColumn("log_value", finite(F.log(actual)))
     days = checkpoint(
         _with_log_history(totals, first_test_day).select(
             *PLANT_DAY,

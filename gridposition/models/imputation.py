@@ -61,9 +61,7 @@ def impute_missing_capacity(capacity: DataFrame, hold_out: Column | None = None)
     hints = F.array(
         nearest_ratio(F.asc("ts")), nearest_ratio(F.desc("ts")), F.avg("ratio").over(unit_day)
     )
-    wanted = context.withColumns({"hints": hints, "day_mean": F.avg(known).over(unit_day)}).where(
-        is_wanted
-    )
+    wanted = context.withColumn("hints", hints).where(is_wanted)
     scale = F.coalesce(median_of(F.sort_array(F.array_compact("hints"))), "plant_ratio", F.lit(1.0))
     return join_group(wanted, plant_days, ["plant", "trade_date"]).select(
         *SLOT,

@@ -1,21 +1,24 @@
 """Comparing plants by the shape of their day, whatever their size."""
 
+import json
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridposition.functions.hourly import distance, each_hour, shares, sum_by_hour
+from gridposition.functions.hourly import HOURS, distance, each_hour, shares, sum_by_hour
 from gridposition.operators.neighbours import nearest_neighbours
 from gridposition.operators.normalize import placed
 from gridposition.storage.scratch import checkpoint
 
 _FINE_CLUSTERS_PER_CLUSTER = 8
+_SETTLING_STEPS = 2
 
 
 def dispatch_profiles(commitments: DataFrame, keys: tuple[str, ...] = ("plant",)) -> DataFrame:
-    """Per key, its positive commitments' ``total_kwh`` and their ``profile`` of 24 hourly shares."""
+    """Per key: the ``total_kwh`` of its positive commitments, and a ``profile`` of 24 shares."""
     kwh = F.col("kwh")
     return (
         placed(commitments)
@@ -28,47 +31,67 @@ def dispatch_profiles(commitments: DataFrame, keys: tuple[str, ...] = ("plant",)
 
 
 def similar_dispatch_plants(commitments: DataFrame, count: int = 5) -> DataFrame:
-    """For each plant, the others with the closest profiles; distances are exact, the choice nearly."""
+    """For each plant, others with about the closest profiles, and their exact distances."""
     profiles = dispatch_profiles(commitments).select("plant", "profile").toDF("id", "vector")
     return nearest_neighbours(checkpoint(profiles), count).withColumnRenamed("id", "plant")
 
 
-def _ward_groups(centres: np.ndarray, sizes: np.ndarray, groups: int) -> list[int]:
-    """Merge weighted centres, always the two that add the least spread, into numbered groups."""
-    labels = np.arange(len(centres))
-    centres, sizes = centres.copy(), np.maximum(sizes, 1e-9)
-    while len(alive := np.unique(labels)) > groups:
-        gaps = np.square(centres[alive, None] - centres[alive]).sum(axis=2)
-        costs = gaps / (1 / sizes[alive, None] + 1 / sizes[alive])
+def _ward_merge(centres: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """Merge the two weighted centres that add the least spread, until ``count`` are left."""
+    while len(centres) > count:
+        gaps = np.square(centres[:, None] - centres).sum(axis=2)
+        costs = gaps / (1 / sizes[:, None] + 1 / sizes)
         np.fill_diagonal(costs, np.inf)
-        pair = alive[list(np.unravel_index(costs.argmin(), costs.shape))]
-        centres[pair[0]] = np.average(centres[pair], axis=0, weights=sizes[pair])
-        sizes[pair[0]] = sizes[pair].sum()
-        labels[labels == pair[1]] = pair[0]
-    return np.searchsorted(alive, labels).tolist()
+        pair = list(np.unravel_index(costs.argmin(), costs.shape))
+        merged = np.average(centres[pair], axis=0, weights=sizes[pair])
+        centres = np.vstack([np.delete(centres, pair, axis=0), merged])
+        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
+    return centres
+
+
+def _centres_literal(centres: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+
+
+def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``cluster_id``, the index of the nearest centre."""
+    gaps = F.transform(_centres_literal(centres), lambda centre: distance("profile", centre))
+    nearest = F.array_position("gaps", F.array_min("gaps")) - 1
+    return profiles.withColumn("gaps", gaps).withColumn("cluster_id", nearest.cast("int"))
+
 
+def _cluster_means(members: DataFrame) -> DataFrame:
+    mean = each_hour("avg", "profile").alias("mean")
+    return members.groupBy("cluster_id").agg(mean, F.count("*").alias("size"))
 
-def cluster_dispatch_profiles(commitments: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+
+def _centres_and_sizes(members: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    clusters = sorted(_cluster_means(members).collect())
+    return np.array([row.mean for row in clusters]), np.array([row.size for row in clusters])
+
+
+def cluster_dispatch_profiles(
+    commitments: DataFrame, clusters: int = 5, seed: int = 0
+) -> DataFrame:
     """Sort plants into ``clusters`` shapes, with each one's distance from its cluster's mean.
 
-    Asked for few clusters, k-means readily spends one on a handful of freak profiles. So it finds
-    many fine clusters instead, whose few centres Ward's method then merges.
+    Asked for few clusters, k-means readily gets stuck with two shapes in one of them. So it finds
+    many fine clusters, Ward's method merges their centres, and the plants then settle on those.
     """
-    profiles = checkpoint(
-        dispatch_profiles(commitments).withColumn("features", array_to_vector("profile"))
-    )
-    if profiles.isEmpty():
-        members = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        fine = KMeans(k=clusters * _FINE_CLUSTERS_PER_CLUSTER, maxIter=8, seed=seed).fit(profiles)
-        centres = np.array(fine.clusterCenters())
-        sizes = np.array(fine.summary.clusterSizes[: len(centres)], dtype=float)
-        merged = F.lit(_ward_groups(centres, sizes, clusters))
-        members = fine.transform(profiles).withColumn("cluster_id", merged[F.col("prediction")])
-
-    means = members.groupBy("cluster_id").agg(each_hour("avg", "profile").alias("mean"))
+    profiles = checkpoint(dispatch_profiles(commitments))
+    centres = np.zeros((1, len(HOURS)))
+    if not profiles.isEmpty():
+        points = profiles.withColumn("features", array_to_vector("profile"))
+        # The block solver fails where there are fewer distinct profiles than clusters.
+        kmeans = KMeans(maxIter=5, solver="row", seed=seed, predictionCol="cluster_id")
+        fine = kmeans.setK(clusters * _FINE_CLUSTERS_PER_CLUSTER).fit(points).transform(points)
+        centres = _ward_merge(*_centres_and_sizes(fine), clusters)
+        for _ in range(_SETTLING_STEPS):
+            centres, _sizes = _centres_and_sizes(_assign(profiles, centres))
+
+    members = _assign(profiles, centres)
     peak_hour = F.array_position("profile", F.array_max("profile")) - 1
-    return members.join(F.broadcast(means), "cluster_id").select(
+    return members.join(F.broadcast(_cluster_means(members)), "cluster_id").select(
         "plant",
         "total_kwh",
         peak_hour.cast("int").alias("peak_hour"),

@@ -68,7 +68,10 @@ def running_totals(
         .select(
             "_range",
             *keys,
-            *(or_zero(F.sum(f"_{name}").over(earlier_ranges)).alias(f"_{name}") for name in amounts),
+            *(
+                or_zero(F.sum(f"_{name}").over(earlier_ranges)).alias(f"_{name}")
+                for name in amounts
+            ),
             *(F.sum(f"_{name}").over(group).alias(f"{name}_total") for name in amounts),
         )
     )
@@ -106,18 +109,9 @@ def with_neighbour(numbered: DataFrame, keys: Sequence[str], step: int, **values
     return join_group(numbered, neighbours, [*keys, "row_no"], "left")
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median`` of a non-null column: the mean of the middle two if they differ."""
-    copies = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ranked = running_totals(copies, keys, [value], rank=F.col("copies"))
-    last, size = F.col("rank_through"), F.col("rank_total")
-    holds_middle = (2 * last >= size) & (2 * (last - F.col("copies")) <= size)
-    return ranked.where(holds_middle).groupBy(*keys).agg(F.avg(value).alias("median"))
-
-
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the group's number of rows with a higher value; null without a value."""
-    ties = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("tied"))
+    ties = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("tied"))
     ranks = running_totals(ties, keys, [F.desc(value)], rank=F.col("tied")).select(
         *keys, value, (F.col("rank_through") - F.col("tied") + 1).alias(name)
     )

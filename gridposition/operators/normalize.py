@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gridposition.functions.quantities import nan_to_null
-from gridposition.functions.times import midnight, parse_time
+from gridposition.functions.times import midnight, parse_day
 
 # What the sheet's empty first column is called once it has landed.
 _SPACER_NAMES = ("unnamed_0", "Unnamed: 0")
@@ -36,7 +36,7 @@ def clear_nan(feed: DataFrame) -> DataFrame:
 def parse_timestamps(
     feed: DataFrame, pattern: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Add ``ts``, the wall-clock time in ``time_text``; null where that is unreadable.
+    """Add ``ts``, the wall-clock time in ``time_text``, and its ``trade_date``; null if unreadable.
 
     Args:
         pattern: A Spark datetime pattern, for a feed that does not write ISO dates.
@@ -44,18 +44,24 @@ def parse_timestamps(
     """
     text = F.col("time_text")
     if not isinstance(feed.schema["time_text"].dataType, StringType):
-        return feed.withColumn("ts", text.cast("timestamp_ntz"))
+        return truncate_to_day(feed.withColumn("ts", text.cast("timestamp_ntz")))
     if pattern is None:
-        parsed = parse_time(text)
+        # Catalyst copies a projected expression into every filter on it. It cannot look through
+        # a generator, so this way each text is checked once.
+        dated = feed.select("*", F.explode(F.array(parse_day("time_text"))).alias("trade_date"))
+        parsed = dated.withColumn(
+            "ts", F.when(F.isnotnull("trade_date"), text.try_cast("timestamp_ntz"))
+        )
     else:
-        options = {"timestampNTZFormat": pattern}
-        parsed = F.from_json(F.to_json(F.struct(text.alias("ts"))), "ts timestamp_ntz", options).ts
-    if strict:
-        failure = F.raise_error(F.concat(F.lit("unreadable time: "), text))
-        parsed = F.coalesce(parsed, F.when(text != "", failure))
-    # Catalyst copies a projected expression into every filter on it. It cannot look through a
-    # generator, so this way each text is parsed once.
-    return feed.select("*", F.explode(F.array(parsed)).alias("ts"))
+        # Of Spark's parsers, only this one gives null on a mismatch and ignores the time zone.
+        member = F.to_json(F.struct(text.alias("ts")))
+        ts = F.from_json(member, "ts timestamp_ntz", {"timestampNTZFormat": pattern})["ts"]
+        parsed = truncate_to_day(feed.withColumn("ts", ts))
+    if not strict:
+        return parsed
+    # As a filter, the check runs even if the caller never selects the time.
+    failure = F.raise_error(F.concat(F.lit("unreadable time: "), text))
+    return parsed.where(F.when(F.isnull("trade_date") & (text != ""), failure).otherwise(True))
 
 
 def truncate_to_day(feed: DataFrame) -> DataFrame:
@@ -70,7 +76,7 @@ def day_to_midnight(daily: DataFrame) -> DataFrame:
 
 def typed(feed: DataFrame) -> DataFrame:
     """Readings or prices from a feed that has the common names. No row is dropped."""
-    return feed.transform(clear_nan).transform(parse_timestamps).transform(truncate_to_day)
+    return parse_timestamps(clear_nan(feed))
 
 
 def placed(readings: DataFrame) -> DataFrame:
@@ -80,5 +86,5 @@ def placed(readings: DataFrame) -> DataFrame:
 
 def drop_null_rows(feed: DataFrame) -> DataFrame:
     """Keep the readings or prices that have their plant, time and value; a unit is optional."""
-    required = [name for name in ("plant", "ts", "kwh", "price") if name in feed.columns]
+    required = [name for name in ("plant", "trade_date", "kwh", "price") if name in feed.columns]
     return feed.na.drop(subset=required)

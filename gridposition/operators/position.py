@@ -6,12 +6,13 @@ of all readings weighs no more than any other from there on.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.functions.quantities import or_zero, total
-from gridposition.market import CAPACITY, COMMITMENTS, PORTFOLIO
+from gridposition.market import PORTFOLIO
 from gridposition.operators.normalize import placed
 
 PLANT_DAY = ["plant", "trade_date"]
@@ -22,24 +23,30 @@ def filter_portfolio(readings: DataFrame, plants: Sequence[str] | None = PORTFOL
     return readings if plants is None else readings.where(F.col("plant").isin(list(plants)))
 
 
-def daily_totals(readings: DataFrame, name: str) -> DataFrame:
-    """One feed's kWh per plant and day, in the column ``name``."""
-    return placed(readings).groupBy(PLANT_DAY).agg(total("kwh").alias(name))
+def daily_capacity(capacity: DataFrame) -> DataFrame:
+    """``capacity_kwh`` per plant and day."""
+    return placed(capacity).groupBy(PLANT_DAY).agg(total("kwh").alias("capacity_kwh"))
 
 
-def join_commitments(daily_capacity: DataFrame, daily_commitments: DataFrame) -> DataFrame:
-    """Put each capacity day beside its commitments; commitments without capacity drop out."""
-    return daily_capacity.join(daily_commitments, PLANT_DAY, "left")
+def daily_commitments(commitments: DataFrame) -> DataFrame:
+    """``commitment_kwh`` per plant and day."""
+    return placed(commitments).groupBy(PLANT_DAY).agg(total("kwh").alias("commitment_kwh"))
+
+
+def join_commitments(capacity_days: DataFrame, commitment_days: DataFrame) -> DataFrame:
+    """Put each capacity day beside its commitments; commitments without capacity drop out.
+
+    Both sides come partitioned by plant and day, so the join adds no shuffle.
+    """
+    return capacity_days.join(commitment_days, PLANT_DAY, "left")
 
 
 def stack_feeds(**feeds: DataFrame) -> DataFrame:
     """The rows of several feeds in the columns they share, with the keyword in ``feed``."""
     first, *others = feeds.values()
     shared = [name for name in first.columns if all(name in feed.columns for feed in others)]
-    stacked, *rest = (rows.select(F.lit(name).alias("feed"), *shared) for name, rows in feeds.items())
-    for rows in rest:
-        stacked = stacked.union(rows)
-    return stacked
+    tagged = (rows.select(F.lit(name).alias("feed"), *shared) for name, rows in feeds.items())
+    return reduce(DataFrame.union, tagged)
 
 
 def both_feeds(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
@@ -54,15 +61,8 @@ def feed_kwh(feed: str, where: Column | None = None) -> Column:
 
 
 def daily_balances(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """``capacity_kwh`` and ``commitment_kwh`` of every plant-day that either feed knows.
-
-    This is the full outer join of the two daily totals, done as one aggregation and one shuffle.
-    """
-    return (
-        both_feeds(capacity, commitments)
-        .groupBy(PLANT_DAY)
-        .agg(feed_kwh(CAPACITY).alias("capacity_kwh"), feed_kwh(COMMITMENTS).alias("commitment_kwh"))
-    )
+    """``capacity_kwh`` and ``commitment_kwh`` of every plant-day that either feed knows."""
+    return daily_capacity(capacity).join(daily_commitments(commitments), PLANT_DAY, "full")
 
 
 def net_energy(balances: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def position_of(balances: DataFrame) -> DataFrame:
 
 def daily_position(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
     """Capacity, commitment and net of each plant-day with capacity readings."""
-    return position_of(daily_balances(capacity, commitments))
+    return net_energy(join_commitments(daily_capacity(capacity), daily_commitments(commitments)))
 
 
 def daily_nets(capacity: DataFrame, commitments: DataFrame) -> DataFrame:

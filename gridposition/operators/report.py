@@ -36,7 +36,9 @@ def label_operation(valued: DataFrame, unknown_label: str | None = SELL) -> Data
 
 def round_money(valued: DataFrame) -> DataFrame:
     """Round price and amount to two decimals; energy is never rounded."""
-    return valued.withColumns({name: two_decimals(F.col(name)) for name in ("price", "amount_mmcop")})
+    return valued.withColumns(
+        {name: two_decimals(F.col(name)) for name in ("price", "amount_mmcop")}
+    )
 
 
 def price_position(

@@ -17,7 +17,7 @@ from gridposition.storage.scratch import scratch_folder
 
 
 def scan_dataset_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch both datasets for the report period from the recorded log; tell how each request went."""
+    """Fetch the report period from the recorded log, and tell how each request went."""
     landing = Landing(spark, data_dir)
     store = ReplyStore(spark, scratch_folder(spark, "replies"))
     store.fetch(RecordedMarket(landing.commitment_replies, landing.price_replies), REPORT_PERIOD)

@@ -78,7 +78,7 @@ def run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_live_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job, rehearsed offline: it fetches from the recorded log and delivers to a folder."""
+    """The live job, rehearsed: it fetches from the recorded log and delivers to a folder."""
     landing = Landing(spark, data_dir)
     output = scratch_folder(spark, "live-job")
     market = RecordedMarket(landing.commitment_replies, landing.price_replies)

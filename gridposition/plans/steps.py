@@ -33,7 +33,8 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncate_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the day that it counts for."""
-    return _energy_feeds(spark, data_dir).select("feed", "plant", "unit", "ts", "trade_date", "kwh")
+    readings = normalize.truncate_to_day(_energy_feeds(spark, data_dir))
+    return readings.select("feed", "plant", "unit", "ts", "trade_date", "kwh")
 
 
 def filter_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +44,12 @@ def filter_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant's capacity per day."""
-    return position.daily_totals(Landing(spark, data_dir).capacity, "capacity_kwh")
+    return position.daily_capacity(Landing(spark, data_dir).capacity)
 
 
 def daily_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant's commitments per day."""
-    return position.daily_totals(Landing(spark, data_dir).commitments, "commitment_kwh")
+    return position.daily_commitments(Landing(spark, data_dir).commitments)
 
 
 def join_commitments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def _deliver_file(recipient: Recipient, outbox: str, host: FileHost, resend: boo
         # One recipient's failure must not stop the others, and its message may quote a token.
         return {"logged_in": login is not None, "error": type(error).__name__}
 
-    note = {"_status": reply.get("_status"), "_datetime": reply.get("_datetime"), "sha256": checksum}
+    note = {"sha256": checksum, **{key: reply.get(key) for key in ("_status", "_datetime")}}
     if note["_status"] == SUCCESS:
         write_blocks(note_path, [json.dumps(note).encode()])
     return {"logged_in": login is not None, "upload_body": json.dumps(note)}

@@ -122,7 +122,8 @@ class FolderHost:
 
     def upload(self, recipient: Recipient, login: Login, name: str, path: str) -> str:
         write_blocks(f"{self.folder}/{name}", read_blocks(path))
-        return json.dumps({"_status": SUCCESS, "_datetime": f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"})
+        now = f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"
+        return json.dumps({"_status": SUCCESS, "_datetime": now})
 
 
 class RecordedHost:
@@ -133,7 +134,9 @@ class RecordedHost:
         """``traders`` with the replies to play back, which so travel with their own rows."""
         last_first = [F.desc("sent_at"), F.desc("attempt_id")]
         latest = first_rows(delivery_replies, ["trader_id"], last_first, 1)
-        return traders.join(latest.select("trader_id", "auth_body", "upload_body"), "trader_id", "left")
+        return traders.join(
+            latest.select("trader_id", "auth_body", "upload_body"), "trader_id", "left"
+        )
 
     def log_in(self, recipient: Recipient) -> str | None:
         return recipient["auth_body"]

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridposition.functions.quantities import or_zero
-from gridposition.operators.groups import join_group
+from gridposition.functions.times import time_literal
+from gridposition.operators.groups import join_group, spread
 from gridposition.sources.workbooks import arrival_order, current_versions, open_workbooks
+from gridposition.storage.folders import Folder
 from gridposition.storage.scratch import checkpoint
 from gridposition.storage.tables import Table
 from gridposition.storage.task_files import write_blocks
@@ -17,23 +19,24 @@ from gridposition.storage.task_files import write_blocks
 def scan_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.xlsx`` files anywhere below ``folder``, in the shape of received workbooks.
 
-    The name is the file's own, without its folders. The time is its modification time in UTC, so
-    a file that is saved again becomes a new version with a new id. Spark does not list empty files.
+    The name is the path within the folder. The time is the modification time in UTC, so a file
+    that is saved again becomes a new version with a new id. Spark does not list empty files.
     """
+    prefix = Folder(spark, folder).qualified().rstrip("/") + "/"
     files = spark.read.load(
         folder, format="binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True
     )
     since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("workbook_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("received_at"),
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
+        (time_literal("1970-01-01") + since_epoch).alias("received_at"),
         "content",
     )
 
 
 class WorkbookArchive:
-    """A folder that keeps every version as ``<workbook_id>.xlsx``, beside a register of arrivals."""
+    """A folder with every version as ``<workbook_id>.xlsx``, and a register of arrivals."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -50,6 +53,7 @@ class WorkbookArchive:
                     write_blocks(f"{folder}/{workbook_id}.xlsx", [content.as_py() or b""])
                 yield batch.drop_columns("content")
 
+        workbooks = spread(workbooks, "workbook_id")
         if self._register.exists():
             workbooks = workbooks.join(self._register.read(), "workbook_id", "anti")
         self._register.append(workbooks.mapInArrow(write_files, workbooks.drop("content").schema))
@@ -83,7 +87,8 @@ class WorkbookArchive:
             F.sha2("content", 256).alias("sha256"),
             "content",
         )
-        opened = open_workbooks(scanned).select("workbook_id", "size_bytes", "sha256", "fault")
+        # The scan packs all the largest files into its first task, so they are dealt out again.
+        opened = open_workbooks(scanned.hint("rebalance")).drop("uses_1904", "rows")
         is_empty = F.col("size_bytes").isNull()
         return (
             self._register.read()

@@ -5,10 +5,17 @@ import posixpath
 import zipfile
 from collections.abc import Iterator
 from functools import reduce
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 Cell = str | float | None
 
+_CHUNK_BYTES = 1 << 14
+
+
+def _column_number(letters: str) -> int:
+    """1 for A, 27 for AA, and 0 for a cell that does not say where it is."""
+    return reduce(lambda number, letter: 26 * number + ord(letter) - ord("A") + 1, letters, 0)
+
 
 class FirstSheet:
     """The first sheet in tab order, whatever its part is called in the archive."""
@@ -27,19 +34,21 @@ class FirstSheet:
         self._ns = book.tag.removesuffix("workbook")
         self._strings = []
         if parts.get("sharedStrings") in self._archive.namelist():
-            self._strings = [self._text(item) for item in self._each(parts["sharedStrings"], "si")]
+            self._strings = [
+                self._text(item) for item in self._children(parts["sharedStrings"], "*")
+            ]
 
     def rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Each stored row's number and its cells by column number; both count from 1."""
         columns: dict[str, int] = {}
         number = 0
-        for row in self._each(self._part, "row"):
+        for row in self._children(self._part, "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
             cells, column = {}, 0
             for cell in row:
                 letters = cell.get("r", "").rstrip("0123456789")
                 if letters not in columns:
-                    columns[letters] = reduce(lambda n, letter: 26 * n + ord(letter) - 64, letters, 0)
+                    columns[letters] = _column_number(letters)
                 column = columns[letters] or column + 1
                 cells[column] = self._value(cell)
             yield number, cells
@@ -53,13 +62,20 @@ class FirstSheet:
             targets[link.get("Id")] = targets[posixpath.basename(link.get("Type"))] = target
         return targets
 
-    def _each(self, part: str, name: str) -> Iterator[Element]:
-        tag = self._ns + name
+    def _children(self, part: str, path: str) -> Iterator[Element]:
+        """The children of the element at ``path``, each let go of as soon as it is complete."""
+        builder = TreeBuilder()
+        document = builder.start("document", {})
+        parser = XMLParser(target=builder)
+        parent = None
         with self._archive.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                if (parent := document.find(path)) is not None:
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from () if parent is None else parent
 
     def _text(self, item: Element) -> str:
         """Plain or rich text, without phonetic hints."""

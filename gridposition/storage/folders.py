@@ -17,6 +17,10 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its scheme, as Spark reports it for the files that it scans."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 

@@ -86,7 +86,8 @@ class Table:
     def superseded(self) -> list[str]:
         """The data folders that are no longer in force, or that a stopped job left behind."""
         written = {part for write in self._folder.names("data") for part in self._parts(write)}
-        return [f"{self.path}/data/{part}" for part in sorted(written - {*self._latest()["folders"]})]
+        in_force = set(self._latest()["folders"])
+        return [f"{self.path}/data/{part}" for part in sorted(written - in_force)]
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -110,8 +111,9 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders)).select(schema.names)
+        data = f"{self.path}/data"
+        reader = self.spark.read.schema(schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{name}" for name in folders)).select(schema.names)
 
     def _commit(self, rows: DataFrame, kept: list[str], marks: dict[str, Any]) -> DataFrame:
         marks = {**self._latest()["marks"], **marks}

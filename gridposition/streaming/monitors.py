@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridposition.functions.quantities import or_zero, total
@@ -10,7 +10,7 @@ from gridposition.functions.times import hours_between, time_literal
 from gridposition.market import KWH_TOLERANCE
 from gridposition.operators.groups import join_group, running_totals
 from gridposition.operators.normalize import placed, typed
-from gridposition.operators.position import PLANT_DAY, daily_totals
+from gridposition.operators.position import PLANT_DAY, daily_capacity
 from gridposition.sources import schemas
 from gridposition.sources.replies import has_bad_body, with_fault
 from gridposition.storage.scratch import checkpoint
@@ -37,13 +37,15 @@ class OvercommitAlerts(StreamJob):
 
     def set_capacity(self, capacity: DataFrame) -> None:
         """Store the capacity readings' daily totals, which commitments are checked against."""
-        self.capacity.replace(daily_totals(capacity, "capacity_kwh"))
+        self.capacity.replace(daily_capacity(capacity))
 
     def rows(self, commitments: DataFrame) -> DataFrame:
         return placed(typed(commitments)).select(*PLANT_DAY, "received_at", "kwh")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        instants = checkpoint(batch.groupBy(*PLANT_DAY, "received_at").agg(total("kwh").alias("kwh")))
+        instants = checkpoint(
+            batch.groupBy(*PLANT_DAY, "received_at").agg(total("kwh").alias("kwh"))
+        )
         # Alerts come first, because they need the totals as they were before this batch.
         if lacks_batch(self.alerts, batch_id):
             self.alerts.append(self._new_alerts(instants), batch=batch_id)
@@ -101,7 +103,9 @@ class SilentPlants(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.last_seen, batch_id):
             spells = self._spells(batch)
-            next_at = F.lead("first_at").over(Window.partitionBy("plant").orderBy("first_at", "last_at"))
+            next_at = F.lead("first_at").over(
+                Window.partitionBy("plant").orderBy("first_at", "last_at")
+            )
             gaps = spells.withColumn("resumed_at", next_at)
             append_once(self.closed, self._silences(gaps, F.col("resumed_at")), batch_id)
             last_seen = spells.groupBy("plant").agg(F.max("last_at").alias("last_at"))
@@ -129,7 +133,7 @@ class SilentPlants(StreamJob):
         known = self.last_seen.read().withColumn("first_at", F.col("last_at"))
         return known.unionByName(checkpoint(spells.drop("stretch")))
 
-    def _silences(self, gaps: DataFrame, until) -> DataFrame:
+    def _silences(self, gaps: DataFrame, until: Column) -> DataFrame:
         since = F.col("last_at")
         return gaps.where(F.isnotnull("plant") & (until - since > F.lit(self.patience))).select(
             "plant",

@@ -1,39 +1,35 @@
 """Playing landed history through a streaming job, to give a new job its starting state."""
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.functions.times import time_literal
 from gridposition.sources.landing import Landing
-from gridposition.storage.folders import Folder
 from gridposition.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, landing: Landing, batches: int = 3) -> DataFrame:
     """Feed the job's sources to it in order of arrival, and return its result.
 
-    History is cut into ``batches`` periods of about equal size, never within one instant. They
-    are moved to ``<output>/inbox`` one by one, and the job is resumed from its checkpoint for each.
+    History is cut into ``batches`` periods with about equally many instants of arrival. They are
+    copied to ``<output>/inbox`` one by one, and the job is resumed from its checkpoint for each.
     Afterwards it can be started on that inbox to take live files.
     """
     arrival = F.col(job.arrival_column)
     history = {table.name: landing.raw(table).select(*table.columns) for table in job.sources}
-    arrivals = reduce(DataFrame.union, (rows.select(arrival) for rows in history.values()))
+    instants = reduce(
+        DataFrame.union, (rows.select(arrival).distinct() for rows in history.values())
+    )
     fractions = [batch / batches for batch in range(1, batches + 1)]
-    ends = arrivals.select(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-    period = sum(((arrival > time_literal(end)).cast("int") for end in ends[:-1]), F.lit(0))
-
-    folder = Folder(job.spark, job.output)
-    for name, rows in history.items():
-        writer = rows.withColumn("period", period).write.partitionBy("period")
-        writer.parquet(f"{job.output}/history/{name}")
-        folder.make(f"inbox/{name}")
-
-    for batch in range(batches):
-        for name in history:
-            if folder.has(f"history/{name}/period={batch}"):
-                folder.move(f"history/{name}/period={batch}", f"inbox/{name}/history-{batch}")
-        job.start(f"{job.output}/inbox").awaitTermination()
+    quantiles = instants.select(F.percentile_approx(arrival, fractions)).first()[0] or []
+    up_to = [arrival <= time_literal(end) for end in sorted(set(quantiles[:-1]))]
+
+    inbox = f"{job.output}/inbox"
+    for number, (earlier, due) in enumerate(pairwise([F.lit(False), *up_to, F.lit(True)])):
+        for name, rows in history.items():
+            rows.where(due & ~earlier).write.parquet(f"{inbox}/{name}/history-{number}")
+        job.start(inbox).awaitTermination()
     return job.result()

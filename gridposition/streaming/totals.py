@@ -89,7 +89,9 @@ class DailyCommitmentsStream(StreamJob):
             total("kwh", where=is_late).alias("late_kwh"),
             F.count_if(is_late).alias("late_rows"),
         )
-        append_once(self.late_rows, batch.where(is_late).select(*SLOT, "kwh", "received_at"), batch_id)
+        append_once(
+            self.late_rows, batch.where(is_late).select(*SLOT, "kwh", "received_at"), batch_id
+        )
         add_once(self.totals, checkpoint(sums), PLANT_DAY, batch_id)
 
     def result(self) -> DataFrame:
