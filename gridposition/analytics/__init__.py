@@ -1 +1,10 @@
-"""Analyses of the feeds and of the positions; each takes DataFrames and returns one."""
+"""Analyses of the feeds and of the positions computed from them.
+
+Arguments of the same name have the same shape everywhere, and ``Landing`` provides them all:
+
+- ``capacity`` and ``commitments`` are readings, and ``prices`` all rows of the price feed.
+- ``nets`` has ``capacity_kwh``, ``commitment_kwh`` and ``net_kwh`` for each ``plant`` and
+  ``trade_date`` that both energy feeds know.
+- ``day_prices`` has the one ``price`` of each priced ``trade_date``, after all corrections.
+- ``portfolios`` pairs a ``trader_id`` with each ``plant`` on its list.
+"""

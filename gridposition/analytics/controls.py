@@ -19,7 +19,11 @@ from gridposition.storage.scratch import checkpoint
 def price_coverage(
     capacity: DataFrame, prices: DataFrame, series: PriceSeries = SPOT_PRICE
 ) -> DataFrame:
-    """For each report day: whether it has exactly one price, and how many rows it will get."""
+    """For each report day: whether it has exactly one price, and how many rows it will get.
+
+    A day whose ``verdict`` is absent or no_value gets no amounts. On a repeated or conflicting
+    one, every plant appears once per price.
+    """
     offered = (
         filter_price_series(prices, series)
         .groupBy("trade_date")
@@ -49,7 +53,11 @@ def price_coverage(
 def misleading_labels(
     position: DataFrame, prices: DataFrame, series: PriceSeries = SPOT_PRICE
 ) -> DataFrame:
-    """The report rows whose label is not backed by the energy position, with the ``reason``."""
+    """The report rows whose label is not backed by the energy position, with the ``reason``.
+
+    The label follows the sign of the amount, not of the net. So a deficit reads as a sale when
+    its price is unknown or zero, and a negative price turns every label around.
+    """
     net, price = F.col("net_kwh"), F.col("price")
     reason = (
         F.when(net.isNull(), "no_commitment")
@@ -69,7 +77,10 @@ def misleading_labels(
 def energy_control_totals(
     capacity: DataFrame, commitments: DataFrame, plants: Sequence[str] = PORTFOLIO
 ) -> DataFrame:
-    """Every input row and kWh by its ``fate``: reported, or the first reason why it is not."""
+    """Every input row and kWh by its ``fate``: reported, or the first reason why it is not.
+
+    Each feed's rows add up to its size, so an auditor can tie the report back to its inputs.
+    """
     dropped_for = (
         F.when(F.col("plant").isNull(), "no_plant")
         .when(~F.col("plant").isin(list(plants)), "outside_portfolio")
@@ -95,7 +106,11 @@ def energy_control_totals(
 
 
 def portfolio_coverage(capacity: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Whether each plant is on exactly one trader's list and sends capacity."""
+    """Whether each plant is on exactly one trader's list and sends capacity.
+
+    The ``verdict`` is unassigned if nobody reports on it, silent if it has no capacity day,
+    shared if several traders report it, and otherwise ok.
+    """
     listed = listings(portfolios).groupBy("plant").agg(F.count("*").alias("traders"))
     sending = (
         capacity.where(F.col("plant").isNotNull())

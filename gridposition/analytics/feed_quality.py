@@ -1,7 +1,5 @@
 """What is wrong in the energy feeds, before it shows up as a wrong trade."""
 
-import string
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +9,16 @@ from gridposition.operators.calendar import by_day, with_day_number
 from gridposition.operators.groups import join_group
 from gridposition.operators.medians import exact_medians, median_brackets
 from gridposition.operators.position import PLANT_DAY, both_feeds, daily_balances, stack_feeds
+from gridposition.operators.repair import clean_code, likely_date, years_off
 from gridposition.storage.scratch import checkpoint, stage
 
-# Space, tab and no-break space.
-_PADDING = " \t\N{NO-BREAK SPACE}"
-
 
 def feed_quality_by_day(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """Each feed's rows per day of arrival, and how many were faulty, late or exact repeats."""
+    """Each feed's rows per day of arrival, and how many were faulty, late or exact repeats.
+
+    A jump in any count shows that a sender changed something. A row is late if it arrives after
+    its own day has ended, and one row can count under several faults.
+    """
     arrival_date = F.col("received_at").cast("date")
     faults = {
         "no_plant": F.col("plant").isNull() | (F.col("plant") == ""),
@@ -41,7 +41,10 @@ def feed_quality_by_day(capacity: DataFrame, commitments: DataFrame) -> DataFram
 
 
 def unmatched_plant_days(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """Plant-days that only one feed knows; those without capacity never reach the report."""
+    """Plant-days that only one feed knows, with the rows and kWh of the feed that does.
+
+    Those whose ``missing_feed`` is capacity matter most: the report drops them without a trace.
+    """
     in_capacity = F.col("capacity_rows")
     return (
         both_feeds(capacity, commitments)
@@ -62,13 +65,12 @@ def unmatched_plant_days(capacity: DataFrame, commitments: DataFrame) -> DataFra
 
 
 def plant_code_variants(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """Codes that miss a plant only by lower case or padding, and the energy filed under them."""
-    # translate, unlike upper, leaves letters outside a-z alone.
-    cleaned = F.translate(
-        F.btrim("raw_code", F.lit(_PADDING)), string.ascii_lowercase, string.ascii_uppercase
-    )
-    is_clean = F.col("raw_code") == F.col("plant")
-    spellings = (
+    """Codes that miss a plant only by lower case or padding, and the energy filed under them.
+
+    The report takes each such ``raw_code`` for a plant of its own. ``known_plant`` tells whether
+    the cleaned code occurs in either feed, which makes a slip all but certain.
+    """
+    spellings = checkpoint(
         stack_feeds(capacity=capacity, commitments=commitments)
         .where(F.col("plant").isNotNull())
         .groupBy("feed", F.col("plant").alias("raw_code"))
@@ -77,17 +79,41 @@ def plant_code_variants(capacity: DataFrame, commitments: DataFrame) -> DataFram
             total("kwh").alias("kwh"),
             F.count_distinct("trade_date").alias("day_count"),
         )
+        .withColumn("plant", clean_code("raw_code"))
     )
+    is_clean = F.col("raw_code") == F.col("plant")
+    known = spellings.where(is_clean).select("plant", F.lit(True).alias("is_known")).distinct()
+    return join_group(spellings.where(~is_clean), known, ["plant"], "left").select(
+        "feed",
+        "raw_code",
+        "plant",
+        F.isnotnull("is_known").alias("known_plant"),
+        "row_count",
+        "kwh",
+        "day_count",
+    )
+
+
+def misdated_readings(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
+    """Plant-days that lie over half a year from their arrival, which betrays a mistyped year.
+
+    Their energy is missing on ``likely_date``, and as capacity they add a day to the report that
+    nobody can trade.
+    """
     return (
-        spellings.withColumn("plant", cleaned)
-        .withColumn("known_plant", F.bool_or(is_clean).over(Window.partitionBy("plant")))
-        .where(~is_clean)
-        .select("feed", "raw_code", "plant", "known_plant", "row_count", "kwh", "day_count")
+        both_feeds(capacity, commitments)
+        .where(years_off() != 0)
+        .groupBy("feed", *PLANT_DAY, likely_date().alias("likely_date"))
+        .agg(F.count("*").alias("row_count"), total("kwh").alias("kwh"))
     )
 
 
 def capacity_gaps(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """Runs of days without capacity between two days with it, and what was committed meanwhile."""
+    """Runs of days without capacity between two days with it, and what was committed meanwhile.
+
+    That energy was owed but appears in no report. A plant that has not opened yet, or has
+    closed, has no gap.
+    """
     is_absent = F.col("capacity_kwh").isNull()
     present_day = F.when(~is_absent, F.col("trade_date"))
     days_before = by_day("plant").rowsBetween(Window.unboundedPreceding, -1)
@@ -114,7 +140,12 @@ def capacity_gaps(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
 
 
 def reading_spikes(capacity: DataFrame, commitments: DataFrame, factor: float = 20) -> DataFrame:
-    """Readings above ``factor`` times the exact median of their unit's positive readings."""
+    """Readings above ``factor`` times the exact median of their unit's positive readings.
+
+    A lost decimal point in one hour is enough to turn a day's trade around. A first pass brackets
+    each median and rules out the units whose peak is too low. The second keeps only the readings
+    that decide: those inside the bracket, and those that may be spikes.
+    """
     unit = ["feed", "plant", "unit"]
     kwh = F.col("kwh")
     readings = both_feeds(capacity, commitments).where(kwh > 0).select(*unit, "ts", kwh)

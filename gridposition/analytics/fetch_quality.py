@@ -27,7 +27,11 @@ _FIELD_COUNTS = pa.list_(
 
 
 def fetch_status(commitment_replies: DataFrame, price_replies: DataFrame) -> DataFrame:
-    """Per feed and day: the requests that cover it, their failures, and whether all succeeded."""
+    """Per feed and day: the requests that cover it, their failures, and whether all succeeded.
+
+    A missing page of commitments would read as a surplus. This is the overview; the gate that
+    stops a report is ``require_complete``.
+    """
     replies = stack_feeds(commitments=commitment_replies, prices=price_replies)
     counts = ["requests", "failed_requests", "bad_status_replies", "bad_body_replies"]
     sums = [F.sum(name).alias(name) for name in counts]

@@ -20,7 +20,11 @@ from gridposition.storage.scratch import checkpoint
 
 
 def market_daily_summary(nets: DataFrame) -> DataFrame:
-    """How long or short the fleet is each day, and the Herfindahl index of its sellers."""
+    """How long or short the fleet is each day, with the exact median of its nets.
+
+    ``seller_concentration`` is the Herfindahl index of the surplus: 1 if a single plant holds all
+    of it, and near 0 if many share it evenly.
+    """
     net = F.col("net_kwh")
     surplus = total_above_zero(net)
     is_middle = F.abs(2 * F.col("row_no") - F.col("row_total") - 1) <= 1
@@ -42,7 +46,10 @@ def market_daily_summary(nets: DataFrame) -> DataFrame:
 
 
 def top_daily_trades(nets: DataFrame, day_prices: DataFrame, count: int = 10) -> DataFrame:
-    """Each day's largest purchases and sales, with their share of all trades on their side."""
+    """Each day's largest purchases and sales, with their share of all trades on their side.
+
+    Plants are placed by the size of their net, then by code. An unpriced day has no trades.
+    """
     side = ["trade_date", "operation"]
     amount = mmcop(F.col("net_kwh"), F.col("price"))
     trades = checkpoint(
@@ -68,7 +75,10 @@ def top_daily_trades(nets: DataFrame, day_prices: DataFrame, count: int = 10) ->
 
 
 def plant_utilisation(nets: DataFrame) -> DataFrame:
-    """The share of its capacity that each plant committed per month, and its rank in the fleet."""
+    """The share of its capacity that each plant committed per month, and its rank in the fleet.
+
+    Ties share a rank. A plant without positive capacity has neither utilisation nor rank.
+    """
     capacity, commitment = F.col("capacity_kwh"), F.col("commitment_kwh")
     months = (
         nets.groupBy("plant", month_of(F.col("trade_date")).alias("trade_month"))

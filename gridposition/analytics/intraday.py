@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.functions.hourly import HOURS, array_sum, each_hour, sum_by_hour
-from gridposition.functions.quantities import or_zero
+from gridposition.functions.quantities import or_zero, total
 from gridposition.market import KWH_TOLERANCE
 from gridposition.operators.normalize import placed
 from gridposition.operators.position import PLANT_DAY
 
 
 def _hourly(readings: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: the ``kwh`` in all, and by clock hour in ``hours``."""
     return (
         placed(readings)
         .select(*keys, F.hour("ts").alias("hour"), or_zero("kwh").alias("kwh"))
@@ -28,8 +29,12 @@ def _spread_until_next(hours: Column, starts: Column) -> Column:
     return F.concat(F.array_repeat(F.lit(0.0), starts[0]), F.flatten(periods))
 
 
-def intraday_shortfall(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """Per plant-day in both feeds: in which hours commitments exceed capacity, and by how much."""
+def _hourly_balances(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
+    """Per plant-day in both feeds: ``net_kwh`` and the hours ``available``, ``needed``, ``short``.
+
+    A capacity reading covers the time until its unit's next one, or until the day ends. An hour
+    that is not short has null there.
+    """
     hours, starts = F.col("hours"), F.col("starts")
     available = (
         _hourly(capacity, [*PLANT_DAY, "unit"])
@@ -39,17 +44,52 @@ def intraday_shortfall(capacity: DataFrame, commitments: DataFrame) -> DataFrame
         .agg(each_hour("sum", "hours").alias("available"), F.sum("kwh").alias("capacity_kwh"))
     )
     excess = F.zip_with(hours, "available", lambda needed, offered: or_zero(needed) - offered)
-    short = F.transform(excess, lambda kwh: F.when(kwh > KWH_TOLERANCE, kwh))
-    short_hours = F.transform("short", lambda kwh, hour: F.when(kwh.isNotNull(), hour))
     return (
         _hourly(commitments, PLANT_DAY)
         .join(available, PLANT_DAY)
-        .withColumn("short", short)
         .select(
             *PLANT_DAY,
-            F.size(F.array_compact("short")).alias("short_hours"),
-            array_sum("short").alias("shortfall_kwh"),
-            F.array_min(short_hours).alias("first_short_hour"),
             (F.col("capacity_kwh") - F.col("kwh")).alias("net_kwh"),
+            "available",
+            hours.alias("needed"),
+            F.transform(excess, lambda kwh: F.when(kwh > KWH_TOLERANCE, kwh)).alias("short"),
+        )
+    )
+
+
+def intraday_shortfall(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
+    """Per plant-day in both feeds: in which hours commitments exceed capacity, and by how much.
+
+    A solar plant that is committed at night can be short for hours although its net is positive.
+    """
+    short_hours = F.transform("short", lambda kwh, hour: F.when(kwh.isNotNull(), hour))
+    return _hourly_balances(capacity, commitments).select(
+        *PLANT_DAY,
+        F.size(F.array_compact("short")).alias("short_hours"),
+        array_sum("short").alias("shortfall_kwh"),
+        F.array_min(short_hours).alias("first_short_hour"),
+        "net_kwh",
+    )
+
+
+def hourly_reserve_margin(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
+    """The fleet's capacity and commitments in each hour of each day, to find the tight ones.
+
+    ``reserve_margin`` is the spare capacity as a share of the commitments. ``shortfall_kwh`` is
+    what the short plants need from the others in that hour. Plant-days count if both feeds know
+    them.
+    """
+    available, needed = total("each.available"), total("each.needed")
+    hours = F.posexplode(F.arrays_zip("available", "needed", "short")).alias("hour", "each")
+    return (
+        _hourly_balances(capacity, commitments)
+        .select("trade_date", hours)
+        .groupBy("trade_date", "hour")
+        .agg(
+            available.alias("capacity_kwh"),
+            needed.alias("commitment_kwh"),
+            F.when(needed > 0, available / needed - 1).alias("reserve_margin"),
+            F.count("each.short").alias("short_plants"),
+            total("each.short").alias("shortfall_kwh"),
         )
     )

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from gridposition.functions.money import mmcop
 from gridposition.functions.quantities import correlation, is_constant, nan_to_null, total
 from gridposition.functions.times import month_of
-from gridposition.market import CAPACITY, COMMITMENTS, KWH_TOLERANCE
+from gridposition.market import KWH_TOLERANCE
 from gridposition.operators.calendar import by_day, consecutive_runs, with_day_number
-from gridposition.operators.position import PLANT_DAY, both_feeds
+from gridposition.operators.position import PLANT_DAY
 from gridposition.operators.prices import join_days
 
 
 def rolling_position(nets: DataFrame) -> DataFrame:
-    """Each plant's net over the last 7 and 28 calendar days, and for the month so far."""
+    """Each plant's net over the last 7 and 28 calendar days, and for the month so far.
+
+    A day without a net does not lengthen a period; ``days_7d`` and ``days_28d`` tell how many
+    days each sum rests on.
+    """
     columns = {}
     for days in (7, 28):
         period = by_day("plant").rangeBetween(1 - days, 0)
@@ -32,7 +36,11 @@ def rolling_position(nets: DataFrame) -> DataFrame:
 
 
 def deficit_streaks(nets: DataFrame, day_prices: DataFrame) -> DataFrame:
-    """Runs of consecutive days on which a plant had to buy, and what each run cost."""
+    """Runs of consecutive days on which a plant had to buy, and what each run cost.
+
+    A long run points to a plant that is overcommitted, not just unlucky. A day without a net ends
+    a run, and ``unpriced_days`` are missing from its cost.
+    """
     deficit = -F.col("net_kwh")
     return consecutive_runs(
         join_days(nets.where(deficit > 0), day_prices),
@@ -44,27 +52,14 @@ def deficit_streaks(nets: DataFrame, day_prices: DataFrame) -> DataFrame:
     )
 
 
-def capacity_outages(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """Runs of days on which all of a unit's known readings are zero, and what it committed."""
-    unit = ["plant", "unit"]
-    feed = F.col("feed")
-    unit_days = (
-        both_feeds(capacity, commitments)
-        .groupBy(*unit, "trade_date")
-        .agg(
-            F.every(F.when(feed == CAPACITY, F.col("kwh") == 0)).alias("is_out"),
-            total("kwh", where=feed == COMMITMENTS).alias("committed_kwh"),
-        )
-    )
-    return consecutive_runs(
-        unit_days.where("is_out"), unit, F.sum("committed_kwh").alias("committed_kwh")
-    )
-
-
 def plant_price_sensitivity(
     nets: DataFrame, day_prices: DataFrame, min_days: int = 14
 ) -> DataFrame:
-    """Regress each plant's net on the price; a negative slope means it is short when that hurts."""
+    """Regress each plant's net on the price; a negative slope means it is short when that hurts.
+
+    Plants need ``min_days`` priced days. A constant price gives no slope, and a constant price or
+    net no correlation.
+    """
     net, price = F.col("net_kwh"), F.col("price")
     slope = F.when(is_constant(net), 0.0).otherwise(nan_to_null(F.regr_slope(net, price)))
     return (
@@ -83,7 +78,10 @@ def plant_price_sensitivity(
 def smoothed_net_trend(
     nets: DataFrame, level_weight: float = 0.3, trend_weight: float = 0.1
 ) -> DataFrame:
-    """Holt's linear smoothing of each plant's nets, one step per net: the last level and trend."""
+    """Holt's linear smoothing of each plant's nets, one step per net: the last level and trend.
+
+    A positive level with a negative trend is a plant on its way into deficit.
+    """
 
     def state(level: Column, trend: Column) -> Column:
         return F.struct(level.alias("level"), trend.alias("trend"))

@@ -3,24 +3,33 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridposition.functions.quantities import total
+from gridposition.functions.quantities import differs, total
 from gridposition.functions.times import midnight
-from gridposition.market import CAPACITY, COMMITMENTS, KWH_TOLERANCE
+from gridposition.market import CAPACITY, COMMITMENTS
 from gridposition.operators.groups import join_group, number_rows, with_neighbour
 from gridposition.operators.normalize import placed, truncate_to_day
-from gridposition.operators.position import PLANT_DAY, both_feeds, feed_kwh, position_of
+from gridposition.operators.position import (
+    PLANT_DAY,
+    both_feeds,
+    daily_nets,
+    feed_kwh,
+    position_of,
+)
+from gridposition.operators.repair import repair_readings
+from gridposition.operators.report import REPORT_COLUMNS
 from gridposition.operators.revisions import SLOT, latest_values
 from gridposition.sources.workbooks import Workbooks
 from gridposition.storage.scratch import checkpoint
 
-
-def _differs(one: Column, other: Column) -> Column:
-    """Whether two energies differ by more than noise, or either is unknown."""
-    return F.coalesce(F.abs(one - other) > KWH_TOLERANCE, F.lit(True))
+_UNIT_DAY = ["plant", "unit", "trade_date"]
 
 
 def latest_revision_position(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """The position from each reading's latest value, beside the net that all rows add up to."""
+    """The position from each reading's latest value, beside the net that all rows add up to.
+
+    The report counts every resend and revision again. The difference between ``net_kwh`` and
+    ``plain_net_kwh`` is what those ``superseded_rows`` add.
+    """
     slots = latest_values(
         both_feeds(capacity, commitments),
         [*SLOT, "feed"],
@@ -49,8 +58,54 @@ def latest_revision_position(capacity: DataFrame, commitments: DataFrame) -> Dat
     )
 
 
+def repaired_position(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
+    """The plant-days whose net would differ if the feeds were repaired before they are summed.
+
+    Repairing cleans the codes, corrects mistyped years and keeps each reading's latest value.
+    Either net is null where that version lacks the plant-day in one of the feeds.
+    ``side_flipped`` marks the trades that the faults turned around.
+    """
+    reported, repaired = F.col("reported_net_kwh"), F.col("repaired_net_kwh")
+    before = daily_nets(capacity, commitments)
+    after = latest_revision_position(repair_readings(capacity), repair_readings(commitments))
+
+    def nets(position: DataFrame, name: str) -> DataFrame:
+        return position.select(*PLANT_DAY, F.col("net_kwh").alias(name)).na.drop()
+
+    return (
+        nets(before, "reported_net_kwh")
+        .join(nets(after, "repaired_net_kwh"), PLANT_DAY, "full")
+        .where(differs(reported, repaired))
+        .withColumn("side_flipped", (reported < 0) != (repaired < 0))
+    )
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The corrections that turn one version of a report into the next, to pass on to recipients.
+
+    Each row is ``withdrawn`` or ``issued`` in so many ``copies``; unchanged rows cancel out.
+    """
+    balance = F.col("balance")
+    return (
+        before.select(*REPORT_COLUMNS, F.lit(-1).alias("sign"))
+        .union(after.select(*REPORT_COLUMNS, F.lit(1)))
+        .groupBy(REPORT_COLUMNS)
+        .agg(F.sum("sign").alias("balance"))
+        .where(balance != 0)
+        .select(
+            F.when(balance < 0, "withdrawn").otherwise("issued").alias("change"),
+            *REPORT_COLUMNS,
+            F.abs(balance).alias("copies"),
+        )
+    )
+
+
 def position_restatements(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """The plant-days whose final net differs from the one known when the day began."""
+    """The plant-days whose final net differs from the one known when the day began.
+
+    The early net is what a trader could act on, and is null unless both feeds had come in time.
+    ``side_flipped`` marks the trades that the ``late_rows`` turned around.
+    """
     is_early = F.col("received_at") < midnight(F.col("trade_date"))
     early, final = F.col("early_net_kwh"), F.col("final_net_kwh")
 
@@ -66,7 +121,7 @@ def position_restatements(capacity: DataFrame, commitments: DataFrame) -> DataFr
             net().alias("final_net_kwh"),
             F.count_if(~F.col("is_early")).alias("late_rows"),
         )
-        .where(final.isNotNull() & _differs(early, final))
+        .where(final.isNotNull() & differs(early, final))
         .withColumn("side_flipped", (early < 0) != (final < 0))
     )
 
@@ -74,19 +129,17 @@ def position_restatements(capacity: DataFrame, commitments: DataFrame) -> DataFr
 def commitment_history(commitments: DataFrame, crowded_rows: int = 200_000) -> DataFrame:
     """Every value that each hourly commitment has had, and the period in which it was the latest.
 
-    Resending the current value opens no version. A slot's few arrivals are sorted in one task,
-    except on unit-days with more than ``crowded_rows`` rows, which are spread over many.
+    With it, any past report can be explained by what was known at the time. Resending the current
+    value opens no version. A unit-day's few rows are sorted in one task, unless there are more
+    than ``crowded_rows``; those are spread over many.
     """
-    unit_day = ["plant", "unit", "trade_date"]
-    rows = placed(commitments)
-    arrivals = rows.groupBy(*SLOT, "received_at").agg(F.max("kwh").alias("kwh"))
-    sizes = rows.groupBy(unit_day).count()
-    crowded = checkpoint(sizes.where(F.col("count") > crowded_rows).select(unit_day))
+    rows = placed(commitments).select(*SLOT, "trade_date", "received_at", "kwh")
+    sizes = rows.groupBy(_UNIT_DAY).count()
+    crowded = checkpoint(sizes.where(F.col("count") > crowded_rows).select(_UNIT_DAY))
     if crowded.isEmpty():
-        return _versions_of_small_slots(arrivals)
-    arrivals = truncate_to_day(arrivals)
-    return _versions_of_small_slots(join_group(arrivals, crowded, unit_day, "anti")).unionByName(
-        _versions_of_large_slots(join_group(arrivals, crowded, unit_day, "semi"))
+        return _versions_of_small_days(rows)
+    return _versions_of_small_days(join_group(rows, crowded, _UNIT_DAY, "anti")).unionByName(
+        _versions_of_crowded_days(join_group(rows, crowded, _UNIT_DAY, "semi"))
     )
 
 
@@ -104,19 +157,24 @@ def _version_columns(number: Column, valid_to: Column) -> list[Column | str]:
     ]
 
 
-def _versions_of_small_slots(arrivals: DataFrame) -> DataFrame:
-    slot = Window.partitionBy(SLOT).orderBy("received_at")
+def _arrivals(rows: DataFrame) -> DataFrame:
+    """One value per slot and instant: the highest of those that came together."""
+    return rows.groupBy(*_UNIT_DAY, "ts", "received_at").agg(F.max("kwh").alias("kwh"))
+
+
+def _versions_of_small_days(rows: DataFrame) -> DataFrame:
+    # One shuffle by unit-day serves the aggregation and both windows.
+    slot = Window.partitionBy(*_UNIT_DAY, "ts").orderBy("received_at")
     return (
-        arrivals.withColumns(
-            {"row_no": F.row_number().over(slot), "previous_kwh": F.lag("kwh").over(slot)}
-        )
+        _arrivals(rows.repartition(*_UNIT_DAY))
+        .withColumns({"row_no": F.row_number().over(slot), "previous_kwh": F.lag("kwh").over(slot)})
         .where(_opens_version())
         .select(_version_columns(F.row_number().over(slot), F.lead("received_at").over(slot)))
     )
 
 
-def _versions_of_large_slots(arrivals: DataFrame) -> DataFrame:
-    numbered = number_rows(arrivals, SLOT, ["received_at"])
+def _versions_of_crowded_days(rows: DataFrame) -> DataFrame:
+    numbered = number_rows(_arrivals(rows), SLOT, ["received_at"])
     changes = with_neighbour(numbered, SLOT, -1, previous_kwh="kwh").where(_opens_version())
     versions = number_rows(changes.select(*SLOT, "received_at", "kwh"), SLOT, ["received_at"])
     return with_neighbour(versions, SLOT, 1, valid_to="received_at").select(
@@ -125,9 +183,11 @@ def _versions_of_large_slots(arrivals: DataFrame) -> DataFrame:
 
 
 def workbook_revision_diff(workbooks: Workbooks) -> DataFrame:
-    """The plant-days that each resent workbook changes against its last readable version."""
-    readable = workbooks.files().where(F.col("fault").isNull())
-    versions = number_rows(readable, ["file_name"], ["received_at", "workbook_id"])
+    """The plant-days that each resent workbook changes against its last readable version.
+
+    A plant-day that the resend adds has no ``old_kwh``, and one that it drops no ``new_kwh``.
+    """
+    versions = number_rows(workbooks.readable(), ["file_name"], ["received_at", "workbook_id"])
     pair = ["workbook_id", "previous_workbook_id"]
     pairs = with_neighbour(versions, ["file_name"], -1, previous_workbook_id="workbook_id")
     sides = pairs.na.drop(subset=pair).select(*pair, F.explode(F.array(*pair)).alias("side_id"))
@@ -145,5 +205,5 @@ def workbook_revision_diff(workbooks: Workbooks) -> DataFrame:
             F.max(F.when(~is_new, F.col("kwh"))).alias("old_kwh"),
             F.max(F.when(is_new, F.col("kwh"))).alias("new_kwh"),
         )
-        .where(_differs(F.col("old_kwh"), F.col("new_kwh")))
+        .where(differs(F.col("old_kwh"), F.col("new_kwh")))
     )

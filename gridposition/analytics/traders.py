@@ -36,7 +36,11 @@ def _trader_nets(nets: DataFrame, portfolios: DataFrame) -> DataFrame:
 def trader_daily_netting(
     nets: DataFrame, day_prices: DataFrame, portfolios: DataFrame
 ) -> DataFrame:
-    """Offset surpluses against deficits within each portfolio, and value the one trade left."""
+    """Offset surpluses against deficits within each portfolio, and value the one trade left.
+
+    ``offset_kwh`` is the energy that the trader need not buy and sell on the market. A day
+    without a price gets neither amount nor operation.
+    """
     sides = (
         _listed_nets(nets, portfolios)
         .groupBy(_TRADER_DAY)
@@ -61,7 +65,11 @@ def trader_daily_netting(
 
 
 def monthly_settlement(nets: DataFrame, day_prices: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Energy and money bought and sold per trader, month and plant, with both subtotals."""
+    """Energy and money bought and sold per trader, month and plant, with both subtotals.
+
+    ``grain`` tells the plant, month and trader rows apart. Unpriced days count towards the energy
+    but not the money.
+    """
     net = F.col("net_kwh")
     amount = mmcop(net, F.col("price"))
     measures = {
@@ -143,7 +151,10 @@ def _price_scenarios(day_prices: DataFrame, lookback_days: int, percent: int) ->
 def trader_cash_drawdown(
     nets: DataFrame, day_prices: DataFrame, portfolios: DataFrame
 ) -> DataFrame:
-    """Each trader's running result from a start of zero: its end, its low and its deepest fall."""
+    """Each trader's running result from a start of zero: its end, its low and its deepest fall.
+
+    The deepest fall is the cash that the trader needed to get through its worst stretch.
+    """
     so_far = by_day("trader_id").rowsBetween(Window.unboundedPreceding, 0)
     zero = F.lit(0.0)
     return (
@@ -160,6 +171,33 @@ def trader_cash_drawdown(
     )
 
 
+def pivotal_traders(nets: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Whether the fleet could have met each day's commitments without a trader's plants.
+
+    The ``residual_supply_index`` is the capacity of all other plants divided by the commitments
+    of the whole fleet. Below 1 the trader is pivotal: the market cannot clear without it, so it
+    can name its price.
+    """
+    nets = checkpoint(nets)
+    fleet = nets.groupBy("trade_date").agg(
+        F.sum("capacity_kwh").alias("supply"), F.sum("commitment_kwh").alias("demand")
+    )
+    holdings = (
+        per_trader(nets.select(*PLANT_DAY, "capacity_kwh"), portfolios)
+        .groupBy(_TRADER_DAY)
+        .agg(F.sum("capacity_kwh").alias("capacity_kwh"))
+    )
+    own, supply, demand = F.col("capacity_kwh"), F.col("supply"), F.col("demand")
+    index = F.when(demand > 0, (supply - own) / demand)
+    return join_days(holdings, fleet).select(
+        *_TRADER_DAY,
+        own,
+        F.when(supply > 0, own / supply).alias("capacity_share"),
+        index.alias("residual_supply_index"),
+        (index < 1).alias("is_pivotal"),
+    )
+
+
 def fair_surplus_sharing(nets: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Share each portfolio's daily surplus among its short plants, up to one common ceiling.
 

@@ -1,21 +1,24 @@
 """Valuing nets at other prices than the report's. Amounts here are never rounded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.functions.money import mmcop, operation
 from gridposition.functions.times import month_of
-from gridposition.market import PRICE_VERSIONS
+from gridposition.market import PRICE_VERSIONS, SPOT_PRICE, PriceSeries
 from gridposition.operators.calendar import days_earlier, with_day_number
 from gridposition.operators.position import PLANT_DAY
-from gridposition.operators.prices import day_prices_by_version, join_days
+from gridposition.operators.prices import day_prices_by_version, join_days, prices_in_force
 
 # The price versions, from the most to the least preferred.
 _PREFERENCE = ("TXR", "TXF", "TX2", "TX1")
 
 
 def value_at_best_version(nets: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each net at the best version of its day's price that has been published."""
+    """Each net at the best version of its day's price that has been published.
+
+    The settled price comes days late, so the report has no amounts for the most recent days.
+    """
     version = F.coalesce(*(F.when(F.isnotnull(name), name) for name in _PREFERENCE))
     best = day_prices_by_version(prices).select(
         "trade_date", version.alias("price_version"), F.coalesce(*_PREFERENCE).alias("price")
@@ -28,27 +31,19 @@ def value_at_best_version(nets: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def value_at_last_price(nets: DataFrame, day_prices: DataFrame) -> DataFrame:
+def value_at_last_price(
+    nets: DataFrame, prices: DataFrame, series: PriceSeries = SPOT_PRICE
+) -> DataFrame:
     """Each net at the latest price on or before its day, and that price's age.
 
-    Instead of a range join, each price is repeated for the days until the next one, and days
-    after the last price look that one up. The price calendar is all that is ever sorted.
+    Instead of a range join, the nets look their day up in a calendar of the prices in force. Days
+    after the last price look that one up.
     """
-    following = F.lead("trade_date").over(Window.partitionBy("series").orderBy("trade_date"))
-    last_day_in_force = F.coalesce(F.date_sub("following", 1), "trade_date")
-    in_force = (
-        day_prices.withColumn("series", F.isnull("price"))
-        .withColumn("following", following)
-        .select(
-            F.explode(F.sequence("trade_date", last_day_in_force)).alias("lookup_date"),
-            F.col("trade_date").alias("price_date"),
-            "price",
-        )
-    )
-    last_priced = day_prices.select(F.max("trade_date")).scalar()
+    calendar = prices_in_force(prices, series)
+    last_priced = calendar.select(F.max("day")).scalar()
     return (
-        nets.withColumn("lookup_date", F.least("trade_date", last_priced))
-        .join(F.broadcast(in_force), "lookup_date", "left")
+        nets.withColumn("day", F.least("trade_date", last_priced))
+        .join(F.broadcast(calendar), "day", "left")
         .select(
             *PLANT_DAY,
             "net_kwh",
@@ -61,7 +56,10 @@ def value_at_last_price(nets: DataFrame, day_prices: DataFrame) -> DataFrame:
 
 
 def price_version_revaluation(nets: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each plant's month at all four versions, over the days that have them all."""
+    """Each plant's month at all four versions, over the days that have them all.
+
+    ``adjustment_mmcop`` is what the final version adds to the amounts that were reported.
+    """
     net = F.col("net_kwh")
     return (
         join_days(nets, day_prices_by_version(prices).na.drop(), "inner")
@@ -78,7 +76,10 @@ def price_version_revaluation(nets: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def amount_change_attribution(nets: DataFrame, day_prices: DataFrame) -> DataFrame:
-    """Split the day-to-day change in a plant's amount into a volume and a price effect."""
+    """Split the day-to-day change in a plant's amount into a volume and a price effect.
+
+    The two add up to the change. Both calendar days need a net and a price; no gap is bridged.
+    """
     net, price = F.col("net_kwh"), F.col("price")
     last_net, last_price = F.col("previous.net_kwh"), F.col("previous.price")
     return (

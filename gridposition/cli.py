@@ -1,211 +1,136 @@
 """Daily energy trading positions: build, store, export and deliver the buy/sell report."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from gridposition.jobs.daily_report import LoginRefusedError, run_live_report_job, run_report_job
-from gridposition.jobs.fleet_report import FleetReport
-from gridposition.jobs.ingest import Deliveries
-from gridposition.jobs.publish import publish_reports
-from gridposition.market import PORTFOLIO, REPORT_PERIOD, SPOT_PRICE, DateRange, PriceSeries
-from gridposition.operators.portfolios import traders_of
+from gridposition import commands
+from gridposition.jobs.daily_report import REPORT_FILE_NAME, LoginRefusedError
+from gridposition.market import PORTFOLIO, REPORT_PERIOD, SPOT_PRICE
 from gridposition.plans.catalog import all_queries
-from gridposition.session import cluster_session, local_session
-from gridposition.sinks.hosts import FileHost, FolderHost, HttpFileHost
-from gridposition.sinks.report_csv import write_report_csv
-from gridposition.sources.landing import Landing
-from gridposition.sources.market_service import HttpMarket
 from gridposition.sources.replies import IncompleteFetchError
 from gridposition.sources.schemas import SchemaError
-from gridposition.sources.workbook_folder import scan_binary_files
-from gridposition.storage.tables import DailyTable
-from gridposition.streaming import monitors, totals
-
-_STREAM_JOBS = {
-    "fleet-report": totals.FleetReportStream,
-    "daily-commitments": totals.DailyCommitmentsStream,
-    "current-capacity": totals.CurrentCapacityStream,
-    "workbook-capacity": totals.WorkbookCapacityStream,
-    "overcommit-alerts": monitors.OvercommitAlerts,
-    "silent-plants": monitors.SilentPlants,
-    "fetch-health": monitors.FetchHealth,
-}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A failure that an operator can act on ends it with a message."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("gridposition").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         options.run(options)
     except (FileNotFoundError, IncompleteFetchError, LoginRefusedError, SchemaError) as error:
         sys.exit(f"gridposition: {error}")
 
 
-def _list(options: Namespace) -> None:
-    """Name the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:30}{query.__doc__}")
-
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="gridposition", description=__doc__)
+    parser.add_argument("--cores", type=int, help="run on this machine instead of on a cluster")
+    parser.add_argument("--quiet", action="store_true", help="log warnings, but no progress")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-def _query(options: Namespace) -> None:
-    """Run a ready-made query, and show its first rows or write all of them as Parquet."""
-    result = all_queries()[options.name](_spark(options), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    def add(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+        added = subparsers.add_parser(
+            name, parents=shared, help=run.__doc__, description=run.__doc__
+        )
+        added.set_defaults(run=run)
+        return added
 
+    data = _folder("--data", "the landing folder")
+    output = _folder("--output", "the job's own folder")
+    fleet = _folder("--fleet", "the folder of the stored fleet report")
+    inbox = _folder("--inbox", "where each table's files land")
+    period, any_days = _days(REPORT_PERIOD.start, REPORT_PERIOD.end), _days(date.min, date.max)
+    series, scope, host, market = _series(), _scope(), _host(), _market()
 
-def _report(options: Namespace) -> None:
-    """Build a portfolio's report from landed replies and workbooks, and deliver it."""
-    host = _host(options)
-    deliveries = Deliveries.landed(_landing(options))
-    run_report_job(deliveries, options.output, host, *_scope(options)).receipt.show(truncate=False)
+    add("list", commands.list_queries)
+    query = add("query", commands.query, data)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--output", help="a new folder for the result")
 
+    add("report", commands.report, data, output, period, scope, series, host)
+    add("live", commands.live, market, _workbook_store(), output, period, scope, series, host)
+    add("fetch", commands.fetch, market, output, period)
+    add("check", commands.check, data, period)
+    add("ingest", commands.ingest, data, output)
+    add("validate", commands.validate, data, output)
+    add("merge", commands.merge, data, output)
+
+    add("build", commands.build, data, fleet, series)
+    add("refresh", commands.refresh, data, fleet, series)
+    backfill = add("backfill", commands.backfill, data, fleet, series)
+    backfill.add_argument("--window-days", type=int, default=31, help="days per commit")
+    backfill.add_argument("--max-windows", type=int, help="stop after this many windows")
+    add("export", commands.export, fleet, output, any_days)
+    add("publish", commands.publish, data, fleet, output, any_days, host)
 
-def _live(options: Namespace) -> None:
-    """Fetch from the market service and a workbook folder, then build and deliver the report."""
-    host, spark = _host(options), _spark(options)
-    market = HttpMarket(options.market_url, options.window_days, options.connections)
-    workbooks = scan_binary_files(spark, options.workbooks)
-    run = run_live_report_job(spark, market, workbooks, options.output, host, *_scope(options))
-    run.receipt.show(truncate=False)
+    outlook = add("outlook", commands.outlook, data, output)
+    outlook.add_argument("--day", type=date.fromisoformat, required=True, help="the day to predict")
+    outlook.add_argument("--train", action="store_true", help="first learn from the days before")
 
+    stream = add("stream", commands.stream, inbox, output)
+    stream.add_argument("name", choices=commands.STREAM_JOBS)
+    stream.add_argument("--every", help='keep running, with a batch every "5 minutes", say')
+    stream.add_argument("--max-batch-bytes", type=int, help="the most input for one batch")
+    stream.add_argument("--data", help="for overcommit-alerts: reload capacity from this landing")
 
-def _build(options: Namespace) -> None:
-    """Store the fleet's report of the landed feeds."""
-    _fleet(options).load(*_landing(options).feeds)
+    add("superseded", commands.superseded, _folder("--table", "the folder of a stored table"))
+    return parser
 
 
-def _refresh(options: Namespace) -> None:
-    """Restate the days of the stored fleet report that new deliveries touch."""
-    new = Deliveries.landed(_landing(options))
-    days = _fleet(options).refresh(new.capacity(), new.commitments(), new.prices())
-    print(f"restated {len(days)} days")
+def _folder(flag: str, meaning: str) -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument(flag, required=True, help=meaning)
+    return shared
 
 
-def _backfill(options: Namespace) -> None:
-    """Build the fleet's report from raw deliveries, or resume doing so."""
-    deliveries = Deliveries.landed(_landing(options))
-    is_complete = _fleet(options).backfill(deliveries, options.window_days, options.max_windows)
-    print("complete" if is_complete else "windows remain; run again to resume")
+def _days(start: date, end: date) -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("--start", type=date.fromisoformat, default=start, help="first day")
+    shared.add_argument("--end", type=date.fromisoformat, default=end, help="last day")
+    return shared
 
 
-def _export(options: Namespace) -> None:
-    """Write the stored fleet report to a new folder as ordered CSV."""
-    write_report_csv(_stored_report(options), options.output)
+def _series() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("--price-variable", default=SPOT_PRICE.variable)
+    shared.add_argument("--price-version", default=SPOT_PRICE.version)
+    return shared
 
 
-def _publish(options: Namespace) -> None:
-    """Send each trader its part of the stored fleet report."""
-    host, portfolios = _host(options), _landing(options).portfolios
-    receipts = publish_reports(
-        _stored_report(options), portfolios, traders_of(portfolios), options.output, host
+def _scope() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("--plants", nargs="+", default=PORTFOLIO, metavar="CODE")
+    shared.add_argument("--file-name", default=REPORT_FILE_NAME, help="the name to upload under")
+    shared.add_argument(
+        "--hold-back", action="store_true", help="leave out partly fetched days instead of failing"
     )
-    receipts.groupBy("outcome").count().show()
-
-
-def _stream(options: Namespace) -> None:
-    """Start or resume a streaming job."""
-    job = _STREAM_JOBS[options.name](_spark(options), options.output)
-    if isinstance(job, monitors.OvercommitAlerts) and options.data:
-        job.set_capacity(_landing(options).capacity)
-    trigger = {"processingTime": options.every} if options.every else {}
-    job.start(options.inbox, options.max_batch_bytes, **trigger).awaitTermination()
-
-
-def _spark(options: Namespace) -> SparkSession:
-    return local_session(options.cores) if options.cores else cluster_session()
-
-
-def _landing(options: Namespace) -> Landing:
-    return Landing(_spark(options), options.data)
-
-
-def _series(options: Namespace) -> PriceSeries:
-    return PriceSeries(options.price_variable, options.price_version)
+    return shared
 
 
-def _scope(options: Namespace) -> tuple[DateRange, Sequence[str], PriceSeries]:
-    return DateRange(options.start, options.end), options.plants, _series(options)
-
-
-def _fleet(options: Namespace) -> FleetReport:
-    return FleetReport(_spark(options), options.fleet, _series(options))
-
-
-def _stored_report(options: Namespace) -> DataFrame:
-    report = DailyTable(_spark(options), f"{options.fleet}/report")
-    return report.read_range(options.start, options.end)
-
-
-def _host(options: Namespace) -> FileHost:
-    return HttpFileHost(*options.host) if options.host else FolderHost(options.drop_folder)
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="gridposition", description=__doc__)
-    parser.add_argument("--cores", type=int, help="run on this machine instead of on a cluster")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(run: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
-        name = run.__name__.removeprefix("_")
-        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        return added
-
-    def folder(flag: str, meaning: str) -> ArgumentParser:
-        shared = ArgumentParser(add_help=False)
-        shared.add_argument(flag, required=True, help=meaning)
-        return shared
-
-    def days(start: date, end: date) -> ArgumentParser:
-        shared = ArgumentParser(add_help=False)
-        shared.add_argument("--start", type=date.fromisoformat, default=start, help="first day")
-        shared.add_argument("--end", type=date.fromisoformat, default=end, help="last day")
-        return shared
-
-    data = folder("--data", "the landing folder")
-    output = folder("--output", "the job's own folder")
-    fleet = folder("--fleet", "the folder of the stored fleet report")
-
-    series = ArgumentParser(add_help=False)
-    series.add_argument("--price-variable", default=SPOT_PRICE.variable)
-    series.add_argument("--price-version", default=SPOT_PRICE.version)
-    scope = days(REPORT_PERIOD.start, REPORT_PERIOD.end)
-    scope.add_argument("--plants", nargs="+", default=PORTFOLIO, metavar="CODE")
-
-    host = ArgumentParser(add_help=False)
-    destination = host.add_mutually_exclusive_group(required=True)
+def _host() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    destination = shared.add_mutually_exclusive_group(required=True)
     destination.add_argument("--drop-folder", help="deliver by copying to this shared folder")
     destination.add_argument("--host", nargs=2, metavar=("LOGIN_URL", "UPLOAD_URL"))
+    shared.add_argument("--host-folder", default="", help="the id of a folder at the host")
+    return shared
 
-    command(_list)
-    query = command(_query, data)
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--output", help="a new folder for the result")
 
-    command(_report, data, output, scope, series, host)
-    live = command(_live, output, scope, series, host)
-    live.add_argument("--market-url", required=True)
-    live.add_argument("--workbooks", required=True, help="the shared folder of XLSX files")
-    live.add_argument("--window-days", type=int, default=1, help="days per request")
-    live.add_argument("--connections", type=int, default=8, help="most requests at once")
-
-    command(_build, data, fleet, series)
-    command(_refresh, data, fleet, series)
-    backfill = command(_backfill, data, fleet, series)
-    backfill.add_argument("--window-days", type=int, default=31)
-    backfill.add_argument("--max-windows", type=int, help="stop after this many windows")
-    command(_export, fleet, output, days(date.min, date.max))
-    command(_publish, data, fleet, output, days(date.min, date.max), host)
+def _market() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("--market-url", required=True)
+    shared.add_argument("--window-days", type=int, default=1, help="days per request")
+    shared.add_argument("--connections", type=int, default=8, help="most requests at once")
+    shared.add_argument("--max-age-hours", type=float, help="fetch older replies again")
+    return shared
 
-    stream = command(_stream, folder("--inbox", "where each table's files land"), output)
-    stream.add_argument("name", choices=_STREAM_JOBS)
-    stream.add_argument("--every", help='keep running, with a batch every "5 minutes", say')
-    stream.add_argument("--max-batch-bytes", type=int)
-    stream.add_argument("--data", help="for overcommit-alerts: reload capacity from this landing")
-    return parser
+
+def _workbook_store() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    store = shared.add_mutually_exclusive_group(required=True)
+    store.add_argument("--workbooks", help="a shared folder of XLSX files")
+    store.add_argument("--workbook-links", help="a CSV file with the columns file_name and url")
+    return shared

@@ -8,15 +8,16 @@ HOURS = range(24)
 
 def sum_by_hour(hour: str, value: str) -> Column:
     """Aggregate rows into 24 sums by their ``hour`` column; null for an hour without a value."""
-    return F.expr(f"array({', '.join(f'sum({value}) FILTER (WHERE {hour} = {h})' for h in HOURS)})")
+    return F.array(*(F.expr(f"sum({value}) FILTER (WHERE {hour} = {each})") for each in HOURS))
 
 
 def each_hour(aggregate: str, day: str) -> Column:
     """Aggregate arrays of 24 values hour by hour, with a SQL function such as ``sum``."""
-    return F.expr(f"array({', '.join(f'{aggregate}({day}[{h}])' for h in HOURS)})")
+    return F.array(*(F.expr(f"{aggregate}({day}[{hour}])") for hour in HOURS))
 
 
 def array_sum(values: Column | str) -> Column:
+    """The sum of the values that are not null."""
     return F.aggregate(F.array_compact(values), F.lit(0.0), lambda so_far, value: so_far + value)
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridposition.market import KWH_TOLERANCE
+
 # An optional minus, digits, and optionally a point with digits.
 _DECIMAL_TEXT = r"\A-?\d+(?:\.\d+)?\z"
 
@@ -12,15 +14,26 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def finite(value: Column) -> Column:
+    """Null in place of infinity and NaN."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def parse_decimal(text: Column) -> Column:
     """The number that plain decimal text spells; null for exponents, padding and words."""
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
 def or_zero(value: Column | str) -> Column:
+    """0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 
+def differs(one: Column, other: Column) -> Column:
+    """Whether two energies differ by more than noise, or either is unknown."""
+    return F.coalesce(F.abs(one - other) > KWH_TOLERANCE, F.lit(True))
+
+
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Sum, optionally over the rows that meet ``where``; 0 if there is nothing to add."""
     value = F.col(value) if isinstance(value, str) else value

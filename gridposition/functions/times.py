@@ -1,6 +1,5 @@
 """Wall-clock times. Everything is ``timestamp_ntz``, so the session time zone never moves a day."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -9,8 +8,6 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd, optionally followed by T or a space and HH:mm:ss.
 _TIME_TEXT = r"\A\d{4}-\d\d-\d\d(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _FIRST_YEAR = "0001"
-_DAYS_OF_MONTH = tuple(f"-{day:02}" for day in range(1, 32))
-_HOURS_OF_DAY = tuple(f"{mark}{hour:02}" for mark in "T " for hour in range(24))
 
 # Day zero of the two spreadsheet date systems.
 _EPOCH_1900 = date(1899, 12, 30)
@@ -20,31 +17,27 @@ _MILLIS_PER_DAY = 86_400_000
 
 
 def parse_time(text: Column) -> Column:
-    """The time that ``text`` names, or null unless it is spelled exactly and really exists."""
-    return F.when(text.rlike(_TIME_TEXT) & (text >= _FIRST_YEAR), text.try_cast("timestamp_ntz"))
+    """The time that ``text`` names, or null unless it is spelled exactly and really exists.
 
-
-def parse_day(column: str) -> Column:
-    """The date of ``parse_time`` for a text column, at about half its cost.
-
-    The pattern match is the dearest part of scanning a feed, so times on the full or half hour
-    are recognised by a few byte comparisons. The cast checks the digits of year and month.
+    Spark's cast checks the calendar, but it also takes padding, short fields and time zones.
+    Matching the exact pattern is the dearest part of scanning a feed, so the usual text skips it:
+    with its separators in these places, the cast accepts no other spelling.
     """
-
-    def has(position: int, choices: Sequence[str]) -> Column:
-        part = f"string(substring(binary(`{column}`), {position}, {len(choices[0])}))"
-        return F.expr(f"{part} IN ({', '.join(map(repr, choices))})")
-
-    text = F.col(column)
     is_usual = (
         (F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss"))
-        & (text.endswith(":00:00") | text.endswith(":30:00"))
-        & has(5, ["-"])
-        & has(8, _DAYS_OF_MONTH)
-        & has(11, _HOURS_OF_DAY)
+        & (F.instr(text, "-") == len("yyyy-"))
+        & (F.instr(text, ":") == len("yyyy-MM-dd HH:"))
+        & text.endswith(":00")
     )
     is_exact = (is_usual | text.rlike(_TIME_TEXT)) & (text >= _FIRST_YEAR)
-    return F.when(is_exact, text.try_cast("date"))
+    return F.when(is_exact, text.try_cast("timestamp_ntz"))
+
+
+def parse_time_as(text: Column, pattern: str) -> Column:
+    """The time that ``text`` names in a Spark datetime ``pattern``; null if it does not match."""
+    # Of Spark's parsers, only the JSON one gives null on a mismatch and ignores the time zone.
+    member = F.to_json(F.struct(text.alias("ts")))
+    return F.from_json(member, "ts timestamp_ntz", {"timestampNTZFormat": pattern})["ts"]
 
 
 def time_literal(value: date | datetime | str) -> Column:
@@ -57,6 +50,11 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def time_of_day(ts: Column) -> Column:
+    """The interval from midnight to ``ts``."""
+    return ts - midnight(ts.cast("date"))
+
+
 def month_of(day: Column) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

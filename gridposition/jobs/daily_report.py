@@ -1,7 +1,9 @@
 """The whole job: from market replies and workbooks to one portfolio's delivered report."""
 
+import logging
 from collections.abc import Sequence
-from typing import NamedTuple
+from datetime import datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +21,19 @@ from gridposition.market import (
     PriceSeries,
 )
 from gridposition.operators.position import filter_portfolio
-from gridposition.operators.prices import filter_price_series
-from gridposition.operators.report import trade_report
+from gridposition.operators.prices import filter_price_series, join_days
+from gridposition.operators.report import REPORT_COLUMNS, trade_report
 from gridposition.sinks.delivery import deliver
 from gridposition.sinks.hosts import FileHost
 from gridposition.sinks.receipts import NOT_AUTHORISED
 from gridposition.sinks.report_csv import write_parts
 from gridposition.sources.market_service import MarketService
-from gridposition.sources.replies import require_complete
+from gridposition.sources.replies import incomplete_days, require_complete
 from gridposition.sources.schemas import CAPACITY_WORKBOOKS
 from gridposition.storage.scratch import scratch_folder, stage
-from gridposition.storage.tables import Table
+from gridposition.storage.tables import Table, days_of
+
+logger = logging.getLogger(__name__)
 
 REPORT_FILE_NAME = "reporte_compra_venta.csv"
 
@@ -39,6 +43,8 @@ class LoginRefusedError(RuntimeError):
 
 
 class ReportRun(NamedTuple):
+    """The stored report of a run, and the file host's receipt for it."""
+
     report: DataFrame
     receipt: DataFrame
 
@@ -51,21 +57,28 @@ def run_report_job(
     plants: Sequence[str] | None = PORTFOLIO,
     series: PriceSeries = SPOT_PRICE,
     file_name: str = REPORT_FILE_NAME,
+    hold_back: bool = False,
 ) -> ReportRun:
     """Build the portfolio's report, write it as CSV, upload it and keep the receipt.
 
-    ``period`` limits commitments and prices. Capacity outside it is still reported, without a
-    net. Below ``output`` a run replaces the CSV in ``outbox`` and the tables ``report``,
-    ``receipt``, ``unreadable_workbooks`` and ``undated_rows``. A rejected upload is no error; it
-    shows in the receipt.
+    Below ``output`` a run replaces the CSV in ``outbox`` and the tables ``report``, ``receipt``,
+    ``unreadable_workbooks`` and ``undated_rows``. A rejected upload is no error; it shows in the
+    receipt.
+
+    Args:
+        period: Limits commitments and prices. Capacity outside it is reported without a net.
+        hold_back: Do not fail on a partial fetch, but report only the days that are complete.
+            The others are listed in the table ``held_back_days``, to follow in a later run.
 
     Raises:
         IncompleteFetchError: A request for ``period`` has no usable reply. Nothing is written.
         LoginRefusedError: The host refused the login.
     """
     spark = deliveries.spark
-    require_complete(deliveries.verdicts(), period)
+    if not hold_back:
+        require_complete(deliveries.verdicts(), period)
 
+    logger.info("decoding the deliveries for %s", period)
     rows = stage(_portfolio_rows(deliveries, period, plants, series), "portfolio-rows")
     Table(spark, f"{output}/unreadable_workbooks").replace(deliveries.workbooks.unreadable())
     undated = rows.where(F.col("ts").isNull()).drop("ts", "trade_date")
@@ -78,6 +91,8 @@ def run_report_job(
     report = trade_report(
         capacity, commitments.where(in_period), prices.where(in_period), plants, series
     )
+    if hold_back:
+        report = _hold_back(report, incomplete_days(deliveries.verdicts(), period), output)
     report = Table(spark, f"{output}/report").replace(report)
     return ReportRun(report, _send(report, output, host, file_name))
 
@@ -89,8 +104,8 @@ def run_live_report_job(
     output: str,
     host: FileHost,
     period: DateRange = REPORT_PERIOD,
-    plants: Sequence[str] | None = PORTFOLIO,
-    series: PriceSeries = SPOT_PRICE,
+    fresh_since: datetime = datetime.min,
+    **report_options: Any,
 ) -> ReportRun:
     """Land what the market service and the workbook store hold, then run the report job on it.
 
@@ -98,17 +113,20 @@ def run_live_report_job(
     fetches the requests that are still unanswered and copies the workbooks that are new.
 
     Args:
-        workbooks: The workbook store, such as ``scan_binary_files`` of a shared folder.
+        workbooks: The workbook store: ``scan_binary_files`` or ``download_workbooks``.
+        fresh_since: Also fetch again what was last answered before this time, in UTC.
+        report_options: Further arguments of ``run_report_job``.
     """
     replies = ReplyStore(spark, f"{output}/raw_replies")
-    replies.fetch(market, period)
+    replies.fetch(market, period, fresh_since=fresh_since)
 
+    logger.info("landing new workbooks")
     landed = Table(spark, f"{output}/raw_workbooks", CAPACITY_WORKBOOKS.ddl)
     offered = CAPACITY_WORKBOOKS.check(workbooks).select(*CAPACITY_WORKBOOKS.columns)
     landed.append(offered.join(landed.read(), "workbook_id", "anti"))
 
     deliveries = Deliveries(replies.replies(COMMITMENTS), replies.replies(PRICES), landed.read())
-    return run_report_job(deliveries, output, host, period, plants, series)
+    return run_report_job(deliveries, output, host, period, **report_options)
 
 
 def _portfolio_rows(
@@ -126,7 +144,16 @@ def _portfolio_rows(
     return rows
 
 
+def _hold_back(report: DataFrame, days: DataFrame, output: str) -> DataFrame:
+    """The report without ``days``, which are stored and logged."""
+    days = Table(report.sparkSession, f"{output}/held_back_days").replace(days)
+    for day in days_of(days):
+        logger.warning("holding back %s: a request for that day has no usable reply", day)
+    return join_days(report, days, "anti").select(REPORT_COLUMNS)
+
+
 def _send(report: DataFrame, output: str, host: FileHost, file_name: str) -> DataFrame:
+    """Upload the report as one CSV file, and store and return the receipt."""
     spark = report.sparkSession
     parts = scratch_folder(spark, "report-parts")
     write_parts(report, parts)
@@ -137,4 +164,5 @@ def _send(report: DataFrame, output: str, host: FileHost, file_name: str) -> Dat
     if stored.outcome == NOT_AUTHORISED:
         cause = f" ({stored.error})" if stored.error else ""
         raise LoginRefusedError(f"the file host granted no login{cause}; {file_name} was not sent")
+    logger.info("upload of %s: %s", file_name, stored.outcome)
     return receipt

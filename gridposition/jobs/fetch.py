@@ -1,19 +1,32 @@
-"""Fetching market datasets for a date range, many windows at once."""
+"""Fetching market datasets for a date range, many windows at once.
 
-from collections.abc import Sequence
+Tasks send the requests and retry each until it gives a usable reply. Every reply is stored as it
+came, so decoding and reporting never call the service, and can be repeated at will.
+"""
+
+import logging
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 from itertools import count, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from gridposition.functions.times import time_literal
 from gridposition.market import DateRange
-from gridposition.sources.market_service import DATASETS, REQUEST, Dataset, MarketService
-from gridposition.sources.replies import reply_order, with_fault
+from gridposition.sources.market_service import DATASETS, Dataset, MarketService, Message
+from gridposition.sources.replies import REQUEST, reply_order, with_fault
 from gridposition.sources.schemas import COMMITMENT_RESPONSES
 from gridposition.storage.scratch import checkpoint
 from gridposition.storage.tables import Table
+from gridposition.transport import json_object
+
+logger = logging.getLogger(__name__)
 
-_REPLY_COLUMNS = list(COMMITMENT_RESPONSES.columns)
+_REPLY = f"feed string, {COMMITMENT_RESPONSES.ddl}"
 
 
 class ReplyStore:
@@ -21,8 +34,7 @@ class ReplyStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        schema = f"feed string, {COMMITMENT_RESPONSES.ddl}, fault string, body_sha256 string"
-        self.table = Table(spark, path, schema)
+        self.table = Table(spark, path, f"{_REPLY}, fault string, body_sha256 string")
 
     def fetch(
         self,
@@ -30,22 +42,31 @@ class ReplyStore:
         period: DateRange,
         datasets: Sequence[Dataset] = DATASETS,
         days_per_commit: int = 28,
+        fresh_since: datetime = datetime.min,
     ) -> None:
         """Send the requests of ``period`` that have no usable stored reply, until they have one.
 
-        Replies are committed after each pass over ``days_per_commit`` days, which is the most
-        that a stop can lose. A task that is retried repeats its requests, but stores them once.
+        A task that is retried repeats its requests, but stores their replies once.
+
+        Args:
+            days_per_commit: Replies are stored after each pass over this many days, which is the
+                most that a stop can lose.
+            fresh_since: Ask again where the stored reply is older than this time, in UTC. The
+                service adds a day's later price versions for up to ten days.
         """
         for stretch in period.split(days_per_commit):
             requests = service.requests(self.spark, datasets, stretch)
-            for _ in islice(count(), service.max_passes):
-                requests = checkpoint(self._unanswered(requests))
-                if requests.isEmpty() or self._store(service.send(requests)).isEmpty():
+            for number in islice(count(1), service.max_passes):
+                requests = checkpoint(self._unanswered(requests, fresh_since))
+                if requests.isEmpty():
+                    break
+                logger.info("fetching %s, pass %d", stretch, number)
+                if self._store(_send(service, requests)).isEmpty():
                     break
 
     def replies(self, feed: str) -> DataFrame:
         """One feed's fetch log."""
-        return self.table.read().where(F.col("feed") == feed).select(_REPLY_COLUMNS)
+        return self.table.read().where(F.col("feed") == feed).select(*COMMITMENT_RESPONSES.columns)
 
     def summary(self) -> DataFrame:
         """Per feed and request: how many attempts it took, and what the last one brought."""
@@ -61,18 +82,37 @@ class ReplyStore:
             .select(*REQUEST, "attempts", "last.*")
         )
 
-    def _unanswered(self, requests: DataFrame) -> DataFrame:
+    def _unanswered(self, requests: DataFrame, fresh_since: datetime) -> DataFrame:
+        """The requests without a fresh usable reply, each with its ``last_reply`` if it has one."""
+        is_answer = F.col("fault").isNull() & (F.col("fetched_at") >= time_literal(fresh_since))
         progress = (
             self.table.read()
             .groupBy(REQUEST)
-            .agg(
-                F.max(reply_order()).alias("last_reply"),
-                F.bool_or(F.col("fault").isNull()).alias("answered"),
-            )
+            .agg(F.max(reply_order()).alias("last_reply"), F.bool_or(is_answer).alias("answered"))
         )
         known = requests.drop("last_reply").join(progress, REQUEST, "left")
         return known.where(~F.col("answered").eqNullSafe(True)).drop("answered")
 
     def _store(self, replies: DataFrame) -> DataFrame:
-        checked = with_fault(replies.select("feed", *_REPLY_COLUMNS))
-        return self.table.append(checked.withColumn("body_sha256", F.sha2("body", 256)))
+        return self.table.append(with_fault(replies).withColumn("body_sha256", F.sha2("body", 256)))
+
+
+def _until_usable(replies: Iterator[Message]) -> Iterator[Message]:
+    """The replies up to and including the first usable one."""
+    for reply in replies:
+        yield reply
+        if reply["http_status"] == 200 and json_object(reply["body"]) is not None:
+            return
+
+
+def _send(service: MarketService, requests: DataFrame) -> DataFrame:
+    """The replies of one pass over ``requests``; the requests go out when these are computed."""
+    attempts = service.attempts
+    schema = to_arrow_schema(StructType.fromDDL(_REPLY))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for request in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(_until_usable(attempts(request))), schema)
+
+    return service.prepare(requests).mapInArrow(ask, _REPLY)

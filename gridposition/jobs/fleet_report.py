@@ -1,5 +1,6 @@
 """The stored report of the whole fleet: built at once, backfilled, or refreshed day by day."""
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 from itertools import batched, islice
@@ -14,9 +15,12 @@ from gridposition.operators.normalize import day_to_midnight
 from gridposition.operators.position import PLANT_DAY, daily_balances, position_of
 from gridposition.operators.prices import at_midnight, filter_price_series
 from gridposition.operators.report import price_position, trade_report
+from gridposition.sources.replies import failed_requests
 from gridposition.storage.scratch import checkpoint
 from gridposition.storage.tables import DailyTable, Table, days_of
 
+logger = logging.getLogger(__name__)
+
 _BALANCES = "plant string, trade_date date, capacity_kwh double, commitment_kwh double"
 _PRICES = "trade_date date, price double"
 _REPORT = f"{_BALANCES}, net_kwh double, price double, amount_mmcop double, operation string"
@@ -91,11 +95,7 @@ class FleetReport:
             max_windows: Stop after this many windows, to fit a long backfill into several runs.
         """
         if not self.balances.mark("decoded"):
-            self.failed_requests.replace(deliveries.failed_requests())
-            self.unreadable_workbooks.replace(deliveries.workbooks.unreadable())
-            self.prices.replace(self.relevant(deliveries.prices()))
-            balances = daily_balances(deliveries.capacity(), deliveries.commitments())
-            self.balances.replace(balances, decoded=True)
+            self._decode(deliveries)
 
         finished = self.report.mark("windows", [])
         pending = [
@@ -107,6 +107,7 @@ class FleetReport:
         for window in islice(windows, max_windows):
             finished = [*finished, (window[0].isoformat(), window[-1].isoformat())]
             self.restate(window, windows=finished)
+            logger.info("finished the window from %s to %s", window[0], window[-1])
         return max_windows is None or len(windows) <= max_windows
 
     def restate(self, days: Iterable[date], **marks: Any) -> None:
@@ -120,3 +121,11 @@ class FleetReport:
         """The rows of ``prices`` that the report can use, in the stored columns."""
         usable = filter_price_series(prices, self.series).where(at_midnight())
         return usable.select("trade_date", "price")
+
+    def _decode(self, deliveries: Deliveries) -> None:
+        """Store the deliveries' balances and prices, and list what gave nothing usable."""
+        self.failed_requests.replace(failed_requests(deliveries.verdicts()))
+        self.unreadable_workbooks.replace(deliveries.workbooks.unreadable())
+        capacity, commitments, prices = deliveries.feeds
+        self.prices.replace(self.relevant(prices))
+        self.balances.replace(daily_balances(capacity, commitments), decoded=True)

@@ -1,16 +1,14 @@
-"""Turning raw deliveries into typed tables, with what cannot be decoded set aside."""
+"""Turning raw deliveries into typed tables.
+
+Each job replaces two tables below its output folder: ``rows``, and ``set_aside`` with every reply
+or workbook that could not be decoded and its ``fault``. A damaged delivery never stops a job.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridposition.market import COMMITMENTS, PRICES, DateRange
 from gridposition.sources.landing import Landing
-from gridposition.sources.replies import (
-    FetchLog,
-    decode_commitments,
-    decode_prices,
-    request_outcomes,
-)
+from gridposition.sources.replies import FetchLog, decode_commitments, decode_prices
 from gridposition.sources.workbooks import Workbooks
 from gridposition.storage.tables import Table
 
@@ -28,9 +26,16 @@ class Deliveries:
 
     @classmethod
     def landed(cls, landing: Landing) -> "Deliveries":
+        """The deliveries in a landing folder."""
         return cls(landing.commitment_replies, landing.price_replies, landing.workbooks)
 
+    @property
+    def feeds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Capacity, commitments and prices, in the order in which the report takes them."""
+        return self.capacity(), self.commitments(), self.prices()
+
     def capacity(self) -> DataFrame:
+        """All rows of each file name's latest readable workbook."""
         return self.workbooks.current_readings()
 
     def commitments(self, period: DateRange | None = None) -> DataFrame:
@@ -45,9 +50,6 @@ class Deliveries:
         """The replies of both market feeds, without bodies but with their ``fault``."""
         return self._commitment_log.verdicts.unionByName(self._price_log.verdicts)
 
-    def failed_requests(self) -> DataFrame:
-        return request_outcomes(self.verdicts()).where(F.col("failed")).drop("failed")
-
 
 def _store(rows: DataFrame, set_aside: DataFrame, output: str) -> DataFrame:
     Table(rows.sparkSession, f"{output}/set_aside").replace(set_aside)

@@ -1,4 +1,11 @@
-"""Splitting the landed feeds into clean tables and a quarantine."""
+"""Splitting the landed feeds into clean tables and a quarantine.
+
+The report itself takes the feeds as they come. This job is for consumers that want only whole,
+typed rows, and for whoever has to tell a sender what was wrong with the others.
+"""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,45 +15,68 @@ from gridposition.operators.position import stack_feeds
 from gridposition.storage.tables import Table
 
 
+def validate_feeds(
+    capacity: DataFrame, commitments: DataFrame, prices: DataFrame, output: str
+) -> DataFrame:
+    """Write every row to the table ``clean_<feed>`` or to ``quarantine``; return the quarantine.
+
+    A quarantined row keeps its code and time as they were sent, and lists all its ``reasons``.
+    Nothing is trimmed or repaired, and repeated rows stay.
+    """
+    spark = capacity.sparkSession
+    feeds = {
+        CAPACITY: _split(capacity, _reading_faults(), "plant", "unit", "kwh"),
+        COMMITMENTS: _split(commitments, _reading_faults(), "plant", "unit", "kwh"),
+        PRICES: _split(prices, _price_faults(), "price_variable", "price_version", "price"),
+    }
+    quarantine = {}
+    for feed, (clean, faulty) in feeds.items():
+        Table(spark, f"{output}/clean_{feed}").replace(clean)
+        quarantine[feed] = faulty
+    return Table(spark, f"{output}/quarantine").replace(stack_feeds(**quarantine))
+
+
 def _is_blank(name: str) -> Column:
     return F.col(name).isNull() | (F.col(name) == "")
 
 
-def _reasons(code: str, value: str) -> Column:
-    """Everything that is wrong with a row, joined by commas; empty for a clean row."""
-    is_price = value == "price"
-    faults = {
-        "no_code": _is_blank(code),
-        "no_version": _is_blank("price_version") if is_price else F.lit(False),
+def _time_faults() -> dict[str, Column]:
+    return {
         "no_time": _is_blank("time_text"),
-        "bad_time": ~_is_blank("time_text") & F.col("trade_date").isNull(),
-        "no_value": F.col(value).isNull(),
-        "negative_kwh": F.lit(False) if is_price else F.col(value) < 0,
+        "bad_time": ~_is_blank("time_text") & F.col("ts").isNull(),
     }
-    return F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
 
 
-def validate_feeds(
-    capacity: DataFrame, commitments: DataFrame, prices: DataFrame, output: str
-) -> DataFrame:
-    """Write every row to ``clean_<feed>`` or to ``quarantine``, and return the quarantine."""
-    spark = capacity.sparkSession
-    feeds = {
-        CAPACITY: (capacity, "plant", "unit", "kwh"),
-        COMMITMENTS: (commitments, "plant", "unit", "kwh"),
-        PRICES: (prices, "price_variable", "price_version", "price"),
+def _reading_faults() -> dict[str, Column]:
+    return {
+        "no_code": _is_blank("plant"),
+        **_time_faults(),
+        "no_value": F.col("kwh").isNull(),
+        "negative_kwh": F.col("kwh") < 0,
     }
-    faulty = {}
-    for feed, (rows, code, detail, value) in feeds.items():
-        checked = rows.withColumn("reasons", _reasons(code, value))
-        is_clean = F.col("reasons") == ""
-        clean = checked.where(is_clean).select(code, detail, "ts", value, "received_at")
-        Table(spark, f"{output}/clean_{feed}").replace(clean)
-        faulty[feed] = checked.where(~is_clean).select(
-            F.col(code).alias("code"),
-            "time_text",
-            F.col(value).alias("quantity"),
-            "received_at",
-            "reasons",
-        )
-    return Table(spark, f"{output}/quarantine").replace(stack_feeds(**faulty))
+
+
+def _price_faults() -> dict[str, Column]:
+    return {
+        "no_code": _is_blank("price_variable"),
+        "no_version": _is_blank("price_version"),
+        **_time_faults(),
+        "no_value": F.col("price").isNull(),
+    }
+
+
+def _split(
+    rows: DataFrame, faults: dict[str, Column], code: str, detail: str, value: str
+) -> tuple[DataFrame, DataFrame]:
+    """A feed's clean rows, and its faulty ones in the columns of the quarantine."""
+    is_faulty = reduce(or_, faults.values())
+    reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
+    clean = rows.where(~is_faulty).select(code, detail, "ts", value, "received_at")
+    faulty = rows.where(is_faulty).select(
+        F.col(code).alias("code"),
+        "time_text",
+        F.col(value).alias("quantity"),
+        "received_at",
+        reasons.alias("reasons"),
+    )
+    return clean, faulty

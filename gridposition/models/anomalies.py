@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridposition.functions.hourly import HOURS, distance
-from gridposition.models.features import finite
+from gridposition.functions.quantities import finite
 from gridposition.models.profiles import dispatch_profiles
 from gridposition.operators.groups import number_rows
 from gridposition.operators.position import PLANT_DAY, daily_balances, net_energy

@@ -1,122 +1,211 @@
-"""Predicting a plant's next day. A row's features come from strictly earlier days of its plant."""
+"""Predicting a plant's next day.
 
-from datetime import date
+Both models are regressions that the whole fleet shares; working in logs lets plants of every size
+do so. A row's features come from strictly earlier days of its own plant.
+"""
 
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from datetime import date, timedelta
+from typing import Self
+
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridposition.models.features import (
-    FIRST_TEST_DAY,
-    clip,
-    feature_vector,
-    finite,
-    weekday_effect,
-    with_recent_median,
-)
+from gridposition.functions.quantities import finite, or_zero
+from gridposition.models.features import clip, on_weekday, weekday_effects, with_recent_median
 from gridposition.operators.calendar import by_day, days_earlier, with_day_number
-from gridposition.operators.position import PLANT_DAY, daily_commitments
+from gridposition.operators.position import PLANT_DAY, daily_commitments, net_energy
 from gridposition.storage.scratch import checkpoint
+from gridposition.storage.tables import Table
+
+# A backtest learns from the days before this one, and predicts from it on.
+FIRST_TEST_DAY = date(2024, 7, 1)
 
 # A day further than this from its plant's level, in log units, is taken for a fault in the feed.
 _PLAUSIBLE_DEVIATION = 0.35
+_LEVEL_DAYS = 14
 _LAGS = (1, 2, 3)
 
 
-def _with_log_history(daily: DataFrame, first_test_day: date) -> DataFrame:
-    """From ``log_value``, add what earlier days suggest: ``usual`` and a ``deviation_<lag>`` each.
+@dataclass(frozen=True)
+class DayAheadModel:
+    """What a fit learns. Applying it is plain column arithmetic, with no model in the tasks."""
+
+    weekday_effects: list[float]
+    weights: list[float]
+    intercept: float
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Make this the model that ``load`` finds at ``path``."""
+        schema = "weekday_effects array<double>, weights array<double>, intercept double"
+        Table(spark, path).replace(spark.createDataFrame([astuple(self)], schema))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that was last saved at ``path``."""
+        return cls(*Table(spark, path).read().first())
+
+    @classmethod
+    def _train(
+        cls, effects: list[float], days: DataFrame, features: Sequence[Column], learner: Estimator
+    ) -> Self:
+        """Fit ``learner`` to the ``label`` of these days; without any, all weights are 0."""
+        vector = array_to_vector(F.array(*map(or_zero, features)))
+        examples = checkpoint(days.select("label", vector.alias("features")))
+        if examples.isEmpty():
+            return cls(effects, [0.0] * len(features), 0.0)
+        fitted = learner.fit(examples)
+        return cls(effects, fitted.coefficients.toArray().tolist(), fitted.intercept)
+
+    def _score(self, features: Sequence[Column]) -> Column:
+        terms = zip(self.weights, features, strict=True)
+        return sum((weight * or_zero(feature) for weight, feature in terms), F.lit(self.intercept))
+
+
+class CommitmentForecast(DayAheadModel):
+    """A ridge regression of how much of a plant's recent deviation from its level carries over."""
+
+    @classmethod
+    def fit(cls, totals: DataFrame) -> Self:
+        """Learn from each plant-day's ``commitment_kwh``."""
+        days = cls._in_logs(totals)
+        effects = _learn_weekday_effects(days)
+        days = (
+            _with_history(days, effects)
+            .withColumn("label", F.col("log_value") - F.col("usual"))
+            .where(F.abs("label") < _PLAUSIBLE_DEVIATION)
+        )
+        learner = LinearRegression(solver="normal", regParam=1e-4)
+        return cls._train(effects, days, _recent_deviations(), learner)
+
+    def predict(self, totals: DataFrame) -> DataFrame:
+        """Add ``previous_kwh`` and ``predicted_kwh``. A plant without a level repeats its day."""
+        predicted = finite(F.exp(F.col("usual") + self._score(_recent_deviations())))
+        repeated = F.greatest(finite(F.col("previous_kwh")), F.lit(0.0))
+        return (
+            _with_history(self._in_logs(totals), self.weekday_effects)
+            .withColumn("previous_kwh", days_earlier("commitment_kwh", 1, "plant"))
+            .withColumn("predicted_kwh", F.coalesce(predicted, repeated))
+            .select(*totals.columns, "previous_kwh", "predicted_kwh")
+        )
 
-    ``usual`` is the plant's two-week median plus the fleet's effect for the weekday. Medians are
-    used because repeated deliveries double a day and lost decimal points multiply it.
+    @staticmethod
+    def _in_logs(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("log_value", finite(F.log("commitment_kwh")))
+
+
+class DeficitRisk(DayAheadModel):
+    """A logistic regression of whether a plant is short.
+
+    It rests on the plant's usual and recent load, the log of commitment over capacity, and on how
+    often it has been short. A plant without history gets the rate of such plants.
     """
-    value = F.col("log_value")
-    daily = checkpoint(with_recent_median(with_day_number(daily), "last_week", "log_value", 7))
-    effect = weekday_effect(
-        daily.where(F.col("trade_date") < first_test_day), value - F.col("last_week")
-    )
-    levelled = with_recent_median(daily.withColumn("even", value - effect), "level", "even", 14)
-    level = F.col("level")
-    return levelled.withColumns(
-        {
-            "usual": level + effect,
-            **{f"deviation_{lag}": days_earlier("even", lag, "plant") - level for lag in _LAGS},
-        }
-    )
 
+    @classmethod
+    def fit(cls, position: DataFrame) -> Self:
+        """Learn from the plant-days that have a ``net_kwh``."""
+        days = cls._outcomes(position.where(F.isnotnull("net_kwh")))
+        effects = _learn_weekday_effects(days)
+        learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
+        return cls._train(effects, _with_history(days, effects), cls._features(), learner)
+
+    def predict(self, position: DataFrame) -> DataFrame:
+        """Add the ``probability`` of a deficit to each plant-day."""
+        probability = 1 / (1 + F.exp(-self._score(self._features())))
+        days = _with_history(self._outcomes(position), self.weekday_effects)
+        return days.select(*position.columns, probability.alias("probability"))
+
+    @staticmethod
+    def _outcomes(position: DataFrame) -> DataFrame:
+        label = F.col("label")
+        past = by_day("plant").rowsBetween(Window.unboundedPreceding, -1)
+        odds = (F.sum(label).over(past) + 1) / (F.sum(1 - label).over(past) + 1)
+        return (
+            with_day_number(position)
+            .withColumn("log_value", finite(F.log(F.try_divide("commitment_kwh", "capacity_kwh"))))
+            .withColumn("label", (F.col("net_kwh") < 0).cast("double"))
+            .withColumn("log_odds", F.log(odds))
+        )
 
-def _recent_deviations() -> list[Column]:
-    """The plausible recent deviations, and the latest of them, which bridges an absent day."""
-    deviations = (F.col(f"deviation_{lag}") for lag in _LAGS)
-    plausible = [F.when(F.abs(value) < _PLAUSIBLE_DEVIATION, value) for value in deviations]
-    return [*plausible, F.coalesce(*plausible)]
+    @staticmethod
+    def _features() -> list[Column]:
+        usual = F.col("usual")
+        return [
+            clip(usual, _PLAUSIBLE_DEVIATION),
+            clip(usual, _PLAUSIBLE_DEVIATION / 3),
+            usual.isNull().cast("double"),
+            *_recent_deviations(),
+            F.col("log_odds"),
+        ]
 
 
 def forecast_commitments(
     commitments: DataFrame, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
-    """Predict each plant's committed kWh a day ahead, for the test days that follow a known day.
+    """Backtest the forecast: ``predicted_kwh`` beside ``actual_kwh`` on days it has not seen.
 
-    One ridge regression for the whole fleet learns how much of a plant's recent deviation from
-    its usual level carries over. Working in logs lets plants of every size share it.
+    Only days that follow a known day are returned, so ``previous_kwh`` can serve as a baseline.
     """
-    actual = F.col("actual_kwh")
-    totals = daily_commitments(commitments).withColumnRenamed("commitment_kwh", "actual_kwh")
-    totals = totals.withColumn("log_value", finite(F.log(actual)))
-    days = checkpoint(
-        _with_log_history(totals, first_test_day).select(
-            *PLANT_DAY,
-            actual,
-            days_earlier(actual, 1, "plant").alias("previous_kwh"),
-            "usual",
-            (F.col("log_value") - F.col("usual")).alias("label"),
-            feature_vector(_recent_deviations()),
-        )
-    )
+    totals = checkpoint(daily_commitments(commitments))
     is_test = F.col("trade_date") >= first_test_day
-    training = days.where(~is_test & (F.abs("label") < _PLAUSIBLE_DEVIATION))
-    test = days.where(is_test & F.isnotnull("previous_kwh"))
-    if training.isEmpty():
-        scored = test.withColumn("prediction", F.lit(0.0))
-    else:
-        scored = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(test)
-
-    without_history = F.greatest(finite(F.col("previous_kwh")), F.lit(0.0))
-    predicted = F.coalesce(finite(F.exp(F.col("usual") + F.col("prediction"))), without_history)
-    return scored.select(*PLANT_DAY, actual, "previous_kwh", predicted.alias("predicted_kwh"))
+    model = CommitmentForecast.fit(totals.where(~is_test))
+    tested = model.predict(totals).where(is_test & F.isnotnull("previous_kwh"))
+    return tested.withColumnRenamed("commitment_kwh", "actual_kwh")
 
 
 def predict_deficit_days(nets: DataFrame, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
-    """The probability that each plant is short on each test day, by logistic regression.
+    """Backtest the deficit risk: ``probability`` beside ``is_deficit`` on days it has not seen."""
+    nets = checkpoint(nets)
+    is_test = F.col("trade_date") >= first_test_day
+    tested = DeficitRisk.fit(nets.where(~is_test)).predict(nets).where(is_test)
+    return tested.select(*PLANT_DAY, (F.col("net_kwh") < 0).alias("is_deficit"), "probability")
 
-    It rests on the plant's usual and recent load, the log of commitment over capacity, and on
-    how often it has been short. A plant without history gets the rate of such plants.
+
+def next_day_outlook(
+    balances: DataFrame, day: date, forecast: CommitmentForecast, risk: DeficitRisk
+) -> DataFrame:
+    """Each plant's expected commitment and chance of a deficit on a ``day`` that has no data yet.
+
+    It covers the plants that either feed knew in the two weeks before. Balances from ``day`` on
+    are ignored.
     """
-    load = finite(F.log(F.try_divide("commitment_kwh", "capacity_kwh")))
-    label = F.col("label")
-    outcomes = nets.select(
-        *PLANT_DAY, load.alias("log_value"), (F.col("net_kwh") < 0).cast("double").alias("label")
+    known = net_energy(balances.where(F.col("trade_date") < day))
+    recent = known.where(F.col("trade_date") >= day - timedelta(_LEVEL_DAYS))
+    ahead = recent.select("plant", F.lit(day).alias("trade_date")).distinct()
+    days = known.unionByName(ahead, allowMissingColumns=True)
+    return (
+        risk.predict(forecast.predict(days))
+        .where(F.col("trade_date") == day)
+        .select(*PLANT_DAY, "predicted_kwh", F.col("probability").alias("deficit_probability"))
     )
-    past = by_day("plant").rowsBetween(Window.unboundedPreceding, -1)
-    log_odds = F.log((F.sum(label).over(past) + 1) / (F.sum(1 - label).over(past) + 1))
-    features = [
-        clip(F.col("usual"), _PLAUSIBLE_DEVIATION),
-        clip(F.col("usual"), _PLAUSIBLE_DEVIATION / 3),
-        F.isnull("usual"),
-        *_recent_deviations(),
-        F.col("log_odds"),
-    ]
-    days = checkpoint(
-        _with_log_history(outcomes, first_test_day)
-        .withColumn("log_odds", log_odds)
-        .select(*PLANT_DAY, label, feature_vector(features))
-    )
-    is_test = F.col("trade_date") >= first_test_day
-    training, test = days.where(~is_test), days.where(is_test)
-    if training.isEmpty():
-        scored = test.withColumn("probability", F.lit(0.5))
-    else:
-        model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training)
-        scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
-    return scored.select(*PLANT_DAY, (label == 1).alias("is_deficit"), "probability")
+
+
+def _learn_weekday_effects(days: DataFrame) -> list[float]:
+    """By how much each weekday's ``log_value`` differs from the week before it."""
+    days = with_recent_median(with_day_number(days), "last_week", "log_value", 7)
+    return weekday_effects(days, F.col("log_value") - F.col("last_week"))
+
+
+def _with_history(days: DataFrame, effects: Sequence[float]) -> DataFrame:
+    """From ``log_value``, add what earlier days suggest: ``usual`` and a ``deviation_<lag>`` each.
+
+    ``usual`` is the plant's two-week median plus the fleet's effect for the weekday. Medians are
+    used because repeated deliveries double a day and lost decimal points multiply it.
+    """
+    effect, level = on_weekday(effects), F.col("level")
+    evened = with_day_number(days).withColumn("even", F.col("log_value") - effect)
+    deviations = {f"deviation_{lag}": days_earlier("even", lag, "plant") - level for lag in _LAGS}
+    levelled = with_recent_median(evened, "level", "even", _LEVEL_DAYS)
+    return levelled.withColumns({"usual": level + effect, **deviations})
+
+
+def _recent_deviations() -> list[Column]:
+    """The plausible recent deviations, and the latest of them, which bridges an absent day."""
+    deviations = (F.col(f"deviation_{lag}") for lag in _LAGS)
+    plausible = [F.when(F.abs(value) < _PLAUSIBLE_DEVIATION, value) for value in deviations]
+    return [*plausible, F.coalesce(*plausible)]

@@ -1,28 +1,18 @@
-"""Pieces that the day-ahead models share."""
+"""Pieces that the models share."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.operators.calendar import by_day
 
-# Models learn from the days before this one, and predict from it on.
-FIRST_TEST_DAY = date(2024, 7, 1)
-
 
 def clip(value: Column, limit: float) -> Column:
     """Confine a value to plus or minus ``limit``; null stays null."""
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
-def finite(value: Column) -> Column:
-    """Null in place of infinity and NaN."""
-    return F.when(F.abs(value) < float("inf"), value)
-
-
 def median_of(sorted_values: Column) -> Column:
     """The median of a sorted array; null if it is empty."""
     size = F.size(sorted_values)
@@ -36,19 +26,17 @@ def with_recent_median(daily: DataFrame, name: str, value: str, days: int) -> Da
     return daily.withColumn(name, F.sort_array(recent)).withColumn(name, median_of(F.col(name)))
 
 
-def weekday_effect(daily: DataFrame, deviation: Column) -> Column:
-    """Learn the median ``deviation`` of each weekday, as an expression on ``trade_date``.
+def weekday_effects(daily: DataFrame, deviation: Column) -> list[float]:
+    """Learn the median ``deviation`` of each weekday, from Monday on; 0 where there is none.
 
-    A weekday that the data lacks has effect 0. Deviations are counted in steps of 0.0001 within
-    plus or minus 2, which bounds the state and keeps the result independent of the partitioning.
+    Deviations are counted in steps of 0.0001 within plus or minus 2, which bounds the state and
+    keeps the result independent of the partitioning.
     """
-    weekday = F.weekday("trade_date")
     steps = F.rint(clip(deviation, 2.0) * 10_000)
-    medians = dict(daily.groupBy(weekday).agg(F.median(steps) / 10_000).collect())
-    return F.lit([medians.get(day) or 0.0 for day in range(7)])[weekday]
+    medians = dict(daily.groupBy(F.weekday("trade_date")).agg(F.median(steps) / 10_000).collect())
+    return [medians.get(weekday) or 0.0 for weekday in range(7)]
 
 
-def feature_vector(features: Sequence[Column]) -> Column:
-    """The ``features`` column of a Spark ML model; what is unknown counts as 0."""
-    known = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    return array_to_vector(F.array(*known)).alias("features")
+def on_weekday(effects: Sequence[float]) -> Column:
+    """The one of seven ``effects`` that applies to ``trade_date``."""
+    return F.lit(list(effects))[F.weekday("trade_date")]

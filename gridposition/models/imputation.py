@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridposition.functions.times import midnight
-from gridposition.models.features import finite, median_of
+from gridposition.functions.quantities import finite
+from gridposition.functions.times import time_of_day
+from gridposition.models.features import median_of
 from gridposition.operators.groups import join_group
 from gridposition.operators.normalize import placed, truncate_to_day
+from gridposition.operators.position import PLANT_DAY
 from gridposition.operators.revisions import SLOT
 from gridposition.storage.scratch import checkpoint
 
@@ -31,41 +33,48 @@ def impute_missing_capacity(capacity: DataFrame, hold_out: Column | None = None)
         hold_out: A condition on ``trade_date`` and ``clock``, the interval since midnight. These
             slots are hidden from the model and estimated too.
     """
-    actual, known = F.col("actual_kwh"), F.col("known_kwh")
-    hold_out = wednesday_noon() if hold_out is None else hold_out
-    slots = checkpoint(
+    slots = checkpoint(_slots(capacity, wednesday_noon() if hold_out is None else hold_out))
+    context = checkpoint(_days_to_fill(slots))
+    plant_days = context.groupBy(PLANT_DAY).agg(F.avg("ratio").alias("plant_ratio"))
+    wanted = context.withColumn("hints", _hints()).where("is_wanted")
+    scale = F.coalesce(median_of(F.sort_array(F.array_compact("hints"))), "plant_ratio", F.lit(1.0))
+    return join_group(wanted, plant_days, PLANT_DAY).select(
+        *SLOT,
+        "held_out",
+        "actual_kwh",
+        F.coalesce(finite(F.col("typical") * scale), F.lit(0.0)).alias("estimated_kwh"),
+    )
+
+
+def _slots(capacity: DataFrame, hold_out: Column) -> DataFrame:
+    """Each slot's mean ``actual_kwh``, and in ``known_kwh`` what the model may learn from."""
+    actual, held_out = F.col("actual_kwh"), F.col("held_out")
+    return (
         truncate_to_day(placed(capacity).groupBy(SLOT).agg(F.avg("kwh").alias("actual_kwh")))
-        .withColumn("clock", F.col("ts") - midnight(F.col("trade_date")))
+        .withColumn("clock", time_of_day(F.col("ts")))
         .withColumn("held_out", actual.isNotNull() & hold_out)
-        .withColumn("known_kwh", F.when(~F.col("held_out") & (actual >= 0), finite(actual)))
+        .withColumn("is_wanted", held_out | actual.isNull())
+        .withColumn("known_kwh", F.when(~held_out & (actual >= 0), finite(actual)))
     )
-    is_wanted = F.col("held_out") | actual.isNull()
 
+
+def _days_to_fill(slots: DataFrame) -> DataFrame:
+    """All slots of the plant-days that need an estimate, with ``typical`` and their ``ratio``."""
+    known = F.col("known_kwh")
     # A unit has one slot per day at each time of day, so the calendar bounds these medians.
     typical = slots.groupBy(_UNIT_CLOCK).agg(F.median(F.nullif(known, F.lit(0.0))).alias("typical"))
-    wanted_days = slots.where(is_wanted).select("plant", "trade_date").distinct()
+    wanted_days = slots.where("is_wanted").select(PLANT_DAY).distinct()
+    context = join_group(join_group(slots, wanted_days, PLANT_DAY, "semi"), typical, _UNIT_CLOCK)
     ratio = known / F.col("typical")
-    context = checkpoint(
-        join_group(
-            join_group(slots, wanted_days, ["plant", "trade_date"], "semi"), typical, _UNIT_CLOCK
-        ).withColumn("ratio", F.when(ratio < _SPIKE_RATIO, ratio))
-    )
-    plant_days = context.groupBy("plant", "trade_date").agg(F.avg("ratio").alias("plant_ratio"))
+    return context.withColumn("ratio", F.when(ratio < _SPIKE_RATIO, ratio))
+
 
+def _hints() -> Column:
+    """The unit's nearest ratios before and after a slot, and its mean ratio on that day."""
     unit_day = Window.partitionBy(_UNIT_DAY)
 
-    def nearest_ratio(order: Column) -> Column:
+    def nearest(order: Column) -> Column:
         so_far = unit_day.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return F.last("ratio", ignorenulls=True).over(so_far)
 
-    hints = F.array(
-        nearest_ratio(F.asc("ts")), nearest_ratio(F.desc("ts")), F.avg("ratio").over(unit_day)
-    )
-    wanted = context.withColumn("hints", hints).where(is_wanted)
-    scale = F.coalesce(median_of(F.sort_array(F.array_compact("hints"))), "plant_ratio", F.lit(1.0))
-    return join_group(wanted, plant_days, ["plant", "trade_date"]).select(
-        *SLOT,
-        "held_out",
-        actual,
-        F.coalesce(finite(F.col("typical") * scale), F.lit(0.0)).alias("estimated_kwh"),
-    )
+    return F.array(nearest(F.asc("ts")), nearest(F.desc("ts")), F.avg("ratio").over(unit_day))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.functions.money import mmcop
+from gridposition.functions.quantities import finite
 from gridposition.functions.times import time_literal
 from gridposition.market import PRICE_VERSIONS, SPOT_PRICE
-from gridposition.models.features import finite, weekday_effect
+from gridposition.models.features import on_weekday, weekday_effects
 from gridposition.operators.position import PLANT_DAY
 from gridposition.operators.prices import join_days, last_quote, quotes
 
@@ -39,7 +40,7 @@ def estimate_settled_amounts(
     cutoff = time_literal(first_day)
     first = F.col("first_price")
     known = _first_and_settled(prices.where(F.col("received_at") < cutoff))
-    markup = weekday_effect(known, finite(F.try_divide("settled_price", first)) - 1)
+    markup = on_weekday(weekday_effects(known, finite(F.try_divide("settled_price", first)) - 1))
     estimate = first * F.when(F.col("first_received_at") >= cutoff, 1 + markup).otherwise(1)
     days = (
         _first_and_settled(prices)

@@ -59,38 +59,35 @@ def running_totals(
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so they are fixed before two branches rely on them.
     ranged = checkpoint(ranged)
-
-    group = Window.partitionBy(*keys)
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_range", *keys)
-        .agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
-        .select(
-            "_range",
-            *keys,
-            *(
-                or_zero(F.sum(f"_{name}").over(earlier_ranges)).alias(f"_{name}")
-                for name in amounts
-            ),
-            *(F.sum(f"_{name}").over(group).alias(f"{name}_total") for name in amounts),
-        )
+    offsets = _range_offsets(ranged, keys, amounts)
+
+    piece = F.struct("_range", *keys)
+    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {
+        f"{name}_through": F.col(f"_{name}_before") + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    return (
+        ranged.withColumn("_piece", piece)
+        .join(offsets.withColumn("_piece", piece).drop("_range", *keys), "_piece")
+        .withColumns(sums)
+        .drop("_piece", "_range", *(f"_{name}_before" for name in amounts))
     )
 
-    so_far = (
-        Window.partitionBy("_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    packed = F.struct("_range", *keys)
-    return (
-        ranged.withColumn("_key", packed)
-        .join(offsets.withColumn("_key", packed).drop("_range", *keys), "_key")
-        .withColumns(
-            {
-                f"{name}_through": F.col(f"_{name}") + F.sum(amount).over(so_far)
-                for name, amount in amounts.items()
-            }
-        )
-        .drop("_key", "_range", *(f"_{name}" for name in amounts))
+
+def _range_offsets(ranged: DataFrame, keys: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+    """Per group and range: each amount's sum over the earlier ranges, and over all of them."""
+    subtotals = ranged.groupBy("_range", *keys).agg(
+        *(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items())
     )
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    columns = []
+    for name in amounts:
+        subtotal = F.sum(f"_{name}")
+        columns.append(or_zero(subtotal.over(earlier)).alias(f"_{name}_before"))
+        columns.append(subtotal.over(group).alias(f"{name}_total"))
+    return subtotals.select("_range", *keys, *columns)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gridposition.functions.quantities import nan_to_null
-from gridposition.functions.times import midnight, parse_day
+from gridposition.functions.times import midnight, parse_time, parse_time_as
 
 # What the sheet's empty first column is called once it has landed.
 _SPACER_NAMES = ("unnamed_0", "Unnamed: 0")
@@ -45,23 +45,16 @@ def parse_timestamps(
     text = F.col("time_text")
     if not isinstance(feed.schema["time_text"].dataType, StringType):
         return truncate_to_day(feed.withColumn("ts", text.cast("timestamp_ntz")))
-    if pattern is None:
-        # Catalyst copies a projected expression into every filter on it. It cannot look through
-        # a generator, so this way each text is checked once.
-        dated = feed.select("*", F.explode(F.array(parse_day("time_text"))).alias("trade_date"))
-        parsed = dated.withColumn(
-            "ts", F.when(F.isnotnull("trade_date"), text.try_cast("timestamp_ntz"))
-        )
-    else:
-        # Of Spark's parsers, only this one gives null on a mismatch and ignores the time zone.
-        member = F.to_json(F.struct(text.alias("ts")))
-        ts = F.from_json(member, "ts timestamp_ntz", {"timestampNTZFormat": pattern})["ts"]
-        parsed = truncate_to_day(feed.withColumn("ts", ts))
+
+    ts = parse_time(text) if pattern is None else parse_time_as(text, pattern)
+    # Catalyst copies a projected expression into every filter on it. It cannot look through a
+    # generator, so this way each text is parsed once; filters on other columns still move down.
+    parsed = truncate_to_day(feed.withColumn("ts", F.explode(F.array(ts))))
     if not strict:
         return parsed
     # As a filter, the check runs even if the caller never selects the time.
     failure = F.raise_error(F.concat(F.lit("unreadable time: "), text))
-    return parsed.where(F.when(F.isnull("trade_date") & (text != ""), failure).otherwise(True))
+    return parsed.where(F.when(F.isnull("ts") & (text != ""), failure).otherwise(True))
 
 
 def truncate_to_day(feed: DataFrame) -> DataFrame:

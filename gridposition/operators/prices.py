@@ -1,11 +1,16 @@
 """Choosing prices and attaching them to positions."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridposition.functions.times import midnight
+from gridposition.functions.times import time_of_day
 from gridposition.market import PRICE_VERSIONS, SPOT_PRICE, PriceSeries
 from gridposition.operators.normalize import day_to_midnight
+from gridposition.operators.revisions import latest_values
+
+_SERIES = ["price_variable", "price_version"]
 
 
 def filter_price_series(prices: DataFrame, series: PriceSeries = SPOT_PRICE) -> DataFrame:
@@ -31,7 +36,7 @@ def join_prices(position: DataFrame, prices: DataFrame) -> DataFrame:
 
 def at_midnight() -> Column:
     """Whether a price is stamped at the start of its day, as a daily price must be."""
-    return F.col("ts") == midnight(F.col("trade_date"))
+    return time_of_day(F.col("ts")) == F.lit(timedelta(0))
 
 
 def quotes(prices: DataFrame, variable: str = SPOT_PRICE.variable) -> DataFrame:
@@ -46,12 +51,32 @@ def last_quote(version: str) -> Column:
     return F.max(F.when(F.col("price_version") == version, F.struct("received_at", "price")))
 
 
+def _corrected_quotes(prices: DataFrame, series: PriceSeries) -> DataFrame:
+    offered = quotes(filter_price_series(prices, series), series.variable)
+    return latest_values(offered, [*_SERIES, "trade_date"], "price")
+
+
 def day_prices(prices: DataFrame, series: PriceSeries = SPOT_PRICE) -> DataFrame:
     """``trade_date`` and its one ``price``, after all corrections."""
+    return _corrected_quotes(prices, series).select("trade_date", "price")
+
+
+def prices_in_force(prices: DataFrame, series: PriceSeries = SPOT_PRICE) -> DataFrame:
+    """Every ``day`` from the first priced one to the last, with its latest ``price`` so far.
+
+    ``price_date`` is the day that the price belongs to. A series has one row per day, so the
+    calendar bounds both its sort and the result.
+    """
+    following = F.lead("trade_date").over(Window.partitionBy(_SERIES).orderBy("trade_date"))
+    last_day_in_force = F.coalesce(F.date_sub("following", 1), "trade_date")
     return (
-        quotes(filter_price_series(prices, series), series.variable)
-        .groupBy("trade_date")
-        .agg(last_quote(series.version)["price"].alias("price"))
+        _corrected_quotes(prices, series)
+        .withColumn("following", following)
+        .select(
+            F.explode(F.sequence("trade_date", last_day_in_force)).alias("day"),
+            F.col("trade_date").alias("price_date"),
+            "price",
+        )
     )
 
 

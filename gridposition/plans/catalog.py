@@ -25,6 +25,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def purpose(query: Query) -> str:
+    """What a query is for, in one line."""
+    return inspect.getdoc(query).splitlines()[0]
+
+
 def duckdb_sql(name: str) -> str:
     """``sql/<name>.sql`` as one DuckDB statement over views named like the landed tables.
 

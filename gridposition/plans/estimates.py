@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridposition.analytics import sketches
+from gridposition.jobs.outlook import Outlook
+from gridposition.market import REPORT_PERIOD
 from gridposition.models import anomalies, day_ahead, imputation, profiles, settled_price
 from gridposition.sources.landing import Landing
+from gridposition.storage.scratch import scratch_folder
 
 
 def approx_commitment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,14 @@ def predict_deficit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_ahead.predict_deficit_days(Landing(spark, data_dir).nets)
 
 
+def next_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's expected commitment and deficit risk on the report period's first day."""
+    landing, day = Landing(spark, data_dir), REPORT_PERIOD.start
+    outlook = Outlook(landing.capacity, landing.commitments, scratch_folder(spark, "outlook"))
+    outlook.train(before=day)
+    return outlook.predict(day)
+
+
 def estimate_settled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each net at the settled price that its day's first price suggests."""
     landing = Landing(spark, data_dir)

@@ -34,6 +34,12 @@ def plant_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.plant_code_variants(landing.capacity, landing.commitments)
 
 
+def misdated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plant-days with a mistyped year, and the day that their energy is missing from."""
+    landing = Landing(spark, data_dir)
+    return feed_quality.misdated_readings(landing.capacity, landing.commitments)
+
+
 def capacity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days for which a plant sent no capacity."""
     landing = Landing(spark, data_dir)
@@ -81,6 +87,12 @@ def latest_revision_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.latest_revision_position(landing.capacity, landing.commitments)
 
 
+def repaired_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nets that misspelled codes, mistyped years and resends distort, before and after."""
+    landing = Landing(spark, data_dir)
+    return restatements.repaired_position(landing.capacity, landing.commitments)
+
+
 def commitment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every version of each hourly commitment."""
     history = restatements.commitment_history(Landing(spark, data_dir).commitments)

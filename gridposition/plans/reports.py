@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridposition.analytics import restatements
 from gridposition.jobs import daily_report
 from gridposition.jobs.fleet_report import FleetReport, store_fleet_report
 from gridposition.jobs.ingest import Deliveries
@@ -63,13 +64,23 @@ def backfill_fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fleet's report of the landed feeds, then restate the days of new deliveries."""
     landing = Landing(spark, data_dir)
-    new = Deliveries.landed(landing)
     fleet = FleetReport(spark, scratch_folder(spark, "refresh"))
     fleet.load(*landing.feeds)
-    fleet.refresh(new.capacity(), new.commitments(), new.prices())
+    fleet.refresh(*Deliveries.landed(landing).feeds)
     return fleet.report.read()
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows that new deliveries withdraw or issue, to send on as corrections."""
+    landing = Landing(spark, data_dir)
+    fleet = FleetReport(spark, scratch_folder(spark, "changes"))
+    fleet.load(*landing.feeds)
+    before = fleet.report.read()
+    days = fleet.refresh(*Deliveries.landed(landing).feeds)
+    restated = before.where(before["trade_date"].isin(days))
+    return restatements.report_changes(restated, fleet.report.read_days(days))
+
+
 def run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on the landed replies and workbooks, delivering to a drop folder."""
     output = scratch_folder(spark, "report-job")
@@ -78,12 +89,17 @@ def run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_live_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job, rehearsed: it fetches from the recorded log and delivers to a folder."""
+    """The live job, rehearsed: it fetches from the recorded log and delivers to a folder.
+
+    Days for which the log has no usable reply are held back, as a scheduled run would do.
+    """
     landing = Landing(spark, data_dir)
     output = scratch_folder(spark, "live-job")
     market = RecordedMarket(landing.commitment_replies, landing.price_replies)
     host = FolderHost(f"{output}/host")
-    return daily_report.run_live_report_job(spark, market, landing.workbooks, output, host).report
+    return daily_report.run_live_report_job(
+        spark, market, landing.workbooks, output, host, hold_back=True
+    ).report
 
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:

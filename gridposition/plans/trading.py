@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridposition.analytics import fleet, intraday, plants, traders, valuation
+from gridposition.analytics import fleet, intraday, outages, plants, traders, valuation
 from gridposition.sources.landing import Landing
 
 
@@ -15,7 +15,7 @@ def value_at_best_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_at_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each net at the latest price on or before its day."""
     landing = Landing(spark, data_dir)
-    return valuation.value_at_last_price(landing.nets, landing.day_prices)
+    return valuation.value_at_last_price(landing.nets, landing.prices)
 
 
 def price_version_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,12 @@ def trader_cash_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return traders.trader_cash_drawdown(landing.nets, landing.day_prices, landing.portfolios)
 
 
+def pivotal_traders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trader's daily market power: whether commitments could be met without its plants."""
+    landing = Landing(spark, data_dir)
+    return traders.pivotal_traders(landing.nets, landing.portfolios)
+
+
 def fair_surplus_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's daily surplus, shared evenly among its short plants."""
     landing = Landing(spark, data_dir)
@@ -99,6 +105,12 @@ def intraday_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.intraday_shortfall(landing.capacity, landing.commitments)
 
 
+def hourly_reserve_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's spare capacity in every hour, to find the hours in which the market is tight."""
+    landing = Landing(spark, data_dir)
+    return intraday.hourly_reserve_margin(landing.capacity, landing.commitments)
+
+
 def rolling_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's net over 7 days, 28 days and the month so far."""
     return plants.rolling_position(Landing(spark, data_dir).nets)
@@ -113,7 +125,12 @@ def deficit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's outages and the energy committed during them."""
     landing = Landing(spark, data_dir)
-    return plants.capacity_outages(landing.capacity, landing.commitments)
+    return outages.capacity_outages(landing.capacity, landing.commitments)
+
+
+def unit_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and for how long each unit is out, to judge how far its capacity can be sold."""
+    return outages.unit_reliability(Landing(spark, data_dir).capacity)
 
 
 def plant_price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

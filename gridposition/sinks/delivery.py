@@ -18,23 +18,15 @@ from gridposition.sinks.hosts import SUCCESS, FileHost, Login, Recipient
 from gridposition.sinks.receipts import with_receipt
 from gridposition.sinks.report_csv import joined_parts
 from gridposition.storage.task_files import read_blocks, size_of, write_blocks
+from gridposition.transport import json_object
 
 _ATTEMPT = pa.struct(
     [("logged_in", pa.bool_()), ("upload_body", pa.string()), ("error", pa.string())]
 )
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
 def _members(body: str | bytes | None) -> dict:
-    """The members of a JSON object; none for any other text."""
-    try:
-        value = json.loads(body or "", parse_constant=_refuse_constant)
-    except ValueError:
-        return {}
-    return value if isinstance(value, dict) else {}
+    return json_object(body) or {}
 
 
 def _granted(auth_body: str | None) -> Login | None:
@@ -58,6 +50,7 @@ def _assemble(parts: str, path: str) -> str:
 
 
 def _deliver_file(recipient: Recipient, outbox: str, host: FileHost, resend: bool) -> dict:
+    """Complete one recipient's file and upload it, unless that content was already accepted."""
     name = recipient["file_name"]
     path, note_path = f"{outbox}/{name}", f"{outbox}/{name}.accepted"
     checksum = _assemble(recipient["parts"], path)

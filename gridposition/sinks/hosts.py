@@ -2,15 +2,12 @@
 
 import json
 import os
-import time
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain
 from typing import Any, Protocol
-from urllib.error import HTTPError
 from urllib.parse import urlencode
-from urllib.request import Request, urlopen
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -18,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridposition.operators.groups import first_rows
 from gridposition.storage.task_files import read_blocks, size_of, write_blocks
+from gridposition.transport import http_post, with_backoff
 
 # The status in a receipt that means the file was accepted.
 SUCCESS = "success"
@@ -43,15 +41,6 @@ class FileHost(Protocol):
         """Send the file at ``path`` as ``name``; the reply has ``_status`` and ``_datetime``."""
 
 
-def http_post(url: str, body: Iterable[bytes], headers: Mapping[str, str]) -> tuple[int, str]:
-    """The status and text of the reply to one POST request."""
-    try:
-        with urlopen(Request(url, body, dict(headers)), timeout=300) as reply:
-            return reply.status, reply.read().decode(errors="replace")
-    except HTTPError as refusal:
-        return refusal.code, refusal.read().decode(errors="replace")
-
-
 @dataclass(frozen=True)
 class HttpFileHost:
     """A host with a login endpoint and a multipart upload endpoint.
@@ -70,13 +59,13 @@ class HttpFileHost:
     backoff_seconds: float = 1.0
     post: Callable[[str, Iterable[bytes], Mapping[str, str]], tuple[int, str]] = http_post
 
-    def log_in(self, recipient: Recipient) -> str:
+    def log_in(self, recipient: Recipient) -> str | None:
         first, second = (os.environ[name] for name in self.key_variables)
         form = urlencode({"key1": first, "key2": second}).encode()
         kind = "application/x-www-form-urlencoded"
         return self._send(self.login_url, kind, len(form), lambda: [form])
 
-    def upload(self, recipient: Recipient, login: Login, name: str, path: str) -> str:
+    def upload(self, recipient: Recipient, login: Login, name: str, path: str) -> str | None:
         boundary = uuid4().hex
         opening = f"--{boundary}\r\nContent-Disposition: form-data; name="
         fields = {
@@ -96,19 +85,22 @@ class HttpFileHost:
             lambda: chain([head], read_blocks(path), [tail]),
         )
 
-    def _send(self, url: str, kind: str, length: int, body: Callable[[], Iterable[bytes]]) -> str:
+    def _send(
+        self, url: str, kind: str, length: int, body: Callable[[], Iterable[bytes]]
+    ) -> str | None:
         """POST, and try again while the host is unreachable, overloaded or failing."""
         headers = {"Content-Type": kind, "Content-Length": str(length)}
-        for attempt in count(1):
-            is_last = attempt >= self.max_attempts
+        text = None
+        for attempt in with_backoff(self.max_attempts, self.backoff_seconds):
             try:
                 status, text = self.post(url, body(), headers)
-                if is_last or (status < 500 and status != 429):
-                    return text
             except OSError:
-                if is_last:
+                if attempt == self.max_attempts:
                     raise
-            time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+                continue
+            if status < 500 and status != 429:
+                break
+        return text
 
 
 @dataclass(frozen=True)

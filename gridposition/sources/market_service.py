@@ -1,29 +1,23 @@
 """Ways to reach the market's data service: over HTTP, or by replaying a fetch log."""
 
-import time
-from collections.abc import Callable, Iterator, Sequence
+import secrets
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
-from typing import Protocol
-from urllib.error import HTTPError
+from typing import Any, Protocol
 from urllib.parse import urlencode
-from urllib.request import urlopen
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridposition.market import COMMITMENTS, PRICES, DateRange
-from gridposition.operators.groups import join_group
+from gridposition.operators.groups import first_rows, join_group
 from gridposition.operators.position import stack_feeds
-from gridposition.sources.replies import overlapping, reply_order
+from gridposition.sources.replies import REQUEST, overlapping, reply_order
+from gridposition.transport import http_get, with_backoff
 
-REQUEST = ["feed", "request_id"]
-
-# The status that is logged when no answer arrives at all.
-NO_ANSWER = 0
+# A request or a reply inside a task, with the column names of a fetch log.
+Message = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -42,47 +36,24 @@ DATASETS = (COMMITMENT_DATASET, PRICE_DATASET)
 
 
 class MarketService(Protocol):
-    """The transport of a fetch. It retries bad statuses; the fetch job judges the bodies."""
+    """The transport of a fetch. It gets replies; the fetch job decides whether to try again."""
 
     max_passes: int | None
-    """How often one run may send the same request; None for as long as it gets replies."""
+    """How often one run may take up the same request; None for as long as it gets replies."""
 
     def requests(
         self, spark: SparkSession, datasets: Sequence[Dataset], period: DateRange
     ) -> DataFrame:
         """One row per ``feed`` and ``request_id`` that it takes to cover ``period``."""
 
-    def send(self, requests: DataFrame) -> DataFrame:
-        """Try each request until it gets status 200, and return every reply with its ``feed``.
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        """Deal the requests of one pass out to tasks, with all that ``attempts`` needs.
 
-        ``requests`` are rows of ``requests()``, plus ``last_reply`` where one is stored.
+        They are rows of ``requests()``, plus ``last_reply`` where one is already stored.
         """
 
-
-def http_get(url: str, timeout: float = 120) -> tuple[int, str | None]:
-    """The status and body of one GET request; a body that is not UTF-8 counts as none."""
-    try:
-        with urlopen(url, timeout=timeout) as reply:
-            return reply.status, reply.read().decode("utf-8-sig")
-    except HTTPError as refusal:
-        return refusal.code, None
-    except UnicodeDecodeError:
-        return reply.status, None
-    except (OSError, HTTPException):
-        return NO_ANSWER, None
-
-
-_REPLY = pa.schema(
-    [
-        ("feed", pa.string()),
-        ("request_id", pa.int64()),
-        ("window_start", pa.date32()),
-        ("window_end", pa.date32()),
-        ("http_status", pa.int32()),
-        ("fetched_at", pa.timestamp("us")),
-        ("body", pa.string()),
-    ]
-)
+    def attempts(self, request: Message) -> Iterator[Message]:
+        """Send the request once for every reply that is taken. Runs inside tasks."""
 
 
 @dataclass(frozen=True)
@@ -92,7 +63,9 @@ class HttpMarket:
     Attributes:
         url: The endpoint, without a query string.
         connections: The most requests in flight at once, across the cluster.
-        backoff_seconds: The wait after the first bad status; it doubles with every further one.
+        max_attempts: The most tries in a row. A request that fails them all waits for the next
+            pass, which starts when all the others have had their turn.
+        backoff_seconds: The pause before the first retry; it doubles with every further one.
         get: Makes one request. Supply your own to add credentials or a proxy.
     """
 
@@ -121,10 +94,19 @@ class HttpMarket:
         schema = "feed string, request_id bigint, window_start date, window_end date, url string"
         return spark.createDataFrame(planned, schema)
 
-    def send(self, requests: DataFrame) -> DataFrame:
-        schema = from_arrow_schema(_REPLY, prefer_timestamp_ntz=True)
-        replies = requests.repartition(self.connections).mapInArrow(self._call, schema)
-        return replies.withColumn("response_id", F.xxhash64(*REQUEST, "fetched_at"))
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return requests.repartition(self.connections)
+
+    def attempts(self, request: Message) -> Iterator[Message]:
+        for _ in with_backoff(self.max_attempts, self.backoff_seconds):
+            status, body = self.get(request["url"])
+            yield {
+                **request,
+                "response_id": secrets.randbits(63),
+                "http_status": status,
+                "fetched_at": datetime.now(UTC).replace(tzinfo=None),
+                "body": body,
+            }
 
     def _address(self, dataset: Dataset, window: DateRange) -> str:
         query = {
@@ -134,26 +116,21 @@ class HttpMarket:
         }
         return f"{self.url}?{urlencode(query)}"
 
-    def _call(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for request in (row for batch in batches for row in batch.to_pylist()):
-            for attempt in range(self.max_attempts):
-                if attempt:
-                    time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-                status, body = self.get(request["url"])
-                now = datetime.now(UTC).replace(tzinfo=None)
-                reply = {**request, "http_status": status, "fetched_at": now, "body": body}
-                yield pa.RecordBatch.from_pylist([reply], _REPLY)
-                if status == 200:
-                    break
-
 
 class RecordedMarket:
-    """Answers a request's n-th attempt with its n-th logged reply, to rehearse a fetch offline."""
+    """Answers a request's n-th attempt with its n-th logged reply, to rehearse a fetch offline.
+
+    A pass hands each request its next ``max_attempts`` replies, so no task has to hold a long
+    log. Further passes play the rest.
+    """
 
     max_passes = None
 
-    def __init__(self, commitment_replies: DataFrame, price_replies: DataFrame) -> None:
+    def __init__(
+        self, commitment_replies: DataFrame, price_replies: DataFrame, max_attempts: int = 10
+    ) -> None:
         self._log = stack_feeds(commitments=commitment_replies, prices=price_replies)
+        self._max_attempts = max_attempts
 
     def requests(
         self, spark: SparkSession, datasets: Sequence[Dataset], period: DateRange
@@ -161,14 +138,17 @@ class RecordedMarket:
         wanted = self._log.where(F.col("feed").isin([dataset.feed for dataset in datasets]))
         return overlapping(wanted, period).select(REQUEST).distinct()
 
-    def send(self, requests: DataFrame) -> DataFrame:
-        unsent = join_group(self._log.drop("body"), requests, REQUEST).where(
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        unplayed = join_group(self._log, requests, REQUEST).where(
             F.col("last_reply").isNull() | (reply_order() > F.col("last_reply"))
         )
-        stops = unsent.groupBy(REQUEST).agg(
-            F.min(F.when(F.col("http_status") == 200, reply_order())).alias("stop")
+        script = F.collect_list(F.struct("place", *self._log.columns))
+        return (
+            first_rows(unplayed, REQUEST, [reply_order()], self._max_attempts)
+            .groupBy(REQUEST)
+            .agg(F.sort_array(script).alias("script"))
         )
-        played = join_group(unsent, stops, REQUEST).where(
-            F.col("stop").isNull() | (reply_order() <= F.col("stop"))
-        )
-        return self._log.join(played.select("feed", "response_id"), ["feed", "response_id"], "semi")
+
+    @staticmethod
+    def attempts(request: Message) -> Iterator[Message]:
+        return iter(request["script"])

@@ -17,6 +17,9 @@ from gridposition.operators.groups import spread
 from gridposition.operators.normalize import truncate_to_day
 from gridposition.storage.scratch import checkpoint
 
+# What identifies a request; each feed numbers its own.
+REQUEST = ["feed", "request_id"]
+
 # The members of a record, with the type each is read as and the name it goes by afterwards.
 # Valor is a variant because the service sends it both as a number and as text.
 _COMMITMENT_RECORD = {
@@ -67,7 +70,7 @@ def has_bad_body() -> Column:
 
 def request_outcomes(verdicts: DataFrame) -> DataFrame:
     """Per feed and request: the days it covers, its failed replies, and whether all failed."""
-    return verdicts.groupBy("feed", "request_id").agg(
+    return verdicts.groupBy(REQUEST).agg(
         F.min("window_start").alias("window_start"),
         F.max("window_end").alias("window_end"),
         F.count_if(F.col("http_status") != 200).alias("bad_status_replies"),
@@ -83,10 +86,27 @@ def overlapping(windows: DataFrame, period: DateRange | None) -> DataFrame:
     return windows.where(period.overlaps(F.col("window_start"), F.col("window_end")))
 
 
+def failed_requests(verdicts: DataFrame, period: DateRange | None = None) -> DataFrame:
+    """The requests without any usable reply, if they cover a day of ``period``."""
+    return overlapping(request_outcomes(verdicts), period).where("failed").drop("failed")
+
+
+def incomplete_days(verdicts: DataFrame, period: DateRange) -> DataFrame:
+    """Each ``trade_date`` of ``period`` that a failed request should have covered."""
+    first = F.greatest("window_start", F.lit(period.start))
+    last = F.least("window_end", F.lit(period.end))
+    days = F.explode(F.sequence(first, last)).alias("trade_date")
+    return failed_requests(verdicts, period).select(days).distinct()
+
+
 def require_complete(verdicts: DataFrame, period: DateRange) -> None:
-    """Fail, naming the requests, if any that covers a day of ``period`` has no usable reply."""
-    failed = overlapping(request_outcomes(verdicts), period).where("failed")
-    named = failed.orderBy("feed", "request_id").take(_REQUESTS_NAMED_IN_ERROR)
+    """The gate before a report: no day of ``period`` may rest on a partial fetch.
+
+    Raises:
+        IncompleteFetchError: A request that covers such a day has no usable reply.
+    """
+    failed = failed_requests(verdicts, period)
+    named = failed.orderBy(REQUEST).take(_REQUESTS_NAMED_IN_ERROR)
     if named:
         listing = ", ".join(
             f"{row.feed} {row.request_id} ({row.window_start} to {row.window_end})" for row in named
@@ -134,7 +154,7 @@ def decode_prices(replies: DataFrame) -> DataFrame:
 
 
 class FetchLog:
-    """One feed's replies. Bodies are checked once; choosing among replies never moves a body."""
+    """One feed's replies. Bodies are checked once, and replies are chosen by their ids alone."""
 
     def __init__(self, feed: str, replies: DataFrame) -> None:
         self.feed = feed
@@ -147,6 +167,7 @@ class FetchLog:
         return checkpoint(checked)
 
     def unusable(self) -> DataFrame:
+        """The verdicts of the replies that cannot be decoded."""
         return self.verdicts.where(F.col("fault").isNotNull())
 
     def current(self, period: DateRange | None = None) -> DataFrame:

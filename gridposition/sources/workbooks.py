@@ -145,7 +145,12 @@ class Workbooks:
         """Every workbook without its content, but with its ``fault``."""
         return self._opened.select("workbook_id", "file_name", "received_at", "fault")
 
+    def readable(self) -> DataFrame:
+        """The files that are XLSX and have the headers in their place."""
+        return self.files().where(F.col("fault").isNull())
+
     def unreadable(self) -> DataFrame:
+        """The files that give no rows, each with its ``fault``."""
         return self.files().where(F.col("fault").isNotNull())
 
     def all_readings(self) -> DataFrame:

@@ -22,9 +22,11 @@ class Folder:
         return self._fs.makeQualified(self._at("")).toString()
 
     def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
         return self._fs.exists(self._at(name))
 
     def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
         self._fs.mkdirs(self._at(name))
 
     def names(self, name: str) -> list[str]:

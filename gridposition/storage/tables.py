@@ -13,7 +13,9 @@ at a time.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -24,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from gridposition.storage.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _DAY = "trade_date"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,6 +43,24 @@ def _day_of(folder: str) -> date | None:
     return None if value == _NO_DAY else date.fromisoformat(value)
 
 
+def _new_write() -> str:
+    """A folder name that Spark reads as one more partition column, and never as a number."""
+    return f"write=w{uuid4().hex}"
+
+
+def _commit_file(version: int) -> str:
+    return f"commits/{version:08}.json"
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """A table's state after one change."""
+
+    schema: dict[str, Any] | None = None
+    folders: list[str] = field(default_factory=list)
+    marks: dict[str, Any] = field(default_factory=dict)
+
+
 class Table:
     """A table that is replaced or appended to as a whole.
 
@@ -55,29 +77,32 @@ class Table:
         self._folder = Folder(spark, path)
         self._initial_schema = schema
         self._version = 0
-        self._head: dict[str, Any] = {"schema": None, "folders": [], "marks": {}}
+        self._head = _Commit()
         commits = [name for name in self._folder.names("commits") if name.endswith(".json")]
         if commits:
             self._load(int(commits[-1].removesuffix(".json")))
 
     def exists(self) -> bool:
-        return self._latest()["schema"] is not None
+        """Whether any change has been committed."""
+        return self._latest().schema is not None
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value last committed under ``name``."""
-        return self._latest()["marks"].get(name, default)
+        return self._latest().marks.get(name, default)
 
     def read(self) -> DataFrame:
         """The rows as they are now; later changes do not affect the returned DataFrame."""
-        return self._scan(self._latest()["folders"])
+        return self._scan(self._latest().folders)
 
     def replace(self, rows: DataFrame, **marks: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them read back."""
-        return self._commit(rows, [], marks)
+        self._catch_up()
+        return self._commit(rows.schema, [], self._write(rows), marks)
 
     def append(self, rows: DataFrame, **marks: Any) -> DataFrame:
         """Add ``rows``, and return them read back."""
-        return self._commit(rows, self._latest()["folders"], marks)
+        kept = self._latest().folders
+        return self._commit(rows.schema, kept, self._write(rows), marks)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **marks: Any) -> None:
         """Add ``rows`` in place of the stored rows that have the same non-null ``keys``."""
@@ -85,45 +110,54 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The data folders that are no longer in force, or that a stopped job left behind."""
-        written = {part for write in self._folder.names("data") for part in self._parts(write)}
-        in_force = set(self._latest()["folders"])
+        writes = self._folder.names("data")
+        written = {part for write in writes for part in self._day_folders(write) or [write]}
+        in_force = set(self._latest().folders)
         return [f"{self.path}/data/{part}" for part in sorted(written - in_force)]
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
-    def _parts(self, write: str) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` where no reader sees them yet, and return the folders that hold them."""
+        write = _new_write()
+        rows.write.parquet(f"{self.path}/data/{write}")
         return [write]
 
+    def _day_folders(self, write: str) -> list[str]:
+        names = self._folder.names(f"data/{write}")
+        return [f"{write}/{name}" for name in names if name.startswith(f"{_DAY}=")]
+
     def _load(self, version: int) -> None:
-        self._head = json.loads(self._folder.read_text(f"commits/{version:08}.json"))
+        self._head = _Commit(**json.loads(self._folder.read_text(_commit_file(version))))
         self._version = version
 
-    def _latest(self) -> dict[str, Any]:
-        while self._folder.has(f"commits/{self._version + 1:08}.json"):
+    def _catch_up(self) -> None:
+        while self._folder.has(_commit_file(self._version + 1)):
             self._load(self._version + 1)
+
+    def _latest(self) -> _Commit:
+        self._catch_up()
         return self._head
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        stored = self._head["schema"]
+        stored = self._head.schema
         schema = StructType.fromJson(stored) if stored else self._initial_schema
         if schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         if not folders:
+            # The limit tells the optimizer that there is nothing to join or to add.
             return self.spark.createDataFrame([], schema).limit(0)
         data = f"{self.path}/data"
         reader = self.spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{name}" for name in folders)).select(schema.names)
 
-    def _commit(self, rows: DataFrame, kept: list[str], marks: dict[str, Any]) -> DataFrame:
-        marks = {**self._latest()["marks"], **marks}
+    def _commit(
+        self, schema: StructType, kept: list[str], added: list[str], marks: dict[str, Any]
+    ) -> DataFrame:
+        """Put the folders in force. Fails if another writer has committed in the meantime."""
         version = self._version + 1
-        write = f"write=w{uuid4().hex}"
-        self._write(rows, f"{self.path}/data/{write}")
-        added = self._parts(write)
-        head = {"schema": rows.schema.jsonValue(), "folders": kept + added, "marks": marks}
-        self._folder.create_text(f"commits/{version:08}.json", json.dumps(head))
-        self._head, self._version = head, version
+        commit = _Commit(schema.jsonValue(), kept + added, {**self._head.marks, **marks})
+        self._folder.create_text(_commit_file(version), json.dumps(asdict(commit)))
+        self._head, self._version = commit, version
+        logger.info("committed version %d of %s", version, self.path)
         return self._scan(added)
 
 
@@ -131,34 +165,41 @@ class DailyTable(Table):
     """A table partitioned by ``trade_date``, whose days can be read and replaced one by one."""
 
     def days(self) -> list[date]:
-        return sorted({_day_of(folder) for folder in self._latest()["folders"]} - {None})
+        """The days that have rows."""
+        return sorted({_day_of(folder) for folder in self._latest().folders} - {None})
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of these days, without listing any other day's files."""
         wanted = set(days)
-        return self._scan([name for name in self._latest()["folders"] if _day_of(name) in wanted])
+        return self._scan([name for name in self._latest().folders if _day_of(name) in wanted])
 
     def read_range(self, start: date, end: date) -> DataFrame:
-        """The rows from ``start`` to ``end``, inclusive, without listing any other day's files."""
+        """The rows from ``start`` to ``end``, inclusive."""
         return self.read_days(day for day in self.days() if start <= day <= end)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date], **marks: Any) -> DataFrame:
-        """Make ``rows``, which must lie within ``days``, the content of those days.
+        """Make ``rows`` the content of ``days``, and return them read back.
 
         A listed day without rows becomes empty. The files of other days are not touched.
+
+        Raises:
+            ValueError: Some rows belong to other days. The table stays as it was.
         """
         replaced = set(days)
-        kept = [name for name in self._latest()["folders"] if _day_of(name) not in replaced]
-        return self._commit(rows, kept, marks)
+        kept = [name for name in self._latest().folders if _day_of(name) not in replaced]
+        added = self._write(rows)
+        if strays := sorted(str(day) for day in map(_day_of, added) if day not in replaced):
+            raise ValueError(f"rows for days that are not being replaced: {', '.join(strays)}")
+        return self._commit(rows.schema, kept, added, marks)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **marks: Any) -> None:
         days = days_of(rows)
         merged = self.read_days(days).join(rows, list(keys), "anti").unionByName(rows)
         self.replace_days(merged, days, **marks)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame) -> list[str]:
+        write = _new_write()
         # Rebalancing splits a large day over many tasks and packs small days into one.
-        rows.hint("rebalance", F.col(_DAY)).write.partitionBy(_DAY).parquet(path)
-
-    def _parts(self, write: str) -> list[str]:
-        names = self._folder.names(f"data/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith(f"{_DAY}=")]
+        by_day = rows.hint("rebalance", F.col(_DAY))
+        by_day.write.partitionBy(_DAY).parquet(f"{self.path}/data/{write}")
+        return self._day_folders(write)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridposition.operators.normalize import harmonize_columns
+from gridposition.operators.position import PLANT_DAY
 from gridposition.sources.schemas import LandedTable
 from gridposition.storage.folders import Folder
-from gridposition.storage.tables import DailyTable, Table, days_of
+from gridposition.storage.tables import DailyTable, Table
 
 
 class StreamJob(ABC):
@@ -64,18 +66,19 @@ class StreamJob(ABC):
 
 
 def lacks_batch(table: Table, batch_id: int) -> bool:
+    """Whether the batch has yet to be applied to ``table``."""
     return table.mark("batch", -1) < batch_id
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's ``rows``, unless a run before a stop already did."""
     if lacks_batch(table, batch_id):
         table.append(rows, batch=batch_id)
 
 
-def add_once(table: DailyTable, sums: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add a batch's ``sums``, which are all columns but the ``keys``, to the stored ones."""
+def add_once(table: DailyTable, sums: DataFrame, days: Sequence[date], batch_id: int) -> None:
+    """Add a batch's ``sums`` to the stored ones of each plant-day, rewriting only its ``days``."""
     if lacks_batch(table, batch_id):
-        days = days_of(sums)
-        measures = [F.sum(name).alias(name) for name in sums.columns if name not in keys]
-        added = table.read_days(days).unionByName(sums).groupBy(*keys).agg(*measures)
+        measures = [F.sum(name).alias(name) for name in sums.columns if name not in PLANT_DAY]
+        added = table.read_days(days).unionByName(sums).groupBy(PLANT_DAY).agg(*measures)
         table.replace_days(added, days, batch=batch_id)

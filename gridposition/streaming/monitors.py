@@ -1,6 +1,6 @@
 """Streams that watch for trouble: overcommitted plants, silent plants and a failing service."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +30,11 @@ class OvercommitAlerts(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         key = "plant string, trade_date date"
+        so_far = "earlier_kwh double, earlier_alerts bigint"
         alert = "alert_at timestamp_ntz, committed_kwh double, capacity_kwh double"
         self.capacity = DailyTable(spark, f"{output}/capacity")
-        self.committed = DailyTable(spark, f"{output}/committed", f"{key}, earlier_kwh double")
-        self.alerts = DailyTable(spark, f"{output}/alerts", f"{key}, {alert}")
+        self.committed = DailyTable(spark, f"{output}/committed", f"{key}, {so_far}")
+        self.alerts = Table(spark, f"{output}/alerts", f"{key}, {alert}")
 
     def set_capacity(self, capacity: DataFrame) -> None:
         """Store the capacity readings' daily totals, which commitments are checked against."""
@@ -46,21 +47,23 @@ class OvercommitAlerts(StreamJob):
         instants = checkpoint(
             batch.groupBy(*PLANT_DAY, "received_at").agg(total("kwh").alias("kwh"))
         )
+        days = days_of(instants)
         # Alerts come first, because they need the totals as they were before this batch.
-        if lacks_batch(self.alerts, batch_id):
-            self.alerts.append(self._new_alerts(instants), batch=batch_id)
-        sums = instants.select(*PLANT_DAY, F.col("kwh").alias("earlier_kwh"))
-        add_once(self.committed, sums, PLANT_DAY, batch_id)
+        alerts = checkpoint(self._new_alerts(instants, days))
+        append_once(self.alerts, alerts, batch_id)
+        added = instants.select(*PLANT_DAY, F.col("kwh").alias("earlier_kwh")).unionByName(
+            alerts.select(*PLANT_DAY, F.lit(1).alias("earlier_alerts")), allowMissingColumns=True
+        )
+        add_once(self.committed, added, days, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _new_alerts(self, instants: DataFrame) -> DataFrame:
-        days = days_of(instants)
+    def _new_alerts(self, instants: DataFrame, days: list[date]) -> DataFrame:
         watched = (
             self.capacity.read_days(days)
-            .join(self.alerts.read_days(days), PLANT_DAY, "anti")
             .join(self.committed.read_days(days), PLANT_DAY, "left")
+            .where(F.isnull("earlier_alerts"))
         )
         running = running_totals(instants, PLANT_DAY, ["received_at"], kwh=F.col("kwh"))
         committed = or_zero("earlier_kwh") + F.col("kwh_through")

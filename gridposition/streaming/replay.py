@@ -1,35 +1,46 @@
 """Playing landed history through a streaming job, to give a new job its starting state."""
 
+from collections.abc import Iterable
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.functions.times import time_literal
+from gridposition.operators.groups import spread
 from gridposition.sources.landing import Landing
+from gridposition.storage.folders import Folder
 from gridposition.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, landing: Landing, batches: int = 3) -> DataFrame:
     """Feed the job's sources to it in order of arrival, and return its result.
 
-    History is cut into ``batches`` periods with about equally many instants of arrival. They are
-    copied to ``<output>/inbox`` one by one, and the job is resumed from its checkpoint for each.
-    Afterwards it can be started on that inbox to take live files.
+    History is copied once, cut into ``batches`` periods. These enter ``<output>/inbox`` one by
+    one, and the job is resumed from its checkpoint for each. Afterwards it can be started on that
+    inbox to take live files.
     """
-    arrival = F.col(job.arrival_column)
     history = {table.name: landing.raw(table).select(*table.columns) for table in job.sources}
-    instants = reduce(
-        DataFrame.union, (rows.select(arrival).distinct() for rows in history.values())
-    )
-    fractions = [batch / batches for batch in range(1, batches + 1)]
-    quantiles = instants.select(F.percentile_approx(arrival, fractions)).first()[0] or []
-    up_to = [arrival <= time_literal(end) for end in sorted(set(quantiles[:-1]))]
-
-    inbox = f"{job.output}/inbox"
-    for number, (earlier, due) in enumerate(pairwise([F.lit(False), *up_to, F.lit(True)])):
-        for name, rows in history.items():
-            rows.where(due & ~earlier).write.parquet(f"{inbox}/{name}/history-{number}")
-        job.start(inbox).awaitTermination()
+    period = _period_of_arrival(history.values(), job.arrival_column, batches)
+    folder = Folder(job.spark, job.output)
+    for name, rows in history.items():
+        periods = spread(rows, job.arrival_column).withColumn("period", period)
+        periods.write.partitionBy("period").parquet(f"{job.output}/history/{name}")
+        folder.make(f"inbox/{name}")
+
+    for number in range(batches):
+        for name in history:
+            due = f"history/{name}/period={number}"
+            if folder.has(due):
+                folder.move(due, f"inbox/{name}/history-{number}")
+        job.start(f"{job.output}/inbox").awaitTermination()
     return job.result()
+
+
+def _period_of_arrival(tables: Iterable[DataFrame], arrival: str, count: int) -> Column:
+    """A row's period, from 0. Periods have about equally many instants, and never split one."""
+    instants = reduce(DataFrame.union, (rows.select(arrival).distinct() for rows in tables))
+    fractions = [number / count for number in range(1, count + 1)]
+    ends = instants.select(F.percentile_approx(arrival, fractions)).first()[0] or []
+    passed = [(F.col(arrival) > time_literal(end)).cast("int") for end in ends[:-1]]
+    return sum(passed, F.lit(0))

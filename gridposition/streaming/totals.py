@@ -51,9 +51,10 @@ class FleetReportStream(StreamJob):
         prices = sums.where(F.isnull("plant")).select(
             "trade_date", F.explode(F.array_repeat("price", "copies")).alias("price")
         )
-        add_once(self.fleet.balances, balances, PLANT_DAY, batch_id)
+        days = days_of(sums)
+        add_once(self.fleet.balances, balances, days, batch_id)
         append_once(self.fleet.prices, prices, batch_id)
-        self.fleet.restate(days_of(sums))
+        self.fleet.restate(days)
 
     def result(self) -> DataFrame:
         return self.fleet.report.read()
@@ -83,16 +84,17 @@ class DailyCommitmentsStream(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("is_late")
-        sums = batch.groupBy(PLANT_DAY).agg(
-            total("kwh", where=~is_late).alias("commitment_kwh"),
-            F.count_if(~is_late).alias("row_count"),
-            total("kwh", where=is_late).alias("late_kwh"),
-            F.count_if(is_late).alias("late_rows"),
-        )
-        append_once(
-            self.late_rows, batch.where(is_late).select(*SLOT, "kwh", "received_at"), batch_id
+        sums = checkpoint(
+            batch.groupBy(PLANT_DAY).agg(
+                total("kwh", where=~is_late).alias("commitment_kwh"),
+                F.count_if(~is_late).alias("row_count"),
+                total("kwh", where=is_late).alias("late_kwh"),
+                F.count_if(is_late).alias("late_rows"),
+            )
         )
-        add_once(self.totals, checkpoint(sums), PLANT_DAY, batch_id)
+        late_rows = batch.where(is_late).select(*SLOT, "kwh", "received_at")
+        append_once(self.late_rows, late_rows, batch_id)
+        add_once(self.totals, sums, days_of(sums), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -122,7 +124,8 @@ class CurrentCapacityStream(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.readings, batch, batch_id)
         touched = checkpoint(batch.select(PLANT_DAY).distinct())
-        history = join_group(self.readings.read_days(days_of(touched)), touched, PLANT_DAY, "semi")
+        days = days_of(touched)
+        history = join_group(self.readings.read_days(days), touched, PLANT_DAY, "semi")
         slots = latest_values(history, SLOT, "kwh", F.count("*").alias("rows"))
         restated = (
             truncate_to_day(slots)
@@ -134,7 +137,8 @@ class CurrentCapacityStream(StreamJob):
                 F.max("received_at").alias("last_received_at"),
             )
         )
-        self.totals.upsert(checkpoint(restated), PLANT_DAY)
+        untouched = self.totals.read_days(days).join(touched, PLANT_DAY, "anti")
+        self.totals.replace_days(untouched.unionByName(restated), days)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -161,19 +165,29 @@ class WorkbookCapacityStream(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         workbooks = Workbooks(batch)
+        self._record(workbooks, batch_id)
+        self._restate(workbooks.readable().select("file_name").distinct())
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+    def _record(self, workbooks: Workbooks, batch_id: int) -> None:
+        """Keep each new version's sums and the days it covers, or else why it is unreadable."""
         sums = checkpoint(
             placed(workbooks.all_readings())
             .groupBy("workbook_id", *PLANT_DAY)
             .agg(total("kwh").alias("kwh"), F.count("*").alias("rows"))
         )
         covered = sums.groupBy("workbook_id").agg(F.collect_set("trade_date").alias("days"))
-        arrived = workbooks.files().where(F.isnull("fault"))
+        versions = workbooks.readable().join(covered, "workbook_id", "left")
         append_once(self.unreadable, workbooks.unreadable(), batch_id)
         append_once(self.sums, sums, batch_id)
-        append_once(self.versions, arrived.join(covered, "workbook_id", "left"), batch_id)
+        append_once(self.versions, versions, batch_id)
 
+    def _restate(self, file_names: DataFrame) -> None:
+        """Recompute every day that any version of these files covers."""
         versions = self.versions.read()
-        resent = join_group(versions, arrived.select("file_name").distinct(), ["file_name"], "semi")
+        resent = join_group(versions, file_names, ["file_name"], "semi")
         days = days_of(resent.select(F.explode("days").alias("trade_date")))
         restated = (
             self.sums.read_days(days)
@@ -186,6 +200,3 @@ class WorkbookCapacityStream(StreamJob):
             )
         )
         self.totals.replace_days(restated, days)
-
-    def result(self) -> DataFrame:
-        return self.totals.read()

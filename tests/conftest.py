@@ -20,6 +20,9 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.driver.memory": "4g",
+        # Hundreds of tiny queries never earn back the time of the optimising JIT compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = local_session(min(os.cpu_count(), 8), settings)

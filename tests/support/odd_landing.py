@@ -34,7 +34,13 @@ _RECEIPTS = [
     None,
 ]
 _UNUSABLE_BODIES = [
-    None, "", "<html>", "[{}]", "{} {}", "{'result': 1}", '{"result": {"records": [{}'
+    None,
+    "",
+    "<html>",
+    "[{}]",
+    "{} {}",
+    "{'result': 1}",
+    '{"result": {"records": [{}',
 ]
 _EMPTY_BODIES = ["{}", '{"result": null}', '{"result": {"records": {}}}', '{"result": []}']
 
@@ -159,9 +165,8 @@ def _workbooks(dice: random.Random) -> list[tuple]:
         return plant, dice.choice([None, "U1"]), time, dice.choice([40, 10.25, "30.5", "n/a", None])
 
     contents = [xlsx([row() for _ in range(25)]) for _ in range(7)]
-    contents += [
-        contents[0], contents[0], contents[1][:200], xlsx([]), xlsx([], header_row=5), b"", None
-    ]
+    contents += [contents[0], contents[0], contents[1][:200], xlsx([])]
+    contents += [xlsx([], header_row=5), b"", None]
     return [
         (
             number,

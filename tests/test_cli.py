@@ -30,11 +30,13 @@ def test_query_writes_its_result(spark, run, odd_dir, tmp_path):
 
 
 def test_build_refresh_export_and_publish_share_one_stored_report(run, odd_dir, tmp_path):
-    fleet, one_day = ["--fleet", tmp_path / "fleet"], [
-        "--start", "2024-07-11", "--end", "2024-07-11"
-    ]
+    fleet = ["--fleet", tmp_path / "fleet"]
+    one_day = ["--start", "2024-07-11", "--end", "2024-07-11"]
     run("build", "--data", odd_dir, *fleet)
     assert "restated" in run("refresh", "--data", odd_dir, *fleet)
+    replaced = run("superseded", "--table", tmp_path / "fleet" / "report")
+    assert "trade_date=2024-07-09" in replaced
+    assert "trade_date=2024-07-01" not in replaced
 
     run("export", *fleet, *one_day, "--output", tmp_path / "csv")
     exported = "".join(path.read_text("utf-8") for path in tmp_path.glob("csv/*.csv"))
@@ -43,28 +45,42 @@ def test_build_refresh_export_and_publish_share_one_stored_report(run, odd_dir,
 
     delivery = ["--output", tmp_path / "publish", "--drop-folder", tmp_path / "drop"]
     assert "accepted" in run("publish", "--data", odd_dir, *fleet, *one_day, *delivery)
-    assert "GVIO,2024-07-11," in (
-        tmp_path / "drop" / "reporte_compra_venta_1.csv"
-    ).read_text("utf-8")
+    delivered = (tmp_path / "drop" / "reporte_compra_venta_1.csv").read_text("utf-8")
+    assert "GVIO,2024-07-11," in delivered
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "statement"),
+    [
+        ("ingest", "commitments/rows", "ingest_commitments"),
+        ("validate", "quarantine", "validate_feeds"),
+        ("merge", "prices", "merge_prices"),
+    ],
+)
+def test_a_job_leaves_its_table_in_the_output_folder(
+    spark, run, odd_dir, tmp_path, command, table, statement
+):
+    run(command, "--data", odd_dir, "--output", tmp_path)
+    assert_matches_sql(Table(spark, f"{tmp_path}/{table}").read(), statement, odd_dir)
 
 
 def test_stream_catches_up_with_its_inbox(spark, run, odd_dir, tmp_path):
     (tmp_path / "commitment_responses").mkdir()
     shutil.copy(f"{odd_dir}/commitment_responses.parquet", tmp_path / "commitment_responses")
-    run(
-        "stream",
-        "fetch-health",
-        "--inbox",
-        tmp_path,
-        "--output",
-        tmp_path,
-        "--max-batch-bytes",
-        999,
-    )
+    folders = ["--inbox", tmp_path, "--output", tmp_path]
+    run("stream", "fetch-health", *folders, "--max-batch-bytes", 999)
     assert_matches_sql(Table(spark, f"{tmp_path}/periods").read(), "stream_fetch_health", odd_dir)
 
 
-def test_an_incomplete_fetch_ends_the_report_with_a_message(run, tmp_path):
+def test_an_incomplete_fetch_ends_the_report_and_the_check_with_a_message(run, tmp_path):
     data = write_landing(tmp_path, price_responses=[reply(1, 5, None, status=504)])
     with pytest.raises(SystemExit, match="no usable reply: prices 5"):
         run("report", "--data", data, "--output", tmp_path / "out", "--drop-folder", tmp_path)
+    with pytest.raises(SystemExit, match="no usable reply: prices 5"):
+        run("check", "--data", data)
+    assert run("check", "--data", data, "--start", "2024-07-11") == "complete\n"
+
+
+def test_an_outlook_needs_trained_models(run, odd_dir, tmp_path):
+    with pytest.raises(SystemExit, match="no table has been written at .*commitment_forecast"):
+        run("outlook", "--data", odd_dir, "--output", tmp_path, "--day", "2024-07-09")

@@ -4,6 +4,7 @@ import email
 import json
 from dataclasses import dataclass
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -107,6 +108,18 @@ def test_a_failed_request_stops_the_job_before_it_writes(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_partly_fetched_days_can_be_held_back_until_they_are_complete(spark, tmp_path):
+    def run(*replies):
+        host = FolderHost(str(tmp_path / "host"))
+        run_report_job(deliveries(spark, *replies), str(tmp_path), host, hold_back=True)
+        held_back = stored(spark, tmp_path, "held_back_days", "trade_date")
+        return (tmp_path / "host" / REPORT_FILE_NAME).read_text("utf-8").splitlines(), held_back
+
+    failure, success = reply(2, 2, None, status=504, window=(8, 9)), reply(3, 2, "{}")
+    assert run(failure) == (EXPECTED_CSV.splitlines()[:2], [(july(9),)])
+    assert run(failure, success) == (EXPECTED_CSV.splitlines(), [])
+
+
 def test_a_refused_login_fails_the_job_but_a_rejected_upload_is_recorded(spark, tmp_path):
     inputs, journal = deliveries(spark), tmp_path / "journal"
     with pytest.raises(LoginRefusedError):
@@ -135,9 +148,8 @@ def test_the_live_job_lands_its_inputs_once(spark, tmp_path):
 
     run(lambda url: (200, PRICE_BODY if "96D56E" in url else COMMITMENT_BODY))
     run(lambda url: (200, "{}"))
-    assert sorted(stored(spark, tmp_path, "raw_replies", "body")) == [
-        (COMMITMENT_BODY,), (PRICE_BODY,)
-    ]
+    bodies = stored(spark, tmp_path, "raw_replies", "body")
+    assert sorted(bodies) == [(COMMITMENT_BODY,), (PRICE_BODY,)]
     assert stored(spark, tmp_path, "raw_workbooks", "content") == [(WORKBOOK,)]
 
 
@@ -178,9 +190,8 @@ def test_each_trader_gets_one_ordered_file_whatever_befalls_the_others(
         for day in range(1, 31)
     ]
     outbox = tmp_path / "out" / "outbox"
-    assert (outbox / "reporte_compra_venta_1.csv").read_text("utf-8").splitlines() == [
-        HEADER, *lines
-    ]
+    written = (outbox / "reporte_compra_venta_1.csv").read_text("utf-8")
+    assert written.splitlines() == [HEADER, *lines]
     assert (outbox / "reporte_compra_venta_5.csv").read_text("utf-8") == f"{HEADER}\n"
     assert TOKEN not in str(rows_of(receipts))
     assert not any(TOKEN.encode() in path.read_bytes() for path in outbox.iterdir())
@@ -214,9 +225,8 @@ def test_the_http_host_posts_keys_and_file_and_retries_while_it_is_busy(tmp_path
         "https://host.invalid/in", "https://host.invalid/up", backoff_seconds=0, post=post
     )
     login = Login(TOKEN, "7")
-    assert host.log_in({}) == host.upload(
-        {}, login, "r.csv", str(tmp_path / "report.csv")
-    ) == "reply"
+    assert host.log_in({}) == "reply"
+    assert host.upload({}, login, "r.csv", str(tmp_path / "report.csv")) == "reply"
     assert sent[0][:2] == ("https://host.invalid/in", b"key1=one&key2=t%26wo")
 
     url, body, headers = sent[3]
@@ -235,3 +245,12 @@ def test_the_http_host_posts_keys_and_file_and_retries_while_it_is_busy(tmp_path
         "upload_file": EXPECTED_CSV.encode(),
     }
     assert TOKEN not in repr(login)
+
+
+def test_the_http_host_gives_up_on_a_host_that_stays_unreachable(tmp_path):
+    (tmp_path / "report.csv").write_bytes(b"")
+    post = mock.Mock(side_effect=ConnectionRefusedError)
+    host = HttpFileHost("", "https://host.invalid/up", backoff_seconds=0, post=post)
+    with pytest.raises(ConnectionRefusedError):
+        host.upload({}, Login(TOKEN, "7"), "r.csv", str(tmp_path / "report.csv"))
+    assert post.call_count == host.max_attempts

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridposition.analytics.controls import audit_sample
 from gridposition.analytics.sketches import active_units
 from gridposition.functions.times import time_literal
+from gridposition.jobs.outlook import Outlook
 from gridposition.models.anomalies import score_unusual_plant_days
 from gridposition.models.day_ahead import forecast_commitments, predict_deficit_days
 from gridposition.models.imputation import impute_missing_capacity
@@ -185,6 +186,20 @@ def test_predictions_do_not_see_their_own_day_or_later_ones(small):
     assert_same_rows(predictions(changed), predictions(small.commitments))
 
 
+def test_stored_models_give_the_outlook_that_the_backtests_measure(small, tmp_path):
+    Outlook(small.capacity, small.commitments, str(tmp_path)).train(before=july(1))
+    so_far = (feed.where(F.col("trade_date") < july(4)) for feed in small.feeds[:2])
+    outlook = table(Outlook(*so_far, str(tmp_path)).predict(july(4)))
+
+    backtests = table(forecast_commitments(small.commitments)).merge(
+        table(predict_deficit_days(small.nets))
+    )
+    both = outlook.merge(backtests, on=["plant", "trade_date"], suffixes=("", "_in_backtest"))
+    assert len(both) == (backtests.trade_date == july(4)).sum() > 0
+    assert np.allclose(both.predicted_kwh, both.predicted_kwh_in_backtest)
+    assert np.allclose(both.deficit_probability, both.probability)
+
+
 def test_the_settled_price_estimate_beats_the_first_price_without_hindsight(small):
     result = estimate_settled_amounts(small.nets, small.prices)
     rows = table(result)
@@ -223,6 +238,7 @@ def test_imputation_covers_every_missing_and_held_out_slot(spark, odd_dir):
     [
         (estimates.forecast_commitments, "predicted_kwh", 0, 1e12),
         (estimates.predict_deficit_days, "probability", 0, 1),
+        (estimates.next_day_outlook, "deficit_probability", 0, 1),
         (estimates.estimate_settled_amounts, "estimated_price", -1e6, 1e6),
         (estimates.impute_missing_capacity, "estimated_kwh", 0, 1e12),
         (estimates.score_unusual_plant_days, "review_rank", 1, 20),

@@ -2,6 +2,7 @@
 
 import io
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from http.client import IncompleteRead
 from pathlib import Path
 from unittest import mock
@@ -9,15 +10,16 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from gridposition import transport
 from gridposition.analytics.fetch_quality import fetch_status
 from gridposition.jobs.fetch import ReplyStore
 from gridposition.jobs.ingest import ingest_commitments
-from gridposition.market import COMMITMENTS, DateRange
-from gridposition.sources import market_service
-from gridposition.sources.market_service import NO_ANSWER, PRICE_DATASET, HttpMarket, http_get
+from gridposition.market import COMMITMENTS, PRICES, DateRange
+from gridposition.sources.market_service import PRICE_DATASET, HttpMarket, RecordedMarket
 from gridposition.sources.replies import FetchLog, IncompleteFetchError, require_complete
 from gridposition.sources.schemas import COMMITMENT_RESPONSES
 from gridposition.storage.tables import Table
+from gridposition.transport import NO_ANSWER, http_get, with_backoff
 from tests.support.builders import commitment_record, envelope, frame, july, reply
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.stops import stopped_before_commit
@@ -84,6 +86,35 @@ def test_after_a_stop_only_what_was_not_stored_is_fetched(store, tmp_path):
     assert rows_of(store.summary().select("attempts", "usable")) == [(1, True)] * 3
 
 
+def test_a_stale_reply_is_fetched_again_once(store, tmp_path):
+    service = ScriptedService(tmp_path, [(200, '{"first": 1}'), (200, '{"revised": 1}')])
+    market, period = HttpMarket(URL, get=service), DateRange(july(9), july(9))
+    store.fetch(market, period, [PRICE_DATASET])
+    now = datetime.now(UTC).replace(tzinfo=None)
+    for _ in range(2):
+        store.fetch(market, period, [PRICE_DATASET], fresh_since=now)
+    assert list(service.calls().values()) == [2]
+    current = FetchLog(PRICES, store.replies(PRICES)).current()
+    assert rows_of(current.select("body")) == [('{"revised": 1}',)]
+
+
+def test_a_log_longer_than_one_pass_is_played_to_its_first_usable_reply(spark, store):
+    recovers = [reply(n, 1, "{}" if n >= 4 else "<html>") for n in range(7)]
+    never_does = [reply(n, 2, None, status=503) for n in range(10, 13)]
+    log = frame(spark, COMMITMENT_RESPONSES, recovers + never_does)
+    store.fetch(RecordedMarket(log, log.limit(0), max_attempts=3), DateRange(july(9), july(9)))
+    assert_same_rows(
+        store.summary().select("request_id", "attempts", "response_id", "usable"),
+        [(1, 5, 4, True), (2, 3, 12, False)],
+    )
+
+
+def test_the_pause_doubles_and_none_follows_the_last_attempt():
+    with mock.patch.object(transport, "time") as time:
+        assert list(with_backoff(4, 0.5)) == [1, 2, 3, 4]
+    assert time.sleep.call_args_list == [mock.call(0.5), mock.call(1), mock.call(2)]
+
+
 class Answer(io.BytesIO):
     status = 200
 
@@ -99,7 +130,7 @@ class Answer(io.BytesIO):
     ],
 )
 def test_every_http_outcome_becomes_a_reply(outcome, expected):
-    with mock.patch.object(market_service, "urlopen", side_effect=[outcome]):
+    with mock.patch.object(transport, "urlopen", side_effect=[outcome]):
         assert http_get(URL) == expected
 
 

@@ -1,5 +1,5 @@
-import json
 from datetime import datetime
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from gridposition.functions.json_text import is_json_object
 from gridposition.functions.money import two_decimals
 from gridposition.functions.quantities import parse_decimal
-from gridposition.functions.times import from_serial, hours_between, parse_day, parse_time
+from gridposition.functions.times import from_serial, hours_between, parse_time
+from gridposition.operators.normalize import parse_timestamps
 from gridposition.sinks.report_csv import plain_number
+from gridposition.transport import json_object
 from tests.support.compare import rows_of
 from tests.support.plain import read_time
 
@@ -26,17 +28,15 @@ def assert_maps(spark, expression, kind, expected):
 
 
 def assert_times_read_as_in_python(spark, texts):
-    times = [read_time(text) for text in texts]
-    assert evaluate(spark, parse_time(F.col("x")), "string", texts) == times
-    assert evaluate(spark, parse_day("x"), "string", texts) == [
-        time and time.date() for time in times
-    ]
+    feed = spark.createDataFrame([(text,) for text in texts], "time_text string")
+    times = map(read_time, texts)
+    expected = [(text, time, time and time.date()) for text, time in zip(texts, times)]
+    assert rows_of(parse_timestamps(feed)) == expected
 
 
 def test_every_single_slip_in_a_time_is_judged_as_in_python(spark):
-    texts = [
-        None, "", "0000-01-01", "2023-02-29", "1500-02-29", "1582-10-10", "2024-07-09T24:00:00"
-    ]
+    texts = [None, "", "0000-01-01", "2023-02-29", "1500-02-29", "1582-10-10"]
+    texts += ["2024-07-09T24:00:00", "0000-01-01 00:00:00"]
     for good in ("2024-09-08", "2024-09-08T00:30:00", "2024-02-29 23:59:59"):
         for at in range(len(good) + 1):
             for slip in ["", *"0139-+: Tt.Z\n\t٢"]:
@@ -55,6 +55,16 @@ def test_the_shortcut_for_usual_times_accepts_nothing_more(spark, texts):
     assert_times_read_as_in_python(spark, texts)
 
 
+def test_any_two_slips_that_keep_the_length_are_judged_as_in_python(spark):
+    good = "2024-10-18T10:30:00"
+    texts = [
+        good[:first] + one + good[first + 1 : second] + other + good[second + 1 :]
+        for first, second in combinations(range(len(good)), 2)
+        for one, other in product("1-+: T.Z", repeat=2)
+    ]
+    assert_times_read_as_in_python(spark, texts)
+
+
 @pytest.mark.parametrize(
     ("uses_1904", "expected"),
     [
@@ -112,11 +122,10 @@ def test_csv_numbers_are_plain(spark):
 
 
 def test_only_one_whole_object_is_well_formed(spark):
-    objects = [
-        "{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', json.dumps({"end of text": True})
-    ]
+    objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"end of text": true}']
     # Damaged on purpose.
     others = [None, "", "null", "5", '"{}"', "[]", "[{}]", "{", '{"a": [1}', "{}}", "{}]", "{} x"]
     others += ["{}{}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}']
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     assert_maps(spark, is_json_object(F.col("x")), "string", expected)
+    assert {text: json_object(text) is not None for text in expected} == expected

@@ -74,9 +74,8 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(0).sample(range(100, 300), 200)
     links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 99))]
     links += [(1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
-    expected = [
-        (2, 1), (3, 1), *((n, 50) for n in range(51, 100)), *((n, 100) for n in range(101, 300))
-    ]
+    members = {1: range(2, 4), 50: range(51, 100), 100: range(101, 300)}
+    expected = [(node, root) for root, nodes in members.items() for node in nodes]
     assert_same_rows(connected_components(spark.createDataFrame(links, "a long, b long")), expected)
 
 
@@ -87,9 +86,8 @@ def test_neighbours_across_many_blocks_with_a_third_of_the_points_identical(spar
     points[:1000] = shapes[0]
     frame = spark.createDataFrame(enumerate(points.tolist()), "id long, vector array<double>")
 
-    found = (
-        np.array(sorted(rows_of(nearest_neighbours(frame, 5, block_size=128)))).reshape(3000, 5, 4)
-    )
+    neighbours = sorted(rows_of(nearest_neighbours(frame, 5, block_size=128)))
+    found = np.array(neighbours).reshape(3000, 5, 4)
     chosen, distances = found[:, :, 2].astype(int), found[:, :, 3]
     nearest = np.array([np.sort(np.linalg.norm(points - point, axis=1))[1:6] for point in points])
     assert all(len({own, *others}) == 6 for own, others in enumerate(chosen))

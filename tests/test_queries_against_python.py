@@ -1,11 +1,13 @@
 """The queries that decode workbooks return what plain Python computes."""
 
 import hashlib
+import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from gridposition.market import PORTFOLIO, REPORT_PERIOD
+from gridposition.market import COMMITMENTS, PORTFOLIO, PRICES, REPORT_PERIOD
 from gridposition.plans import ingestion, quality, reports, streams
 from tests.support import plain
 from tests.support.compare import assert_same_rows
@@ -77,7 +79,7 @@ def test_backfill_fleet_report(spark, data_dir):
     assert_same_rows(reports.backfill_fleet_report(spark, data_dir), expected)
 
 
-def test_refresh_report(spark, data_dir):
+def refreshed_report(data_dir):
     def landed(statement):
         return {(plant, day): kwh for plant, day, kwh in plain.sql_rows(statement, data_dir)}
 
@@ -85,21 +87,51 @@ def test_refresh_report(spark, data_dir):
     kept = [
         row for row in plain.sql_rows("project_price_columns", data_dir) if row[0] not in dict(spot)
     ]
-    expected = plain.report(
+    return plain.report(
         landed("daily_capacity") | capacity, landed("daily_commitments") | commitments, kept + spot
     )
-    assert_same_rows(reports.refresh_report(spark, data_dir), expected)
 
 
-def test_run_report_job(spark, data_dir):
+def test_refresh_report(spark, data_dir):
+    assert_same_rows(reports.refresh_report(spark, data_dir), refreshed_report(data_dir))
+
+
+def test_report_changes(spark, odd_dir):
+    before = Counter(plain.sql_rows("fleet_report", odd_dir))
+    after = Counter(refreshed_report(odd_dir))
+    expected = [
+        (change, *row, copies)
+        for change, rows in [("withdrawn", before - after), ("issued", after - before)]
+        for row, copies in rows.items()
+    ]
+    assert_same_rows(reports.report_changes(spark, odd_dir), expected)
+
+
+def portfolio_report(data_dir):
     def in_period(day):
         return REPORT_PERIOD.start <= day <= REPORT_PERIOD.end
 
     capacity, commitments, spot = plain.delivered(data_dir)
-    expected = plain.report(
+    return plain.report(
         {key: kwh for key, kwh in capacity.items() if key[0] in PORTFOLIO},
         {key: kwh for key, kwh in commitments.items() if in_period(key[1])},
         [(ts, price) for ts, price in spot if ts and in_period(ts.date())],
     )
+
+
+def test_run_report_job(spark, data_dir):
+    expected = portfolio_report(data_dir)
     assert expected
     assert_same_rows(reports.run_report_job(spark, data_dir), expected)
+
+
+def test_the_live_job_reports_on_the_replies_at_which_its_fetch_stops(spark, odd_dir, tmp_path):
+    fetched = plain.sql_rows("scan_dataset_range", odd_dir)
+    shutil.copytree(odd_dir, tmp_path, dirs_exist_ok=True)
+    for feed, table in [(COMMITMENTS, "commitment_responses"), (PRICES, "price_responses")]:
+        last_replies = [response_id for name, _, _, response_id, *_ in fetched if name == feed]
+        log = pq.read_table(
+            f"{odd_dir}/{table}.parquet", filters=[("response_id", "in", last_replies)]
+        )
+        pq.write_table(log, tmp_path / f"{table}.parquet")
+    assert_same_rows(reports.run_live_report_job(spark, odd_dir), portfolio_report(str(tmp_path)))

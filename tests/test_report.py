@@ -162,9 +162,8 @@ def test_times_can_have_another_pattern_or_be_typed_already(spark):
     texts = spark.createDataFrame([("09/08/2024",), ("2024-09-08",), ("",)], "time_text string")
     dates = spark.sql("SELECT DATE '2024-09-08' AS time_text")
     midnight = (datetime(2024, 9, 8),)
-    assert rows_of(parse_timestamps(texts, "MM/dd/yyyy").select("ts")) == [
-        midnight, (None,), (None,)
-    ]
+    month_first = parse_timestamps(texts, "MM/dd/yyyy")
+    assert rows_of(month_first.select("ts")) == [midnight, (None,), (None,)]
     assert rows_of(parse_timestamps(dates).select("ts")) == [midnight]
 
 

@@ -87,7 +87,8 @@ def test_a_shorter_resend_withdraws_a_day_and_a_broken_one_nothing(spark, tmp_pa
     assert rows_of(job.unreadable.read().select("workbook_id", "fault")) == [(3, "not_xlsx")]
 
 
-def test_an_alert_is_raised_once_and_never_withdrawn(spark, tmp_path, inbox):
+@pytest.mark.parametrize("stop_at", ["alerts", "committed"])
+def test_an_alert_is_raised_once_and_never_withdrawn(spark, tmp_path, inbox, stop_at):
     job = monitors.OvercommitAlerts(spark, str(tmp_path))
     job.set_capacity(readings(spark, [("A", None, "2024-07-09", 10)]))
 
@@ -101,7 +102,7 @@ def test_an_alert_is_raised_once_and_never_withdrawn(spark, tmp_path, inbox):
     assert rows_of(inbox.run(job)) == []
     commit((2, 4), (3, 1), (4, -9))
     alert = ("A", july(9), july(8, 3), 11, 10)
-    assert rows_of(inbox.run(job, stop_at="committed")) == [alert]
+    assert rows_of(inbox.run(job, stop_at)) == [alert]
     commit((5, 100))
     assert rows_of(inbox.run(job)) == [alert]
 
@@ -118,11 +119,8 @@ def test_a_silence_is_stored_while_open_and_closed_on_return(spark, tmp_path, in
     hear(("A", july(1, 0)), ("B", july(1, 1)), (None, july(2, 13)))
     assert rows_of(inbox.run(job)) == [("A", july(1, 0), None, 37)]
     hear(("A", july(2, 14)))
-    assert_same_rows(
-        inbox.run(job, stop_at), [
-            ("A", july(1, 0), july(2, 14), 38.0), ("B", july(1, 1), None, 37.0)
-        ]
-    )
+    silences = [("A", july(1, 0), july(2, 14), 38.0), ("B", july(1, 1), None, 37.0)]
+    assert_same_rows(inbox.run(job, stop_at), silences)
 
 
 def test_fetch_health_carries_its_periods_across_batches(spark, tmp_path, inbox):

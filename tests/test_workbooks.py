@@ -1,9 +1,13 @@
 import os
 from datetime import datetime
 
+import pytest
+from pyspark.errors import PythonException
+
 from gridposition.jobs.ingest import ingest_workbooks
 from gridposition.sources.schemas import CAPACITY_WORKBOOKS
 from gridposition.sources.workbook_folder import WorkbookArchive, scan_binary_files
+from gridposition.sources.workbook_links import download_workbooks
 from gridposition.sources.workbooks import Workbooks
 from gridposition.storage.tables import Table
 from tests.support.builders import RawCell, frame, july, xlsx
@@ -85,11 +89,8 @@ def test_a_folder_scan_takes_only_workbooks_and_keeps_their_names(spark, tmp_pat
         (tmp_path / name).write_bytes(name.encode())
         os.utime(tmp_path / name, (3600, 3600))
     scanned = scan_binary_files(spark, str(tmp_path))
-    assert_same_rows(
-        scanned.drop("workbook_id"), [
-            (name, datetime(1970, 1, 1, 1), name.encode()) for name in names
-        ]
-    )
+    expected = [(name, datetime(1970, 1, 1, 1), name.encode()) for name in names]
+    assert_same_rows(scanned.drop("workbook_id"), expected)
     assert scanned.select("workbook_id").distinct().count() == len(names)
 
 
@@ -102,3 +103,30 @@ def test_archiving_again_registers_only_new_workbooks(spark, tmp_path):
         archive.inventory().select("workbook_id", "copy_of", "is_current"),
         [(0, None, False), (1, 0, True)],
     )
+
+
+@pytest.fixture
+def links(spark):
+    # The share id is made up for the test.
+    link = ("a.xlsx", "https://store.invalid/?id=made-up-share-id")
+    return spark.createDataFrame([link], "file_name string, url string")
+
+
+def test_a_download_is_retried_and_gives_a_received_workbook(links, tmp_path):
+    content, called = xlsx([ROW]), tmp_path / "called"
+
+    def busy_at_first(url):
+        answer = (200, content) if called.exists() else (503, None)
+        called.touch()
+        return answer
+
+    downloaded = download_workbooks(links, backoff_seconds=0, download=busy_at_first)
+    readings = Workbooks(CAPACITY_WORKBOOKS.check(downloaded)).current_readings()
+    assert rows_of(readings.select("plant", "unit", "ts", "kwh")) == [READING]
+
+
+def test_a_dead_link_fails_the_job_without_showing_its_address(links):
+    downloaded = download_workbooks(links, backoff_seconds=0, download=lambda url: (404, None))
+    with pytest.raises(PythonException, match="a.xlsx: the last status was 404") as failure:
+        downloaded.collect()
+    assert "made-up-share-id" not in str(failure.value)
