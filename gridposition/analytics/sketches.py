@@ -44,15 +44,15 @@ def arrival_delay(capacity: DataFrame, commitments: DataFrame, accuracy: int = 2
 def active_units(commitments: DataFrame, log_buckets: int = 14) -> DataFrame:
     """The number of distinct dispatched units per day, per month and overall, within about 1%.
 
-    Each day gets one HyperLogLog sketch, and the longer periods merge those.
+    Each day gets one HyperLogLog sketch, and the longer periods merge those. Only sketches are
+    shuffled, however many units there are.
     """
+    unit_id = F.xxhash64("plant", "unit", F.isnull("unit"))
     days = (
         placed(commitments)
         .where(F.col("kwh") > 0)
-        .groupBy("trade_date", F.xxhash64("plant", "unit", F.isnull("unit")).alias("unit_id"))
-        .count()
         .groupBy("trade_date")
-        .agg(F.sum("count").alias("rows"), F.hll_sketch_agg("unit_id", log_buckets).alias("units"))
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(unit_id, log_buckets).alias("units"))
     )
     day = F.col("trade_date")
     starts = {"day": day, "month": month_of(day), "all": F.lit(None).cast("date")}
@@ -60,11 +60,12 @@ def active_units(commitments: DataFrame, log_buckets: int = 14) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
         for grain, start in starts.items()
     ]
+    # A sketch that was never merged estimates from the order of its input. Merging it with itself
+    # makes the estimate depend on the set of units alone.
+    units = F.hll_union_agg("units")
+    estimate = F.hll_sketch_estimate(F.hll_union(units, units))
     return (
         days.select(F.inline(F.array(*periods)), "rows", "units")
         .groupBy("grain", "period_start")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("units")).alias("active_units"),
-        )
+        .agg(F.sum("rows").alias("row_count"), estimate.alias("active_units"))
     )

@@ -25,6 +25,7 @@ from gridposition.sources.market_service import HttpMarket
 from gridposition.sources.replies import require_complete
 from gridposition.sources.workbook_folder import scan_binary_files
 from gridposition.sources.workbook_links import download_workbooks
+from gridposition.storage.folders import Folder
 from gridposition.storage.tables import DailyTable, Table
 from gridposition.streaming import monitors, totals
 
@@ -231,4 +232,4 @@ def _stored_report(options: Namespace) -> DataFrame:
 def _host(options: Namespace) -> FileHost:
     if options.host:
         return HttpFileHost(*options.host, folder_id=options.host_folder)
-    return FolderHost(options.drop_folder)
+    return FolderHost(Folder(_spark(options), options.drop_folder).qualified())

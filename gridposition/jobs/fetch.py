@@ -55,14 +55,15 @@ class ReplyStore:
                 service adds a day's later price versions for up to ten days.
         """
         for stretch in period.split(days_per_commit):
-            requests = service.requests(self.spark, datasets, stretch)
+            pending = self._unanswered(service.requests(self.spark, datasets, stretch), fresh_since)
             for number in islice(count(1), service.max_passes):
-                requests = checkpoint(self._unanswered(requests, fresh_since))
-                if requests.isEmpty():
+                pending = checkpoint(pending)
+                if pending.isEmpty():
                     break
                 logger.info("fetching %s, pass %d", stretch, number)
-                if self._store(_send(service, requests)).isEmpty():
-                    break
+                replies = with_fault(_send(service, pending))
+                self.table.append(replies.withColumn("body_sha256", F.sha2("body", 256)))
+                pending = self._worth_retrying(pending, fresh_since)
 
     def replies(self, feed: str) -> DataFrame:
         """One feed's fetch log."""
@@ -90,11 +91,13 @@ class ReplyStore:
             .groupBy(REQUEST)
             .agg(F.max(reply_order()).alias("last_reply"), F.bool_or(is_answer).alias("answered"))
         )
-        known = requests.drop("last_reply").join(progress, REQUEST, "left")
+        known = requests.join(progress, REQUEST, "left")
         return known.where(~F.col("answered").eqNullSafe(True)).drop("answered")
 
-    def _store(self, replies: DataFrame) -> DataFrame:
-        return self.table.append(with_fault(replies).withColumn("body_sha256", F.sha2("body", 256)))
+    def _worth_retrying(self, sent: DataFrame, fresh_since: datetime) -> DataFrame:
+        """The requests of the last pass that got replies, but no usable one."""
+        still_open = self._unanswered(sent.withColumnRenamed("last_reply", "before"), fresh_since)
+        return still_open.where(~F.col("last_reply").eqNullSafe(F.col("before"))).drop("before")
 
 
 def _until_usable(replies: Iterator[Message]) -> Iterator[Message]:

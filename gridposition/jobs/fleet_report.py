@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridposition.jobs.ingest import Deliveries
 from gridposition.market import SPOT_PRICE, PriceSeries
 from gridposition.operators.normalize import day_to_midnight
-from gridposition.operators.position import PLANT_DAY, daily_balances, position_of
+from gridposition.operators.position import PLANT_DAY, daily_balances, net_energy, position_of
 from gridposition.operators.prices import at_midnight, filter_price_series
 from gridposition.operators.report import price_position, trade_report
 from gridposition.sources.replies import failed_requests
@@ -117,6 +117,10 @@ class FleetReport:
         report = price_position(position, day_to_midnight(self.prices.read()))
         self.report.replace_days(report, days, **marks)
 
+    def nets(self) -> DataFrame:
+        """The input of most analyses, from the stored balances instead of all readings."""
+        return net_energy(self.balances.read()).where(F.isnotnull("net_kwh"))
+
     def relevant(self, prices: DataFrame) -> DataFrame:
         """The rows of ``prices`` that the report can use, in the stored columns."""
         usable = filter_price_series(prices, self.series).where(at_midnight())

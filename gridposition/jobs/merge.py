@@ -31,9 +31,9 @@ class CurrentCommitments:
         days = days_of(new)
         untouched = self.table.read_days(set(self.table.days()) - set(days))
         merged = merge_values(self.table.read_days(days), new, SLOT, "kwh").drop("stored_kwh")
-        rewritten = self.table.replace_days(truncate_to_day(merged), days)
+        self.table.replace_days(truncate_to_day(merged), days)
         kept = untouched.withColumn("merge_action", F.lit("kept"))
-        return rewritten.unionByName(kept).drop("trade_date")
+        return self.table.read_days(days).unionByName(kept).drop("trade_date")
 
     @staticmethod
     def _current(commitments: DataFrame) -> DataFrame:

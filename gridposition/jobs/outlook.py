@@ -31,5 +31,5 @@ class Outlook:
         """Store and return the outlook for ``day``; those of other days stay, for review."""
         forecast = CommitmentForecast.load(self.spark, self._forecast_path)
         risk = DeficitRisk.load(self.spark, self._risk_path)
-        outlook = next_day_outlook(self._balances, day, forecast, risk)
-        return self.predictions.replace_days(outlook, [day])
+        self.predictions.replace_days(next_day_outlook(self._balances, day, forecast, risk), [day])
+        return self.predictions.read_days([day])

@@ -7,7 +7,7 @@ from gridposition.functions.quantities import or_zero
 from gridposition.operators.portfolios import per_trader
 from gridposition.sinks.delivery import deliver
 from gridposition.sinks.hosts import FileHost
-from gridposition.sinks.report_csv import write_parts
+from gridposition.sinks.report_csv import write_parts_per
 from gridposition.storage.scratch import checkpoint, scratch_folder
 from gridposition.storage.tables import Table
 
@@ -28,7 +28,7 @@ def publish_reports(
     spark = report.sparkSession
     rows = checkpoint(per_trader(report, portfolios))
     parts = scratch_folder(spark, "trader-parts")
-    write_parts(rows, parts, per="trader_id")
+    write_parts_per(rows, "trader_id", parts)
 
     sizes = rows.groupBy("trader_id").agg(F.count("*").alias("report_rows"))
     files = recipients.join(sizes, "trader_id", "left").withColumns(

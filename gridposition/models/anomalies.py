@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridposition.functions.hourly import HOURS, distance
-from gridposition.functions.quantities import finite
-from gridposition.models.profiles import dispatch_profiles
+from gridposition.functions.quantities import finite, total
+from gridposition.models.profiles import dispatch_shapes
 from gridposition.operators.groups import number_rows
-from gridposition.operators.position import PLANT_DAY, daily_balances, net_energy
+from gridposition.operators.position import PLANT_DAY, daily_capacity, net_energy
+from gridposition.storage.scratch import checkpoint
 
 # Turns a median absolute deviation into a standard deviation, for normally distributed values.
 _MAD_TO_SIGMA = 1.4826
@@ -34,46 +35,50 @@ def score_unusual_plant_days(
     largest in size and ``main_signal`` names it. A signal seen on fewer than ``min_days`` days
     is not scored; rows without any score come last in ``review_rank``.
     """
-    plant = Window.partitionBy("plant")
-
-    def median(value: Column | str) -> Column:
-        return F.median(value).over(plant)
-
-    shapes = dispatch_profiles(commitments, tuple(PLANT_DAY)).drop("total_kwh")
-    days = (
-        net_energy(daily_balances(capacity, commitments))
-        .join(shapes, PLANT_DAY, "left")
-        .withColumn("usual_shape", F.array(*(median(F.col("profile")[hour]) for hour in HOURS)))
-        .withColumn(
-            "shape_distance", F.when(F.isnotnull("profile"), distance("profile", "usual_shape"))
-        )
-        .withColumns(
-            {
-                "size": F.greatest(median("capacity_kwh"), median("commitment_kwh"), F.lit(1.0)),
-                **{signal: finite(F.col(name) - median(name)) for signal, name in _SIGNALS.items()},
-            }
-        )
-    )
-
-    def z_score(signal: str) -> Column:
-        is_shape = signal == "shape"
-        least = F.lit(_LEAST_SHAPE_SPREAD) if is_shape else F.col("size") * _LEAST_ENERGY_SPREAD
-        spread = F.greatest(median(F.abs(signal)) * _MAD_TO_SIGMA, least)
-        return F.when(F.count(signal).over(plant) >= min_days, F.col(signal) / spread)
-
-    scores = days.select(
+    scores = _deviations(capacity, commitments).select(
         *PLANT_DAY,
         "capacity_kwh",
         "commitment_kwh",
         "net_kwh",
-        *(z_score(signal).alias(f"{signal}_z") for signal in _SIGNALS),
+        *(_z_score(signal, min_days).alias(f"{signal}_z") for signal in _SIGNALS),
     )
     score = F.col("score")
     main_signal = F.coalesce(*(F.when(F.abs(f"{name}_z") == score, name) for name in _SIGNALS))
-    scores = (
+    # Ranking samples its input before it reads it, which would compute all medians twice.
+    scores = checkpoint(
         scores.withColumn("score", F.greatest(*(F.abs(f"{signal}_z") for signal in _SIGNALS)))
         .withColumn("main_signal", main_signal)
         .withColumn("needs_review", score.isNotNull() & (score >= threshold))
     )
     ranked = number_rows(scores, ["trade_date"], [F.desc("score"), "plant"])
     return ranked.select(*scores.columns, F.col("row_no").alias("review_rank"))
+
+
+def _plant_median(value: Column | str) -> Column:
+    """The median over a plant's days, which the calendar bounds."""
+    return F.median(value).over(Window.partitionBy("plant"))
+
+
+def _deviations(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
+    """Each plant-day with its plant's usual ``size``, and every signal less its median."""
+    dispatch = dispatch_shapes(commitments, PLANT_DAY, total("kwh").alias("commitment_kwh"))
+    usual_shape = F.array(*(_plant_median(F.col("profile")[hour]) for hour in HOURS))
+    shape_distance = F.when(F.isnotnull("profile"), distance("profile", "usual_shape"))
+    size = F.greatest(_plant_median("capacity_kwh"), _plant_median("commitment_kwh"), F.lit(1.0))
+    deviations = {
+        signal: finite(F.col(name) - _plant_median(name)) for signal, name in _SIGNALS.items()
+    }
+    return (
+        net_energy(daily_capacity(capacity).join(dispatch, PLANT_DAY, "full"))
+        .withColumn("usual_shape", usual_shape)
+        .withColumn("shape_distance", shape_distance)
+        .withColumns({"size": size, **deviations})
+    )
+
+
+def _z_score(signal: str, min_days: int) -> Column:
+    is_shape = signal == "shape"
+    least = F.lit(_LEAST_SHAPE_SPREAD) if is_shape else F.col("size") * _LEAST_ENERGY_SPREAD
+    spread = F.greatest(_plant_median(F.abs(signal)) * _MAD_TO_SIGMA, least)
+    days_seen = F.count(signal).over(Window.partitionBy("plant"))
+    return F.when(days_seen >= min_days, F.col(signal) / spread)

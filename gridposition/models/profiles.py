@@ -1,6 +1,7 @@
 """Comparing plants by the shape of their day, whatever their size."""
 
 import json
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.functions.hourly import HOURS, distance, each_hour, shares, sum_by_hour
+from gridposition.functions.quantities import finite
 from gridposition.operators.neighbours import nearest_neighbours
 from gridposition.operators.normalize import placed
 from gridposition.storage.scratch import checkpoint
@@ -17,19 +19,30 @@ _FINE_CLUSTERS_PER_CLUSTER = 8
 _SETTLING_STEPS = 2
 
 
-def dispatch_profiles(commitments: DataFrame, keys: tuple[str, ...] = ("plant",)) -> DataFrame:
-    """Per key: the ``total_kwh`` of its positive commitments, and a ``profile`` of 24 shares."""
+def dispatch_shapes(commitments: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Per key: the ``total_kwh`` of its positive commitments, their ``profile``, and ``measures``.
+
+    A profile is the 24 shares of that total by hour of day; it is null without positive rows.
+    """
     kwh = F.col("kwh")
     return (
         placed(commitments)
-        .where((kwh > 0) & (kwh < float("inf")))
-        .select(*keys, F.hour("ts").alias("hour"), kwh)
+        .withColumns({"hour": F.hour("ts"), "dispatched": F.when(kwh > 0, finite(kwh))})
         .groupBy(*keys)
-        .agg(sum_by_hour("hour", "kwh").alias("hours"), F.sum(kwh).alias("total_kwh"))
-        .select(*keys, "total_kwh", shares("hours", "total_kwh").alias("profile"))
+        .agg(
+            F.sum("dispatched").alias("total_kwh"),
+            sum_by_hour("hour", "dispatched").alias("profile"),
+            *measures,
+        )
+        .withColumn("profile", F.when(F.isnotnull("total_kwh"), shares("profile", "total_kwh")))
     )
 
 
+def dispatch_profiles(commitments: DataFrame) -> DataFrame:
+    """``total_kwh`` and ``profile`` of each plant that has ever been dispatched."""
+    return dispatch_shapes(commitments, ["plant"]).where(F.isnotnull("total_kwh"))
+
+
 def similar_dispatch_plants(commitments: DataFrame, count: int = 5) -> DataFrame:
     """For each plant, others with about the closest profiles, and their exact distances."""
     profiles = dispatch_profiles(commitments).select("plant", "profile").toDF("id", "vector")
@@ -50,6 +63,7 @@ def _ward_merge(centres: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarra
 
 
 def _centres_literal(centres: np.ndarray) -> Column:
+    """The centres as one constant; ``lit`` would make a call to the JVM for every number."""
     return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
 
 

@@ -30,12 +30,12 @@ def join_group(
 ) -> DataFrame:
     """Attach to each row what ``per_group`` says about its group.
 
-    The keys are packed into one struct. That makes nulls match, and it gives an aggregated side
-    a shuffle of its own, without which adaptive execution cannot split a hot key of the join.
+    Null keys match each other. A null-safe join also gives an aggregated side a shuffle of its
+    own, without which adaptive execution cannot split a hot key.
     """
-    packed = F.struct(*keys)
-    facts = per_group.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(facts, "_key", how).drop("_key")
+    renamed = {key: f"_{key}" for key in keys}
+    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -6,17 +6,20 @@ from gridposition.analytics import sketches
 from gridposition.jobs.outlook import Outlook
 from gridposition.market import REPORT_PERIOD
 from gridposition.models import anomalies, day_ahead, imputation, profiles, settled_price
+from gridposition.operators.normalize import clear_nan
+from gridposition.sources import schemas
 from gridposition.sources.landing import Landing
 from gridposition.storage.scratch import scratch_folder
 
 
 def approx_commitment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical and peak size of each plant's commitments."""
-    return sketches.commitment_quantiles(Landing(spark, data_dir).commitments)
+    """The typical and peak size of each plant's hourly commitments, from a sketch."""
+    undated = clear_nan(Landing(spark, data_dir).named(schemas.COMMITMENTS))
+    return sketches.commitment_quantiles(undated)
 
 
 def approx_active_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many units were dispatched per day, per month and overall."""
+    """About how many distinct units were dispatched per day, per month and overall."""
     return sketches.active_units(Landing(spark, data_dir).commitments)
 
 
@@ -27,12 +30,12 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_dispatch_plants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each plant, the five with the most similar hourly dispatch."""
+    """For each plant, the five with the most similar hourly dispatch, as possible stand-ins."""
     return profiles.similar_dispatch_plants(Landing(spark, data_dir).commitments)
 
 
 def cluster_dispatch_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plants in five groups by the shape of their day."""
+    """The plants in five groups by the shape of their day, such as base load or solar."""
     return profiles.cluster_dispatch_profiles(Landing(spark, data_dir).commitments)
 
 
@@ -42,7 +45,7 @@ def forecast_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_deficit_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a plant must buy, as judged a day ahead."""
+    """The chance that a plant must buy, as judged a day ahead, beside what happened."""
     return day_ahead.predict_deficit_days(Landing(spark, data_dir).nets)
 
 
@@ -55,7 +58,7 @@ def next_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_settled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each net at the settled price that its day's first price suggests."""
+    """Each net at the settled price that its day's first price suggests, days before it is out."""
     landing = Landing(spark, data_dir)
     return settled_price.estimate_settled_amounts(landing.nets, landing.prices)
 
@@ -66,6 +69,6 @@ def impute_missing_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_plant_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every plant-day, scored and ranked by how unusual it is for its plant."""
+    """Every plant-day, ranked by how unusual it is for its plant, for review before trading."""
     landing = Landing(spark, data_dir)
     return anomalies.score_unusual_plant_days(landing.capacity, landing.commitments)

@@ -25,7 +25,7 @@ def scan_dataset_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether all requests of each feed and day succeeded."""
+    """Whether all requests of each feed and day succeeded, so that a report can rest on them."""
     landing = Landing(spark, data_dir)
     return fetch_status(landing.commitment_replies, landing.price_replies)
 
@@ -39,13 +39,13 @@ def unnest_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table of the commitments in the current replies."""
+    """Decode each request's current reply into a stored, typed table of commitments."""
     replies = Landing(spark, data_dir).commitment_replies
     return ingest.ingest_commitments(replies, scratch_folder(spark, "commitments"))
 
 
 def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table of the prices in the current replies."""
+    """Decode each request's current reply into a stored, typed table of prices."""
     replies = Landing(spark, data_dir).price_replies
     return ingest.ingest_prices(replies, scratch_folder(spark, "prices"))
 
@@ -64,7 +64,7 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table of the capacity readings in the current workbooks."""
+    """Decode each file's current workbook into a stored, typed table of capacity readings."""
     workbooks = Landing(spark, data_dir).workbooks
     return ingest.ingest_workbooks(workbooks, scratch_folder(spark, "capacity"))
 

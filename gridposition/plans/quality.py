@@ -23,13 +23,13 @@ def record_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_plant_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plant-days that only one energy feed knows."""
+    """The plant-days that only one energy feed knows, which the report drops or cannot net."""
     landing = Landing(spark, data_dir)
     return feed_quality.unmatched_plant_days(landing.capacity, landing.commitments)
 
 
 def plant_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes that miss their plant by case or padding."""
+    """The codes that miss their plant by case or padding, and the energy filed under them."""
     landing = Landing(spark, data_dir)
     return feed_quality.plant_code_variants(landing.capacity, landing.commitments)
 
@@ -41,19 +41,19 @@ def misdated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capacity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of days for which a plant sent no capacity."""
+    """The runs of days for which a plant sent no capacity, and what it committed meanwhile."""
     landing = Landing(spark, data_dir)
     return feed_quality.capacity_gaps(landing.capacity, landing.commitments)
 
 
 def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings above twenty times their unit's median."""
+    """The readings above twenty times their unit's median, as a lost decimal point makes them."""
     landing = Landing(spark, data_dir)
     return feed_quality.reading_spikes(landing.capacity, landing.commitments)
 
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each report day has exactly one price."""
+    """Whether each report day has exactly one price; otherwise amounts go missing or double."""
     landing = Landing(spark, data_dir)
     return controls.price_coverage(landing.capacity, landing.prices)
 
@@ -77,12 +77,12 @@ def portfolio_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of twenty short and twenty long plants from every day."""
+    """A repeatable sample of twenty short and twenty long plants a day, for checking by hand."""
     return controls.audit_sample(Landing(spark, data_dir).nets)
 
 
 def latest_revision_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily position from each reading's latest value, beside the plain sum."""
+    """The daily position from each reading's latest value, to show what resends add to it."""
     landing = Landing(spark, data_dir)
     return restatements.latest_revision_position(landing.capacity, landing.commitments)
 
@@ -94,13 +94,13 @@ def repaired_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commitment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of every version of each hourly commitment."""
+    """Store every version of each hourly commitment, to tell what was known at any time."""
     history = restatements.commitment_history(Landing(spark, data_dir).commitments)
     return Table(spark, scratch_folder(spark, "commitment-history")).replace(history)
 
 
 def position_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions that late rows changed after their day began."""
+    """The positions that late rows changed after their day began, and whether the trade flipped."""
     landing = Landing(spark, data_dir)
     return restatements.position_restatements(landing.capacity, landing.commitments)
 
@@ -111,13 +111,13 @@ def workbook_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of receipts for every upload attempt."""
+    """Store the outcome of every upload attempt as a receipt, leaving the tokens out."""
     receipts = deliveries.delivery_receipts(Landing(spark, data_dir).delivery_replies)
     return Table(spark, scratch_folder(spark, "receipts")).replace(receipts)
 
 
 def missed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily reports that were owed but never accepted."""
+    """The daily reports that were owed but never accepted, and so must be sent again."""
     landing = Landing(spark, data_dir)
     return deliveries.missed_deliveries(
         landing.capacity, landing.portfolios, landing.delivery_replies

@@ -1 +1,2 @@
-SELECT * FROM capacity_days
+SELECT *
+FROM capacity_days

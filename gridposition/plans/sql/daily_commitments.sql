@@ -1 +1,2 @@
-SELECT * FROM commitment_days
+SELECT *
+FROM commitment_days

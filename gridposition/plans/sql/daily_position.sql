@@ -1 +1,2 @@
-SELECT * FROM positions
+SELECT *
+FROM positions

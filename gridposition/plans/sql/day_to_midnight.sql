@@ -1 +1,2 @@
-SELECT *, trade_date::TIMESTAMP AS ts FROM positions
+SELECT *, trade_date::TIMESTAMP AS ts
+FROM positions

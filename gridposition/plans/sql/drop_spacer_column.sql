@@ -1 +1,2 @@
-SELECT * EXCLUDE (unnamed_0) FROM capacity_readings
+SELECT * EXCLUDE (unnamed_0)
+FROM capacity_readings

@@ -1 +1,3 @@
-SELECT feed, plant, unit, ts, trade_date, kwh FROM readings SEMI JOIN portfolio USING (plant)
+SELECT feed, plant, unit, ts, trade_date, kwh
+FROM readings
+SEMI JOIN portfolio USING (plant)

@@ -1 +1,2 @@
-SELECT ts, price_variable, price_version, price, received_at FROM spot
+SELECT ts, price_variable, price_version, price, received_at
+FROM spot

@@ -1 +1,2 @@
-SELECT * FROM fleet
+SELECT *
+FROM fleet

@@ -1,2 +1,3 @@
 SELECT response_id, record_no, plant, unit, ts, quantity AS kwh
-FROM records WHERE feed = 'commitments' AND is_current
+FROM records
+WHERE feed = 'commitments' AND is_current

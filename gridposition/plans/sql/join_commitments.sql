@@ -1 +1,2 @@
-SELECT * EXCLUDE (net_kwh) FROM positions
+SELECT * EXCLUDE (net_kwh)
+FROM positions

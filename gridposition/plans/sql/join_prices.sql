@@ -1 +1,2 @@
-SELECT * EXCLUDE (amount_mmcop, operation) FROM labelled
+SELECT * EXCLUDE (amount_mmcop, operation)
+FROM labelled

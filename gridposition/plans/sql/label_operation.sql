@@ -1 +1,2 @@
-SELECT * FROM labelled
+SELECT *
+FROM labelled

@@ -1 +1,2 @@
-SELECT feed, plant, unit, time_text, ts FROM readings
+SELECT feed, plant, unit, time_text, ts
+FROM readings

@@ -1,12 +1,22 @@
 WITH market AS (
     SELECT trade_date, sum(capacity_kwh) AS supply, sum(commitment_kwh) AS demand
-    FROM nets GROUP BY ALL
-), holdings AS (
+    FROM nets
+    GROUP BY ALL
+),
+
+holdings AS (
     SELECT trader_id, trade_date, sum(capacity_kwh) AS capacity_kwh
-    FROM nets JOIN listings USING (plant) GROUP BY ALL
+    FROM nets
+    JOIN listings USING (plant)
+    GROUP BY ALL
 )
-SELECT trader_id, trade_date, capacity_kwh,
-       CASE WHEN supply > 0 THEN capacity_kwh / supply END AS capacity_share,
-       CASE WHEN demand > 0 THEN (supply - capacity_kwh) / demand END AS residual_supply_index,
-       residual_supply_index < 1 AS is_pivotal
-FROM holdings JOIN market USING (trade_date)
+
+SELECT
+    trader_id,
+    trade_date,
+    capacity_kwh,
+    CASE WHEN supply > 0 THEN capacity_kwh / supply END AS capacity_share,
+    CASE WHEN demand > 0 THEN (supply - capacity_kwh) / demand END AS residual_supply_index,
+    residual_supply_index < 1 AS is_pivotal
+FROM holdings
+JOIN market USING (trade_date)

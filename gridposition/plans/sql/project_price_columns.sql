@@ -1 +1,2 @@
-SELECT ts, price FROM spot
+SELECT ts, price
+FROM spot

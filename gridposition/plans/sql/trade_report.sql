@@ -1 +1,3 @@
-SELECT * FROM fleet SEMI JOIN portfolio USING (plant)
+SELECT *
+FROM fleet
+SEMI JOIN portfolio USING (plant)

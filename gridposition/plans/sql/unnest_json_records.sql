@@ -1,2 +1,3 @@
 SELECT response_id, record_no, plant, unit, time_text, quantity AS kwh
-FROM records WHERE feed = 'commitments'
+FROM records
+WHERE feed = 'commitments'

@@ -1 +1,2 @@
-SELECT * EXCLUDE (operation) FROM labelled
+SELECT * EXCLUDE (operation)
+FROM labelled

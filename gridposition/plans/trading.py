@@ -7,19 +7,19 @@ from gridposition.sources.landing import Landing
 
 
 def value_at_best_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each net at the best price version published so far."""
+    """Each net at the best price version published so far, so that recent days get a value."""
     landing = Landing(spark, data_dir)
     return valuation.value_at_best_version(landing.nets, landing.prices)
 
 
 def value_at_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each net at the latest price on or before its day."""
+    """Each net at the latest price on or before its day, to bridge days without a price."""
     landing = Landing(spark, data_dir)
     return valuation.value_at_last_price(landing.nets, landing.prices)
 
 
 def price_version_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plant's month at all four price versions."""
+    """Each plant's month at all four price versions, to show what each settlement adjusts."""
     landing = Landing(spark, data_dir)
     return valuation.price_version_revaluation(landing.nets, landing.prices)
 
@@ -37,19 +37,19 @@ def trader_daily_netting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trader's statement by plant and month, with subtotals."""
+    """Each trader's statement of purchases and sales by plant and month, with subtotals."""
     landing = Landing(spark, data_dir)
     return traders.monthly_settlement(landing.nets, landing.day_prices, landing.portfolios)
 
 
 def trader_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each trader's daily position could lose on a bad price move."""
+    """What each trader's daily position could lose on a bad price move of the past year."""
     landing = Landing(spark, data_dir)
     return traders.trader_value_at_risk(landing.nets, landing.day_prices, landing.portfolios)
 
 
 def trader_cash_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deepest fall in each trader's running result."""
+    """The deepest fall in each trader's running result, which its cash has to cover."""
     landing = Landing(spark, data_dir)
     return traders.trader_cash_drawdown(landing.nets, landing.day_prices, landing.portfolios)
 
@@ -61,13 +61,13 @@ def pivotal_traders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fair_surplus_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each portfolio's daily surplus, shared evenly among its short plants."""
+    """Each portfolio's daily surplus, shared evenly among its short plants before it buys."""
     landing = Landing(spark, data_dir)
     return traders.fair_surplus_sharing(landing.nets, landing.portfolios)
 
 
 def linked_trader_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of traders that shared plants tie together."""
+    """The groups of traders that shared plants tie together, with each group's commitments."""
     landing = Landing(spark, data_dir)
     return traders.linked_trader_groups(landing.commitments, landing.portfolios)
 
@@ -79,28 +79,28 @@ def portfolio_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long or short the fleet is each day."""
+    """How long or short the fleet is each day, and in how few hands the surplus lies."""
     return fleet.market_daily_summary(Landing(spark, data_dir).nets)
 
 
 def top_daily_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest purchases and sales of each day."""
+    """The ten largest purchases and sales of each day, with their share of the day's trade."""
     landing = Landing(spark, data_dir)
     return fleet.top_daily_trades(landing.nets, landing.day_prices)
 
 
 def plant_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plant's monthly utilisation and its rank in the fleet."""
+    """The share of its capacity that each plant committed per month, and its rank in the fleet."""
     return fleet.plant_utilisation(Landing(spark, data_dir).nets)
 
 
 def match_surplus_to_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed trades between each day's selling and buying plants."""
+    """Proposed bilateral trades between each day's selling and buying plants, largest first."""
     return fleet.match_surplus_to_deficit(Landing(spark, data_dir).nets)
 
 
 def intraday_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours of each plant-day in which commitments exceed capacity."""
+    """The hours in which commitments exceed capacity, which a plant's daily total can hide."""
     landing = Landing(spark, data_dir)
     return intraday.intraday_shortfall(landing.capacity, landing.commitments)
 
@@ -112,12 +112,12 @@ def hourly_reserve_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plant's net over 7 days, 28 days and the month so far."""
+    """Each plant's net over 7 days, 28 days and the month so far, to see past single days."""
     return plants.rolling_position(Landing(spark, data_dir).nets)
 
 
 def deficit_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of days on which a plant had to buy."""
+    """The runs of consecutive days on which a plant had to buy, and what each run cost."""
     landing = Landing(spark, data_dir)
     return plants.deficit_streaks(landing.nets, landing.day_prices)
 
@@ -134,16 +134,16 @@ def unit_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plant_price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each plant's net moves with the price."""
+    """How each plant's net moves with the price, to find those that are short when it is high."""
     landing = Landing(spark, data_dir)
     return plants.plant_price_sensitivity(landing.nets, landing.day_prices)
 
 
 def surplus_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily trades if each plant may store a quarter of its capacity."""
+    """Daily trades if each plant may store a quarter of its capacity against later deficits."""
     return plants.surplus_carryover(Landing(spark, data_dir).nets)
 
 
 def smoothed_net_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plant's smoothed net and the direction in which it drifts."""
+    """Each plant's smoothed net and its trend, to see which plants drift towards deficit."""
     return plants.smoothed_net_trend(Landing(spark, data_dir).nets)

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from gridposition.sinks.hosts import SUCCESS, FileHost, Login, Recipient
 from gridposition.sinks.receipts import with_receipt
 from gridposition.sinks.report_csv import joined_parts
+from gridposition.storage.folders import Folder
 from gridposition.storage.task_files import read_blocks, size_of, write_blocks
 from gridposition.transport import json_object
 
@@ -86,6 +87,8 @@ def deliver(
     Returns:
         ``keep``, the receipt's columns, and in ``error`` the kind of exception a host raised.
     """
+    spark = recipients.sparkSession
+    outbox = Folder(spark, outbox).qualified()
 
     def deliver_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,9 +96,8 @@ def deliver(
             yield batch.select(keep).append_column("attempt", pa.array(attempts, _ATTEMPT))
 
     attempt = F.lit(None).cast(from_arrow_type(_ATTEMPT)).alias("attempt")
-    cores = recipients.sparkSession.sparkContext.defaultParallelism
     return (
-        recipients.repartition(cores, "file_name")
+        recipients.repartition(spark.sparkContext.defaultParallelism, "file_name")
         .mapInArrow(deliver_files, recipients.select(*keep, attempt).schema)
         .select(*keep, "attempt.*")
         .transform(with_receipt)

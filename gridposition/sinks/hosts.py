@@ -105,7 +105,11 @@ class HttpFileHost:
 
 @dataclass(frozen=True)
 class FolderHost:
-    """Delivers to a shared folder: a drop box for recipients, or a dry run for operators."""
+    """Delivers to a shared folder: a drop box for recipients, or a dry run for operators.
+
+    Attributes:
+        folder: A URI, or a path that is mounted on every executor.
+    """
 
     folder: str
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridposition.functions.quantities import nan_to_null
 from gridposition.operators.groups import running_totals
-from gridposition.operators.report import REPORT_COLUMNS, REPORT_ORDER
+from gridposition.operators.report import REPORT_COLUMNS, REPORT_ORDER, order_report
 from gridposition.storage.folders import Folder
 from gridposition.storage.task_files import names_in, read_blocks
 
@@ -51,19 +51,32 @@ def plain_number(name: str) -> Column:
     )
 
 
-def write_parts(report: DataFrame, folder: str, per: str | None = None) -> None:
-    """Write the ordered rows to a new folder, in one subfolder for each value of ``per`` if given.
+def write_parts(report: DataFrame, folder: str) -> None:
+    """Write the ordered rows to a new folder."""
+    _as_text(order_report(report)).write.options(**_CSV_OPTIONS).csv(folder)
 
-    The sort is by ranges of all columns, so one large recipient is spread over many tasks.
+
+def write_parts_per(report: DataFrame, key: str, folder: str) -> None:
+    """Write the ordered rows to a new folder, in one subfolder for each value of ``key``.
+
+    The ranges of the sort cut through a key, so one large recipient is spread over many tasks.
     """
-    keys = [per] if per else []
+    # Most of the cost is per subfolder, so tasks must not be merged for having few bytes.
+    tasks = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [key, *REPORT_ORDER]
+    ordered = report.repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    writer = _as_text(ordered, key).write.options(**_CSV_OPTIONS).partitionBy(key)
+    # Let the tasks move their own files into place; the job would move them one by one.
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).csv(folder)
+
+
+def _as_text(report: DataFrame, *keys: str) -> DataFrame:
     types = dict(report.dtypes)
     fields = [
         plain_number(name).alias(name) if types[name] == "double" else F.col(name)
         for name in REPORT_COLUMNS
     ]
-    ordered = report.orderBy(*keys, *REPORT_ORDER).select(*keys, *fields)
-    ordered.write.options(**_CSV_OPTIONS).partitionBy(*keys).csv(folder)
+    return report.select(*keys, *fields)
 
 
 def write_report_csv(report: DataFrame, folder: str) -> None:

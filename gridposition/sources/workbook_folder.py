@@ -40,7 +40,7 @@ class WorkbookArchive:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
+        self.folder = Folder(spark, folder).qualified()
         self._register = Table(spark, f"{folder}/register")
 
     def add(self, workbooks: DataFrame) -> None:

@@ -3,19 +3,28 @@
 It all goes to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _local_folder() -> str:
+    """A new temporary folder for a session on one machine; it ends with this process."""
+    folder = tempfile.mkdtemp(prefix="gridposition-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="gridposition-"))
+        context.setCheckpointDir(folder or _local_folder())
     return context.getCheckpointDir()
 
 

@@ -97,12 +97,13 @@ class Table:
     def replace(self, rows: DataFrame, **marks: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them read back."""
         self._catch_up()
-        return self._commit(rows.schema, [], self._write(rows), marks)
+        self._commit(rows.schema, self._write(rows), marks)
+        return self.read()
 
-    def append(self, rows: DataFrame, **marks: Any) -> DataFrame:
-        """Add ``rows``, and return them read back."""
+    def append(self, rows: DataFrame, **marks: Any) -> None:
+        """Add ``rows``."""
         kept = self._latest().folders
-        return self._commit(rows.schema, kept, self._write(rows), marks)
+        self._commit(rows.schema, kept + self._write(rows), marks)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **marks: Any) -> None:
         """Add ``rows`` in place of the stored rows that have the same non-null ``keys``."""
@@ -149,16 +150,13 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{name}" for name in folders)).select(schema.names)
 
-    def _commit(
-        self, schema: StructType, kept: list[str], added: list[str], marks: dict[str, Any]
-    ) -> DataFrame:
+    def _commit(self, schema: StructType, folders: list[str], marks: dict[str, Any]) -> None:
         """Put the folders in force. Fails if another writer has committed in the meantime."""
         version = self._version + 1
-        commit = _Commit(schema.jsonValue(), kept + added, {**self._head.marks, **marks})
+        commit = _Commit(schema.jsonValue(), folders, {**self._head.marks, **marks})
         self._folder.create_text(_commit_file(version), json.dumps(asdict(commit)))
         self._head, self._version = commit, version
         logger.info("committed version %d of %s", version, self.path)
-        return self._scan(added)
 
 
 class DailyTable(Table):
@@ -177,8 +175,8 @@ class DailyTable(Table):
         """The rows from ``start`` to ``end``, inclusive."""
         return self.read_days(day for day in self.days() if start <= day <= end)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date], **marks: Any) -> DataFrame:
-        """Make ``rows`` the content of ``days``, and return them read back.
+    def replace_days(self, rows: DataFrame, days: Iterable[date], **marks: Any) -> None:
+        """Make ``rows`` the content of ``days``.
 
         A listed day without rows becomes empty. The files of other days are not touched.
 
@@ -190,7 +188,7 @@ class DailyTable(Table):
         added = self._write(rows)
         if strays := sorted(str(day) for day in map(_day_of, added) if day not in replaced):
             raise ValueError(f"rows for days that are not being replaced: {', '.join(strays)}")
-        return self._commit(rows.schema, kept, added, marks)
+        self._commit(rows.schema, kept + added, marks)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **marks: Any) -> None:
         days = days_of(rows)

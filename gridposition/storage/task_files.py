@@ -1,4 +1,7 @@
-"""Whole files, read and written from inside Python tasks, where Hadoop's client is out of reach."""
+"""Whole files, read and written from inside Python tasks, where Hadoop's client is out of reach.
+
+A task does not know the session's default file system, so hand it ``Folder.qualified`` paths.
+"""
 
 import posixpath
 from collections.abc import Iterable, Iterator

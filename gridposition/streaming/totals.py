@@ -15,7 +15,7 @@ from gridposition.operators.position import PLANT_DAY, both_feeds, feed_kwh
 from gridposition.operators.revisions import SLOT, latest_values
 from gridposition.sources import schemas
 from gridposition.sources.workbooks import Workbooks, current_versions
-from gridposition.storage.scratch import checkpoint
+from gridposition.storage.scratch import checkpoint, stage
 from gridposition.storage.tables import DailyTable, Table, days_of
 from gridposition.streaming.job import StreamJob, add_once, append_once
 
@@ -123,11 +123,21 @@ class CurrentCapacityStream(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.readings, batch, batch_id)
-        touched = checkpoint(batch.select(PLANT_DAY).distinct())
+        # As Parquet its true size is known, so Spark moves the semi join below the aggregation
+        # if it can broadcast it, and otherwise joins the daily totals instead of the readings.
+        touched = stage(batch.select(PLANT_DAY).distinct(), "touched")
         days = days_of(touched)
-        history = join_group(self.readings.read_days(days), touched, PLANT_DAY, "semi")
-        slots = latest_values(history, SLOT, "kwh", F.count("*").alias("rows"))
-        restated = (
+        restated = self._totals_of(self.readings.read_days(days)).join(touched, PLANT_DAY, "semi")
+        untouched = self.totals.read_days(days).join(touched, PLANT_DAY, "anti")
+        self.totals.replace_days(untouched.unionByName(restated), days)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+    @staticmethod
+    def _totals_of(readings: DataFrame) -> DataFrame:
+        slots = latest_values(readings, SLOT, "kwh", F.count("*").alias("rows"))
+        return (
             truncate_to_day(slots)
             .groupBy(PLANT_DAY)
             .agg(
@@ -137,11 +147,6 @@ class CurrentCapacityStream(StreamJob):
                 F.max("received_at").alias("last_received_at"),
             )
         )
-        untouched = self.totals.read_days(days).join(touched, PLANT_DAY, "anti")
-        self.totals.replace_days(untouched.unionByName(restated), days)
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
 
 
 class WorkbookCapacityStream(StreamJob):

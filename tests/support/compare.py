@@ -51,9 +51,10 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the named statement."""
-    actual, expected = result.toArrow(), run_duckdb(duckdb_sql(statement), data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_duckdb(duckdb_sql(statement), data_dir)
     found, wanted = ([(f.name, str(f.type)) for f in side.schema] for side in (actual, expected))
     assert found == wanted, f"found columns {found}, expected {wanted}"
     assert_same_rows(actual, expected)

@@ -3,7 +3,7 @@ import shutil
 import pytest
 
 from gridposition.cli import main
-from gridposition.plans.catalog import all_queries
+from gridposition.plans.catalog import all_queries, purpose
 from gridposition.storage.tables import Table
 from tests.support.builders import reply, write_landing
 from tests.support.compare import assert_matches_sql
@@ -24,6 +24,13 @@ def test_list_describes_every_query(run):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_guide_gives_every_query_s_purpose(pytestconfig):
+    guide = " ".join((pytestconfig.rootpath / "docs" / "queries.md").read_text("utf-8").split())
+    for name, query in all_queries().items():
+        assert f"`{name}`" in guide
+        assert purpose(query) in guide
+
+
 def test_query_writes_its_result(spark, run, odd_dir, tmp_path):
     run("query", "trade_report", "--data", odd_dir, "--output", tmp_path / "out")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), "trade_report", odd_dir)

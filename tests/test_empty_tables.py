@@ -6,16 +6,16 @@ from gridposition.plans.catalog import all_queries
 from gridposition.sinks.report_csv import HEADER
 from tests.support.builders import write_landing
 from tests.support.compare import rows_of
-
-QUERIES = all_queries()
+from tests.support.side_by_side import run_selected
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_landing(tmp_path_factory.mktemp("empty"))
+def results(request, spark, tmp_path_factory):
+    empty_dir = write_landing(tmp_path_factory.mktemp("empty"))
+    return run_selected(request, test_no_rows_in_give_no_rows_out, spark, empty_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_rows_in_give_no_rows_out(spark, empty_dir, name):
+@pytest.mark.parametrize("name", all_queries())
+def test_no_rows_in_give_no_rows_out(results, name):
     expected = [(0, HEADER)] if name == "write_report_csv" else []
-    assert rows_of(QUERIES[name](spark, empty_dir)) == expected
+    assert rows_of(results[name].result()) == expected

@@ -19,6 +19,7 @@ from gridposition.models.settled_price import estimate_settled_amounts
 from gridposition.operators.position import daily_nets
 from gridposition.plans import estimates
 from gridposition.sources.landing import Landing
+from tests.support import plain
 from tests.support.builders import july, readings
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -99,6 +100,13 @@ def test_active_units(spark, data_dir, dispatched):
     assert_same_rows(doubled.drop("row_count"), result.drop("row_count"))
 
 
+def test_a_large_fleet_s_estimate_ignores_order_partitioning_and_repeats(spark):
+    units = readings(spark, [(f"P{n}", None, "2024-07-01", 1) for n in range(20_000)])
+    arrangements = [units.coalesce(1), units.orderBy("plant").coalesce(1), units.union(units)]
+    (estimate,) = {row[-1] for rows in arrangements for row in rows_of(active_units(rows))}
+    assert estimate == pytest.approx(20_000, rel=0.03)
+
+
 def test_the_audit_sample_is_uniform_and_fixed_by_its_seed(spark, medium_dir):
     nets = Landing(spark, medium_dir).nets
     stratum = ["trade_date", "side"]
@@ -267,3 +275,13 @@ def test_planted_faults_are_ranked_first_and_nothing_else_is_flagged(spark):
     assert list(flagged.review_rank) == [1, 1]
     assert flagged.main_signal["B"] in ("capacity", "net")
     assert flagged.main_signal["C"] == "shape"
+
+
+def test_days_with_a_lost_decimal_point_are_among_the_few_flagged(spark, medium_dir):
+    scores = table(estimates.score_unusual_plant_days(spark, medium_dir))
+    flagged = scores.set_index(["plant", "trade_date"]).needs_review
+    spikes = plain.sql_rows("reading_spikes", medium_dir)
+    spoiled = list({(plant, ts.date()) for _, plant, _, ts, *_ in spikes})
+    assert len(spoiled) > 20
+    assert flagged[spoiled].mean() >= 0.9
+    assert flagged.mean() <= 0.2

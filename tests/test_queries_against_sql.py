@@ -6,13 +6,14 @@ import pytest
 
 from gridposition.plans.catalog import all_queries
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import LIKE_A_CLUSTER, session_settings
+from tests.support.side_by_side import run_selected
 
-QUERIES = all_queries()
 SQL_FILES = {
     file.name.removesuffix(".sql") for file in files("gridposition.plans").joinpath("sql").iterdir()
 }
 STATEMENTS = {
-    **{name: name for name in QUERIES if name in SQL_FILES},
+    **{name: name for name in all_queries() if name in SQL_FILES},
     "net_energy": "daily_position",
     "round_money": "fleet_report",
     "order_report": "fleet_report",
@@ -24,11 +25,22 @@ def test_every_statement_belongs_to_a_query():
     assert SQL_FILES - {"common"} == set(STATEMENTS.values())
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_dir):
+    return run_selected(request, test_on_the_sample_tables, spark, small_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), STATEMENTS[name], small_dir)
+def test_on_the_sample_tables(sample_results, small_dir, name):
+    assert_matches_sql(sample_results[name].result(), STATEMENTS[name], small_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, odd_dir):
+    with session_settings(spark, LIKE_A_CLUSTER):
+        return run_selected(request, test_on_awkward_rows_spread_over_partitions, spark, odd_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_spread_over_partitions(spark, like_a_cluster, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+def test_on_awkward_rows_spread_over_partitions(awkward_results, odd_dir, name):
+    assert_matches_sql(awkward_results[name].result(), STATEMENTS[name], odd_dir)
