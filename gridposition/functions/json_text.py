@@ -31,7 +31,6 @@ def parse_object(text: Column, schema: str) -> Column:
 
 def json_number(value: Column) -> Column:
     """A variant that holds a JSON number or decimal text, as a double; otherwise null."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.coalesce(
-        parse_decimal(value.try_cast("string")), F.when(is_number, value.try_cast("double"))
-    )
+    kind = F.schema_of_variant(value)
+    text, number = parse_decimal(value.try_cast("string")), value.try_cast("double")
+    return F.when(kind == "STRING", text).when(kind != "BOOLEAN", number)

@@ -17,7 +17,7 @@ from gridposition.functions.quantities import nan_to_null, parse_decimal
 from gridposition.functions.times import from_serial, parse_time
 from gridposition.operators.groups import spread
 from gridposition.operators.normalize import truncate_to_day
-from gridposition.sources.xlsx import Cell, FirstSheet
+from gridposition.sources.xlsx import Cell, FirstSheet, Row
 from gridposition.storage.scratch import stage
 
 # The sheet's layout: five rows of preamble, then these headers in any order. UNIDAD is optional.
@@ -45,35 +45,45 @@ def _only(kind: type, cell: Cell) -> Cell:
     return cell if isinstance(cell, kind) else None
 
 
+def _header_columns(rows: Iterator[Row]) -> list[int | None] | None:
+    """Read up to the header row, and find the column of each of ``HEADERS``; None if it lacks one.
+
+    Columns are taken by their header alone, which leaves out the empty spacer and any others.
+    """
+    number, titles = next((row for row in rows if row[0] >= HEADER_ROW), (None, {}))
+    leftmost = {title: column for column, title in reversed(titles.items())}
+    is_complete = all(header in leftmost for header in HEADERS if header != _OPTIONAL_HEADER)
+    if number != HEADER_ROW or not is_complete:
+        return None
+    return [leftmost.get(header) for header in HEADERS]
+
+
+def _raw_row(number: int, plant: Cell, unit: Cell, time: Cell, kwh: Cell) -> tuple:
+    return (
+        number,
+        _only(str, plant),
+        _only(str, unit),
+        _only(str, time),
+        _only(float, time),
+        _only(str, kwh),
+        _only(float, kwh),
+    )
+
+
 def _read_sheet(content: bytes | None) -> dict:
     if not content:
         return {"fault": "empty_file"}
-    # Damage to a ZIP archive or its XML surfaces as almost any kind of exception.
     try:
         sheet = FirstSheet(content)
         rows = sheet.rows()
-        number, titles = next((row for row in rows if row[0] >= HEADER_ROW), (None, {}))
-        found = {title: column for column, title in reversed(titles.items())}
-        if number != HEADER_ROW or not {*HEADERS} - {_OPTIONAL_HEADER} <= found.keys():
+        columns = _header_columns(rows)
+        if columns is None:
             return {"fault": "missing_headers"}
-        columns = [found.get(header) for header in HEADERS]
-        raw = []
-        for number, cells in rows:
-            plant, unit, time, kwh = map(cells.get, columns)
-            raw.append(
-                (
-                    number,
-                    _only(str, plant),
-                    _only(str, unit),
-                    _only(str, time),
-                    _only(float, time),
-                    _only(str, kwh),
-                    _only(float, kwh),
-                )
-            )
+        raw = [_raw_row(number, *map(cells.get, columns)) for number, cells in rows]
     except MemoryError:
         raise
     except Exception:
+        # Damage to a ZIP archive or its XML surfaces as almost any kind of exception.
         return {"fault": "not_xlsx"}
     return {"uses_1904": sheet.uses_1904, "rows": raw}
 

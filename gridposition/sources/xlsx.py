@@ -8,6 +8,7 @@ from functools import reduce
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 Cell = str | float | None
+Row = tuple[int, dict[int, Cell]]
 
 _CHUNK_BYTES = 1 << 14
 
@@ -38,7 +39,7 @@ class FirstSheet:
                 self._text(item) for item in self._children(parts["sharedStrings"], "*")
             ]
 
-    def rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
+    def rows(self) -> Iterator[Row]:
         """Each stored row's number and its cells by column number; both count from 1."""
         columns: dict[str, int] = {}
         number = 0

@@ -16,8 +16,11 @@ cloudpickle.register_pickle_by_value(tests)
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # Santiago's clocks skip midnight on 2024-09-08, which exposes any use of the session zone.
+    cores = min(os.cpu_count(), 8)
     settings = {
+        # As on a cluster, a task that fails gets another attempt.
+        "spark.master": f"local[{cores},2]",
+        # Santiago's clocks skip midnight on 2024-09-08, which exposes any use of the session zone.
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.driver.memory": "4g",
         # Hundreds of tiny queries never earn back the time of the optimising JIT compiler.
@@ -25,7 +28,7 @@ def spark() -> SparkSession:
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = local_session(min(os.cpu_count(), 8), settings)
+    session = local_session(cores, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

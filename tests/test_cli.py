@@ -1,11 +1,15 @@
 import shutil
+from functools import partial
 
 import pytest
 
+from gridposition import commands
 from gridposition.cli import main
 from gridposition.plans.catalog import all_queries, purpose
+from gridposition.sources.market_service import HttpMarket
+from gridposition.sources.workbook_links import download_workbooks
 from gridposition.storage.tables import Table
-from tests.support.builders import reply, write_landing
+from tests.support.builders import commitment_record, envelope, reply, write_landing, xlsx
 from tests.support.compare import assert_matches_sql
 
 
@@ -91,3 +95,24 @@ def test_an_incomplete_fetch_ends_the_report_and_the_check_with_a_message(run, t
 def test_an_outlook_needs_trained_models(run, odd_dir, tmp_path):
     with pytest.raises(SystemExit, match="no table has been written at .*commitment_forecast"):
         run("outlook", "--data", odd_dir, "--output", tmp_path, "--day", "2024-07-09")
+
+
+def test_fetch_and_live_share_their_replies(run, tmp_path, monkeypatch):
+    def answer_with(body):
+        market = partial(HttpMarket, backoff_seconds=0, max_passes=1, get=lambda url: (200, body))
+        monkeypatch.setattr(commands, "HttpMarket", market)
+
+    request = ["--market-url", "https://market.invalid", "--end", "2024-07-09"]
+    answer_with(envelope(commitment_record("GVIO", "2024-07-09", 3)))
+    run("fetch", *request, "--output", tmp_path / "raw_replies")
+    answer_with("<html>")
+    with pytest.raises(SystemExit, match="2 request.* no usable reply"):
+        run("fetch", *request, "--output", tmp_path / "elsewhere")
+
+    content = xlsx([("GVIO", None, "2024-07-09", 5)])
+    store = partial(download_workbooks, download=lambda url: (200, content))
+    monkeypatch.setattr(commands, "download_workbooks", store)
+    (tmp_path / "links.csv").write_text("file_name,url\na.xlsx,https://store.invalid/a\n")
+    delivery = ["--output", tmp_path, "--drop-folder", tmp_path, "--file-name", "sent.csv"]
+    run("live", *request, "--workbook-links", tmp_path / "links.csv", *delivery)
+    assert "GVIO,2024-07-09,5.0,3.0,2.0,,,Vender" in (tmp_path / "sent.csv").read_text("utf-8")

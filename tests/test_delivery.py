@@ -2,11 +2,13 @@
 
 import email
 import json
+import os
 from dataclasses import dataclass
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from gridposition.jobs.daily_report import (
     REPORT_FILE_NAME,
@@ -75,6 +77,19 @@ class MoodyHost:
         return json.dumps({"_status": mood, "_datetime": "2024-07-21 08:00:00", "echo": TOKEN})
 
 
+class DyingHost(MoodyHost):
+    """Ends its worker process before the second upload of every task's first attempt."""
+
+    uploads = 0
+
+    def upload(self, recipient, login, name, path):
+        if self.uploads and TaskContext.get().attemptNumber() == 0:
+            self.journal.with_name("died").touch()
+            os._exit(1)
+        self.uploads += 1
+        return super().upload(recipient, login, name, path)
+
+
 def deliveries(spark, *more_replies):
     books = [(1, "a.xlsx", july(1, 0), WORKBOOK), (2, "a.xlsx", july(2, 0), b"<html>")]
     return Deliveries(
@@ -211,6 +226,17 @@ def test_accepted_files_are_sent_again_only_if_they_changed(publish, tmp_path):
     assert uploads() == "1123445"
 
 
+def test_tasks_that_die_midway_lose_no_file_and_send_none_twice(spark, tmp_path):
+    portfolios = spark.range(40).selectExpr("id AS trader_id", "'GVIO' AS plant")
+    capacity = readings(spark, [("GVIO", None, "2024-07-09", 5)])
+    report = trade_report(capacity, capacity, prices(spark, []))
+    host = DyingHost(tmp_path / "journal", {})
+    receipts = publish_reports(report, portfolios, traders_of(portfolios), str(tmp_path), host)
+    assert (tmp_path / "died").exists()
+    assert sorted(map(int, host.journal.read_text().split())) == list(range(40))
+    assert rows_of(receipts.select("report_rows", "outcome")) == [(1, "accepted")] * 40
+
+
 def test_the_http_host_posts_keys_and_file_and_retries_while_it_is_busy(tmp_path, monkeypatch):
     monkeypatch.setenv("GRIDPOSITION_HOST_KEY1", "one")
     monkeypatch.setenv("GRIDPOSITION_HOST_KEY2", "t&wo")
