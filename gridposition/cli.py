@@ -13,6 +13,14 @@ from gridposition.plans.catalog import all_queries
 from gridposition.sources.replies import IncompleteFetchError
 from gridposition.sources.schemas import SchemaError
 
+_OPERATOR_ERRORS = (
+    FileExistsError,
+    FileNotFoundError,
+    IncompleteFetchError,
+    LoginRefusedError,
+    SchemaError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure that an operator can act on ends it with a message."""
@@ -21,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gridposition").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         options.run(options)
-    except (FileNotFoundError, IncompleteFetchError, LoginRefusedError, SchemaError) as error:
+    except _OPERATOR_ERRORS as error:
         sys.exit(f"gridposition: {error}")
 
 
@@ -64,7 +72,8 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--window-days", type=int, default=31, help="days per commit")
     backfill.add_argument("--max-windows", type=int, help="stop after this many windows")
     add("export", commands.export, fleet, output, any_days)
-    add("publish", commands.publish, data, fleet, output, any_days, host)
+    publish = add("publish", commands.publish, data, fleet, output, any_days, host)
+    publish.add_argument("--connections", type=int, help="most uploads at once")
 
     outlook = add("outlook", commands.outlook, data, output)
     outlook.add_argument("--day", type=date.fromisoformat, required=True, help="the day to predict")

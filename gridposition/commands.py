@@ -143,7 +143,12 @@ def publish(options: Namespace) -> None:
     """Send each trader its part of the stored fleet report."""
     portfolios = _landing(options).portfolios
     receipts = publish_reports(
-        _stored_report(options), portfolios, traders_of(portfolios), options.output, _host(options)
+        _stored_report(options),
+        portfolios,
+        traders_of(portfolios),
+        options.output,
+        _host(options),
+        options.connections,
     )
     receipts.groupBy("outcome").count().show()
 

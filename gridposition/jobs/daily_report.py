@@ -158,7 +158,7 @@ def _send(report: DataFrame, output: str, host: FileHost, file_name: str) -> Dat
     parts = scratch_folder(spark, "report-parts")
     write_parts(report, parts)
     file = spark.range(1).select(F.lit(file_name).alias("file_name"), F.lit(parts).alias("parts"))
-    attempt = deliver(file, ["file_name"], f"{output}/outbox", host, resend=True)
+    attempt = deliver(file, ["file_name"], f"{output}/outbox", host, resend=True, connections=1)
     receipt = Table(spark, f"{output}/receipt").replace(attempt)
     stored = receipt.first()
     if stored.outcome == NOT_AUTHORISED:

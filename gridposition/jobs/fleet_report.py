@@ -55,7 +55,7 @@ class FleetReport:
 
     def load(self, capacity: DataFrame, commitments: DataFrame, prices: DataFrame) -> None:
         """Start all three tables afresh from complete feeds."""
-        balances = self.balances.replace(daily_balances(capacity, commitments))
+        balances = self.balances.replace(daily_balances(capacity, commitments), decoded=False)
         prices = self.prices.replace(self.relevant(prices))
         self.report.replace(price_position(position_of(balances), day_to_midnight(prices)))
 
@@ -93,8 +93,13 @@ class FleetReport:
         Args:
             window_days: How many days with data make a window.
             max_windows: Stop after this many windows, to fit a long backfill into several runs.
+
+        Raises:
+            FileExistsError: The folder holds a report that no backfill began.
         """
         if not self.balances.mark("decoded"):
+            if self.report.exists():
+                raise FileExistsError(f"{self.report.path} is already built; refresh it instead")
             self._decode(deliveries)
 
         finished = self.report.mark("windows", [])

@@ -15,7 +15,12 @@ TRADER_FILE_NAME = "reporte_compra_venta_%d.csv"
 
 
 def publish_reports(
-    report: DataFrame, portfolios: DataFrame, recipients: DataFrame, output: str, host: FileHost
+    report: DataFrame,
+    portfolios: DataFrame,
+    recipients: DataFrame,
+    output: str,
+    host: FileHost,
+    connections: int | None = None,
 ) -> DataFrame:
     """Write one CSV per recipient to ``outbox``, upload it, and store and return the ``receipts``.
 
@@ -24,6 +29,7 @@ def publish_reports(
 
     Args:
         recipients: One row per ``trader_id``, with any further columns that ``host`` needs.
+        connections: The most uploads at once; by default one for each core of the cluster.
     """
     spark = report.sparkSession
     rows = checkpoint(per_trader(report, portfolios))
@@ -38,5 +44,6 @@ def publish_reports(
             "parts": F.concat(F.lit(f"{parts}/trader_id="), F.col("trader_id").cast("string")),
         }
     )
-    receipts = deliver(files, ["trader_id", "file_name", "report_rows"], f"{output}/outbox", host)
+    keep = ["trader_id", "file_name", "report_rows"]
+    receipts = deliver(files, keep, f"{output}/outbox", host, connections=connections)
     return Table(spark, f"{output}/receipts").replace(receipts)

@@ -74,7 +74,7 @@ def typed(feed: DataFrame) -> DataFrame:
 
 def placed(readings: DataFrame) -> DataFrame:
     """The readings that belong to a plant and a day."""
-    return readings.where(F.col("plant").isNotNull() & F.col("trade_date").isNotNull())
+    return readings.where(F.col("plant").isNotNull() & F.col("ts").isNotNull())
 
 
 def drop_null_rows(feed: DataFrame) -> DataFrame:

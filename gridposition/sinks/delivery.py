@@ -74,7 +74,12 @@ def _deliver_file(recipient: Recipient, outbox: str, host: FileHost, resend: boo
 
 
 def deliver(
-    recipients: DataFrame, keep: list[str], outbox: str, host: FileHost, resend: bool = False
+    recipients: DataFrame,
+    keep: list[str],
+    outbox: str,
+    host: FileHost,
+    resend: bool = False,
+    connections: int | None = None,
 ) -> DataFrame:
     """Assemble and upload one file per row, whenever the returned receipts are computed.
 
@@ -83,6 +88,7 @@ def deliver(
         keep: The recipients' columns to repeat in the receipts; all others stay out of them.
         outbox: The shared folder for the complete files.
         resend: Also upload files that were already accepted with the same content.
+        connections: The most uploads at once; by default one for each core of the cluster.
 
     Returns:
         ``keep``, the receipt's columns, and in ``error`` the kind of exception a host raised.
@@ -97,7 +103,7 @@ def deliver(
 
     attempt = F.lit(None).cast(from_arrow_type(_ATTEMPT)).alias("attempt")
     return (
-        recipients.repartition(spark.sparkContext.defaultParallelism, "file_name")
+        recipients.repartition(connections or spark.sparkContext.defaultParallelism, "file_name")
         .mapInArrow(deliver_files, recipients.select(*keep, attempt).schema)
         .select(*keep, "attempt.*")
         .transform(with_receipt)

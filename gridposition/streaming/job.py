@@ -67,7 +67,11 @@ class StreamJob(ABC):
 
 def lacks_batch(table: Table, batch_id: int) -> bool:
     """Whether the batch has yet to be applied to ``table``."""
-    return table.mark("batch", -1) < batch_id
+    last_batch = table.mark("batch", -1)
+    if last_batch > batch_id:
+        # Spark repeats only its latest batch. Going on would skip new rows as already applied.
+        raise RuntimeError(f"{table.path} is ahead of the stream; its checkpoint has been lost")
+    return last_batch < batch_id
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:

@@ -10,12 +10,12 @@ from gridposition.functions.times import midnight
 from gridposition.jobs.fleet_report import FleetReport
 from gridposition.market import CAPACITY, COMMITMENTS, PRICES, SPOT_PRICE, PriceSeries
 from gridposition.operators.groups import join_group
-from gridposition.operators.normalize import placed, truncate_to_day, typed
+from gridposition.operators.normalize import placed, typed
 from gridposition.operators.position import PLANT_DAY, both_feeds, feed_kwh
 from gridposition.operators.revisions import SLOT, latest_values
 from gridposition.sources import schemas
 from gridposition.sources.workbooks import Workbooks, current_versions
-from gridposition.storage.scratch import checkpoint, stage
+from gridposition.storage.scratch import checkpoint
 from gridposition.storage.tables import DailyTable, Table, days_of
 from gridposition.streaming.job import StreamJob, add_once, append_once
 
@@ -103,14 +103,16 @@ class DailyCommitmentsStream(StreamJob):
 class CurrentCapacityStream(StreamJob):
     """Daily capacity from the latest value of each reading.
 
-    Readings are only ever appended to a log. A batch restates the plant-days it touches from that
-    log, so a late revision reads its day's files but rewrites no readings.
+    Readings are only ever appended to a log, and totals are restated from it, so a late revision
+    rewrites no readings. A batch of up to ``small_batch`` plant-days broadcasts their hashes and
+    restates just those. A larger one restates its days in full.
     """
 
     sources = (schemas.CAPACITY_READINGS,)
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, small_batch: int = 1_000_000) -> None:
         super().__init__(spark, output)
+        self.small_batch = small_batch
         measures = (
             "capacity_kwh double, readings bigint, replaced_rows bigint, "
             "last_received_at timestamp_ntz"
@@ -123,29 +125,31 @@ class CurrentCapacityStream(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.readings, batch, batch_id)
-        # As Parquet its true size is known, so Spark moves the semi join below the aggregation
-        # if it can broadcast it, and otherwise joins the daily totals instead of the readings.
-        touched = stage(batch.select(PLANT_DAY).distinct(), "touched")
+        key = F.xxhash64(*PLANT_DAY)
+        touched = checkpoint(batch.select("trade_date", key.alias("key")).distinct())
         days = days_of(touched)
-        restated = self._totals_of(self.readings.read_days(days)).join(touched, PLANT_DAY, "semi")
-        untouched = self.totals.read_days(days).join(touched, PLANT_DAY, "anti")
-        self.totals.replace_days(untouched.unionByName(restated), days)
+        readings = self.readings.read_days(days)
+        if touched.count() > self.small_batch:
+            totals = self._totals_of(readings)
+        else:
+            # A hash collision only restates one more plant-day.
+            keys, is_touched = F.broadcast(touched.select("key")), key == F.col("key")
+            restated = self._totals_of(readings.join(keys, is_touched, "semi"))
+            kept = self.totals.read_days(days).join(keys, is_touched, "anti")
+            totals = kept.unionByName(restated)
+        self.totals.replace_days(totals, days)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
     @staticmethod
     def _totals_of(readings: DataFrame) -> DataFrame:
-        slots = latest_values(readings, SLOT, "kwh", F.count("*").alias("rows"))
-        return (
-            truncate_to_day(slots)
-            .groupBy(PLANT_DAY)
-            .agg(
-                total("kwh").alias("capacity_kwh"),
-                F.count("*").alias("readings"),
-                F.sum(F.col("rows") - 1).alias("replaced_rows"),
-                F.max("received_at").alias("last_received_at"),
-            )
+        slots = latest_values(readings, [*SLOT, "trade_date"], "kwh", F.count("*").alias("rows"))
+        return slots.groupBy(PLANT_DAY).agg(
+            total("kwh").alias("capacity_kwh"),
+            F.count("*").alias("readings"),
+            F.sum(F.col("rows") - 1).alias("replaced_rows"),
+            F.max("received_at").alias("last_received_at"),
         )
 
 

@@ -1,6 +1,7 @@
 """The physical plans have the shapes that large inputs need."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from gridposition.operators.groups import join_group
 from gridposition.operators.prices import join_prices
 from gridposition.plans import quality, reports, trading
+from gridposition.streaming.totals import CurrentCapacityStream
+from tests.support.builders import readings
 from tests.support.settings import session_settings
 
 TINY_PARTITIONS = {
@@ -51,6 +54,14 @@ def test_the_top_of_a_day_is_chosen_before_the_shuffle(spark, small_dir, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, small_dir)))
 
 
+def test_a_small_capacity_batch_shuffles_only_the_readings_that_it_touches(spark, tmp_path):
+    job = CurrentCapacityStream(spark, str(tmp_path))
+    with mock.patch.object(job.totals, "replace_days") as replace_days:
+        job.update(readings(spark, [("A", None, "2024-07-01", 1)]), batch_id=0)
+    plan = plan_of(replace_days.call_args.args[0])
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_max(struct(")
+
+
 @pytest.fixture
 def hot_day(spark, like_a_cluster):
     """Rows of which a third share one day."""

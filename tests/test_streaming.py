@@ -5,6 +5,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gridposition.sources import schemas
 from gridposition.sources.landing import Landing
@@ -58,18 +59,24 @@ def test_commitments_after_the_cut_off_are_kept_apart_once(spark, tmp_path, inbo
     assert rows_of(job.late_rows.read()) == [("A", None, july(1, 0), 20, july(3, 0))]
 
 
-def test_a_revision_replaces_its_reading_in_any_order_of_batches(spark, tmp_path, inbox):
-    job = totals.CurrentCapacityStream(spark, str(tmp_path))
-    inbox.land(
-        schemas.CAPACITY_READINGS, *[("A", unit, "2024-07-01", 10, july(2, 0)) for unit in "12"]
-    )
+@pytest.mark.parametrize("small_batch", [0, 10])
+def test_a_revision_replaces_its_reading_in_any_order_of_batches(
+    spark, tmp_path, inbox, small_batch
+):
+    job = totals.CurrentCapacityStream(spark, str(tmp_path), small_batch)
+    units = [("A", "1"), ("A", "2"), ("B", None)]
+    first = [(plant, unit, "2024-07-01", 10, july(2, 0)) for plant, unit in units]
+    inbox.land(schemas.CAPACITY_READINGS, *first)
     inbox.run(job)
     inbox.land(
         schemas.CAPACITY_READINGS,
         ("A", "1", "2024-07-01", 3, july(3, 0)),
         ("A", "2", "2024-07-01", 99, july(1, 0)),
     )
-    assert rows_of(inbox.run(job, stop_at="totals")) == [("A", july(1), 13, 2, 2, july(3, 0))]
+    assert sorted(rows_of(inbox.run(job, stop_at="totals"))) == [
+        ("A", july(1), 13, 2, 2, july(3, 0)),
+        ("B", july(1), 10, 1, 0, july(2, 0)),
+    ]
 
 
 @pytest.mark.parametrize("stop_at", ["versions", "totals"])
@@ -134,6 +141,14 @@ def test_fetch_health_carries_its_periods_across_batches(spark, tmp_path, inbox)
     assert rows_of(rates) == [(0,), *[(0.5,)] * 5, (1,)]
 
 
+def test_a_stream_without_its_checkpoint_fails_rather_than_skip_rows(spark, tmp_path, inbox):
+    job = totals.DailyCommitmentsStream(spark, str(tmp_path))
+    job.totals.replace(job.totals.read(), batch=7)
+    inbox.land(schemas.COMMITMENTS, ("A", None, "2024-07-01", 1, july(1, 0)))
+    with pytest.raises(StreamingQueryException, match="checkpoint has been lost"):
+        inbox.run(job)
+
+
 @pytest.mark.parametrize("batches", [1, 5])
 def test_the_number_of_replayed_batches_does_not_matter(spark, odd_dir, tmp_path, batches):
     job = monitors.SilentPlants(spark, str(tmp_path))
