@@ -78,8 +78,8 @@ def live(options: Namespace) -> None:
 def fetch(options: Namespace) -> None:
     """Store the market service's replies for a date range; fail if some remain unanswered."""
     store, period = ReplyStore(_spark(options), options.output), _period(options)
-    store.fetch(_market(options), period, fresh_since=_fresh_since(options))
-    require_complete(store.table.read(), period)
+    requests = store.fetch(_market(options), period, fresh_since=_fresh_since(options))
+    require_complete(store.replies_to(requests), period)
 
 
 def check(options: Namespace) -> None:

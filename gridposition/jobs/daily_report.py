@@ -75,6 +75,7 @@ def run_report_job(
         LoginRefusedError: The host refused the login.
     """
     spark = deliveries.spark
+    deliveries = deliveries.around(period)
     if not hold_back:
         require_complete(deliveries.verdicts(), period)
 
@@ -117,16 +118,16 @@ def run_live_report_job(
         fresh_since: Also fetch again what was last answered before this time, in UTC.
         report_options: Further arguments of ``run_report_job``.
     """
-    replies = ReplyStore(spark, f"{output}/raw_replies")
-    replies.fetch(market, period, fresh_since=fresh_since)
+    store = ReplyStore(spark, f"{output}/raw_replies")
+    requests = stage(store.fetch(market, period, fresh_since=fresh_since), "requests")
 
     logger.info("landing new workbooks")
     landed = Table(spark, f"{output}/raw_workbooks", CAPACITY_WORKBOOKS.ddl)
     offered = CAPACITY_WORKBOOKS.check(workbooks).select(*CAPACITY_WORKBOOKS.columns)
     landed.append(offered.join(landed.read(), "workbook_id", "anti"))
 
-    deliveries = Deliveries(replies.replies(COMMITMENTS), replies.replies(PRICES), landed.read())
-    return run_report_job(deliveries, output, host, period, **report_options)
+    logs = (store.replies(feed, requests) for feed in (COMMITMENTS, PRICES))
+    return run_report_job(Deliveries(*logs, landed.read()), output, host, period, **report_options)
 
 
 def _portfolio_rows(

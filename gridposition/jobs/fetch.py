@@ -7,6 +7,7 @@ came, so decoding and reporting never call the service, and can be repeated at w
 import logging
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import reduce
 from itertools import count, islice
 
 import pyarrow as pa
@@ -43,7 +44,7 @@ class ReplyStore:
         datasets: Sequence[Dataset] = DATASETS,
         days_per_commit: int = 28,
         fresh_since: datetime = datetime.min,
-    ) -> None:
+    ) -> DataFrame:
         """Send the requests of ``period`` that have no usable stored reply, until they have one.
 
         A task that is retried repeats its requests, but stores their replies once.
@@ -53,21 +54,30 @@ class ReplyStore:
                 most that a stop can lose.
             fresh_since: Ask again where the stored reply is older than this time, in UTC. The
                 service adds a day's later price versions for up to ten days.
+
+        Returns:
+            The requests that cover ``period``, whether this call or an earlier one sent them.
         """
+        planned = []
         for stretch in period.split(days_per_commit):
-            pending = self._unanswered(service.requests(self.spark, datasets, stretch), fresh_since)
-            for number in islice(count(1), service.max_passes):
-                pending = checkpoint(pending)
-                if pending.isEmpty():
-                    break
-                logger.info("fetching %s, pass %d", stretch, number)
-                replies = with_fault(_send(service, pending))
-                self.table.append(replies.withColumn("body_sha256", F.sha2("body", 256)))
-                pending = self._worth_retrying(pending, fresh_since)
-
-    def replies(self, feed: str) -> DataFrame:
-        """One feed's fetch log."""
-        return self.table.read().where(F.col("feed") == feed).select(*COMMITMENT_RESPONSES.columns)
+            logger.info("fetching %s", stretch)
+            requests = service.requests(self.spark, datasets, stretch)
+            self._fetch(service, requests, fresh_since)
+            planned.append(requests.select(REQUEST))
+        return reduce(DataFrame.union, planned)
+
+    def replies(self, feed: str, requests: DataFrame | None = None) -> DataFrame:
+        """One feed's fetch log, or just its replies to ``requests``.
+
+        Fetches of different periods can have overlapping windows. A report must take only the
+        requests of its own fetch, or it counts the shared days twice.
+        """
+        log = self.table.read() if requests is None else self.replies_to(requests)
+        return log.where(F.col("feed") == feed).select(*COMMITMENT_RESPONSES.columns)
+
+    def replies_to(self, requests: DataFrame) -> DataFrame:
+        """The stored replies to ``requests``, each with its ``feed`` and ``fault``."""
+        return self.table.read().join(requests, REQUEST, "semi")
 
     def summary(self) -> DataFrame:
         """Per feed and request: how many attempts it took, and what the last one brought."""
@@ -83,6 +93,16 @@ class ReplyStore:
             .select(*REQUEST, "attempts", "last.*")
         )
 
+    def _fetch(self, service: MarketService, requests: DataFrame, fresh_since: datetime) -> None:
+        pending = self._unanswered(requests, fresh_since)
+        for _ in islice(count(), service.max_passes):
+            pending = checkpoint(pending)
+            if pending.isEmpty():
+                return
+            replies = with_fault(_send(service, pending))
+            self.table.append(replies.withColumn("body_sha256", F.sha2("body", 256)))
+            pending = self._worth_retrying(pending, fresh_since)
+
     def _unanswered(self, requests: DataFrame, fresh_since: datetime) -> DataFrame:
         """The requests without a fresh usable reply, each with its ``last_reply`` if it has one."""
         is_answer = F.col("fault").isNull() & (F.col("fetched_at") >= time_literal(fresh_since))

@@ -4,6 +4,8 @@ Each job replaces two tables below its output folder: ``rows``, and ``set_aside`
 or workbook that could not be decoded and its ``fault``. A damaged delivery never stops a job.
 """
 
+import copy
+
 from pyspark.sql import DataFrame
 
 from gridposition.market import COMMITMENTS, PRICES, DateRange
@@ -29,6 +31,13 @@ class Deliveries:
         """The deliveries in a landing folder."""
         return cls(landing.commitment_replies, landing.price_replies, landing.workbooks)
 
+    def around(self, period: DateRange) -> "Deliveries":
+        """The same workbooks, with only as much of the fetch logs as ``period`` needs."""
+        narrowed = copy.copy(self)
+        narrowed._commitment_log = self._commitment_log.around(period)
+        narrowed._price_log = self._price_log.around(period)
+        return narrowed
+
     @property
     def feeds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Capacity, commitments and prices, in the order in which the report takes them."""

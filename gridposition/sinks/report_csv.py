@@ -7,11 +7,10 @@ the parts in name order is the complete file: UTF-8, no byte order mark, lines e
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridposition.functions.quantities import nan_to_null
-from gridposition.operators.groups import running_totals
 from gridposition.operators.report import REPORT_COLUMNS, REPORT_ORDER, order_report
 from gridposition.storage.folders import Folder
 from gridposition.storage.task_files import names_in, read_blocks
@@ -92,16 +91,17 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     name = F.col("_metadata.file_name")
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select(
-        F.lit(folder).alias("export"),
+        F.regexp_extract("_metadata.file_path", "(.*)/", 1).alias("export"),
         F.struct(
             F.regexp_extract(name, _PART_NAME, 1).try_cast("int").alias("task"),
             F.regexp_extract(name, _PART_NAME, 2).try_cast("int").alias("file"),
         ).alias("part"),
         F.regexp_extract_all("value", F.lit(_RECORD)).alias("records"),
     )
-    sizes = files.select("export", "part", F.size("records").alias("size"))
-    starts = running_totals(sizes, ["export"], ["part"], lines=F.col("size")).select(
-        "part", (F.col("lines_through") - F.col("size")).alias("first_line")
+    # The window holds one number per file, which is less than the listing of the folder.
+    in_name_order = Window.partitionBy("export").orderBy("part")
+    starts = files.select("export", "part", F.size("records").alias("size")).select(
+        "part", (F.sum("size").over(in_name_order) - F.col("size")).alias("first_line")
     )
     return (
         files.join(starts, "part")

@@ -158,12 +158,31 @@ class FetchLog:
 
     def __init__(self, feed: str, replies: DataFrame) -> None:
         self.feed = feed
-        self._replies = spread(replies, "response_id")
+        self._replies = replies
+
+    @cached_property
+    def _spread(self) -> DataFrame:
+        return spread(self._replies, "response_id")
+
+    def around(self, period: DateRange) -> "FetchLog":
+        """The stretch of the log that has all replies of every request for ``period``.
+
+        It is found without reading a body and reaches the scan as a filter, so that a report on
+        a few days does not check years of replies.
+        """
+        requests = self._replies.groupBy("request_id").agg(
+            F.min("window_start").alias("window_start"),
+            F.max("window_start").alias("last_start"),
+            F.max("window_end").alias("window_end"),
+        )
+        starts = overlapping(requests, period).select(F.min("window_start"), F.max("last_start"))
+        is_near = F.col("window_start").between(*starts.first())
+        return FetchLog(self.feed, self._replies.where(is_near))
 
     @cached_property
     def verdicts(self) -> DataFrame:
         """Every reply without its body, but with its ``feed`` and ``fault``."""
-        checked = with_fault(self._replies).drop("body").withColumn("feed", F.lit(self.feed))
+        checked = with_fault(self._spread).drop("body").withColumn("feed", F.lit(self.feed))
         return checkpoint(checked)
 
     def unusable(self) -> DataFrame:
@@ -177,4 +196,4 @@ class FetchLog:
             .groupBy("request_id")
             .agg(F.max(reply_order())["response_id"].alias("response_id"))
         )
-        return overlapping(self._replies, period).join(latest, "response_id", "semi")
+        return overlapping(self._spread, period).join(latest, "response_id", "semi")

@@ -16,6 +16,7 @@ from gridposition.jobs.daily_report import (
     run_live_report_job,
     run_report_job,
 )
+from gridposition.jobs.fetch import ReplyStore
 from gridposition.jobs.ingest import Deliveries
 from gridposition.jobs.publish import publish_reports
 from gridposition.market import DateRange
@@ -168,6 +169,18 @@ def test_the_live_job_lands_its_inputs_once(spark, tmp_path):
     assert stored(spark, tmp_path, "raw_workbooks", "content") == [(WORKBOOK,)]
 
 
+def test_a_live_run_ignores_the_overlapping_windows_of_earlier_runs(spark, tmp_path):
+    def get(url):
+        return 200, PRICE_BODY if "96D56E" in url else COMMITMENT_BODY
+
+    market = HttpMarket("https://market.invalid", window_days=2, get=get)
+    ReplyStore(spark, f"{tmp_path}/raw_replies").fetch(market, DateRange(july(8), july(9)))
+    workbooks = frame(spark, schemas.CAPACITY_WORKBOOKS, [(1, "a.xlsx", july(1, 0), WORKBOOK)])
+    host, period = FolderHost(str(tmp_path / "host")), DateRange(july(9), july(10))
+    run_live_report_job(spark, market, workbooks, str(tmp_path), host, period)
+    assert (tmp_path / "host" / REPORT_FILE_NAME).read_text("utf-8") == EXPECTED_CSV
+
+
 @pytest.fixture
 def publish(spark, tmp_path):
     lists = [(1, "A"), (1, "B"), (1, "B"), (2, "B"), (3, "B"), (4, "B"), (5, None)]

@@ -156,6 +156,15 @@ def test_the_gate_names_the_failed_requests_of_its_range_only(log):
     assert rows_of(failure.value.requests.select("request_id")) == [(72,)]
 
 
+def test_a_narrowed_log_keeps_every_reply_of_the_period_s_requests(spark):
+    windows = [(1, (1, 2)), (2, (9, 10)), (2, (5, 6)), (3, (20, 21))]
+    replies = [reply(n, request, "{}", window=days) for n, (request, days) in enumerate(windows)]
+    log = FetchLog(COMMITMENTS, frame(spark, COMMITMENT_RESPONSES, replies))
+    for day, expected in [(10, [(1,), (2,)]), (15, [])]:
+        narrowed = log.around(DateRange(july(day), july(day)))
+        assert_same_rows(narrowed.verdicts.select("response_id"), expected)
+
+
 def test_a_reversed_window_covers_no_day(log):
     status = fetch_status(log, log.limit(0)).select("trade_date", "requests", "complete")
     assert_same_rows(status, [(july(day), 1, day <= 10) for day in range(9, 13)])

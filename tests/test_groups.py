@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -47,6 +48,12 @@ def test_running_totals(skewed):
     assert_same_rows(actual.select(*skewed.columns, "sum_total", "sum_through"), expected)
 
 
+def test_no_task_numbers_most_of_a_hot_group(skewed):
+    hot = number_rows(skewed, ["key"], [F.desc("value"), "id"]).where(F.col("key") == "hot")
+    tasks = Counter(task for _, task in rows_of(hot.select("row_no", F.spark_partition_id())))
+    assert max(tasks.values()) < 0.6 * tasks.total()
+
+
 def test_neighbouring_rows(skewed):
     numbered = number_rows(skewed, ["key"], [F.desc("value"), "id"])
     actual = with_neighbour(numbered, ["key"], -1, before="id").select("id", "before")
