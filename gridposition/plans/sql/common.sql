@@ -186,10 +186,12 @@ records AS (
                 AND time_text >= '0001'
                 THEN try_cast(time_text AS TIMESTAMP)
         END AS ts,
+        -- The last value of a repeated member; the arrow operators would take the first.
+        json_extract(item, '$.*')[-list_position(list_reverse(json_keys(item)), 'Valor')] AS valor,
         CASE
-            WHEN json_type(item, 'Valor') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-                OR regexp_full_match(item ->> 'Valor', '-?\d+(\.\d+)?')
-                THEN try_cast(item ->> 'Valor' AS DOUBLE)
+            WHEN json_type(valor) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                OR (valor ->> '$') SIMILAR TO '-?\d+(\.\d+)?'
+                THEN try_cast(valor ->> '$' AS DOUBLE)
         END AS quantity
     FROM raw_records
 ),

@@ -1,8 +1,8 @@
 """Uploading report files from the executors.
 
 Each file is completed on shared storage before it is sent. When a host accepts it, a note with
-its checksum is left beside it at once, so neither a retried task nor a restarted job sends the
-same content again. Only a crash between the upload and that note can repeat a file.
+a checksum is left beside it at once, so neither a retried task nor a restarted job sends that host
+the same content again. Only a lost reply, or a crash just before that note, can repeat a file.
 """
 
 import hashlib
@@ -37,9 +37,9 @@ def _granted(auth_body: str | None) -> Login | None:
     return Login(data["access_token"], data["account_id"])
 
 
-def _assemble(parts: str, path: str) -> str:
-    """Join a folder of parts into the file at ``path``, and return its checksum."""
-    digest = hashlib.sha256()
+def _assemble(parts: str, path: str, destination: str) -> str:
+    """Join a folder of parts into the file at ``path``; return a checksum of what goes where."""
+    digest = hashlib.sha256(f"{destination}\n".encode())
 
     def blocks() -> Iterator[bytes]:
         for block in joined_parts(parts):
@@ -54,9 +54,9 @@ def _deliver_file(recipient: Recipient, outbox: str, host: FileHost, resend: boo
     """Complete one recipient's file and upload it, unless that content was already accepted."""
     name = recipient["file_name"]
     path, note_path = f"{outbox}/{name}", f"{outbox}/{name}.accepted"
-    checksum = _assemble(recipient["parts"], path)
+    checksum = _assemble(recipient["parts"], path, host.destination)
     note = _members(b"".join(read_blocks(note_path))) if size_of(note_path) else {}
-    if note.get("sha256") == checksum and not resend:
+    if note.get("checksum") == checksum and not resend:
         return {"logged_in": True, "upload_body": json.dumps(note)}
 
     login = None
@@ -67,7 +67,7 @@ def _deliver_file(recipient: Recipient, outbox: str, host: FileHost, resend: boo
         # One recipient's failure must not stop the others, and its message may quote a token.
         return {"logged_in": login is not None, "error": type(error).__name__}
 
-    note = {"sha256": checksum, **{key: reply.get(key) for key in ("_status", "_datetime")}}
+    note = {"checksum": checksum, **{key: reply.get(key) for key in ("_status", "_datetime")}}
     if note["_status"] == SUCCESS:
         write_blocks(note_path, [json.dumps(note).encode()])
     return {"logged_in": login is not None, "upload_body": json.dumps(note)}

@@ -34,6 +34,10 @@ class Login:
 class FileHost(Protocol):
     """The transport of a delivery. ``recipient`` is the trader's row, with all its columns."""
 
+    @property
+    def destination(self) -> str:
+        """Where uploads go. A file that one destination accepted is still owed to another."""
+
     def log_in(self, recipient: Recipient) -> str | None:
         """The reply to a login: JSON with ``data.access_token`` and ``data.account_id``."""
 
@@ -59,6 +63,10 @@ class HttpFileHost:
     backoff_seconds: float = 1.0
     post: Callable[[str, Iterable[bytes], Mapping[str, str]], tuple[int, str]] = http_post
 
+    @property
+    def destination(self) -> str:
+        return f"{self.upload_url}#{self.folder_id}"
+
     def log_in(self, recipient: Recipient) -> str | None:
         first, second = (os.environ[name] for name in self.key_variables)
         form = urlencode({"key1": first, "key2": second}).encode()
@@ -113,6 +121,10 @@ class FolderHost:
 
     folder: str
 
+    @property
+    def destination(self) -> str:
+        return self.folder
+
     def log_in(self, recipient: Recipient) -> str:
         return json.dumps({"data": {"access_token": "", "account_id": ""}})
 
@@ -125,6 +137,8 @@ class FolderHost:
 class RecordedHost:
     """Answers each trader as the host last did, to rehearse a delivery offline."""
 
+    destination = "rehearsal"
+
     @staticmethod
     def recipients(traders: DataFrame, delivery_replies: DataFrame) -> DataFrame:
         """``traders`` with the replies to play back, which so travel with their own rows."""

@@ -115,6 +115,22 @@ def require_complete(verdicts: DataFrame, period: DateRange) -> None:
         raise IncompleteFetchError(message, failed)
 
 
+def _records(record_type: str) -> Column:
+    """The body's ``result.records``, with null for each element that is not an object."""
+
+    def elements(kind: str) -> Column:
+        envelope = parse_json(F.col("body"), f"result struct<records: array<{kind}>>")
+        return envelope["result"]["records"]
+
+    def record(text: Column, value: Column) -> Column:
+        was_quoted = F.schema_of_variant(value).eqNullSafe("STRING")
+        return F.when(~was_quoted, parse_json(text, record_type))
+
+    # One stray element makes Spark give up the whole array; such a body is read element by element.
+    one_by_one = F.zip_with(elements("string"), F.coalesce(elements("variant"), F.array()), record)
+    return F.coalesce(elements(record_type), one_by_one)
+
+
 def unnest_records(replies: DataFrame, record: dict[str, tuple[str, str]]) -> DataFrame:
     """One row per element of each body's ``result.records``, numbered from 1 in ``record_no``.
 
@@ -122,19 +138,11 @@ def unnest_records(replies: DataFrame, record: dict[str, tuple[str, str]]) -> Da
     """
     as_sent = f"struct<{', '.join(f'{member}: {kind}' for member, (kind, _) in record.items())}>"
     as_named = f"struct<{', '.join(f'{name}: {kind}' for kind, name in record.values())}>"
-
-    def elements(kind: str) -> Column:
-        envelope = parse_json(F.col("body"), f"result struct<records: array<{kind}>>")
-        return envelope["result"]["records"]
-
-    # One stray element makes Spark give up the whole array; such a body is read element by element.
-    records = F.coalesce(
-        elements(as_sent), F.transform(elements("string"), lambda text: parse_json(text, as_sent))
-    )
+    records = _records(as_sent).cast(f"array<{as_named}>")
     return replies.select(
         "response_id",
         F.col("fetched_at").alias("received_at"),
-        F.posexplode(records.cast(f"array<{as_named}>")).alias("index", "record"),
+        F.posexplode(records).alias("index", "record"),
     ).select("response_id", (F.col("index") + 1).alias("record_no"), "record.*", "received_at")
 
 

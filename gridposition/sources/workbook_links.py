@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.functions.times import time_literal
+from gridposition.sources.schemas import CAPACITY_WORKBOOKS
 from gridposition.transport import NO_ANSWER, http_download, with_backoff
 
 
@@ -25,7 +26,7 @@ def download_workbooks(
     report unnoticed.
 
     Args:
-        links: One row per ``file_name``, with its ``url``.
+        links: Each ``file_name`` with its ``url``; a repeated row is downloaded once.
         connections: The most downloads in flight at once, across the cluster.
         download: Makes one request. Supply your own to add credentials or a proxy.
     """
@@ -41,19 +42,16 @@ def download_workbooks(
 
     def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for link in batch.to_pylist():
-                content = pa.array([content_of(**link)], pa.binary())
-                yield pa.record_batch({"file_name": [link["file_name"]], "content": content})
+            files = batch.drop_columns("url")
+            for index, link in enumerate(batch.to_pylist()):
+                content = pa.array([content_of(link["file_name"], link["url"])], pa.binary())
+                yield files.slice(index, 1).append_column("content", content)
 
     now = time_literal(datetime.now(UTC).replace(tzinfo=None))
+    workbook_id = F.xxhash64("file_name", "url", now).alias("workbook_id")
     return (
-        links.select("file_name", "url")
+        links.select(workbook_id, "file_name", now.alias("received_at"), "url")
+        .distinct()
         .repartition(connections)
-        .mapInArrow(download_all, "file_name string, content binary")
-        .select(
-            F.xxhash64("file_name", now).alias("workbook_id"),
-            "file_name",
-            now.alias("received_at"),
-            "content",
-        )
+        .mapInArrow(download_all, CAPACITY_WORKBOOKS.ddl)
     )

@@ -64,6 +64,7 @@ class MoodyHost:
 
     journal: Path
     moods: dict
+    destination: str = "the usual host"
 
     def log_in(self, recipient):
         is_refused = self.moods.get(recipient.get("trader_id")) == "refuse"
@@ -186,13 +187,13 @@ def publish(spark, tmp_path):
     lists = [(1, "A"), (1, "B"), (1, "B"), (2, "B"), (3, "B"), (4, "B"), (5, None)]
     portfolios = spark.createDataFrame(lists, "trader_id long, plant string")
 
-    def run(moods, kwh_of_a=1):
+    def run(moods, kwh_of_a=1, **host_options):
         levels = {"A": kwh_of_a, "B": 2}
         rows = [
             (plant, None, f"{july(day)}", levels[plant]) for plant in "BA" for day in range(1, 31)
         ]
         report = trade_report(readings(spark, rows), readings(spark, []), prices(spark, []), None)
-        host = MoodyHost(tmp_path / "journal", moods)
+        host = MoodyHost(tmp_path / "journal", moods, **host_options)
         return publish_reports(report, portfolios, traders_of(portfolios), f"{tmp_path}/out", host)
 
     return run
@@ -239,6 +240,12 @@ def test_accepted_files_are_sent_again_only_if_they_changed(publish, tmp_path):
     assert uploads() == "1123445"
 
 
+def test_a_dry_run_does_not_count_as_delivery_to_the_real_host(publish, tmp_path):
+    publish({}, destination="a drop folder")
+    publish({})
+    assert "".join(sorted((tmp_path / "journal").read_text().split())) == "1122334455"
+
+
 def test_tasks_that_die_midway_lose_no_file_and_send_none_twice(spark, tmp_path):
     portfolios = spark.range(40).selectExpr("id AS trader_id", "'GVIO' AS plant")
     capacity = readings(spark, [("GVIO", None, "2024-07-09", 5)])

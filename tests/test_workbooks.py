@@ -109,7 +109,7 @@ def test_archiving_again_registers_only_new_workbooks(spark, tmp_path):
 def links(spark):
     # The share id is made up for the test.
     link = ("a.xlsx", "https://store.invalid/?id=made-up-share-id")
-    return spark.createDataFrame([link], "file_name string, url string")
+    return spark.createDataFrame([link, link], "file_name string, url string")
 
 
 def test_a_download_is_retried_and_gives_a_received_workbook(links, tmp_path):
