@@ -30,7 +30,7 @@ def dispatch_shapes(commitments: DataFrame, keys: Sequence[str], *measures: Colu
         .withColumns({"hour": F.hour("ts"), "dispatched": F.when(kwh > 0, finite(kwh))})
         .groupBy(*keys)
         .agg(
-            F.sum("dispatched").alias("total_kwh"),
+            finite(F.sum("dispatched")).alias("total_kwh"),
             sum_by_hour("hour", "dispatched").alias("profile"),
             *measures,
         )

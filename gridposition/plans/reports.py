@@ -77,7 +77,7 @@ def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet.load(*landing.feeds)
     before = fleet.report.read()
     days = fleet.refresh(*Deliveries.landed(landing).feeds)
-    restated = before.where(before["trade_date"].isin(days))
+    restated = before.where(before["trade_date"].isin([day.isoformat() for day in days]))
     return restatements.report_changes(restated, fleet.report.read_days(days))
 
 

@@ -40,7 +40,7 @@ def replay(job: StreamJob, landing: Landing, batches: int = 3) -> DataFrame:
 def _period_of_arrival(tables: Iterable[DataFrame], arrival: str, count: int) -> Column:
     """A row's period, from 0. Periods have about equally many instants, and never split one."""
     instants = reduce(DataFrame.union, (rows.select(arrival).distinct() for rows in tables))
-    fractions = [number / count for number in range(1, count + 1)]
-    ends = instants.select(F.percentile_approx(arrival, fractions)).first()[0] or []
-    passed = [(F.col(arrival) > time_literal(end)).cast("int") for end in ends[:-1]]
+    cuts = [F.percentile_approx(arrival, number / count) for number in range(1, count)]
+    ends = instants.select(cuts).first() if cuts else []
+    passed = [(F.col(arrival) > time_literal(end)).cast("int") for end in ends if end is not None]
     return sum(passed, F.lit(0))

@@ -156,6 +156,11 @@ def test_two_plants_of_one_shape_are_neighbours_in_one_cluster(spark):
     assert rows_of(similar_dispatch_plants(commitments.limit(1))) == []
 
 
+def test_a_plant_whose_total_overflows_does_not_stop_the_clustering(spark):
+    rows = [("A", None, "2024-07-01", 1), *[("B", None, "2024-07-01", 1e308)] * 2]
+    assert rows_of(cluster_dispatch_profiles(readings(spark, rows)).select("plant")) == [("A",)]
+
+
 def test_the_forecast_beats_repeating_the_day_before(spark, medium_dir):
     days = table(estimates.forecast_commitments(spark, medium_dir))
     totals = (
