@@ -21,7 +21,7 @@ from gridposition.market import DateRange
 from gridposition.sources.market_service import DATASETS, Dataset, MarketService, Message
 from gridposition.sources.replies import REQUEST, reply_order, with_fault
 from gridposition.sources.schemas import COMMITMENT_RESPONSES
-from gridposition.storage.scratch import checkpoint
+from gridposition.storage.scratch import stage
 from gridposition.storage.tables import Table
 from gridposition.transport import json_object
 
@@ -96,7 +96,7 @@ class ReplyStore:
     def _fetch(self, service: MarketService, requests: DataFrame, fresh_since: datetime) -> None:
         pending = self._unanswered(requests, fresh_since)
         for _ in islice(count(), service.max_passes):
-            pending = checkpoint(pending)
+            pending = stage(pending, "pending")
             if pending.isEmpty():
                 return
             replies = with_fault(_send(service, pending))

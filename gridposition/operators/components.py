@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.operators.groups import join_group
-from gridposition.storage.scratch import checkpoint
+from gridposition.storage.scratch import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    edges = checkpoint(edges.distinct())
+    edges = stage(edges.distinct(), "edges")
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = stage(_small_star(_large_star(edges)), "edges")
     return edges
 
 

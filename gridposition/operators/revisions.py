@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 SLOT = ["plant", "unit", "ts"]
 
 
-def latest_values(
-    rows: DataFrame, keys: Sequence[str], value: str, *measures: Column
-) -> DataFrame:
+def latest_values(rows: DataFrame, keys: Sequence[str], value: str, *measures: Column) -> DataFrame:
     """Per key, ``received_at`` and ``value`` of the last row received, and any other ``measures``.
 
     Rows received together are settled by the highest value; a missing value is the lowest.

@@ -40,7 +40,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for wide rows whose readers need only some columns."""
+    """Like ``checkpoint``, but as Parquet, so readers can skip columns and know the true size.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, every join multiplies
+    that, and after a dozen passes planning does not finish.
+    """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -86,6 +86,11 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert_same_rows(connected_components(spark.createDataFrame(links, "a long, b long")), expected)
 
 
+def test_a_chain_that_takes_over_a_dozen_passes_is_still_planned_in_time(spark):
+    links = spark.range(10_000).select("id", (F.col("id") + 1).alias("next"))
+    assert rows_of(connected_components(links).groupBy("root").count()) == [(0, 10_000)]
+
+
 def test_neighbours_across_many_blocks_with_a_third_of_the_points_identical(spark):
     dice = np.random.default_rng(0)
     shapes = dice.dirichlet(np.ones(24), 4)
