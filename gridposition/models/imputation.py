@@ -64,7 +64,8 @@ def _days_to_fill(slots: DataFrame) -> DataFrame:
     # A unit has one slot per day at each time of day, so the calendar bounds these medians.
     typical = slots.groupBy(_UNIT_CLOCK).agg(F.median(F.nullif(known, F.lit(0.0))).alias("typical"))
     wanted_days = slots.where("is_wanted").select(PLANT_DAY).distinct()
-    context = join_group(join_group(slots, wanted_days, PLANT_DAY, "semi"), typical, _UNIT_CLOCK)
+    nearby = join_group(slots, wanted_days, PLANT_DAY, "semi")
+    context = join_group(nearby, typical, _UNIT_CLOCK, "left")
     ratio = known / F.col("typical")
     return context.withColumn("ratio", F.when(ratio < _SPIKE_RATIO, ratio))
 

@@ -36,9 +36,9 @@ def daily_commitments(commitments: DataFrame) -> DataFrame:
 def join_commitments(capacity_days: DataFrame, commitment_days: DataFrame) -> DataFrame:
     """Put each capacity day beside its commitments; commitments without capacity drop out.
 
-    Both sides come partitioned by plant and day, so the join adds no shuffle.
+    Both sides come partitioned by plant and day, so merging them moves no data at all.
     """
-    return capacity_days.join(commitment_days, PLANT_DAY, "left")
+    return capacity_days.join(commitment_days.hint("merge"), PLANT_DAY, "left")
 
 
 def stack_feeds(**feeds: DataFrame) -> DataFrame:

@@ -83,6 +83,7 @@ class HttpMarket:
         planned = [
             (
                 dataset.feed,
+                # The window is the id, so a later run recognises what has been answered.
                 int(f"{window.start:%Y%m%d}{window.end:%Y%m%d}"),
                 window.start,
                 window.end,

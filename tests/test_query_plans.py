@@ -44,6 +44,10 @@ def test_the_position_takes_one_shuffle_and_one_parse_per_feed(spark, like_a_clu
     assert operators(plan, "Exchange") == plan.count("partial_sum") == plan.count("RLIKE") == 2
 
 
+def test_the_position_broadcasts_nothing_however_small_its_files_are(spark, small_dir):
+    assert "Broadcast" not in plan_of(reports.daily_position(spark, small_dir))
+
+
 def test_joining_day_prices_adds_no_work_to_the_scans_of_readings(spark, small_dir):
     plan = plan_of(trading.plant_price_sensitivity(spark, small_dir))
     assert len(re.findall("Condition : .*timestamp_ntz", plan)) == 1
