@@ -104,7 +104,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         "part", (F.sum("size").over(in_name_order) - F.col("size")).alias("first_line")
     )
     return (
-        files.join(starts, "part")
+        files.join(starts, "part", "left")
         .select("first_line", F.posexplode_outer("records").alias("index", "csv_line"))
         .where(F.col("index").isNotNull())
         .select((F.col("first_line") + F.col("index")).alias("line_no"), "csv_line")

@@ -11,7 +11,7 @@ from gridposition.sources import schemas
 from gridposition.sources.landing import Landing
 from gridposition.streaming import monitors, totals
 from gridposition.streaming.replay import replay
-from tests.support.builders import arrow_table, july, readings, reply, xlsx
+from tests.support.builders import arrow_table, july, readings, reply, write_landing, xlsx
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.stops import stopped_before_commit
 
@@ -155,3 +155,11 @@ def test_the_number_of_replayed_batches_does_not_matter(spark, odd_dir, tmp_path
     result = replay(job, Landing(spark, odd_dir), batches)
     assert job.last_seen.mark("batch") == batches - 1
     assert_matches_sql(result, "stream_silent_plants", odd_dir)
+
+
+def test_history_can_end_at_the_last_instant_of_the_calendar(spark, tmp_path):
+    arrivals = [july(1, 0), july(1, 1), july(1, 2), datetime.max]
+    rows = [("A", None, "2024-07-01", 5, arrival) for arrival in arrivals]
+    landing = Landing(spark, write_landing(tmp_path / "landing", commitments=rows))
+    job = totals.DailyCommitmentsStream(spark, str(tmp_path))
+    assert rows_of(replay(job, landing, batches=2)) == [("A", july(1), 15, 3, 5, 1)]
