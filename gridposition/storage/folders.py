@@ -40,19 +40,25 @@ class Folder:
         if self.has(target) or not self._fs.rename(self._at(source), self._at(target)):
             raise FileExistsError(f"cannot move {source} to {target} in {self.path}")
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a new file that appears complete or not at all."""
         draft = f"{name}.{uuid4().hex}.draft"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
+
+    def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())

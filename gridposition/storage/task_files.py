@@ -5,9 +5,11 @@ A task does not know the session's default file system, so hand it ``Folder.qual
 
 import posixpath
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from io import BytesIO
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 _BLOCK_BYTES = 1 << 20
 
@@ -41,13 +43,34 @@ def read_blocks(path: str) -> Iterator[bytes]:
             yield block
 
 
-def write_blocks(path: str, blocks: Iterable[bytes]) -> None:
-    """Write a file that gets its name only when complete, so a retried task can write it again."""
+def read_ranges(path: str, ranges: Iterable[tuple[int, int]]) -> Iterator[bytes]:
+    """The bytes of each ``(offset, size)``. Ranges that follow one another take one request."""
+    runs: list[tuple[int, list[int]]] = []
+    end = None
+    for offset, size in ranges:
+        if offset != end:
+            runs.append((offset, []))
+        runs[-1][1].append(size)
+        end = offset + size
+    system, location = _locate(path)
+    with system.open_input_file(location) as file:
+        for offset, sizes in runs:
+            yield from map(BytesIO(file.read_at(sum(sizes), offset)).read, sizes)
+
+
+@contextmanager
+def writing(path: str) -> Iterator[NativeFile]:
+    """Open a file that gets its name only when complete, so a retried task can write it again."""
     system, location = _locate(path)
     folder = posixpath.dirname(location)
     draft = f"{folder}/.{uuid4().hex}.draft"
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
-        for block in blocks:
-            stream.write(block)
+    with system.open_output_stream(draft, compression=None, buffer_size=_BLOCK_BYTES) as stream:
+        yield stream
     system.move(draft, location)
+
+
+def write_blocks(path: str, blocks: Iterable[bytes]) -> None:
+    """Write a whole file as ``writing`` does."""
+    with writing(path) as stream:
+        stream.writelines(blocks)
