@@ -111,11 +111,13 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text"
     return add_columns(docs, [text], "token_ids array<int>", encode, TOKENIZER_BATCH_BYTES)
 
 
-def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that each array of ids spells.
+def decode_ids(
+    rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids", into: str = "decoded"
+) -> DataFrame:
+    """Add the column ``into``, the bytes that each array of ids spells.
 
     They are bytes because a slice of an encoding may end inside a character. A null array gives
-    no bytes. An array with a null or unknown id gives null. An existing ``decoded`` is replaced.
+    no bytes. An array with a null or unknown id gives null. An existing column is replaced.
     """
     spellings: list[bytes | None] = [None] * (max(ranks.values()) + 2)
     for token, rank in ranks.items():
@@ -131,7 +133,7 @@ def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_id
         each = (tokens[start:end] for start, end in pairwise((offsets - offsets[0]).tolist()))
         return [[None if row.null_count else _concatenate(row) for row in each]]
 
-    return add_columns(rows, [ids], "decoded binary", decode)
+    return add_columns(rows, [ids], f"`{into}` binary", decode)
 
 
 def _concatenate(tokens: pa.Array) -> bytes:

@@ -1,17 +1,29 @@
-"""Ready-made corpus queries: each takes ``(spark, data_dir)`` and runs one operator on a table.
+"""Ready-made corpus queries: each runs one operator, with its defaults, on a whole table.
 
 They condense an operator's output into counts and digests, which are cheap to keep and to compare
 between runs. Call the operators themselves for the texts, spans and files.
 """
 
 import zlib
+from importlib.resources import files
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridposition.llm import bpe, decontamination, simhash, token_store, url_filter
+from gridposition.llm import (
+    bpe,
+    chat,
+    decontamination,
+    language_id,
+    secret_scan,
+    simhash,
+    spotsigs,
+    substring_dedup,
+    token_store,
+    url_filter,
+)
 from gridposition.llm.batches import add_columns
 from gridposition.llm.tables import read_documents, read_table
 from gridposition.llm.url_filter import ALLOW, BLOCK, Rule
@@ -29,6 +41,11 @@ URL_RULES = [
 ]
 
 
+def duckdb_sql(name: str) -> str:
+    """A DuckDB statement that computes the query ``name`` in the plainest way, as a check on it."""
+    return (files("gridposition.llm") / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
@@ -41,6 +58,17 @@ def _list_digest(items: Column | str) -> Column:
     return F.sha2(F.array_join(items, ","), 256)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier documents already hold, and a digest of the rest."""
+    return substring_dedup.remove_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        _count("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of what they decode to."""
     ranks = read_ranks(MULTILINGUAL_RANKS)
@@ -66,6 +94,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that never saw the held-out ones."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", language_id.is_held_out())
+    model = language_id.fit_language_model(docs.where(~F.col("held_out")))
+    predicted = language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return predicted.drop("text")
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and read back each one's place, length and checksum."""
     definition = read_vocabulary(STORE_TOKENIZER)
@@ -95,3 +131,75 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near duplicates that it is in."""
     groups = simhash.near_duplicate_groups(_texts(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plainly written secrets by kind, and the spans of these and encoded ones."""
+
+    def named(findings: str) -> Column:
+        return F.transform(
+            findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+        )
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter("plain", lambda one: one["kind"] == kind)).alias(f"n_{kind}")
+
+    plain = F.filter("secrets", lambda one: F.size(one["encodings"]) == 0)
+    scanned = secret_scan.scan_secrets(_texts(spark, data_dir)).withColumn("plain", plain)
+    return scanned.select(
+        "doc_id",
+        *(count_of(detector.kind) for detector in secret_scan.DETECTORS),
+        _list_digest(named("plain")).alias("base_sha256"),
+        F.array_join(named("secrets"), ",").alias("spans"),
+    )
+
+
+def revision_likeness(revisions: DataFrame) -> DataFrame:
+    """How alike each ``text`` is to its ``edited`` version and to the ``next_text``."""
+    signed = spotsigs.add_signatures(
+        revisions.select("doc_id", "text", "edited", "next_text"),
+        {"text": "signatures", "edited": "edited_signatures", "next_text": "next_signatures"},
+    )
+    return signed.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        spotsigs.fingerprint("signatures").alias("fingerprint"),
+        spotsigs.fingerprint("edited_signatures").alias("edited_fingerprint"),
+        spotsigs.likeness("signatures", "edited_signatures").alias("near_edited"),
+        spotsigs.likeness("signatures", "next_signatures").alias("near_next"),
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format plain-text conversations, and digest the turns and trained text that read back.
+
+    A SHA-256 cannot be computed in parts, so unlike the formatting, this summary needs each
+    conversation's text in one row. A null role counts as empty.
+    """
+    turns = conversations.withColumn("parts", chat.text_parts(F.col("text")))
+    formatted = F.col("formatted")
+    segments = chat.format_conversations(turns).withColumn("turns", chat.parse_turns(formatted))
+    lines = F.transform(
+        "turns",
+        lambda turn: F.concat_ws("", turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
+    )
+    read_back = F.struct(
+        "segment",
+        F.array_join(lines, "").alias("lines"),
+        chat.text_under(formatted, F.col("loss_spans")).alias("trained"),
+    )
+    whole = segments.groupBy("conv_id").agg(
+        F.sum(_count("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(read_back)).alias("segments"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+    )
+    trained = F.array_join("segments.trained", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("segments.lines", ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
