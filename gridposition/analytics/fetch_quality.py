@@ -1,29 +1,14 @@
 """How the market service has been answering."""
 
-import json
-from collections import Counter
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
+from gridposition.functions.json_text import parse_json
 from gridposition.operators.groups import spread
 from gridposition.operators.position import stack_feeds
 from gridposition.sources.replies import request_outcomes, with_fault
 
-_JSON_TYPES = {
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-    list: "array",
-    dict: "object",
-}
-_FIELD_COUNTS = pa.list_(
-    pa.struct([("field_name", pa.string()), ("json_type", pa.string()), ("records", pa.int64())])
-)
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def fetch_status(commitment_replies: DataFrame, price_replies: DataFrame) -> DataFrame:
@@ -49,40 +34,57 @@ def fetch_status(commitment_replies: DataFrame, price_replies: DataFrame) -> Dat
     )
 
 
-def _count_fields(body: str) -> list[tuple[str, str, int]]:
-    result = json.loads(body).get("result")
-    records = result.get("records") if isinstance(result, dict) else None
-    counts = Counter(
-        (name, type(value))
-        for record in (records if isinstance(records, list) else [])
-        if isinstance(record, dict)
-        for name, value in record.items()
-    )
-    merged = Counter()
-    for (name, kind), count in counts.items():
-        merged[name.encode(errors="replace").decode(), _JSON_TYPES[kind]] += count
-    return [(*field, count) for field, count in merged.items()]
+def _marked_records(body: Column) -> Column:
+    """The elements of ``result.records`` as text, with ``s`` put before every string's content.
 
+    Read as text, the number 1 and the string "1" would look alike. Variants tell them apart, but
+    reject any value that repeats a member.
+    """
+    marked = F.regexp_replace(body, _JSON_STRING, '"s$1"')
+    return parse_json(marked, "sresult struct<srecords: array<string>>")["sresult"]["srecords"]
 
-def _count_fields_of_each(bodies: pa.Array) -> pa.Array:
-    return pa.array([_count_fields(body.as_py()) for body in bodies], _FIELD_COUNTS)
+
+def _json_type(marked_value: Column) -> Column:
+    opening = F.left(marked_value, F.lit(1))
+    return (
+        F.when(opening.isNull(), "null")
+        .when(opening == "s", "string")
+        .when(opening == "{", "object")
+        .when(opening == "[", "array")
+        .when(opening.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def record_field_drift(commitment_replies: DataFrame, price_replies: DataFrame) -> DataFrame:
     """Which members and JSON types the records of all usable replies have had, and when.
 
-    A member repeated in a record counts once, with its last value. Spark's variants reject such
-    records, so each body is reduced to its handful of counts in Python.
+    A member repeated in a record counts once, with its last value.
     """
-    count_fields = F.arrow_udf(_count_fields_of_each, from_arrow_type(_FIELD_COUNTS))
+
+    def describe(member: Column) -> Column:
+        name, kind = F.substr(member["key"], F.lit(2)), _json_type(member["value"])
+        return F.struct(name.alias("field_name"), kind.alias("json_type"))
+
+    def is_last(field: Column, index: Column) -> Column:
+        later = F.slice("shape.field_name", index + 2, F.size("shape"))
+        return ~F.array_contains(later, field["field_name"])
+
+    reply, field = ["feed", "response_id", "fetched_at"], ["field_name", "json_type"]
+    shape = F.transform(F.map_entries(parse_json(F.col("record"), "map<string, string>")), describe)
     replies = stack_feeds(commitments=commitment_replies, prices=price_replies)
     return (
         with_fault(spread(replies, "response_id"))
         .where(F.isnull("fault"))
-        .select("feed", "fetched_at", F.inline(count_fields("body")))
-        .groupBy("feed", "field_name", "json_type")
+        .select(*reply, F.explode(_marked_records(F.col("body"))).alias("record"))
+        .where(F.col("record").startswith("{"))
+        .withColumn("shape", shape)
+        .select(*reply, F.inline(F.filter("shape", is_last)))
+        .groupBy(*reply, *field)
+        .count()
+        .groupBy("feed", *field)
         .agg(
-            F.sum("records").alias("record_count"),
+            F.sum("count").alias("record_count"),
             F.count("*").alias("reply_count"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),

@@ -29,11 +29,11 @@ def _spread_until_next(hours: Column, starts: Column) -> Column:
     return F.concat(F.array_repeat(F.lit(0.0), starts[0]), F.flatten(periods))
 
 
-def _hourly_balances(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
-    """Per plant-day in both feeds: ``net_kwh`` and the hours ``available``, ``needed``, ``short``.
+def _hourly_balances(capacity: DataFrame, commitments: DataFrame, how: str) -> DataFrame:
+    """Per plant-day of the joined feeds: ``net_kwh``, and ``available``, ``needed``, ``short``.
 
-    A capacity reading covers the time until its unit's next one, or until the day ends. An hour
-    that is not short has null there.
+    Those are hourly. A capacity reading covers the time until its unit's next one, or until the
+    day ends. An hour that is not short has null there, as has all that rests on an absent feed.
     """
     hours, starts = F.col("hours"), F.col("starts")
     available = (
@@ -46,7 +46,7 @@ def _hourly_balances(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
     excess = F.zip_with(hours, "available", lambda needed, offered: or_zero(needed) - offered)
     return (
         _hourly(commitments, PLANT_DAY)
-        .join(available, PLANT_DAY)
+        .join(available, PLANT_DAY, how)
         .select(
             *PLANT_DAY,
             (F.col("capacity_kwh") - F.col("kwh")).alias("net_kwh"),
@@ -63,7 +63,7 @@ def intraday_shortfall(capacity: DataFrame, commitments: DataFrame) -> DataFrame
     A solar plant that is committed at night can be short for hours although its net is positive.
     """
     short_hours = F.transform("short", lambda kwh, hour: F.when(kwh.isNotNull(), hour))
-    return _hourly_balances(capacity, commitments).select(
+    return _hourly_balances(capacity, commitments, "inner").select(
         *PLANT_DAY,
         F.size(F.array_compact("short")).alias("short_hours"),
         array_sum("short").alias("shortfall_kwh"),
@@ -75,19 +75,22 @@ def intraday_shortfall(capacity: DataFrame, commitments: DataFrame) -> DataFrame
 def hourly_reserve_margin(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
     """The fleet's capacity and commitments in each hour of each day, to find the tight ones.
 
-    ``reserve_margin`` is the spare capacity as a share of the commitments. ``shortfall_kwh`` is
-    what the short plants need from the others in that hour. Plant-days count if both feeds know
-    them.
+    Every plant-day of either feed counts, so a day's hours add up to each feed's total.
+    ``reserve_margin`` is the spare capacity as a share of the commitments. Of those,
+    ``unknown_capacity_kwh`` belong to plants that declared no capacity that day. ``shortfall_kwh``
+    is what the plants known to be short need from the others in that hour.
     """
     available, needed = total("each.available"), total("each.needed")
-    hours = F.posexplode(F.arrays_zip("available", "needed", "short")).alias("hour", "each")
+    days = (F.coalesce(name, F.array()).alias(name) for name in ("available", "needed", "short"))
+    hours = F.posexplode(F.arrays_zip(*days)).alias("hour", "each")
     return (
-        _hourly_balances(capacity, commitments)
-        .select("trade_date", hours)
+        _hourly_balances(capacity, commitments, "full")
+        .select("trade_date", F.isnull("available").alias("undeclared"), hours)
         .groupBy("trade_date", "hour")
         .agg(
             available.alias("capacity_kwh"),
             needed.alias("commitment_kwh"),
+            total("each.needed", where=F.col("undeclared")).alias("unknown_capacity_kwh"),
             F.when(needed > 0, available / needed - 1).alias("reserve_margin"),
             F.count("each.short").alias("short_plants"),
             total("each.short").alias("shortfall_kwh"),

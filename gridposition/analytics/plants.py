@@ -1,8 +1,5 @@
 """Each plant through time. These start from daily rows, so the calendar bounds every group."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,37 +107,31 @@ def smoothed_net_trend(
     )
 
 
-def _fill_stores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append ``on_hand``, the last store plus the day's net, to rows sorted by plant and day."""
-    current, stored = None, 0.0
-    for batch in batches:
-        on_hand = []
-        columns = (batch[name].to_pylist() for name in ("plant", "net_kwh", "limit"))
-        for plant, net, limit in zip(*columns):
-            if plant != current:
-                current, stored = plant, 0.0
-            on_hand.append(stored + net)
-            stored = min(max(stored + net, 0.0), limit)
-        yield batch.append_column("on_hand", pa.array(on_hand, pa.float64()))
-
-
 def surplus_carryover(nets: DataFrame, storable_share: float = 0.25) -> DataFrame:
     """Daily purchases and sales if a plant may store up to a share of its day's capacity.
 
-    Each day depends on the clamped result of the day before, which no window can express, so the
-    sorted rows stream through one small Python loop.
+    Each day depends on the clamped result of the day before, which no window can express, so a
+    plant's days are folded as one array.
     """
     zero = F.lit(0.0)
-    storable = F.greatest(F.col("capacity_kwh") * storable_share, zero)
-    days = nets.select(*PLANT_DAY, "net_kwh", storable.alias("limit"))
-    on_hand, limit = F.col("on_hand"), F.col("limit")
+
+    def carry(stores: Column, day: Column) -> Column:
+        on_hand = F.element_at(stores, -1) + day["net_kwh"]
+        return F.array_append(stores, F.least(F.greatest(on_hand, zero), day["limit"]))
+
+    storable = F.greatest(F.col("capacity_kwh") * storable_share, zero).alias("limit")
+    days = F.sort_array(F.collect_list(F.struct("trade_date", "net_kwh", storable)))
+    stores = F.aggregate("days", F.array(zero).cast("array<double>"), carry)
+    opening = F.slice(stores, 1, F.size("days")).alias("opening")
+    on_hand, limit = F.col("opening") + F.col("days.net_kwh"), F.col("days.limit")
     return (
-        days.repartition("plant")
-        .sortWithinPartitions(PLANT_DAY)
-        .mapInArrow(_fill_stores, days.withColumn("on_hand", F.col("net_kwh")).schema)
+        nets.groupBy("plant")
+        .agg(days.alias("days"))
+        .select("plant", F.inline(F.arrays_zip("days", opening)))
         .select(
-            *PLANT_DAY,
-            "net_kwh",
+            "plant",
+            "days.trade_date",
+            "days.net_kwh",
             F.least(F.greatest(on_hand, zero), limit).alias("stored_kwh"),
             F.greatest(zero - on_hand, zero).alias("buy_kwh"),
             F.greatest(on_hand - limit, zero).alias("sell_kwh"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridposition.functions.quantities import differs, total
 from gridposition.functions.times import midnight
 from gridposition.market import CAPACITY, COMMITMENTS
-from gridposition.operators.groups import join_group, number_rows, with_neighbour
+from gridposition.operators.groups import number_rows, with_neighbour
 from gridposition.operators.normalize import placed, truncate_to_day
 from gridposition.operators.position import (
     PLANT_DAY,
@@ -19,9 +19,6 @@ from gridposition.operators.repair import repair_readings
 from gridposition.operators.report import REPORT_COLUMNS
 from gridposition.operators.revisions import SLOT, latest_values
 from gridposition.sources.workbooks import Workbooks
-from gridposition.storage.scratch import checkpoint
-
-_UNIT_DAY = ["plant", "unit", "trade_date"]
 
 
 def latest_revision_position(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
@@ -126,59 +123,28 @@ def position_restatements(capacity: DataFrame, commitments: DataFrame) -> DataFr
     )
 
 
-def commitment_history(commitments: DataFrame, crowded_rows: int = 200_000) -> DataFrame:
+def commitment_history(commitments: DataFrame) -> DataFrame:
     """Every value that each hourly commitment has had, and the period in which it was the latest.
 
     With it, any past report can be explained by what was known at the time. Resending the current
-    value opens no version. A unit-day's few rows are sorted in one task, unless there are more
-    than ``crowded_rows``; those are spread over many.
+    value opens no version. Rows that came together are settled by their highest value before they
+    are shuffled, so a window holds only the distinct arrivals of one unit's hour.
     """
-    rows = placed(commitments).select(*SLOT, "trade_date", "received_at", "kwh")
-    sizes = rows.groupBy(_UNIT_DAY).count()
-    crowded = checkpoint(sizes.where(F.col("count") > crowded_rows).select(_UNIT_DAY))
-    if crowded.isEmpty():
-        return _versions_of_small_days(rows)
-    return _versions_of_small_days(join_group(rows, crowded, _UNIT_DAY, "anti")).unionByName(
-        _versions_of_crowded_days(join_group(rows, crowded, _UNIT_DAY, "semi"))
-    )
-
-
-def _opens_version() -> Column:
-    return (F.col("row_no") == 1) | ~F.col("kwh").eqNullSafe(F.col("previous_kwh"))
-
-
-def _version_columns(number: Column, valid_to: Column) -> list[Column | str]:
-    return [
-        *SLOT,
-        number.cast("int").alias("version_no"),
-        "kwh",
-        F.col("received_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-    ]
-
-
-def _arrivals(rows: DataFrame) -> DataFrame:
-    """One value per slot and instant: the highest of those that came together."""
-    return rows.groupBy(*_UNIT_DAY, "ts", "received_at").agg(F.max("kwh").alias("kwh"))
-
-
-def _versions_of_small_days(rows: DataFrame) -> DataFrame:
-    # One shuffle by unit-day serves the aggregation and both windows.
-    slot = Window.partitionBy(*_UNIT_DAY, "ts").orderBy("received_at")
+    slot = Window.partitionBy(SLOT).orderBy("received_at")
+    is_first = F.row_number().over(slot) == 1
     return (
-        _arrivals(rows.repartition(*_UNIT_DAY))
-        .withColumns({"row_no": F.row_number().over(slot), "previous_kwh": F.lag("kwh").over(slot)})
-        .where(_opens_version())
-        .select(_version_columns(F.row_number().over(slot), F.lead("received_at").over(slot)))
-    )
-
-
-def _versions_of_crowded_days(rows: DataFrame) -> DataFrame:
-    numbered = number_rows(_arrivals(rows), SLOT, ["received_at"])
-    changes = with_neighbour(numbered, SLOT, -1, previous_kwh="kwh").where(_opens_version())
-    versions = number_rows(changes.select(*SLOT, "received_at", "kwh"), SLOT, ["received_at"])
-    return with_neighbour(versions, SLOT, 1, valid_to="received_at").select(
-        _version_columns(F.col("row_no"), F.col("valid_to"))
+        placed(commitments)
+        .groupBy(*SLOT, "received_at")
+        .agg(F.max("kwh").alias("kwh"))
+        .withColumn("opens", is_first | ~F.col("kwh").eqNullSafe(F.lag("kwh").over(slot)))
+        .where("opens")
+        .select(
+            *SLOT,
+            F.row_number().over(slot).alias("version_no"),
+            "kwh",
+            F.col("received_at").alias("valid_from"),
+            F.lead("received_at").over(slot).alias("valid_to"),
+        )
     )
 
 

@@ -171,19 +171,19 @@ def trader_cash_drawdown(
     )
 
 
-def pivotal_traders(nets: DataFrame, portfolios: DataFrame) -> DataFrame:
+def pivotal_traders(balances: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Whether the fleet could have met each day's commitments without a trader's plants.
 
     The ``residual_supply_index`` is the capacity of all other plants divided by the commitments
     of the whole fleet. Below 1 the trader is pivotal: the market cannot clear without it, so it
-    can name its price.
+    can name its price. ``balances`` has every plant-day of either feed; an absent feed counts as 0.
     """
-    nets = checkpoint(nets)
-    fleet = nets.groupBy("trade_date").agg(
+    balances = checkpoint(balances.fillna(0, ["capacity_kwh", "commitment_kwh"]))
+    fleet = balances.groupBy("trade_date").agg(
         F.sum("capacity_kwh").alias("supply"), F.sum("commitment_kwh").alias("demand")
     )
     holdings = (
-        per_trader(nets.select(*PLANT_DAY, "capacity_kwh"), portfolios)
+        per_trader(balances.select(*PLANT_DAY, "capacity_kwh"), portfolios)
         .groupBy(_TRADER_DAY)
         .agg(F.sum("capacity_kwh").alias("capacity_kwh"))
     )

@@ -1,11 +1,14 @@
 """Strict JSON on top of Spark's lenient parser."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridposition.functions.quantities import parse_decimal
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNGUESSABLE_NAME = f"end_{uuid4().hex}"
 
 
 def parse_json(text: Column, schema: str) -> Column:
@@ -16,12 +19,16 @@ def parse_json(text: Column, schema: str) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object; never null.
 
-    Spark stops reading after the first value and would accept anything that follows it. As the
-    head of an array the text has to end where the object does, or the closing null is not the
-    second element. No member is materialised, so the check costs one pass of the tokeniser.
+    Spark stops reading after the first value and would accept anything that follows it. So the
+    text becomes the head of an array whose second and last element no text can forge. No member
+    is materialised, so the check costs one pass of the tokeniser.
     """
-    elements = parse_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<struct<>>")
-    return F.transform(elements, F.isnull).eqNullSafe(F.lit([False, True]))
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_UNGUESSABLE_NAME}": true}}]'))
+    elements = parse_json(closed, f"array<struct<{_UNGUESSABLE_NAME}: boolean>>")
+    is_end = F.transform(
+        elements, lambda one: F.when(one.isNotNull(), one[_UNGUESSABLE_NAME].isNotNull())
+    )
+    return is_end.eqNullSafe(F.lit([False, True]))
 
 
 def parse_object(text: Column, schema: str) -> Column:

@@ -32,11 +32,12 @@ def publish_reports(
         connections: The most uploads at once; by default one for each core of the cluster.
     """
     spark = report.sparkSession
-    rows = checkpoint(per_trader(report, portfolios))
+    report = checkpoint(report)
     parts = scratch_folder(spark, "trader-parts")
-    write_parts_per(rows, "trader_id", parts)
+    write_parts_per(per_trader(report, portfolios), "trader_id", parts)
 
-    sizes = rows.groupBy("trader_id").agg(F.count("*").alias("report_rows"))
+    listed = per_trader(report.groupBy("plant").count(), portfolios)
+    sizes = listed.groupBy("trader_id").agg(F.sum("count").alias("report_rows"))
     files = recipients.join(sizes, "trader_id", "left").withColumns(
         {
             "report_rows": or_zero("report_rows"),

@@ -26,14 +26,20 @@ flows AS (
     WHERE feed = 'commitments'
     UNION ALL
     SELECT plant, trade_date, unnest(range(24)), 0, 0
-    FROM nets
+    FROM (SELECT DISTINCT plant, trade_date FROM placed)
 ),
 
 plant_hours AS (
-    SELECT plant, trade_date, clock, sum(available) AS available, sum(needed) AS needed
+    SELECT
+        trade_date,
+        clock,
+        sum(available) AS available,
+        sum(needed) AS needed,
+        any_value(capacity_kwh) IS NULL AS undeclared,
+        any_value(net_kwh) IS NOT NULL AND sum(needed) - sum(available) > 0.001 AS is_short
     FROM flows
-    SEMI JOIN nets USING (plant, trade_date)
-    GROUP BY ALL
+    LEFT JOIN positions USING (plant, trade_date)
+    GROUP BY plant, trade_date, clock
 )
 
 SELECT
@@ -41,8 +47,9 @@ SELECT
     clock::INT AS hour,
     sum(available) AS capacity_kwh,
     sum(needed) AS commitment_kwh,
+    coalesce(sum(needed) FILTER (undeclared), 0) AS unknown_capacity_kwh,
     CASE WHEN sum(needed) > 0 THEN sum(available) / sum(needed) - 1 END AS reserve_margin,
-    count(*) FILTER (needed - available > 0.001) AS short_plants,
-    coalesce(sum(needed - available) FILTER (needed - available > 0.001), 0) AS shortfall_kwh
+    count(*) FILTER (is_short) AS short_plants,
+    coalesce(sum(needed - available) FILTER (is_short), 0) AS shortfall_kwh
 FROM plant_hours
 GROUP BY trade_date, clock

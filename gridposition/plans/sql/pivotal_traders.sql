@@ -1,12 +1,22 @@
-WITH market AS (
+WITH balances AS (
+    SELECT
+        plant,
+        trade_date,
+        coalesce(capacity_kwh, 0) AS capacity_kwh,
+        coalesce(commitment_kwh, 0) AS commitment_kwh
+    FROM capacity_days
+    FULL JOIN commitment_days USING (plant, trade_date)
+),
+
+market AS (
     SELECT trade_date, sum(capacity_kwh) AS supply, sum(commitment_kwh) AS demand
-    FROM nets
+    FROM balances
     GROUP BY ALL
 ),
 
 holdings AS (
     SELECT trader_id, trade_date, sum(capacity_kwh) AS capacity_kwh
-    FROM nets
+    FROM balances
     JOIN listings USING (plant)
     GROUP BY ALL
 )

@@ -57,7 +57,7 @@ def trader_cash_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivotal_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trader's daily market power: whether commitments could be met without its plants."""
     landing = Landing(spark, data_dir)
-    return traders.pivotal_traders(landing.nets, landing.portfolios)
+    return traders.pivotal_traders(landing.balances, landing.portfolios)
 
 
 def fair_surplus_sharing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Spark sessions for the command line and for tests.
 
-The library never changes a session that it is handed, and gives the same results without any
-of the settings below.
+The library gives the same results without any of the settings below. All that it changes in a
+session that it is handed is the checkpoint folder, and only if none is set.
 """
 
 from pyspark.sql import SparkSession

@@ -8,13 +8,14 @@ the same content again. Only a lost reply, or a crash just before that note, can
 import hashlib
 import json
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gridposition.sinks.hosts import SUCCESS, FileHost, Login, Recipient
+from gridposition.sinks.hosts import SUCCESS, FileHost, FolderHost, Login, Recipient
 from gridposition.sinks.receipts import with_receipt
 from gridposition.sinks.report_csv import joined_parts
 from gridposition.storage.folders import Folder
@@ -95,6 +96,9 @@ def deliver(
     """
     spark = recipients.sparkSession
     outbox = Folder(spark, outbox).qualified()
+    if isinstance(host, FolderHost):
+        # A task would take a path without a scheme for its own disk.
+        host = replace(host, folder=Folder(spark, host.folder).qualified())
 
     def deliver_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

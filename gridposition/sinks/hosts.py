@@ -116,7 +116,7 @@ class FolderHost:
     """Delivers to a shared folder: a drop box for recipients, or a dry run for operators.
 
     Attributes:
-        folder: A URI, or a path that is mounted on every executor.
+        folder: A URI, or a path on the session's default file system.
     """
 
     folder: str

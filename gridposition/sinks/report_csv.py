@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridposition.functions.quantities import nan_to_null
 from gridposition.operators.report import REPORT_COLUMNS, REPORT_ORDER, order_report
 from gridposition.storage.folders import Folder
+from gridposition.storage.scratch import checkpoint
 from gridposition.storage.task_files import names_in, read_blocks
 
 # The column titles, in the order of REPORT_COLUMNS.
@@ -40,14 +41,14 @@ _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 def plain_number(name: str) -> Column:
     """A double with one to eleven decimals, and never an exponent or a negative zero."""
+
+    def spelled(number: Column) -> Column:
+        return F.call_function("format_number", number, F.lit("0.0##########"))
+
     value = nan_to_null(F.col(name))
-    text = F.call_function("format_number", value, F.lit("0.0##########"))
-    return (
-        F.when(F.abs(value) <= 0.5e-11, "0.0")
-        .when(value == float("inf"), "inf")
-        .when(value == float("-inf"), "-inf")
-        .otherwise(text)
-    )
+    # The cast rounds the shortest decimal spelling; what is too large for it has no fraction.
+    text = F.coalesce(spelled(value.try_cast("decimal(38, 11)")), spelled(value))
+    return F.when(value == float("inf"), "inf").when(value == float("-inf"), "-inf").otherwise(text)
 
 
 def write_parts(report: DataFrame, folder: str) -> None:
@@ -98,6 +99,7 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         ).alias("part"),
         F.regexp_extract_all("value", F.lit(_RECORD)).alias("records"),
     )
+    files = checkpoint(files)
     # The window holds one number per file, which is less than the listing of the folder.
     in_name_order = Window.partitionBy("export").orderBy("part")
     starts = files.select("export", "part", F.size("records").alias("size")).select(

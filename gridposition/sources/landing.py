@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridposition.operators.normalize import drop_spacer_column, harmonize_columns, typed
-from gridposition.operators.position import daily_nets
+from gridposition.operators.position import daily_balances, daily_nets
 from gridposition.operators.prices import day_prices
 from gridposition.sources import schemas
 from gridposition.sources.schemas import LandedTable
@@ -63,6 +63,11 @@ class Landing:
     def delivery_replies(self) -> DataFrame:
         return self.raw(schemas.DELIVERY_REPLIES)
 
+    @cached_property
+    def balances(self) -> DataFrame:
+        """Every plant's capacity and commitments on the days that either energy feed knows."""
+        return daily_balances(self.capacity, self.commitments)
+
     @cached_property
     def nets(self) -> DataFrame:
         """Every plant's position on the days that both energy feeds know."""

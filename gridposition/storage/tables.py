@@ -160,7 +160,21 @@ class Table:
 
 
 class DailyTable(Table):
-    """A table partitioned by ``trade_date``, whose days can be read and replaced one by one."""
+    """A table partitioned by ``trade_date``, whose days can be read and replaced one by one.
+
+    Args:
+        clustered_by: Columns to sort each file by, so that a reader can skip most of its rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        clustered_by: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._clustered_by = clustered_by
 
     def days(self) -> list[date]:
         """The days that have rows."""
@@ -198,6 +212,6 @@ class DailyTable(Table):
     def _write(self, rows: DataFrame) -> list[str]:
         write = _new_write()
         # Rebalancing splits a large day over many tasks and packs small days into one.
-        by_day = rows.hint("rebalance", F.col(_DAY))
+        by_day = rows.hint("rebalance", F.col(_DAY)).sortWithinPartitions(_DAY, *self._clustered_by)
         by_day.write.partitionBy(_DAY).parquet(f"{self.path}/data/{write}")
         return self._day_folders(write)

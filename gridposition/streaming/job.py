@@ -80,9 +80,11 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, batch=batch_id)
 
 
-def add_once(table: DailyTable, sums: DataFrame, days: Sequence[date], batch_id: int) -> None:
+def add_once(
+    table: DailyTable, sums: DataFrame, days: Sequence[date], batch_id: int, **marks: Any
+) -> None:
     """Add a batch's ``sums`` to the stored ones of each plant-day, rewriting only its ``days``."""
     if lacks_batch(table, batch_id):
         measures = [F.sum(name).alias(name) for name in sums.columns if name not in PLANT_DAY]
         added = table.read_days(days).unionByName(sums).groupBy(PLANT_DAY).agg(*measures)
-        table.replace_days(added, days, batch=batch_id)
+        table.replace_days(added, days, batch=batch_id, **marks)

@@ -1,6 +1,6 @@
 """Streams that watch for trouble: overcommitted plants, silent plants and a failing service."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,32 @@ from gridposition.storage.tables import DailyTable, Table, days_of
 from gridposition.streaming.job import StreamJob, add_once, append_once, lacks_batch
 
 
+class OutOfOrderError(RuntimeError):
+    """A batch has rows from before the end of the last one. It was not applied."""
+
+
+def _advance_clock(table: Table, arrivals: DataFrame, may_tie: bool) -> str | None:
+    """The latest arrival once a batch is added to ``table``, to be committed as its ``clock``.
+
+    ``arrivals`` is one row with the batch's first and last arrival.
+    """
+    clock, (first, last) = table.mark("clock"), arrivals.first()
+    if first is None:
+        return clock
+    reached = clock and datetime.fromisoformat(clock)
+    if reached and (first < reached or (first == reached and not may_tie)):
+        raise OutOfOrderError(
+            f"rows received at {first} landed out of order: {table.path} has reached {reached}."
+            " Replay the history into a new output folder to take them in."
+        )
+    return last.isoformat()
+
+
 class OvercommitAlerts(StreamJob):
     """One alert per plant-day, at the first instant its commitments exceed its capacity.
 
-    Rows must land in order of ``received_at``, with those of one instant together. An alert is
-    never withdrawn, even if a negative correction follows.
+    Rows must land in order of ``received_at``, with those of one instant together, or the stream
+    fails. An alert is never withdrawn, even if a negative correction follows.
     """
 
     sources = (schemas.COMMITMENTS,)
@@ -44,9 +65,13 @@ class OvercommitAlerts(StreamJob):
         return placed(typed(commitments)).select(*PLANT_DAY, "received_at", "kwh")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        if not lacks_batch(self.committed, batch_id):
+            return
         instants = checkpoint(
             batch.groupBy(*PLANT_DAY, "received_at").agg(total("kwh").alias("kwh"))
         )
+        arrivals = instants.select(F.min("received_at"), F.max("received_at"))
+        clock = _advance_clock(self.committed, arrivals, may_tie=False)
         days = days_of(instants)
         # Alerts come first, because they need the totals as they were before this batch.
         alerts = checkpoint(self._new_alerts(instants, days))
@@ -54,7 +79,7 @@ class OvercommitAlerts(StreamJob):
         added = instants.select(*PLANT_DAY, F.col("kwh").alias("earlier_kwh")).unionByName(
             alerts.select(*PLANT_DAY, F.lit(1).alias("earlier_alerts")), allowMissingColumns=True
         )
-        add_once(self.committed, added, days, batch_id)
+        add_once(self.committed, added, days, batch_id, clock=clock)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -83,7 +108,8 @@ class SilentPlants(StreamJob):
     """Periods of more than ``patience`` in which a plant sent no capacity row at all.
 
     The clock is the latest arrival of any plant. A silence is stored as open as soon as the clock
-    shows it, and moves to the closed ones when the plant returns. Rows must land in order.
+    shows it, and moves to the closed ones when the plant returns. Rows must land in order of
+    ``received_at``, or the stream fails.
     """
 
     sources = (schemas.CAPACITY_READINGS,)
@@ -105,36 +131,38 @@ class SilentPlants(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.last_seen, batch_id):
-            spells = self._spells(batch)
+            heard = self._spells(batch)
+            arrivals = heard.select(F.min("first_at"), F.max("last_at"))
+            clock = _advance_clock(self.last_seen, arrivals, may_tie=True)
+            known = self.last_seen.read().withColumn("first_at", F.col("last_at"))
+            spells = known.unionByName(heard)
             next_at = F.lead("first_at").over(
                 Window.partitionBy("plant").orderBy("first_at", "last_at")
             )
             gaps = spells.withColumn("resumed_at", next_at)
             append_once(self.closed, self._silences(gaps, F.col("resumed_at")), batch_id)
             last_seen = spells.groupBy("plant").agg(F.max("last_at").alias("last_at"))
-            self.last_seen.replace(last_seen, batch=batch_id)
+            self.last_seen.replace(last_seen, batch=batch_id, clock=clock)
 
-        # Rows without a code are kept as a null plant, because they move the clock too.
         waiting = self.last_seen.read().withColumn("resumed_at", F.lit(None).cast("timestamp_ntz"))
-        clock = waiting.select(F.max("last_at")).first()[0]
-        if clock is not None:
+        if clock := self.last_seen.mark("clock"):
             self.open.replace(self._silences(waiting, time_literal(clock)))
 
     def result(self) -> DataFrame:
         return self.closed.read().unionByName(self.open.read())
 
     def _spells(self, batch: DataFrame) -> DataFrame:
-        """Each plant's last known arrival, and its first and last in each stretch of the batch.
+        """Each plant's first and last arrival in each stretch of the batch.
 
-        A stretch is too short to hold a silence, so the arrivals between them do not matter.
+        A stretch is too short to hold a silence, so the arrivals between them do not matter. Rows
+        without a code are kept as a null plant, because they move the clock too.
         """
         elapsed = F.col("received_at") - time_literal("1970-01-01")
         stretch = F.call_function("div", elapsed, F.lit(self.patience)).alias("stretch")
         spells = batch.groupBy("plant", stretch).agg(
             F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
         )
-        known = self.last_seen.read().withColumn("first_at", F.col("last_at"))
-        return known.unionByName(checkpoint(spells.drop("stretch")))
+        return checkpoint(spells.drop("stretch"))
 
     def _silences(self, gaps: DataFrame, until: Column) -> DataFrame:
         since = F.col("last_at")

@@ -15,7 +15,7 @@ from gridposition.operators.position import PLANT_DAY, both_feeds, feed_kwh
 from gridposition.operators.revisions import SLOT, latest_values
 from gridposition.sources import schemas
 from gridposition.sources.workbooks import Workbooks, current_versions
-from gridposition.storage.scratch import checkpoint
+from gridposition.storage.scratch import checkpoint, stage
 from gridposition.storage.tables import DailyTable, Table, days_of
 from gridposition.streaming.job import StreamJob, add_once, append_once
 
@@ -103,21 +103,19 @@ class DailyCommitmentsStream(StreamJob):
 class CurrentCapacityStream(StreamJob):
     """Daily capacity from the latest value of each reading.
 
-    Readings are only ever appended to a log, and totals are restated from it, so a late revision
-    rewrites no readings. A batch of up to ``small_batch`` plant-days broadcasts their hashes and
-    restates just those. A larger one restates its days in full.
+    Readings are only ever appended to a log, by day and in order of plant. The plant-days that a
+    batch touches are restated from it, so a late revision rewrites no readings.
     """
 
     sources = (schemas.CAPACITY_READINGS,)
 
-    def __init__(self, spark: SparkSession, output: str, small_batch: int = 1_000_000) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.small_batch = small_batch
         measures = (
             "capacity_kwh double, readings bigint, replaced_rows bigint, "
             "last_received_at timestamp_ntz"
         )
-        self.readings = DailyTable(spark, f"{output}/readings")
+        self.readings = DailyTable(spark, f"{output}/readings", clustered_by=["plant"])
         self.totals = DailyTable(spark, f"{output}/totals", f"{_PLANT_DAY}, {measures}")
 
     def rows(self, capacity: DataFrame) -> DataFrame:
@@ -125,19 +123,11 @@ class CurrentCapacityStream(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.readings, batch, batch_id)
-        key = F.xxhash64(*PLANT_DAY)
-        touched = checkpoint(batch.select("trade_date", key.alias("key")).distinct())
+        touched = stage(batch.select(PLANT_DAY).distinct(), "touched")
         days = days_of(touched)
-        readings = self.readings.read_days(days)
-        if touched.count() > self.small_batch:
-            totals = self._totals_of(readings)
-        else:
-            # A hash collision only restates one more plant-day.
-            keys, is_touched = F.broadcast(touched.select("key")), key == F.col("key")
-            restated = self._totals_of(readings.join(keys, is_touched, "semi"))
-            kept = self.totals.read_days(days).join(keys, is_touched, "anti")
-            totals = kept.unionByName(restated)
-        self.totals.replace_days(totals, days)
+        restated = self._totals_of(self.readings.read_days(days).join(touched, PLANT_DAY, "semi"))
+        kept = self.totals.read_days(days).join(touched, PLANT_DAY, "anti")
+        self.totals.replace_days(kept.unionByName(restated), days)
 
     def result(self) -> DataFrame:
         return self.totals.read()

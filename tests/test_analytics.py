@@ -9,7 +9,10 @@ from gridposition.analytics.outages import unit_reliability
 from gridposition.analytics.restatements import repaired_position
 from gridposition.analytics.traders import fair_surplus_sharing, pivotal_traders
 from gridposition.analytics.valuation import value_at_last_price
-from tests.support.builders import july, prices, readings
+from gridposition.functions.quantities import total
+from gridposition.plans import trading
+from gridposition.sources.landing import Landing
+from tests.support.builders import july, prices, readings, write_landing
 from tests.support.compare import assert_same_rows, rows_of
 
 DAY = july(9)
@@ -45,7 +48,42 @@ def test_a_solar_plant_is_short_at_night_although_its_day_is_long(spark):
     )
     hours = hourly_reserve_margin(capacity, commitments).where("hour IN (12, 20)")
     assert_same_rows(
-        hours, [(DAY, 12, 200.0, 0.0, None, 0, 0.0), (DAY, 20, 100.0, 80.0, 0.25, 1, 30.0)]
+        hours,
+        [(DAY, 12, 200.0, 0.0, 0.0, None, 0, 0.0), (DAY, 20, 100.0, 80.0, 0.0, 0.25, 1, 30.0)],
+    )
+
+
+def test_the_reserve_margin_counts_idle_plants_and_those_without_capacity(spark):
+    capacity = readings(spark, [("BUSY", None, f"{DAY}", 240), ("IDLE", None, f"{DAY}", 2400)])
+    commitments = readings(spark, [("BUSY", None, f"{DAY}", 15), ("MUTE", None, f"{DAY}", 40)])
+    assert_same_rows(
+        hourly_reserve_margin(capacity, commitments).where("hour = 0"),
+        [(DAY, 0, 110.0, 55.0, 40.0, 1.0, 1, 5.0)],
+    )
+
+
+def test_the_hours_of_the_reserve_margin_add_up_to_each_feed(spark, small_dir):
+    landing = Landing(spark, small_dir)
+    hourly, daily = (
+        rows.groupBy("trade_date").agg(total("capacity_kwh"), total("commitment_kwh"))
+        for rows in (hourly_reserve_margin(landing.capacity, landing.commitments), landing.balances)
+    )
+    assert_same_rows(hourly, daily)
+
+
+def test_an_idle_rival_keeps_a_trader_from_being_pivotal(spark, tmp_path):
+    def feed(**kwh):
+        return [(plant, None, f"{DAY}", value, july(1, 0)) for plant, value in kwh.items()]
+
+    data_dir = write_landing(
+        tmp_path,
+        capacity_readings=feed(OWN=100, IDLE=900),
+        commitments=feed(OWN=50, MUTE=400),
+        portfolios=[(1, "OWN"), (2, "MUTE")],
+    )
+    assert_same_rows(
+        trading.pivotal_traders(spark, data_dir),
+        [(1, DAY, 100.0, 0.1, 2.0, False), (2, DAY, 0.0, 0.0, 1000 / 450, False)],
     )
 
 

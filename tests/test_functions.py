@@ -2,7 +2,7 @@ from datetime import datetime
 from itertools import combinations, product
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -113,6 +113,8 @@ def test_csv_numbers_are_plain(spark):
         250.12: "250.12",
         0.1 + 0.2: "0.3",
         1 / 3: "0.33333333333",
+        21232.074390701495: "21232.0743907015",
+        -1e30: "-1000000000000000000000000000000.0",
         -1e-5: "-0.00001",
         -1e-13: "0.0",
         float("-inf"): "-inf",
@@ -129,3 +131,17 @@ def test_only_one_whole_object_is_well_formed(spark):
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     assert_maps(spark, is_json_object(F.col("x")), "string", expected)
     assert {text: json_object(text) is not None for text in expected} == expected
+
+
+JSON_SCRAPS = ["{}", '{"a": 1}', ",", "]", "[", "}", "{", "null", "true", '"', ":", " ", "<html>"]
+
+
+@settings(deadline=None, max_examples=8)
+@given(st.lists(st.lists(st.sampled_from(JSON_SCRAPS) | st.text(max_size=2)), min_size=40))
+@example([list(scraps) for count in range(5) for scraps in product(JSON_SCRAPS[:9], repeat=count)])
+@example([[",null]<html>"], [',{"end": true}]']])
+def test_no_ending_gets_a_body_past_the_json_check(spark, endings):
+    starts = ["", '{"result": {"records": [1]}}', '{"result": [1']
+    bodies = [start + "".join(ending) for start in starts for ending in endings]
+    expected = {body: json_object(body) is not None for body in bodies}
+    assert_maps(spark, is_json_object(F.col("x")), "string", expected)

@@ -6,9 +6,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from gridposition.analytics.restatements import commitment_history
 from gridposition.operators.groups import join_group
 from gridposition.operators.prices import join_prices
 from gridposition.plans import quality, reports, trading
+from gridposition.sources.landing import Landing
 from gridposition.streaming.totals import CurrentCapacityStream
 from tests.support.builders import readings
 from tests.support.settings import session_settings
@@ -58,7 +60,21 @@ def test_the_top_of_a_day_is_chosen_before_the_shuffle(spark, small_dir, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, small_dir)))
 
 
-def test_a_small_capacity_batch_shuffles_only_the_readings_that_it_touches(spark, tmp_path):
+def test_the_commitment_history_scans_once_and_aggregates_before_it_shuffles(spark, small_dir):
+    commitments, jobs = Landing(spark, small_dir).commitments, spark.sparkContext.statusTracker()
+    before = set(jobs.getJobIdsForGroup())
+    plan = plan_of(commitment_history(commitments))
+    assert set(jobs.getJobIdsForGroup()) <= before
+    assert operators(plan, "Scan parquet") == 1
+    assert plan.index("partial_max") < plan.index("Arguments: hashpartitioning")
+
+
+@pytest.mark.parametrize("query", [trading.surplus_carryover, quality.record_field_drift])
+def test_row_by_row_work_stays_in_the_jvm(spark, small_dir, query):
+    assert not re.search("Python|Arrow", plan_of(query(spark, small_dir)))
+
+
+def test_a_capacity_batch_shuffles_only_the_readings_that_it_touches(spark, tmp_path):
     job = CurrentCapacityStream(spark, str(tmp_path))
     with mock.patch.object(job.totals, "replace_days") as replace_days:
         job.update(readings(spark, [("A", None, "2024-07-01", 1)]), batch_id=0)

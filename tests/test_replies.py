@@ -2,11 +2,12 @@
 
 import json
 
+from gridposition.analytics.fetch_quality import fetch_status, record_field_drift
 from gridposition.market import COMMITMENTS
 from gridposition.sources.replies import FetchLog, decode_commitments
 from gridposition.sources.schemas import COMMITMENT_RESPONSES
-from tests.support.builders import frame, reply
-from tests.support.compare import rows_of
+from tests.support.builders import frame, july, reply
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def body_of(*records: str) -> str:
@@ -70,3 +71,39 @@ def test_escapes_are_decoded_in_names_and_codes(spark):
         None,
         *codes,
     ]
+
+
+def test_a_body_with_a_forged_ending_is_a_failure_everywhere(spark):
+    log = frame(spark, COMMITMENT_RESPONSES, [reply(1, 1, body_of('{"Valor": 1}') + ",null]<html>")])
+    assert rows_of(fetch_status(log, log).select("complete").distinct()) == [(False,)]
+    assert rows_of(record_field_drift(log, log)) == []
+
+
+def test_field_types_are_counted_by_the_last_value_of_each_name(spark):
+    nested = '{"a": {"x": 1, "x": 2}, "b": [{"y": 1, "y": 2}], "A": null}'
+    first = body_of('{"a": "1", "a": 1e999, "b": "true"}', nested, json.dumps('{"a": 1}'), "7")
+    second = body_of('{"a": -1, "": "", "q\\"\\\\": false}', '{"\\u0061": 2}', "null", "{}")
+    log = frame(
+        spark,
+        COMMITMENT_RESPONSES,
+        [reply(1, 1, first, fetched_at=july(1, 0)), reply(2, 1, second, fetched_at=july(2, 0))],
+    )
+    assert_same_rows(
+        record_field_drift(log, log.limit(0)).drop("feed"),
+        [
+            ("a", "number", 3, 2, july(1, 0), july(2, 0)),
+            ("a", "object", 1, 1, july(1, 0), july(1, 0)),
+            ("b", "string", 1, 1, july(1, 0), july(1, 0)),
+            ("b", "array", 1, 1, july(1, 0), july(1, 0)),
+            ("A", "null", 1, 1, july(1, 0), july(1, 0)),
+            ("", "string", 1, 1, july(2, 0), july(2, 0)),
+            ('q"\\', "boolean", 1, 1, july(2, 0), july(2, 0)),
+        ],
+    )
+
+
+def test_a_value_full_of_escapes_is_one_string(spark):
+    body = body_of(json.dumps({"note": 'é"\\' * 200_000}))
+    log = frame(spark, COMMITMENT_RESPONSES, [reply(1, 1, body)])
+    drift = record_field_drift(log, log.limit(0))
+    assert rows_of(drift.select("field_name", "json_type")) == [("note", "string")]

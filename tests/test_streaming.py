@@ -59,11 +59,8 @@ def test_commitments_after_the_cut_off_are_kept_apart_once(spark, tmp_path, inbo
     assert rows_of(job.late_rows.read()) == [("A", None, july(1, 0), 20, july(3, 0))]
 
 
-@pytest.mark.parametrize("small_batch", [0, 10])
-def test_a_revision_replaces_its_reading_in_any_order_of_batches(
-    spark, tmp_path, inbox, small_batch
-):
-    job = totals.CurrentCapacityStream(spark, str(tmp_path), small_batch)
+def test_a_revision_replaces_its_reading_in_any_order_of_batches(spark, tmp_path, inbox):
+    job = totals.CurrentCapacityStream(spark, str(tmp_path))
     units = [("A", "1"), ("A", "2"), ("B", None)]
     first = [(plant, unit, "2024-07-01", 10, july(2, 0)) for plant, unit in units]
     inbox.land(schemas.CAPACITY_READINGS, *first)
@@ -130,6 +127,29 @@ def test_a_silence_is_stored_while_open_and_closed_on_return(spark, tmp_path, in
     assert_same_rows(inbox.run(job, stop_at), silences)
 
 
+def test_silences_refuse_a_row_that_lands_out_of_order(spark, tmp_path, inbox):
+    job = monitors.SilentPlants(spark, str(tmp_path))
+    for _ in range(2):
+        inbox.land(schemas.CAPACITY_READINGS, ("A", None, None, None, july(4, 0)))
+        inbox.run(job)
+    inbox.land(schemas.CAPACITY_READINGS, ("A", None, None, None, july(1, 12)))
+    with pytest.raises(StreamingQueryException, match="2024-07-01 12:00:00 landed out of order"):
+        inbox.run(job)
+    assert rows_of(job.result()) == []
+
+
+def test_alerts_refuse_an_instant_that_is_split_over_batches(spark, tmp_path, inbox):
+    job = monitors.OvercommitAlerts(spark, str(tmp_path))
+    job.set_capacity(readings(spark, [("A", None, "2024-07-09", 10)]))
+    row = ("A", None, "2024-07-09", 6, july(8, 1))
+    inbox.land(schemas.COMMITMENTS, row)
+    inbox.run(job)
+    inbox.land(schemas.COMMITMENTS, row)
+    with pytest.raises(StreamingQueryException, match="landed out of order"):
+        inbox.run(job)
+    assert rows_of(job.result()) == []
+
+
 def test_fetch_health_carries_its_periods_across_batches(spark, tmp_path, inbox):
     job = monitors.FetchHealth(spark, str(tmp_path))
     inbox.land(schemas.COMMITMENT_RESPONSES, reply(1, 1, "{}", fetched_at=july(9, 5)))
