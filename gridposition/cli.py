@@ -7,18 +7,37 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from gridposition import commands
+from gridposition.functions.times import NAMED_FORMATS
 from gridposition.jobs.daily_report import REPORT_FILE_NAME, LoginRefusedError
-from gridposition.market import PORTFOLIO, REPORT_PERIOD, SPOT_PRICE
+from gridposition.jobs.decode_history import SLICE_SIZE
+from gridposition.market import (
+    CAPACITY,
+    COMMITMENTS,
+    PORTFOLIO,
+    PRICES,
+    REPORT_PERIOD,
+    SELL,
+    SETTLING_DAYS,
+    SPOT_PRICE,
+)
+from gridposition.operators.normalize import UnreadableTimeError
+from gridposition.operators.time_formats import INFER
 from gridposition.plans.catalog import all_queries
-from gridposition.sources.replies import IncompleteFetchError
+from gridposition.sources.replies import (
+    REQUEST,
+    IncompleteFetchError,
+    UnfetchedDaysError,
+    describe_request,
+)
 from gridposition.sources.schemas import SchemaError
 
 _OPERATOR_ERRORS = (
     FileExistsError,
     FileNotFoundError,
-    IncompleteFetchError,
     LoginRefusedError,
     SchemaError,
+    UnfetchedDaysError,
+    UnreadableTimeError,
 )
 
 
@@ -29,6 +48,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gridposition").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         options.run(options)
+    except IncompleteFetchError as error:
+        for request in error.requests.orderBy(REQUEST).toLocalIterator():
+            print(f"no usable reply: {describe_request(request)}", file=sys.stderr)
+        sys.exit(f"gridposition: {error}")
     except _OPERATOR_ERRORS as error:
         sys.exit(f"gridposition: {error}")
 
@@ -51,26 +74,28 @@ def _parser() -> ArgumentParser:
     fleet = _folder("--fleet", "the folder of the stored fleet report")
     inbox = _folder("--inbox", "where each table's files land")
     period, any_days = _days(REPORT_PERIOD.start, REPORT_PERIOD.end), _days(date.min, date.max)
-    series, scope, host, market = _series(), _scope(), _host(), _market()
+    rules, scope, host, market = _rules(), _scope(), _host(), _market()
 
     add("list", commands.list_queries)
     query = add("query", commands.query, data)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--output", help="a new folder for the result")
 
-    add("report", commands.report, data, output, period, scope, series, host)
-    add("live", commands.live, market, _workbook_store(), output, period, scope, series, host)
+    add("report", commands.report, data, output, period, scope, rules, host)
+    add("live", commands.live, market, _workbook_store(), output, period, scope, rules, host)
     add("fetch", commands.fetch, market, output, period)
-    add("check", commands.check, data, period)
+    check = add("check", commands.check, data, period)
+    check.add_argument("--output", help="a folder for the table of failed requests")
     add("ingest", commands.ingest, data, output)
     add("validate", commands.validate, data, output)
     add("merge", commands.merge, data, output)
 
-    add("build", commands.build, data, fleet, series)
-    add("refresh", commands.refresh, data, fleet, series)
-    backfill = add("backfill", commands.backfill, data, fleet, series)
+    add("build", commands.build, data, fleet, rules)
+    add("refresh", commands.refresh, data, fleet, rules)
+    backfill = add("backfill", commands.backfill, data, fleet, rules)
     backfill.add_argument("--window-days", type=int, default=31, help="days per commit")
     backfill.add_argument("--max-windows", type=int, help="stop after this many windows")
+    backfill.add_argument("--slice-size", type=int, default=SLICE_SIZE, help="files per commit")
     add("export", commands.export, fleet, output, any_days)
     publish = add("publish", commands.publish, data, fleet, output, any_days, host)
     publish.add_argument("--connections", type=int, help="most uploads at once")
@@ -102,10 +127,16 @@ def _days(start: date, end: date) -> ArgumentParser:
     return shared
 
 
-def _series() -> ArgumentParser:
+def _rules() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--price-variable", default=SPOT_PRICE.variable)
     shared.add_argument("--price-version", default=SPOT_PRICE.version)
+    shared.add_argument("--drop-nulls", action="store_true", help="leave out incomplete rows")
+    shared.add_argument("--unknown-label", default=SELL, help='for unknown amounts; "" for none')
+    spellings = f"{', '.join(NAMED_FORMATS)}, {INFER} or a Spark datetime pattern"
+    for feed in (CAPACITY, COMMITMENTS, PRICES):
+        shared.add_argument(f"--{feed}-times", metavar="FORMAT", help=spellings)
+    shared.add_argument("--strict-times", action="store_true", help="fail on an unreadable time")
     return shared
 
 
@@ -134,6 +165,9 @@ def _market() -> ArgumentParser:
     shared.add_argument("--window-days", type=int, default=1, help="days per request")
     shared.add_argument("--connections", type=int, default=8, help="most requests at once")
     shared.add_argument("--max-age-hours", type=float, help="fetch older replies again")
+    shared.add_argument(
+        "--settling-days", type=int, default=SETTLING_DAYS, help="how long a day may be revised"
+    )
     return shared
 
 

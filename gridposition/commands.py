@@ -16,13 +16,14 @@ from gridposition.jobs.publish import publish_reports
 from gridposition.jobs.validate import validate_feeds
 from gridposition.market import DateRange, PriceSeries
 from gridposition.operators.portfolios import traders_of
+from gridposition.operators.time_formats import ISO_TIMES, TimeFormats
 from gridposition.plans.catalog import all_queries, purpose
 from gridposition.session import cluster_session, local_session
 from gridposition.sinks.hosts import FileHost, FolderHost, HttpFileHost
 from gridposition.sinks.report_csv import write_report_csv
 from gridposition.sources.landing import Landing
 from gridposition.sources.market_service import HttpMarket
-from gridposition.sources.replies import require_complete
+from gridposition.sources.replies import require_complete, require_requested
 from gridposition.sources.workbook_folder import scan_binary_files
 from gridposition.sources.workbook_links import download_workbooks
 from gridposition.storage.folders import Folder
@@ -69,7 +70,8 @@ def live(options: Namespace) -> None:
         _workbook_store(options),
         options.output,
         _host(options),
-        fresh_since=_fresh_since(options),
+        times=_times(options),
+        **_freshness(options),
         **_scope(options),
     )
     run.receipt.show(truncate=False)
@@ -78,13 +80,16 @@ def live(options: Namespace) -> None:
 def fetch(options: Namespace) -> None:
     """Store the market service's replies for a date range; fail if some remain unanswered."""
     store, period = ReplyStore(_spark(options), options.output), _period(options)
-    requests = store.fetch(_market(options), period, fresh_since=_fresh_since(options))
-    require_complete(store.replies_to(requests), period)
+    requests = store.fetch(_market(options), period, **_freshness(options))
+    require_complete(store.replies_to(requests), period, options.output)
 
 
 def check(options: Namespace) -> None:
-    """Fail unless every landed request for a date range has a usable reply."""
-    require_complete(_deliveries(options).verdicts(), _period(options))
+    """Fail unless every day of a date range was requested, and every request has a usable reply."""
+    period = _period(options)
+    verdicts = _deliveries(options).needed_for(period, plants=None).verdicts()
+    require_complete(verdicts, period, options.output)
+    require_requested(verdicts, period)
     print("complete")
 
 
@@ -129,8 +134,9 @@ def refresh(options: Namespace) -> None:
 
 def backfill(options: Namespace) -> None:
     """Build the fleet's report from raw deliveries, or resume doing so."""
-    fleet = _fleet(options)
-    is_complete = fleet.backfill(_deliveries(options), options.window_days, options.max_windows)
+    is_complete = _fleet(options).backfill(
+        _deliveries(options), options.window_days, options.max_windows, options.slice_size
+    )
     print("complete" if is_complete else "windows remain; run again to resume")
 
 
@@ -182,7 +188,7 @@ def _spark(options: Namespace) -> SparkSession:
 
 
 def _landing(options: Namespace) -> Landing:
-    return Landing(_spark(options), options.data)
+    return Landing(_spark(options), options.data, _times(options))
 
 
 def _deliveries(options: Namespace) -> Deliveries:
@@ -193,17 +199,28 @@ def _period(options: Namespace) -> DateRange:
     return DateRange(options.start, options.end)
 
 
-def _series(options: Namespace) -> PriceSeries:
-    return PriceSeries(options.price_variable, options.price_version)
+def _times(options: Namespace) -> TimeFormats:
+    if "strict_times" not in options:
+        return ISO_TIMES
+    formats = options.capacity_times, options.commitments_times, options.prices_times
+    return TimeFormats(*formats, strict=options.strict_times)
+
+
+def _rules(options: Namespace) -> dict[str, Any]:
+    return {
+        "series": PriceSeries(options.price_variable, options.price_version),
+        "drop_nulls": options.drop_nulls,
+        "unknown_label": options.unknown_label or None,
+    }
 
 
 def _scope(options: Namespace) -> dict[str, Any]:
     return {
         "period": _period(options),
         "plants": options.plants,
-        "series": _series(options),
         "file_name": options.file_name,
         "hold_back": options.hold_back,
+        **_rules(options),
     }
 
 
@@ -211,10 +228,10 @@ def _market(options: Namespace) -> HttpMarket:
     return HttpMarket(options.market_url, options.window_days, options.connections)
 
 
-def _fresh_since(options: Namespace) -> datetime:
-    if options.max_age_hours is None:
-        return datetime.min
-    return datetime.now(UTC).replace(tzinfo=None) - timedelta(hours=options.max_age_hours)
+def _freshness(options: Namespace) -> dict[str, Any]:
+    now, hours = datetime.now(UTC).replace(tzinfo=None), options.max_age_hours
+    fresh_since = datetime.min if hours is None else now - timedelta(hours=hours)
+    return {"fresh_since": fresh_since, "settling_days": options.settling_days}
 
 
 def _workbook_store(options: Namespace) -> DataFrame:
@@ -226,7 +243,7 @@ def _workbook_store(options: Namespace) -> DataFrame:
 
 
 def _fleet(options: Namespace) -> FleetReport:
-    return FleetReport(_spark(options), options.fleet, _series(options))
+    return FleetReport(_spark(options), options.fleet, **_rules(options))
 
 
 def _stored_report(options: Namespace) -> DataFrame:

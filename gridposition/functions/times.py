@@ -1,12 +1,16 @@
 """Wall-clock times. Everything is ``timestamp_ntz``, so the session time zone never moves a day."""
 
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by T or a space and HH:mm:ss.
 _TIME_TEXT = r"\A\d{4}-\d\d-\d\d(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+_SLASHED_TIME = r"\A\d\d/\d\d/\d{4} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_TIME_WITH_MILLIS = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}\z"
 _FIRST_YEAR = "0001"
 
 # Day zero of the two spreadsheet date systems.
@@ -33,8 +37,32 @@ def parse_time(text: Column) -> Column:
     return F.when(is_exact, text.try_cast("timestamp_ntz"))
 
 
+def _parse_slashed(text: Column, month_at: int, day_at: int) -> Column:
+    year, month, day = text.substr(7, 4), text.substr(month_at, 2), text.substr(day_at, 2)
+    in_iso_order = F.concat_ws("-", year, month, F.concat(day, text.substr(11, 9)))
+    is_exact = text.rlike(_SLASHED_TIME) & (year >= _FIRST_YEAR)
+    return F.when(is_exact, in_iso_order.try_cast("timestamp_ntz"))
+
+
+def _parse_with_millis(text: Column) -> Column:
+    is_exact = text.rlike(_TIME_WITH_MILLIS) & (text >= _FIRST_YEAR)
+    return F.when(is_exact, text.try_cast("timestamp_ntz"))
+
+
+# The spellings that have a name: MM/dd/yyyy HH:mm:ss, dd/MM/yyyy HH:mm:ss,
+# yyyy-MM-ddTHH:mm:ss.SSS, and those of ``parse_time``.
+NAMED_FORMATS: dict[str, Callable[[Column], Column]] = {
+    "month_first": partial(_parse_slashed, month_at=1, day_at=4),
+    "day_first": partial(_parse_slashed, month_at=4, day_at=1),
+    "iso_millis": _parse_with_millis,
+    "iso": parse_time,
+}
+
+
 def parse_time_as(text: Column, pattern: str) -> Column:
-    """The time that ``text`` names in a Spark datetime ``pattern``; null if it does not match."""
+    """The time that ``text`` names in a named format or a Spark datetime pattern, or null."""
+    if pattern in NAMED_FORMATS:
+        return NAMED_FORMATS[pattern](text)
     # Of Spark's parsers, only the JSON one gives null on a mismatch and ignores the time zone.
     member = F.to_json(F.struct(text.alias("ts")))
     return F.from_json(member, "ts timestamp_ntz", {"timestampNTZFormat": pattern})["ts"]

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +11,30 @@ from pyspark.sql import functions as F
 
 from gridposition.jobs.fetch import ReplyStore
 from gridposition.jobs.ingest import Deliveries
+from gridposition.jobs.land_workbooks import WorkbookStore
 from gridposition.market import (
     CAPACITY,
     COMMITMENTS,
     PORTFOLIO,
     PRICES,
     REPORT_PERIOD,
+    SELL,
+    SETTLING_DAYS,
     SPOT_PRICE,
     DateRange,
     PriceSeries,
 )
-from gridposition.operators.position import filter_portfolio
-from gridposition.operators.prices import filter_price_series, join_days
+from gridposition.operators.normalize import drop_null_rows, missing_part
+from gridposition.operators.position import filter_portfolio, one_sided_days
+from gridposition.operators.prices import join_days
 from gridposition.operators.report import REPORT_COLUMNS, trade_report
+from gridposition.operators.time_formats import ISO_TIMES, TimeFormats
 from gridposition.sinks.delivery import deliver
 from gridposition.sinks.hosts import FileHost
 from gridposition.sinks.receipts import NOT_AUTHORISED
 from gridposition.sinks.report_csv import write_parts
 from gridposition.sources.market_service import MarketService
-from gridposition.sources.replies import incomplete_days, require_complete
-from gridposition.sources.schemas import CAPACITY_WORKBOOKS
+from gridposition.sources.replies import failed_requests, incomplete_days, require_complete
 from gridposition.storage.scratch import scratch_folder, stage
 from gridposition.storage.tables import Table, days_of
 
@@ -53,11 +58,13 @@ def run_report_job(
     deliveries: Deliveries,
     output: str,
     host: FileHost,
-    period: DateRange = REPORT_PERIOD,
+    period: DateRange | None = REPORT_PERIOD,
     plants: Sequence[str] | None = PORTFOLIO,
     series: PriceSeries = SPOT_PRICE,
     file_name: str = REPORT_FILE_NAME,
     hold_back: bool = False,
+    drop_nulls: bool = False,
+    unknown_label: str | None = SELL,
 ) -> ReportRun:
     """Build the portfolio's report, write it as CSV, upload it and keep the receipt.
 
@@ -67,34 +74,48 @@ def run_report_job(
 
     Args:
         period: Limits commitments and prices. Capacity outside it is reported without a net.
+            ``None`` reports whatever was delivered, and only lists the ``failed_requests``.
         hold_back: Do not fail on a partial fetch, but report only the days that are complete.
             The others are listed in the table ``held_back_days``, to follow in a later run.
+        drop_nulls: Leave out incomplete rows and the plant-days that only one feed then has. They
+            are listed with the reason in ``removed_rows`` and ``removed_days``.
+        unknown_label: The operation for an amount that is unknown; ``None`` leaves it blank.
 
     Raises:
-        IncompleteFetchError: A request for ``period`` has no usable reply. Nothing is written.
+        IncompleteFetchError: A request for ``period`` has no usable reply. Only the table
+            ``failed_requests`` is written.
+        UnreadableTimeError: The deliveries are read strictly and have a bad time.
         LoginRefusedError: The host refused the login.
     """
-    spark = deliveries.spark
-    deliveries = deliveries.around(period)
-    if not hold_back:
-        require_complete(deliveries.verdicts(), period)
-
-    logger.info("decoding the deliveries for %s", period)
-    rows = stage(_portfolio_rows(deliveries, period, plants, series), "portfolio-rows")
-    Table(spark, f"{output}/unreadable_workbooks").replace(deliveries.workbooks.unreadable())
-    undated = rows.where(F.col("ts").isNull()).drop("ts", "trade_date")
-    Table(spark, f"{output}/undated_rows").replace(undated)
-
-    capacity, commitments, prices = (
-        rows.where(F.col("feed") == feed).drop("feed") for feed in (CAPACITY, COMMITMENTS, PRICES)
-    )
-    in_period = period.contains(F.col("trade_date"))
-    report = trade_report(
-        capacity, commitments.where(in_period), prices.where(in_period), plants, series
-    )
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return Table(deliveries.spark, f"{output}/{name}").replace(rows)
+
+    deliveries = deliveries.needed_for(period, plants)
+    if period is None or hold_back:
+        store("failed_requests", failed_requests(deliveries.verdicts(), period))
+    else:
+        require_complete(deliveries.verdicts(), period, output)
+
+    logger.info("decoding the deliveries for %s", period or "all days")
+    feeds = _staged_feeds(deliveries, period, plants)
+    store("unreadable_workbooks", deliveries.workbooks.unreadable())
+    store("undated_rows", _side_by_side(feeds).where(F.isnull("ts")).drop("ts", "trade_date"))
+
+    capacity, commitments, prices = feeds
+    if period is not None:
+        in_period = period.contains(F.col("trade_date"))
+        commitments, prices = commitments.where(in_period), prices.where(in_period)
+    if drop_nulls:
+        judged = [feed.withColumn("reason", missing_part(feed)) for feed in feeds]
+        store("removed_rows", _side_by_side(judged).where(F.isnotnull("reason")))
+        store("removed_days", one_sided_days(drop_null_rows(capacity), drop_null_rows(commitments)))
+
+    report = trade_report(capacity, commitments, prices, plants, series, drop_nulls, unknown_label)
     if hold_back:
-        report = _hold_back(report, incomplete_days(deliveries.verdicts(), period), output)
-    report = Table(spark, f"{output}/report").replace(report)
+        days = incomplete_days(deliveries.verdicts(), period or DateRange(date.min, date.max))
+        report = _hold_back(report, store("held_back_days", days))
+    report = store("report", report)
     return ReportRun(report, _send(report, output, host, file_name))
 
 
@@ -106,48 +127,54 @@ def run_live_report_job(
     host: FileHost,
     period: DateRange = REPORT_PERIOD,
     fresh_since: datetime = datetime.min,
+    settling_days: int = SETTLING_DAYS,
+    times: TimeFormats = ISO_TIMES,
     **report_options: Any,
 ) -> ReportRun:
     """Land what the market service and the workbook store hold, then run the report job on it.
 
-    The tables ``raw_replies`` and ``raw_workbooks`` below ``output`` only grow: a later run
-    fetches the requests that are still unanswered and copies the workbooks that are new.
+    The tables ``raw_replies``, ``raw_workbooks`` and ``decoded_workbooks`` below ``output`` only
+    grow. A later run asks again for every window whose reply was taken before it could be final,
+    and lands and decodes only the workbooks that changed.
 
     Args:
         workbooks: The workbook store: ``scan_binary_files`` or ``download_workbooks``.
         fresh_since: Also fetch again what was last answered before this time, in UTC.
+        settling_days: For how long after a day the service may still publish or revise it.
         report_options: Further arguments of ``run_report_job``.
     """
     store = ReplyStore(spark, f"{output}/raw_replies")
-    requests = stage(store.fetch(market, period, fresh_since=fresh_since), "requests")
+    requests = store.fetch(market, period, fresh_since=fresh_since, settling_days=settling_days)
+    requests = stage(requests, "requests")
 
     logger.info("landing new workbooks")
-    landed = Table(spark, f"{output}/raw_workbooks", CAPACITY_WORKBOOKS.ddl)
-    offered = CAPACITY_WORKBOOKS.check(workbooks).select(*CAPACITY_WORKBOOKS.columns)
-    landed.append(offered.join(landed.read(), "workbook_id", "anti"))
+    decoded = WorkbookStore(spark, output).land(workbooks)
 
     logs = (store.replies(feed, requests) for feed in (COMMITMENTS, PRICES))
-    return run_report_job(Deliveries(*logs, landed.read()), output, host, period, **report_options)
+    return run_report_job(Deliveries(*logs, decoded, times), output, host, period, **report_options)
+
+
+def _side_by_side(feeds: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all feeds, with null in the columns that a row's own feed lacks."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), feeds)
 
 
-def _portfolio_rows(
-    deliveries: Deliveries, period: DateRange, plants: Sequence[str] | None, series: PriceSeries
-) -> DataFrame:
-    """The decoded rows of all three feeds that concern the portfolio, told apart by ``feed``."""
-    feeds = {
+def _staged_feeds(
+    deliveries: Deliveries, period: DateRange | None, plants: Sequence[str] | None
+) -> list[DataFrame]:
+    """The portfolio's capacity and commitments, and the prices, decoded in a single job."""
+    decoded = {
         CAPACITY: filter_portfolio(deliveries.capacity(), plants),
         COMMITMENTS: filter_portfolio(deliveries.commitments(period), plants),
-        PRICES: filter_price_series(deliveries.prices(period), series),
+        PRICES: deliveries.prices(period),
     }
-    rows, *others = (decoded.withColumn("feed", F.lit(feed)) for feed, decoded in feeds.items())
-    for other in others:
-        rows = rows.unionByName(other, allowMissingColumns=True)
-    return rows
+    feeds = {name: rows.withColumn("feed", F.lit(name)) for name, rows in decoded.items()}
+    staged = stage(_side_by_side(list(feeds.values())), "portfolio-rows")
+    return [staged.where(F.col("feed") == name).select(rows.columns) for name, rows in feeds.items()]
 
 
-def _hold_back(report: DataFrame, days: DataFrame, output: str) -> DataFrame:
-    """The report without ``days``, which are stored and logged."""
-    days = Table(report.sparkSession, f"{output}/held_back_days").replace(days)
+def _hold_back(report: DataFrame, days: DataFrame) -> DataFrame:
+    """The report without ``days``, which are logged."""
     for day in days_of(days):
         logger.warning("holding back %s: a request for that day has no usable reply", day)
     return join_days(report, days, "anti").select(REPORT_COLUMNS)

@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import count, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +44,7 @@ class ReplyStore:
         datasets: Sequence[Dataset] = DATASETS,
         days_per_commit: int = 28,
         fresh_since: datetime = datetime.min,
+        settling_days: int | None = None,
     ) -> DataFrame:
         """Send the requests of ``period`` that have no usable stored reply, until they have one.
 
@@ -52,17 +53,21 @@ class ReplyStore:
         Args:
             days_per_commit: Replies are stored after each pass over this many days, which is the
                 most that a stop can lose.
-            fresh_since: Ask again where the stored reply is older than this time, in UTC. The
-                service adds a day's later price versions for up to ten days.
+            fresh_since: Ask again where the stored reply is older than this time, in UTC.
+            settling_days: Also ask again where it was taken while the service could still revise
+                its window, which is until this many days after the window's last day.
 
         Returns:
             The requests that cover ``period``, whether this call or an earlier one sent them.
         """
+        is_fresh = F.col("fetched_at") >= time_literal(fresh_since)
+        if settling_days is not None:
+            is_fresh &= F.datediff(F.col("fetched_at").cast("date"), "window_end") > settling_days
         planned = []
         for stretch in period.split(days_per_commit):
             logger.info("fetching %s", stretch)
             requests = service.requests(self.spark, datasets, stretch)
-            self._fetch(service, requests, fresh_since)
+            self._fetch(service, requests, is_fresh)
             planned.append(requests.select(REQUEST))
         return reduce(DataFrame.union, planned)
 
@@ -93,31 +98,34 @@ class ReplyStore:
             .select(*REQUEST, "attempts", "last.*")
         )
 
-    def _fetch(self, service: MarketService, requests: DataFrame, fresh_since: datetime) -> None:
-        pending = self._unanswered(requests, fresh_since)
+    def _fetch(self, service: MarketService, requests: DataFrame, is_fresh: Column) -> None:
+        pending = self._with_progress(requests, is_fresh).where(F.isnull("last_answer"))
         for _ in islice(count(), service.max_passes):
-            pending = stage(pending, "pending")
+            pending = stage(pending.drop("last_answer"), "pending")
             if pending.isEmpty():
                 return
             replies = with_fault(_send(service, pending))
             self.table.append(replies.withColumn("body_sha256", F.sha2("body", 256)))
-            pending = self._worth_retrying(pending, fresh_since)
+            pending = self._worth_retrying(pending)
 
-    def _unanswered(self, requests: DataFrame, fresh_since: datetime) -> DataFrame:
-        """The requests without a fresh usable reply, each with its ``last_reply`` if it has one."""
-        is_answer = F.col("fault").isNull() & (F.col("fetched_at") >= time_literal(fresh_since))
+    def _with_progress(self, requests: DataFrame, counts: Column) -> DataFrame:
+        """Add ``last_reply``, and ``last_answer``: the last one that is usable and ``counts``."""
+        answer = F.when(F.col("fault").isNull() & counts, reply_order())
         progress = (
             self.table.read()
             .groupBy(REQUEST)
-            .agg(F.max(reply_order()).alias("last_reply"), F.bool_or(is_answer).alias("answered"))
+            .agg(F.max(reply_order()).alias("last_reply"), F.max(answer).alias("last_answer"))
         )
-        known = requests.join(progress, REQUEST, "left")
-        return known.where(~F.col("answered").eqNullSafe(True)).drop("answered")
+        return requests.join(progress, REQUEST, "left")
 
-    def _worth_retrying(self, sent: DataFrame, fresh_since: datetime) -> DataFrame:
+    def _worth_retrying(self, sent: DataFrame) -> DataFrame:
         """The requests of the last pass that got replies, but no usable one."""
-        still_open = self._unanswered(sent.withColumnRenamed("last_reply", "before"), fresh_since)
-        return still_open.where(~F.col("last_reply").eqNullSafe(F.col("before"))).drop("before")
+
+        def is_new(reply: str) -> Column:
+            return F.coalesce(F.col(reply) > F.col("before"), F.isnotnull(reply))
+
+        known = self._with_progress(sent.withColumnRenamed("last_reply", "before"), F.lit(True))
+        return known.where(is_new("last_reply") & ~is_new("last_answer")).drop("before")
 
 
 def _until_usable(replies: Iterator[Message]) -> Iterator[Message]:

@@ -9,9 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridposition.jobs.decode_history import SLICE_SIZE, DecodedHistory
 from gridposition.jobs.ingest import Deliveries
-from gridposition.market import SPOT_PRICE, PriceSeries
-from gridposition.operators.normalize import day_to_midnight
+from gridposition.market import CAPACITY, COMMITMENTS, SELL, SPOT_PRICE, PriceSeries
+from gridposition.operators.normalize import day_to_midnight, drop_null_rows
 from gridposition.operators.position import PLANT_DAY, daily_balances, net_energy, position_of
 from gridposition.operators.prices import at_midnight, filter_price_series
 from gridposition.operators.report import price_position, trade_report
@@ -27,14 +28,13 @@ _REPORT = f"{_BALANCES}, net_kwh double, price double, amount_mmcop double, oper
 
 
 def store_fleet_report(
-    capacity: DataFrame,
-    commitments: DataFrame,
-    prices: DataFrame,
-    path: str,
-    series: PriceSeries = SPOT_PRICE,
+    capacity: DataFrame, commitments: DataFrame, prices: DataFrame, path: str, **options: Any
 ) -> DataFrame:
-    """Replace the daily table at ``path`` by every plant's report, and return it read back."""
-    report = trade_report(capacity, commitments, prices, plants=None, series=series)
+    """Replace the daily table at ``path`` by every plant's report, and return it read back.
+
+    ``options`` are ``series``, ``drop_nulls`` and ``unknown_label``, as for ``trade_report``.
+    """
+    report = trade_report(capacity, commitments, prices, plants=None, **options)
     return DailyTable(report.sparkSession, path).replace(report)
 
 
@@ -43,10 +43,22 @@ class FleetReport:
 
     Keeping those two lets any day be restated without the readings. It also remembers
     commitments whose capacity has not come yet, which the report itself leaves out.
+
+    The options are those of ``trade_report``. Use the same ones for every run on a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, series: PriceSeries = SPOT_PRICE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        series: PriceSeries = SPOT_PRICE,
+        drop_nulls: bool = False,
+        unknown_label: str | None = SELL,
+    ) -> None:
+        self.folder = folder
         self.series = series
+        self.drop_nulls = drop_nulls
+        self.unknown_label = unknown_label
         self.balances = DailyTable(spark, f"{folder}/balances", _BALANCES)
         self.prices = Table(spark, f"{folder}/prices", _PRICES)
         self.report = DailyTable(spark, f"{folder}/report", _REPORT)
@@ -55,9 +67,9 @@ class FleetReport:
 
     def load(self, capacity: DataFrame, commitments: DataFrame, prices: DataFrame) -> None:
         """Start all three tables afresh from complete feeds."""
-        balances = self.balances.replace(daily_balances(capacity, commitments), decoded=False)
+        balances = self.balances.replace(self._balances_of(capacity, commitments), decoded=False)
         prices = self.prices.replace(self.relevant(prices))
-        self.report.replace(price_position(position_of(balances), day_to_midnight(prices)))
+        self.report.replace(self._report_of(balances, prices))
 
     def refresh(self, capacity: DataFrame, commitments: DataFrame, prices: DataFrame) -> list[date]:
         """Take in new deliveries, and return the days that were restated.
@@ -65,7 +77,7 @@ class FleetReport:
         Within a feed, the new rows of a plant-day replace all its stored ones, and so do a day's
         new prices. Each step only replaces, so the refresh can be repeated from any point.
         """
-        new = checkpoint(daily_balances(capacity, commitments))
+        new = checkpoint(self._balances_of(capacity, commitments))
         energy_days = days_of(new)
         stored = self.balances.read_days(energy_days)
         merged = stored.join(new, PLANT_DAY, "full").select(
@@ -83,16 +95,21 @@ class FleetReport:
         return days
 
     def backfill(
-        self, deliveries: Deliveries, window_days: int = 31, max_windows: int | None = None
+        self,
+        deliveries: Deliveries,
+        window_days: int = 31,
+        max_windows: int | None = None,
+        slice_size: int = SLICE_SIZE,
     ) -> bool:
         """Build the report from raw deliveries window by window; return whether it is complete.
 
-        The deliveries are decoded once, by the first run. Each window is then committed together
-        with the record that it is finished, and a later run in this folder carries on from there.
+        The deliveries are first decoded in slices. Each slice, and then each window, is committed
+        together with the record that it is finished, and a later run carries on from there.
 
         Args:
             window_days: How many days with data make a window.
             max_windows: Stop after this many windows, to fit a long backfill into several runs.
+            slice_size: How many workbooks or replies to decode per commit.
 
         Raises:
             FileExistsError: The folder holds a report that no backfill began.
@@ -100,7 +117,7 @@ class FleetReport:
         if not self.balances.mark("decoded"):
             if self.report.exists():
                 raise FileExistsError(f"{self.report.path} is already built; refresh it instead")
-            self._decode(deliveries)
+            self._decode(deliveries, slice_size)
 
         finished = self.report.mark("windows", [])
         pending = [
@@ -118,8 +135,7 @@ class FleetReport:
     def restate(self, days: Iterable[date], **marks: Any) -> None:
         """Recompute these days of the report from the stored balances and prices."""
         days = list(days)
-        position = position_of(self.balances.read_days(days))
-        report = price_position(position, day_to_midnight(self.prices.read()))
+        report = self._report_of(self.balances.read_days(days), self.prices.read())
         self.report.replace_days(report, days, **marks)
 
     def nets(self) -> DataFrame:
@@ -129,12 +145,25 @@ class FleetReport:
     def relevant(self, prices: DataFrame) -> DataFrame:
         """The rows of ``prices`` that the report can use, in the stored columns."""
         usable = filter_price_series(prices, self.series).where(at_midnight())
-        return usable.select("trade_date", "price")
+        return self._cleaned(usable).select("trade_date", "price")
+
+    def _cleaned(self, feed: DataFrame) -> DataFrame:
+        return drop_null_rows(feed) if self.drop_nulls else feed
+
+    def _balances_of(self, capacity: DataFrame, commitments: DataFrame) -> DataFrame:
+        return daily_balances(self._cleaned(capacity), self._cleaned(commitments))
+
+    def _report_of(self, balances: DataFrame, prices: DataFrame) -> DataFrame:
+        position = position_of(balances.dropna() if self.drop_nulls else balances)
+        return price_position(position, day_to_midnight(prices), self.unknown_label)
 
-    def _decode(self, deliveries: Deliveries) -> None:
+    def _decode(self, deliveries: Deliveries, slice_size: int) -> None:
         """Store the deliveries' balances and prices, and list what gave nothing usable."""
-        self.failed_requests.replace(failed_requests(deliveries.verdicts()))
-        self.unreadable_workbooks.replace(deliveries.workbooks.unreadable())
-        capacity, commitments, prices = deliveries.feeds
-        self.prices.replace(self.relevant(prices))
-        self.balances.replace(daily_balances(capacity, commitments), decoded=True)
+        history = DecodedHistory(deliveries, self.folder)
+        history.complete(slice_size)
+        replies = history.verdicts(COMMITMENTS).unionByName(deliveries.price_log.verdicts)
+        self.failed_requests.replace(failed_requests(replies))
+        self.unreadable_workbooks.replace(history.verdicts(CAPACITY).dropna(subset="fault"))
+        self.prices.replace(self.relevant(deliveries.prices()))
+        balances = self._balances_of(history.readings(CAPACITY), history.readings(COMMITMENTS))
+        self.balances.replace(balances, decoded=True)

@@ -5,10 +5,12 @@ or workbook that could not be decoded and its ``fault``. A damaged delivery neve
 """
 
 import copy
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from gridposition.market import COMMITMENTS, PRICES, DateRange
+from gridposition.market import CAPACITY, COMMITMENTS, PRICES, DateRange
+from gridposition.operators.time_formats import ISO_TIMES, TimeFormats
 from gridposition.sources.landing import Landing
 from gridposition.sources.replies import FetchLog, decode_commitments, decode_prices
 from gridposition.sources.workbooks import Workbooks
@@ -19,23 +21,33 @@ class Deliveries:
     """The three raw inputs of a report, and the readings and prices now in force in them."""
 
     def __init__(
-        self, commitment_replies: DataFrame, price_replies: DataFrame, workbooks: DataFrame
+        self,
+        commitment_replies: DataFrame,
+        price_replies: DataFrame,
+        workbooks: DataFrame,
+        times: TimeFormats = ISO_TIMES,
     ) -> None:
         self.spark = workbooks.sparkSession
+        self.times = times
+        self.raw = {COMMITMENTS: commitment_replies, PRICES: price_replies, CAPACITY: workbooks}
         self.workbooks = Workbooks(workbooks)
-        self._commitment_log = FetchLog(COMMITMENTS, commitment_replies)
-        self._price_log = FetchLog(PRICES, price_replies)
+        self.commitment_log = FetchLog(COMMITMENTS, commitment_replies)
+        self.price_log = FetchLog(PRICES, price_replies)
 
     @classmethod
     def landed(cls, landing: Landing) -> "Deliveries":
         """The deliveries in a landing folder."""
-        return cls(landing.commitment_replies, landing.price_replies, landing.workbooks)
+        replies = landing.commitment_replies, landing.price_replies
+        return cls(*replies, landing.workbooks, landing.times)
 
-    def around(self, period: DateRange) -> "Deliveries":
-        """The same workbooks, with only as much of the fetch logs as ``period`` needs."""
+    def needed_for(self, period: DateRange | None, plants: Collection[str] | None) -> "Deliveries":
+        """Only as much of the fetch logs as ``period`` needs, and of the sheets as ``plants`` do."""
         narrowed = copy.copy(self)
-        narrowed._commitment_log = self._commitment_log.around(period)
-        narrowed._price_log = self._price_log.around(period)
+        if period is not None:
+            narrowed.commitment_log = self.commitment_log.around(period)
+            narrowed.price_log = self.price_log.around(period)
+        if not self.times.strict:
+            narrowed.workbooks = self.workbooks.of_plants(plants)
         return narrowed
 
     @property
@@ -45,19 +57,19 @@ class Deliveries:
 
     def capacity(self) -> DataFrame:
         """All rows of each file name's latest readable workbook."""
-        return self.workbooks.current_readings()
+        return self.times.read(CAPACITY, self.workbooks.current_readings())
 
     def commitments(self, period: DateRange | None = None) -> DataFrame:
         """All records of the current replies whose window touches ``period``."""
-        return decode_commitments(self._commitment_log.current(period))
+        return self.times.read(COMMITMENTS, decode_commitments(self.commitment_log.current(period)))
 
     def prices(self, period: DateRange | None = None) -> DataFrame:
         """All records of the current replies whose window touches ``period``."""
-        return decode_prices(self._price_log.current(period))
+        return self.times.read(PRICES, decode_prices(self.price_log.current(period)))
 
     def verdicts(self) -> DataFrame:
         """The replies of both market feeds, without bodies but with their ``fault``."""
-        return self._commitment_log.verdicts.unionByName(self._price_log.verdicts)
+        return self.commitment_log.verdicts.unionByName(self.price_log.verdicts)
 
 
 def _store(rows: DataFrame, set_aside: DataFrame, output: str) -> DataFrame:

@@ -16,6 +16,9 @@ SELL = "Vender"
 # The versions of a day's price, in order of publication.
 PRICE_VERSIONS = ("TX1", "TX2", "TXR", "TXF")
 
+# A day's last price version is published within this many days.
+SETTLING_DAYS = 10
+
 # The names of the three feeds.
 CAPACITY = "capacity"
 COMMITMENTS = "commitments"

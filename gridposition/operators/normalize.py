@@ -6,7 +6,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -15,6 +15,19 @@ from gridposition.functions.times import midnight, parse_time, parse_time_as
 
 # What the sheet's empty first column is called once it has landed.
 _SPACER_NAMES = ("unnamed_0", "Unnamed: 0")
+# The columns that a whole reading or price has, with the name for a row that lacks each.
+_REQUIRED = {
+    "plant": "no_plant",
+    "trade_date": "no_time",
+    "kwh": "no_kwh",
+    "price_variable": "no_variable",
+    "price_version": "no_version",
+    "price": "no_price",
+}
+
+
+class UnreadableTimeError(ValueError):
+    """A feed that is read strictly has a text that names no time."""
 
 
 def harmonize_columns(feed: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -39,22 +52,38 @@ def parse_timestamps(
     """Add ``ts``, the wall-clock time in ``time_text``, and its ``trade_date``; null if unreadable.
 
     Args:
-        pattern: A Spark datetime pattern, for a feed that does not write ISO dates.
+        pattern: A named format or Spark datetime pattern, for a feed without ISO dates.
         strict: Fail on unreadable text instead. Null and empty text still give null.
     """
     text = F.col("time_text")
     if not isinstance(feed.schema["time_text"].dataType, StringType):
         return truncate_to_day(feed.withColumn("ts", text.cast("timestamp_ntz")))
 
-    ts = parse_time(text) if pattern is None else parse_time_as(text, pattern)
+    parsed = with_time(feed, parse_time(text) if pattern is None else parse_time_as(text, pattern))
+    return require_readable_times(parsed) if strict else parsed
+
+
+def with_time(feed: DataFrame, ts: Column) -> DataFrame:
+    """Add or replace ``ts`` and its ``trade_date``."""
     # Catalyst copies a projected expression into every filter on it. It cannot look through a
     # generator, so this way each text is parsed once; filters on other columns still move down.
-    parsed = truncate_to_day(feed.withColumn("ts", F.explode(F.array(ts))))
-    if not strict:
-        return parsed
-    # As a filter, the check runs even if the caller never selects the time.
-    failure = F.raise_error(F.concat(F.lit("unreadable time: "), text))
-    return parsed.where(F.when(F.isnull("ts") & (text != ""), failure).otherwise(True))
+    return truncate_to_day(feed.withColumn("ts", F.explode(F.array(ts))))
+
+
+def has_bad_time() -> Column:
+    """Whether a row's time text is unreadable although it is neither null nor empty."""
+    return F.isnull("ts") & (F.col("time_text") != "")
+
+
+def require_readable_times(feed: DataFrame) -> DataFrame:
+    """Return ``feed`` after a pass over it.
+
+    Raises:
+        UnreadableTimeError: Some row ``has_bad_time``.
+    """
+    if bad := feed.where(has_bad_time()).select("time_text").first():
+        raise UnreadableTimeError(f"unreadable time: {bad.time_text}")
+    return feed
 
 
 def truncate_to_day(feed: DataFrame) -> DataFrame:
@@ -77,7 +106,12 @@ def placed(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("plant").isNotNull() & F.col("ts").isNotNull())
 
 
+def missing_part(feed: DataFrame) -> Column:
+    """The first thing that a reading or price lacks, such as ``no_time``; null if it is whole."""
+    lacks = (F.when(F.isnull(name), why) for name, why in _REQUIRED.items() if name in feed.columns)
+    return F.coalesce(*lacks)
+
+
 def drop_null_rows(feed: DataFrame) -> DataFrame:
-    """Keep the readings or prices that have their plant, time and value; a unit is optional."""
-    required = [name for name in ("plant", "trade_date", "kwh", "price") if name in feed.columns]
-    return feed.na.drop(subset=required)
+    """Keep the readings or prices without a ``missing_part``; a unit is optional."""
+    return feed.na.drop(subset=[name for name in _REQUIRED if name in feed.columns])

@@ -65,6 +65,14 @@ def daily_balances(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
     return daily_capacity(capacity).join(daily_commitments(commitments), PLANT_DAY, "full")
 
 
+def one_sided_days(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
+    """The balances that cannot have a net, with the ``reason``: no_capacity or no_commitments."""
+    reason = F.when(F.isnull("capacity_kwh"), "no_capacity").when(
+        F.isnull("commitment_kwh"), "no_commitments"
+    )
+    return daily_balances(capacity, commitments).withColumn("reason", reason).dropna(subset="reason")
+
+
 def net_energy(balances: DataFrame) -> DataFrame:
     """Add ``net_kwh``: positive for a surplus, null where either side is unknown."""
     return balances.withColumn("net_kwh", F.col("capacity_kwh") - F.col("commitment_kwh"))

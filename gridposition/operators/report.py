@@ -61,21 +61,22 @@ def trade_report(
     plants: Sequence[str] | None = PORTFOLIO,
     series: PriceSeries = SPOT_PRICE,
     drop_nulls: bool = False,
+    unknown_label: str | None = SELL,
 ) -> DataFrame:
     """For each plant and day: the surplus or deficit, its value, and whether to buy or sell.
 
     Args:
         plants: The codes to report on, or ``None`` for the whole fleet.
         series: The price to value at.
-        drop_nulls: Leave out incomplete rows and days without commitments, and give an amount
-            that is unknown no label. By default they all stay, and are labelled as sales.
+        drop_nulls: Leave out incomplete rows and days without commitments.
+        unknown_label: The operation for an amount that is unknown; ``None`` leaves it blank.
     """
     capacity, commitments = (filter_portfolio(feed, plants) for feed in (capacity, commitments))
     prices = filter_price_series(prices, series)
     if not drop_nulls:
-        return price_position(daily_position(capacity, commitments), prices)
+        return price_position(daily_position(capacity, commitments), prices, unknown_label)
     nets = daily_nets(drop_null_rows(capacity), drop_null_rows(commitments))
-    return price_position(nets, drop_null_rows(prices), unknown_label=None)
+    return price_position(nets, drop_null_rows(prices), unknown_label)
 
 
 def order_report(report: DataFrame) -> DataFrame:

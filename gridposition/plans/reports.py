@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridposition.analytics import restatements
+from gridposition.analytics import lineage, restatements
 from gridposition.jobs import daily_report
 from gridposition.jobs.fleet_report import FleetReport, store_fleet_report
 from gridposition.jobs.ingest import Deliveries
 from gridposition.jobs.publish import publish_reports
+from gridposition.market import COMMITMENTS, PRICES
 from gridposition.operators import position, report
 from gridposition.operators.portfolios import traders_of
 from gridposition.sinks import report_csv
@@ -14,7 +15,9 @@ from gridposition.sinks.hosts import FolderHost, RecordedHost
 from gridposition.sinks.receipts import RECEIPT_COLUMNS
 from gridposition.sources.landing import Landing
 from gridposition.sources.market_service import RecordedMarket
+from gridposition.sources.replies import FetchLog
 from gridposition.storage.scratch import scratch_folder
+from gridposition.storage.tables import DailyTable
 
 
 def trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,8 @@ def daily_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's report without incomplete rows, and with unknown amounts left unlabelled."""
-    return report.trade_report(*Landing(spark, data_dir).feeds, plants=None, drop_nulls=True)
+    feeds = Landing(spark, data_dir).feeds
+    return report.trade_report(*feeds, plants=None, drop_nulls=True, unknown_label=None)
 
 
 def fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,17 +95,39 @@ def run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_live_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job, rehearsed: it fetches from the recorded log and delivers to a folder.
 
-    Days for which the log has no usable reply are held back, as a scheduled run would do.
+    The service fails as often as the log says, and then answers with its latest usable reply. The
+    job fails if a request has none.
     """
     landing = Landing(spark, data_dir)
     output = scratch_folder(spark, "live-job")
-    market = RecordedMarket(landing.commitment_replies, landing.price_replies)
+    market = RecordedMarket(
+        FetchLog(COMMITMENTS, landing.commitment_replies).without_superseded(),
+        FetchLog(PRICES, landing.price_replies).without_superseded(),
+    )
     host = FolderHost(f"{output}/host")
-    return daily_report.run_live_report_job(
-        spark, market, landing.workbooks, output, host, hold_back=True
+    return daily_report.run_live_report_job(spark, market, landing.workbooks, output, host).report
+
+
+def deliver_cleaned_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job for every plant and day, without incomplete rows or unfounded sell labels."""
+    output = scratch_folder(spark, "cleaned-report")
+    return daily_report.run_report_job(
+        Deliveries.landed(Landing(spark, data_dir)),
+        output,
+        FolderHost(f"{output}/host"),
+        period=None,
+        plants=None,
+        drop_nulls=True,
+        unknown_label=None,
     ).report
 
 
+def trace_report_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which workbooks and replies stand behind each plant-day of the report."""
+    trace = lineage.trace_report_sources(*Deliveries.landed(Landing(spark, data_dir)).feeds)
+    return DailyTable(spark, scratch_folder(spark, "report-sources")).replace(trace)
+
+
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each trader its report, to a host that answers as last recorded; return the receipts."""
     landing = Landing(spark, data_dir)

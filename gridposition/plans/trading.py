@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridposition.analytics import fleet, intraday, outages, plants, traders, valuation
+from gridposition.analytics import fleet, intraday, outage_risk, outages, plants, traders, valuation
 from gridposition.sources.landing import Landing
 
 
@@ -54,6 +54,12 @@ def trader_cash_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return traders.trader_cash_drawdown(landing.nets, landing.day_prices, landing.portfolios)
 
 
+def trader_outage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that outages turn a trader's surplus into a deficit, and what is safe to sell."""
+    landing = Landing(spark, data_dir)
+    return outage_risk.trader_outage_risk(landing.capacity, landing.commitments, landing.portfolios)
+
+
 def pivotal_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trader's daily market power: whether commitments could be met without its plants."""
     landing = Landing(spark, data_dir)

@@ -4,9 +4,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridposition.market import CAPACITY, COMMITMENTS, PRICES
 from gridposition.operators.normalize import drop_spacer_column, harmonize_columns, typed
 from gridposition.operators.position import daily_balances, daily_nets
 from gridposition.operators.prices import day_prices
+from gridposition.operators.time_formats import ISO_TIMES, TimeFormats
 from gridposition.sources import schemas
 from gridposition.sources.schemas import LandedTable
 
@@ -14,9 +16,10 @@ from gridposition.sources.schemas import LandedTable
 class Landing:
     """Lazy views of a landing folder. A table's schema is checked when it is first asked for."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, times: TimeFormats = ISO_TIMES) -> None:
         self.spark = spark
         self.folder = folder
+        self.times = times
 
     def raw(self, table: LandedTable) -> DataFrame:
         """The table as it landed."""
@@ -28,15 +31,15 @@ class Landing:
 
     @cached_property
     def capacity(self) -> DataFrame:
-        return typed(self.named(schemas.CAPACITY_READINGS))
+        return self.times.read(CAPACITY, typed(self.named(schemas.CAPACITY_READINGS)))
 
     @cached_property
     def commitments(self) -> DataFrame:
-        return typed(self.named(schemas.COMMITMENTS))
+        return self.times.read(COMMITMENTS, typed(self.named(schemas.COMMITMENTS)))
 
     @cached_property
     def prices(self) -> DataFrame:
-        return typed(self.named(schemas.SPOT_PRICES))
+        return self.times.read(PRICES, typed(self.named(schemas.SPOT_PRICES)))
 
     @property
     def feeds(self) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -7,15 +7,16 @@ request counts with its latest usable reply.
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridposition.functions.json_text import is_json_object, json_number, parse_json
 from gridposition.functions.times import parse_time
-from gridposition.market import DateRange
+from gridposition.market import COMMITMENTS, PRICES, DateRange
 from gridposition.operators.groups import spread
 from gridposition.operators.normalize import truncate_to_day
-from gridposition.storage.scratch import checkpoint
+from gridposition.storage.scratch import checkpoint, scratch_folder
+from gridposition.storage.tables import Table
 
 # What identifies a request; each feed numbers its own.
 REQUEST = ["feed", "request_id"]
@@ -36,7 +37,7 @@ _PRICE_RECORD = {
     "Valor": ("variant", "value"),
 }
 
-_REQUESTS_NAMED_IN_ERROR = 50
+_EXAMPLES_IN_MESSAGE = 5
 
 
 class IncompleteFetchError(RuntimeError):
@@ -47,6 +48,10 @@ class IncompleteFetchError(RuntimeError):
         self.requests = requests
 
 
+class UnfetchedDaysError(RuntimeError):
+    """For some days of a date range, a feed was never asked."""
+
+
 def reply_order() -> Column:
     """Sorts a request's replies from first to last."""
     return F.struct("fetched_at", "response_id")
@@ -79,6 +84,16 @@ def request_outcomes(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def current_replies(verdicts: DataFrame) -> DataFrame:
+    """The ``response_id`` of each request's latest usable reply, among those of one feed."""
+    return (
+        verdicts.where(F.col("fault").isNull())
+        .groupBy("request_id")
+        .agg(F.max(reply_order())["response_id"].alias("response_id"))
+        .select("response_id")
+    )
+
+
 def overlapping(windows: DataFrame, period: DateRange | None) -> DataFrame:
     """The requests or replies whose window touches ``period``; all of them if there is none."""
     if period is None:
@@ -91,28 +106,55 @@ def failed_requests(verdicts: DataFrame, period: DateRange | None = None) -> Dat
     return overlapping(request_outcomes(verdicts), period).where("failed").drop("failed")
 
 
-def incomplete_days(verdicts: DataFrame, period: DateRange) -> DataFrame:
-    """Each ``trade_date`` of ``period`` that a failed request should have covered."""
+def _days_within(period: DateRange) -> Column:
     first = F.greatest("window_start", F.lit(period.start))
     last = F.least("window_end", F.lit(period.end))
-    days = F.explode(F.sequence(first, last)).alias("trade_date")
-    return failed_requests(verdicts, period).select(days).distinct()
+    return F.explode(F.sequence(first, last)).alias("trade_date")
+
+
+def incomplete_days(verdicts: DataFrame, period: DateRange) -> DataFrame:
+    """Each ``trade_date`` of ``period`` that a failed request should have covered."""
+    return failed_requests(verdicts, period).select(_days_within(period)).distinct()
+
+
+def describe_request(request: Row) -> str:
+    return f"{request.feed} {request.request_id} ({request.window_start} to {request.window_end})"
 
 
-def require_complete(verdicts: DataFrame, period: DateRange) -> None:
+def require_complete(verdicts: DataFrame, period: DateRange, output: str | None = None) -> None:
     """The gate before a report: no day of ``period`` may rest on a partial fetch.
 
     Raises:
-        IncompleteFetchError: A request that covers such a day has no usable reply.
+        IncompleteFetchError: Requests that cover such a day have no usable reply. All of them are
+            in the table ``failed_requests`` below ``output``, by default a new scratch folder.
     """
-    failed = failed_requests(verdicts, period)
-    named = failed.orderBy(REQUEST).take(_REQUESTS_NAMED_IN_ERROR)
-    if named:
-        listing = ", ".join(
-            f"{row.feed} {row.request_id} ({row.window_start} to {row.window_end})" for row in named
+    spark, failed = verdicts.sparkSession, failed_requests(verdicts, period)
+    table = Table(spark, f"{output or scratch_folder(spark, 'gate')}/failed_requests")
+    examples = failed.orderBy(REQUEST).take(_EXAMPLES_IN_MESSAGE)
+    if examples or table.exists():
+        failed = table.replace(failed)
+    if examples:
+        count, listing = failed.count(), ", ".join(map(describe_request, examples))
+        more = ", ..." if count > len(examples) else ""
+        raise IncompleteFetchError(
+            f"{count} request(s) for {period} have no usable reply: {listing}{more};"
+            f" all are in the table {table.path}",
+            failed,
         )
-        message = f"{failed.count()} request(s) for {period} have no usable reply: {listing}"
-        raise IncompleteFetchError(message, failed)
+
+
+def require_requested(verdicts: DataFrame, period: DateRange) -> None:
+    """A day that nobody asked for has no failed request, but is not complete either.
+
+    Raises:
+        UnfetchedDaysError: No request of one of the two feeds covers some day of ``period``.
+    """
+    windows = request_outcomes(verdicts).select("feed", "window_start", "window_end").distinct()
+    covered = overlapping(windows, period).select("feed", _days_within(period)).distinct()
+    wanted = {(feed, day.start) for feed in (COMMITMENTS, PRICES) for day in period.split(1)}
+    if gaps := sorted(wanted - set(covered.collect())):
+        listing = ", ".join(f"{feed} {day}" for feed, day in gaps)
+        raise UnfetchedDaysError(f"no request covers {listing}")
 
 
 def _records(record_type: str) -> Column:
@@ -199,9 +241,10 @@ class FetchLog:
 
     def current(self, period: DateRange | None = None) -> DataFrame:
         """Each request's latest usable reply, if its window touches ``period``."""
-        latest = (
-            self.verdicts.where(F.col("fault").isNull())
-            .groupBy("request_id")
-            .agg(F.max(reply_order())["response_id"].alias("response_id"))
-        )
+        latest = current_replies(self.verdicts)
         return overlapping(self._spread, period).join(latest, "response_id", "semi")
+
+    def without_superseded(self) -> DataFrame:
+        """The log's failures and its current replies: what the service would still send."""
+        wanted = current_replies(self.verdicts).union(self.unusable().select("response_id"))
+        return self._replies.join(wanted, "response_id", "semi")

@@ -1,27 +1,57 @@
 """Workbooks as files in a shared folder."""
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridposition.functions.quantities import or_zero
 from gridposition.functions.times import time_literal
 from gridposition.operators.groups import join_group, spread
-from gridposition.sources.workbooks import arrival_order, current_versions, open_workbooks
+from gridposition.sources.workbooks import (
+    HIDDEN_NAME,
+    arrival_order,
+    current_versions,
+    open_workbooks,
+)
 from gridposition.storage.folders import Folder
 from gridposition.storage.scratch import checkpoint
 from gridposition.storage.tables import Table
-from gridposition.storage.task_files import write_blocks
+from gridposition.storage.task_files import files_below, write_blocks
 
 
 def scan_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.xlsx`` files anywhere below ``folder``, in the shape of received workbooks.
 
     The name is the path within the folder. The time is the modification time in UTC, so a file
-    that is saved again becomes a new version with a new id. Spark does not list empty files.
+    that is saved again becomes a new version with a new id. Empty files and those with a hidden
+    name come without content, so that jobs list them as unreadable.
     """
+    return _read_files(spark, folder).union(_passed_over(spark, folder))
+
+
+def _passed_over(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's scan does not even list."""
+    root = Folder(spark, folder).qualified()
+    schema = pa.schema({"file_name": pa.string(), "received_at": pa.timestamp("us")})
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = [
+            {"file_name": name, "received_at": entry.mtime.replace(tzinfo=None)}
+            for name, entry in files_below(root)
+            if name.endswith(".xlsx") and (entry.size == 0 or re.search(HIDDEN_NAME, name))
+        ]
+        yield pa.RecordBatch.from_pylist(files, schema)
+
+    listed = spark.range(1, numPartitions=1).mapInArrow(list_files, from_arrow_schema(schema, True))
+    workbook_id = F.xxhash64(F.lit(root), *listed.columns)
+    return listed.select(workbook_id, "*", F.lit(None).cast("binary"))
+
+
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     prefix = Folder(spark, folder).qualified().rstrip("/") + "/"
     files = spark.read.load(
         folder, format="binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True
@@ -81,7 +111,7 @@ class WorkbookArchive:
 
     def _measured(self) -> DataFrame:
         """The register with what the files hold; a file that the scan passes over is empty."""
-        scanned = scan_binary_files(self.spark, self.folder).select(
+        scanned = _read_files(self.spark, self.folder).select(
             F.substring_index("file_name", ".", 1).try_cast("bigint").alias("workbook_id"),
             F.length("content").cast("bigint").alias("size_bytes"),
             F.sha2("content", 256).alias("sha256"),

@@ -5,8 +5,8 @@ versions. A workbook cannot be split, so parallelism comes from the number of fi
 format's limit of about a million rows per sheet bounds the memory that one of them takes.
 """
 
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Collection, Iterator
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,8 @@ from gridposition.storage.scratch import stage
 HEADER_ROW = 6
 HEADERS = ("CODIGO", "UNIDAD", "FECHA", "CAPACIDAD (Kwh)")
 _OPTIONAL_HEADER = "UNIDAD"
+# A path that Spark's file scans pass over, because some part of it starts with "." or "_".
+HIDDEN_NAME = r"(?:\A|/)(?:\.|_[^/=]*(?:/|$))"
 
 _RAW_ROW = pa.struct(
     [
@@ -70,7 +72,7 @@ def _raw_row(number: int, plant: Cell, unit: Cell, time: Cell, kwh: Cell) -> tup
     )
 
 
-def _read_sheet(content: bytes | None) -> dict:
+def _read_sheet(content: bytes | None, plants: Collection[str] | None) -> dict:
     if not content:
         return {"fault": "empty_file"}
     try:
@@ -79,7 +81,11 @@ def _read_sheet(content: bytes | None) -> dict:
         columns = _header_columns(rows)
         if columns is None:
             return {"fault": "missing_headers"}
-        raw = [_raw_row(number, *map(cells.get, columns)) for number, cells in rows]
+        raw = [
+            _raw_row(number, *map(cells.get, columns))
+            for number, cells in rows
+            if plants is None or cells.get(columns[0]) in plants
+        ]
     except MemoryError:
         raise
     except Exception:
@@ -88,22 +94,26 @@ def _read_sheet(content: bytes | None) -> dict:
     return {"uses_1904": sheet.uses_1904, "rows": raw}
 
 
-def _read_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_sheets(
+    batches: Iterator[pa.RecordBatch], plants: Collection[str] | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         others = batch.drop_columns("content")
         for index, content in enumerate(batch["content"]):
-            sheet = pa.array([_read_sheet(content.as_py())], _SHEET)
+            sheet = pa.array([_read_sheet(content.as_py(), plants)], _SHEET)
             yield others.slice(index, 1).append_column("sheet", sheet)
 
 
-def open_workbooks(workbooks: DataFrame) -> DataFrame:
+def open_workbooks(workbooks: DataFrame, plants: Collection[str] | None = None) -> DataFrame:
     """Replace ``content`` by the sheet's raw ``rows``, its date system, and a ``fault``.
 
-    The fault is empty_file, not_xlsx or missing_headers, and null for a readable workbook.
+    The fault is empty_file, not_xlsx or missing_headers, and null for a readable workbook. Given
+    ``plants``, the rows of all others never leave the task that unzips them.
     """
     others = workbooks.drop("content")
     schema = others.withColumn("sheet", F.lit(None).cast(from_arrow_type(_SHEET))).schema
-    return workbooks.mapInArrow(_read_sheets, schema).select(*others.columns, "sheet.*")
+    read = partial(_read_sheets, plants=None if plants is None else frozenset(plants))
+    return workbooks.mapInArrow(read, schema).select(*others.columns, "sheet.*")
 
 
 def sheet_readings(opened: DataFrame) -> DataFrame:
@@ -142,18 +152,36 @@ def current_versions(files: DataFrame) -> DataFrame:
 
 
 class Workbooks:
-    """Received workbooks, each of which is decoded once however many views are used."""
+    """Received workbooks, each of which is decoded once however many views are used.
 
-    def __init__(self, workbooks: DataFrame) -> None:
-        self._workbooks = workbooks.select("workbook_id", "file_name", "received_at", "content")
+    Args:
+        workbooks: The files, or what ``open_workbooks`` has already made of them.
+        plants: If given, readings of other plants may be left out.
+    """
+
+    def __init__(self, workbooks: DataFrame, plants: Collection[str] | None = None) -> None:
+        self._workbooks = workbooks
+        self._plants = plants
 
     @cached_property
     def _opened(self) -> DataFrame:
-        return stage(open_workbooks(spread(self._workbooks, "workbook_id")), "sheets")
+        if "content" not in self._workbooks.columns:
+            return self._workbooks
+        files = self._workbooks.select("workbook_id", "file_name", "received_at", "content")
+        return stage(open_workbooks(spread(files, "workbook_id"), self._plants), "sheets")
+
+    def of_plants(self, plants: Collection[str] | None) -> "Workbooks":
+        """The same workbooks, for a caller that needs only the readings of ``plants``."""
+        return Workbooks(self._workbooks, plants)
 
     def files(self) -> DataFrame:
-        """Every workbook without its content, but with its ``fault``."""
-        return self._opened.select("workbook_id", "file_name", "received_at", "fault")
+        """Every workbook without its content, but with its ``fault``.
+
+        A file that a folder scan did not read because of its name has the fault hidden_name.
+        """
+        unread = (F.col("fault") == "empty_file") & F.col("file_name").rlike(HIDDEN_NAME)
+        fault = F.when(unread, "hidden_name").otherwise(F.col("fault"))
+        return self._opened.select("workbook_id", "file_name", "received_at", fault.alias("fault"))
 
     def readable(self) -> DataFrame:
         """The files that are XLSX and have the headers in their place."""

@@ -35,6 +35,14 @@ def names_in(folder: str) -> list[str]:
     return [entry.base_name for entry in entries]
 
 
+def files_below(folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+    """Every file anywhere below a folder, hidden or not, with its path within the folder."""
+    system, location = _locate(folder)
+    for entry in system.get_file_info(fs.FileSelector(location, recursive=True)):
+        if entry.is_file:
+            yield posixpath.relpath(entry.path, location), entry
+
+
 def read_blocks(path: str) -> Iterator[bytes]:
     """The file's bytes, a block at a time."""
     system, location = _locate(path)

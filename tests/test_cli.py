@@ -9,7 +9,15 @@ from gridposition.plans.catalog import all_queries, purpose
 from gridposition.sources.market_service import HttpMarket
 from gridposition.sources.workbook_links import download_workbooks
 from gridposition.storage.tables import Table
-from tests.support.builders import commitment_record, envelope, reply, write_landing, xlsx
+from tests.support.builders import (
+    commitment_record,
+    envelope,
+    july,
+    price_record,
+    reply,
+    write_landing,
+    xlsx,
+)
 from tests.support.compare import assert_matches_sql
 
 
@@ -89,7 +97,69 @@ def test_an_incomplete_fetch_ends_the_report_and_the_check_with_a_message(run, t
         run("report", "--data", data, "--output", tmp_path / "out", "--drop-folder", tmp_path)
     with pytest.raises(SystemExit, match="no usable reply: prices 5"):
         run("check", "--data", data)
-    assert run("check", "--data", data, "--start", "2024-07-11") == "complete\n"
+
+
+def test_every_failed_request_is_printed_and_stored(spark, run, tmp_path, capsys):
+    data = write_landing(tmp_path, price_responses=[reply(n, n, None, 504) for n in range(60)])
+    with pytest.raises(SystemExit, match="60 request") as failure:
+        run("check", "--data", data, "--output", tmp_path)
+    table = Table(spark, str(failure.value).rpartition("all are in the table ")[2])
+    assert {row.request_id for row in table.read().collect()} == set(range(60))
+    printed = capsys.readouterr().err
+    assert all(f"no usable reply: prices {n} (" in printed for n in range(60))
+
+
+def test_a_day_that_was_never_requested_is_not_complete(run, tmp_path):
+    logs = {"commitment_responses": (9, 10), "price_responses": (9, 11)}
+    data = write_landing(tmp_path, **{log: [reply(1, 1, "{}", window=w)] for log, w in logs.items()})
+    assert run("check", "--data", data, "--end", "2024-07-10") == "complete\n"
+    with pytest.raises(SystemExit, match="no request covers commitments 2024-07-11$"):
+        run("check", "--data", data, "--end", "2024-07-11")
+
+
+@pytest.fixture
+def respelled(tmp_path):
+    """Deliveries in three spellings of time, with one bad time and a day without commitments."""
+    sheet = xlsx([("GVIO", None, "13/07/2024 00:00:00", 5), ("GVIO", None, 45482.5, 1e6)])
+    records = [commitment_record("GVIO", at, 3e6) for at in ("07/09/2024 05:00:00", "ayer", "")]
+    return write_landing(
+        tmp_path / "landing",
+        capacity_workbooks=[(1, "a.xlsx", july(1, 0), sheet)],
+        commitment_responses=[reply(1, 1, envelope(*records))],
+        price_responses=[reply(1, 1, envelope(price_record("9 Jul 2024", 250)))],
+    )
+
+
+SPELLINGS = [
+    *("--capacity-times", "infer"),
+    *("--commitments-times", "month_first"),
+    *("--prices-times", "d MMM yyyy"),
+]
+PURCHASE = "GVIO,2024-07-09,1000000.0,3000000.0,-2000000.0,250.0,-500.0,Compra"
+
+
+@pytest.mark.parametrize(
+    ("flags", "lines"),
+    [
+        (["--unknown-label", ""], [PURCHASE, "GVIO,2024-07-13,5.0,,,,,"]),
+        (["--drop-nulls"], [PURCHASE]),
+    ],
+)
+def test_a_report_is_delivered_from_other_time_spellings(run, respelled, tmp_path, flags, lines):
+    delivery = ["--output", tmp_path, "--drop-folder", tmp_path, "--file-name", "sent.csv"]
+    run("report", "--data", respelled, *delivery, *SPELLINGS, *flags)
+    assert (tmp_path / "sent.csv").read_text("utf-8").splitlines()[1:] == lines
+
+
+def test_a_bad_time_stops_a_strict_job_before_it_delivers(spark, run, respelled, tmp_path):
+    backfill = ["backfill", "--data", respelled, "--fleet", tmp_path, *SPELLINGS]
+    report = ["report", "--data", respelled, "--output", tmp_path, "--drop-folder", tmp_path]
+    for command in ([*report, *SPELLINGS], backfill):
+        with pytest.raises(SystemExit, match="unreadable time: ayer"):
+            run(*command, "--strict-times")
+    assert not (tmp_path / "report").exists()
+    run(*backfill)
+    assert Table(spark, f"{tmp_path}/report").read().where("amount_mmcop = -500").count() == 1
 
 
 def test_an_outlook_needs_trained_models(run, odd_dir, tmp_path):

@@ -4,6 +4,7 @@ import email
 import json
 import os
 from dataclasses import dataclass
+from datetime import date, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -18,16 +19,19 @@ from gridposition.jobs.daily_report import (
 )
 from gridposition.jobs.fetch import ReplyStore
 from gridposition.jobs.ingest import Deliveries
+from gridposition.jobs.land_workbooks import WorkbookStore
 from gridposition.jobs.publish import publish_reports
 from gridposition.market import DateRange
 from gridposition.operators.portfolios import traders_of
 from gridposition.operators.report import trade_report
+from gridposition.plans import reports
 from gridposition.sinks.hosts import FolderHost, HttpFileHost, Login
 from gridposition.sinks.report_csv import HEADER
 from gridposition.sources import schemas
 from gridposition.sources.market_service import HttpMarket
 from gridposition.sources.replies import IncompleteFetchError
 from gridposition.sources.workbook_folder import scan_binary_files
+from gridposition.sources.workbook_links import download_workbooks
 from gridposition.storage.tables import Table
 from tests.support.builders import (
     commitment_record,
@@ -38,6 +42,7 @@ from tests.support.builders import (
     prices,
     readings,
     reply,
+    write_landing,
     xlsx,
 )
 from tests.support.compare import assert_same_rows, rows_of
@@ -118,11 +123,41 @@ def test_the_job_delivers_its_csv_and_a_rerun_replaces_it(spark, tmp_path):
     assert stored(spark, tmp_path, "report", "plant") == []
 
 
-def test_a_failed_request_stops_the_job_before_it_writes(spark, tmp_path):
+def test_a_failed_request_stops_the_job_before_it_writes_a_report(spark, tmp_path):
     inputs = deliveries(spark, reply(2, 2, None, status=504, window=(20, 21)))
     with pytest.raises(IncompleteFetchError):
         run_report_job(inputs, str(tmp_path), FolderHost(str(tmp_path)))
-    assert not list(tmp_path.iterdir())
+    assert [path.name for path in tmp_path.iterdir()] == ["failed_requests"]
+    assert stored(spark, tmp_path, "failed_requests", "request_id") == [(2,)]
+    run_report_job(deliveries(spark), str(tmp_path), FolderHost(str(tmp_path)))
+    assert stored(spark, tmp_path, "failed_requests", "request_id") == []
+
+
+def test_the_rehearsed_live_job_fails_on_a_partial_fetch(spark, tmp_path):
+    data_dir = write_landing(tmp_path, commitment_responses=[reply(1, 7, None, status=504)])
+    with pytest.raises(IncompleteFetchError, match="commitments 7"):
+        reports.run_live_report_job(spark, data_dir)
+
+
+def test_cleaning_accounts_for_all_that_it_removes(spark, tmp_path):
+    more = envelope(
+        commitment_record("GVIO", "2024-07-09", None),
+        commitment_record(None, "2024-07-09", 3),
+        commitment_record("SOLO", "2024-07-30", 4),
+    )
+    inputs = deliveries(spark, reply(2, 2, more), reply(3, 3, None, status=504))
+    options = {"period": None, "plants": None, "drop_nulls": True, "unknown_label": "?"}
+    run_report_job(inputs, str(tmp_path), FolderHost(str(tmp_path / "host")), **options)
+    assert (tmp_path / "host" / REPORT_FILE_NAME).read_text("utf-8").splitlines()[1:] == [
+        "GVIO,2024-07-08,5.0,1.0,4.0,,,?",
+        EXPECTED_CSV.splitlines()[2],
+    ]
+    assert_same_rows(
+        stored(spark, tmp_path, "removed_rows", "response_id", "record_no", "reason"),
+        [(1, 3, "no_time"), (2, 1, "no_kwh"), (2, 2, "no_plant")],
+    )
+    assert stored(spark, tmp_path, "removed_days", "plant", "reason") == [("SOLO", "no_capacity")]
+    assert stored(spark, tmp_path, "failed_requests", "request_id") == [(3,)]
 
 
 def test_partly_fetched_days_can_be_held_back_until_they_are_complete(spark, tmp_path):
@@ -170,6 +205,43 @@ def test_the_live_job_lands_its_inputs_once(spark, tmp_path):
     assert stored(spark, tmp_path, "raw_workbooks", "content") == [(WORKBOOK,)]
 
 
+def test_a_default_rerun_gets_a_late_price_and_decodes_only_changed_links(spark, tmp_path):
+    day = date.today() - timedelta(2)
+    links = spark.createDataFrame([("a.xlsx", "https://store.invalid/a")], ["file_name", "url"])
+
+    def run(kwh, *price_records):
+        content, price_body = xlsx([("GVIO", None, f"{day}", kwh)]), envelope(*price_records)
+        report = run_live_report_job(
+            spark,
+            HttpMarket("https://market.invalid", get=lambda url: (200, price_body)),
+            download_workbooks(links, download=lambda url: (200, content)),
+            str(tmp_path),
+            FolderHost(str(tmp_path / "host")),
+            DateRange(day, day),
+        ).report
+        tables = ("raw_workbooks", "decoded_workbooks")
+        sizes = [len(stored(spark, tmp_path, table, "workbook_id")) for table in tables]
+        return rows_of(report.select("capacity_kwh", "price")), sizes
+
+    published = price_record(f"{day}", 250)
+    assert run(5) == ([(5, None)], [1, 1])
+    assert run(5, published) == ([(5, 250)], [1, 1])
+    assert run(6, published) == ([(6, 250)], [2, 2])
+
+
+def test_a_file_that_returns_to_earlier_content_lands_again(spark, tmp_path):
+    other = xlsx([("GVIO", None, "2024-07-08", 6)])
+    contents = [WORKBOOK, other, WORKBOOK, WORKBOOK]
+    versions = [(n, "a.xlsx", july(1, n), content) for n, content in enumerate(contents)]
+    store = WorkbookStore(spark, str(tmp_path))
+    store.land(frame(spark, schemas.CAPACITY_WORKBOOKS, versions[:1]))
+    offered = frame(spark, schemas.CAPACITY_WORKBOOKS, versions)
+    with stopped_before_commit("decoded_workbooks"):
+        store.land(offered)
+    assert_same_rows(store.land(offered).select("workbook_id"), [(0,), (1,), (2,)])
+    assert store.raw.read().count() == 3
+
+
 def test_a_live_run_ignores_the_overlapping_windows_of_earlier_runs(spark, tmp_path):
     def get(url):
         return 200, PRICE_BODY if "96D56E" in url else COMMITMENT_BODY

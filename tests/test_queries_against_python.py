@@ -1,13 +1,13 @@
 """The queries that decode workbooks return what plain Python computes."""
 
 import hashlib
-import shutil
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import datetime, time
 
 import pyarrow.parquet as pq
 import pytest
 
-from gridposition.market import COMMITMENTS, PORTFOLIO, PRICES, REPORT_PERIOD
+from gridposition.market import CAPACITY, COMMITMENTS, PORTFOLIO, PRICES, REPORT_PERIOD
 from gridposition.plans import ingestion, quality, reports, streams
 from tests.support import plain
 from tests.support.compare import assert_same_rows
@@ -119,19 +119,48 @@ def portfolio_report(data_dir):
     )
 
 
-def test_run_report_job(spark, data_dir):
+@pytest.mark.parametrize("query", [reports.run_report_job, reports.run_live_report_job])
+def test_the_whole_job_on_landed_and_on_fetched_replies(spark, data_dir, query):
     expected = portfolio_report(data_dir)
     assert expected
-    assert_same_rows(reports.run_report_job(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), expected)
 
 
-def test_the_live_job_reports_on_the_replies_at_which_its_fetch_stops(spark, odd_dir, tmp_path):
-    fetched = plain.sql_rows("scan_dataset_range", odd_dir)
-    shutil.copytree(odd_dir, tmp_path, dirs_exist_ok=True)
+def test_deliver_cleaned_report(spark, data_dir):
+    sheets = sheet_rows(plain.current_workbooks(data_dir))
+    capacity, commitments = (
+        plain.daily_sums(row for row in rows if row[-1] is not None)
+        for rows in (sheets, plain.sql_rows("ingest_commitments", data_dir))
+    )
+    spot = [quote for quote in plain.delivered(data_dir)[2] if None not in quote]
+    in_both = {key: kwh for key, kwh in capacity.items() if key in commitments}
+    expected = [
+        (*row, None if row[-1] is None else label)
+        for *row, label in plain.report(in_both, commitments, spot)
+    ]
+    assert_same_rows(reports.deliver_cleaned_report(spark, data_dir), expected)
+
+
+def test_trace_report_sources(spark, data_dir):
+    sheets = sheet_rows(plain.current_workbooks(data_dir))
+    reported, behind = plain.daily_sums(sheets), defaultdict(list)
+    records = plain.sql_rows("ingest_commitments", data_dir)
+    for feed, rows in [(CAPACITY, sheets), (COMMITMENTS, records)]:
+        for source, number, plant, _, ts, kwh in rows:
+            if ts and (plant, ts.date()) in reported:
+                behind[plant, ts.date(), feed, source].append((number, kwh or 0.0))
+    for source, number, ts, *series, _ in plain.sql_rows("ingest_prices", data_dir):
+        for plant, day in reported:
+            if series == ["PPBOGReal", "TXR"] and ts == datetime.combine(day, time()):
+                behind[plant, day, PRICES, source].append((number, None))
+
+    arrivals = {(CAPACITY, b["workbook_id"]): b["received_at"] for b in plain.workbooks(data_dir)}
     for feed, table in [(COMMITMENTS, "commitment_responses"), (PRICES, "price_responses")]:
-        last_replies = [response_id for name, _, _, response_id, *_ in fetched if name == feed]
-        log = pq.read_table(
-            f"{odd_dir}/{table}.parquet", filters=[("response_id", "in", last_replies)]
-        )
-        pq.write_table(log, tmp_path / f"{table}.parquet")
-    assert_same_rows(reports.run_live_report_job(spark, odd_dir), portfolio_report(str(tmp_path)))
+        log = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+        arrivals |= {(feed, row["response_id"]): row["fetched_at"] for row in log}
+    expected = []
+    for key, rows in behind.items():
+        numbers, values = zip(*rows)
+        kwh = None if key[2] == PRICES else sum(values)
+        expected.append((*key, arrivals[key[2:]], len(rows), min(numbers), max(numbers), kwh))
+    assert_same_rows(reports.trace_report_sources(spark, data_dir), expected)

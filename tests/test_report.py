@@ -6,11 +6,15 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from gridposition.market import DateRange, PriceSeries
-from gridposition.operators.normalize import drop_spacer_column, harmonize_columns, parse_timestamps
+from gridposition.operators.normalize import (
+    UnreadableTimeError,
+    drop_spacer_column,
+    harmonize_columns,
+    parse_timestamps,
+)
 from gridposition.operators.report import order_report, preview_report, trade_report
 from gridposition.sinks.report_csv import HEADER, joined_parts, read_csv_lines, write_report_csv
 from gridposition.sources import schemas
@@ -106,7 +110,8 @@ def test_plants_and_price_series_are_parameters(feeds):
 
 
 def test_cleaning_drops_incomplete_days_and_leaves_unknown_amounts_unlabelled(feeds):
-    report = trade_report(*feeds, plants=["GVIO", "QUI1", "ZPA2"], drop_nulls=True)
+    plants = ["GVIO", "QUI1", "ZPA2"]
+    report = trade_report(*feeds, plants=plants, drop_nulls=True, unknown_label=None)
     assert_same_rows(
         report.select("plant", "trade_date", "operation"),
         [("ZPA2", july(9), "Vender"), ("ZPA2", july(10), None)],
@@ -170,7 +175,7 @@ def test_times_can_have_another_pattern_or_be_typed_already(spark):
 def test_strict_parsing_fails_on_bad_text_but_not_on_blanks(spark):
     texts = spark.createDataFrame([("",), (None,), ("2024-07-09",)], "time_text string")
     assert parse_timestamps(texts, strict=True).count() == 3
-    with pytest.raises(SparkRuntimeException, match="unreadable time: 2024-07-09"):
+    with pytest.raises(UnreadableTimeError, match="unreadable time: 2024-07-09"):
         parse_timestamps(texts, "MM/dd/yyyy", strict=True).count()
 
 

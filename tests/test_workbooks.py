@@ -94,6 +94,27 @@ def test_a_folder_scan_takes_only_workbooks_and_keeps_their_names(spark, tmp_pat
     assert scanned.select("workbook_id").distinct().count() == len(names)
 
 
+def test_files_that_a_scan_passes_over_are_listed_with_the_reason(spark, tmp_path):
+    hidden = ["_b.xlsx", ".c.xlsx", "_old/d.xlsx"]
+    (tmp_path / "_old").mkdir()
+    for name in ["a_1.xlsx", "_notes.txt", *hidden]:
+        (tmp_path / name).write_bytes(xlsx([ROW]))
+    (tmp_path / "empty.xlsx").touch()
+    assert_same_rows(
+        Workbooks(scan_binary_files(spark, str(tmp_path))).files().select("file_name", "fault"),
+        [("a_1.xlsx", None), ("empty.xlsx", "empty_file"), *((n, "hidden_name") for n in hidden)],
+    )
+
+
+def test_only_the_wanted_plants_leave_the_decoder(spark):
+    other = ("OTHER", *ROW[1:])
+    books = Workbooks(received(spark, xlsx([ROW, other]), xlsx([other]), b"<html>", name="a.xlsx"))
+    narrowed = books.of_plants([ROW[0]])
+    assert rows_of(narrowed.all_readings().select("plant")) == [ROW[:1]]
+    assert narrowed.current_readings().isEmpty()
+    assert_same_rows(narrowed.files(), books.files())
+
+
 def test_archiving_again_registers_only_new_workbooks(spark, tmp_path):
     archive = WorkbookArchive(spark, str(tmp_path))
     archive.add(received(spark, xlsx([ROW]), name="a.xlsx"))
