@@ -170,7 +170,7 @@ def _staged_feeds(
     }
     feeds = {name: rows.withColumn("feed", F.lit(name)) for name, rows in decoded.items()}
     staged = stage(_side_by_side(list(feeds.values())), "portfolio-rows")
-    return [staged.where(F.col("feed") == name).select(rows.columns) for name, rows in feeds.items()]
+    return [staged.where(F.col("feed") == name).select(feeds[name].columns) for name in feeds]
 
 
 def _hold_back(report: DataFrame, days: DataFrame) -> DataFrame:

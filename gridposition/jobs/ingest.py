@@ -41,7 +41,7 @@ class Deliveries:
         return cls(*replies, landing.workbooks, landing.times)
 
     def needed_for(self, period: DateRange | None, plants: Collection[str] | None) -> "Deliveries":
-        """Only as much of the fetch logs as ``period`` needs, and of the sheets as ``plants`` do."""
+        """Only as much of the fetch logs and the sheets as ``period`` and ``plants`` need."""
         narrowed = copy.copy(self)
         if period is not None:
             narrowed.commitment_log = self.commitment_log.around(period)

@@ -70,7 +70,8 @@ def one_sided_days(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("capacity_kwh"), "no_capacity").when(
         F.isnull("commitment_kwh"), "no_commitments"
     )
-    return daily_balances(capacity, commitments).withColumn("reason", reason).dropna(subset="reason")
+    balances = daily_balances(capacity, commitments)
+    return balances.withColumn("reason", reason).dropna(subset="reason")
 
 
 def net_energy(balances: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def reread_times(feed: DataFrame, time_format: str) -> DataFrame:
     text = F.col("time_text")
     if time_format == INFER:
         feed, chosen = with_inferred_format(feed), F.col("time_format")
-        ts = F.coalesce(*(F.when(chosen == name, read(text)) for name, read in NAMED_FORMATS.items()))
+        readings = (F.when(chosen == name, parse(text)) for name, parse in NAMED_FORMATS.items())
+        ts = F.coalesce(*readings)
     else:
         ts = parse_time_as(text, time_format)
     return with_time(feed, F.when(text.isNull(), F.col("ts")).otherwise(ts))

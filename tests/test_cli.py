@@ -110,8 +110,11 @@ def test_every_failed_request_is_printed_and_stored(spark, run, tmp_path, capsys
 
 
 def test_a_day_that_was_never_requested_is_not_complete(run, tmp_path):
-    logs = {"commitment_responses": (9, 10), "price_responses": (9, 11)}
-    data = write_landing(tmp_path, **{log: [reply(1, 1, "{}", window=w)] for log, w in logs.items()})
+    data = write_landing(
+        tmp_path,
+        commitment_responses=[reply(1, 1, "{}", window=(9, 10))],
+        price_responses=[reply(1, 1, "{}", window=(9, 11))],
+    )
     assert run("check", "--data", data, "--end", "2024-07-10") == "complete\n"
     with pytest.raises(SystemExit, match="no request covers commitments 2024-07-11$"):
         run("check", "--data", data, "--end", "2024-07-11")

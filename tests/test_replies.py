@@ -74,7 +74,8 @@ def test_escapes_are_decoded_in_names_and_codes(spark):
 
 
 def test_a_body_with_a_forged_ending_is_a_failure_everywhere(spark):
-    log = frame(spark, COMMITMENT_RESPONSES, [reply(1, 1, body_of('{"Valor": 1}') + ",null]<html>")])
+    forged = body_of('{"Valor": 1}') + ",null]<html>"
+    log = frame(spark, COMMITMENT_RESPONSES, [reply(1, 1, forged)])
     assert rows_of(fetch_status(log, log).select("complete").distinct()) == [(False,)]
     assert rows_of(record_field_drift(log, log)) == []
 

@@ -247,7 +247,11 @@ def fortnight(tmp_path):
 def test_price_sensitivity_needs_a_fortnight(spark, fortnight):
     assert_same_rows(
         trading.plant_price_sensitivity(spark, fortnight),
-        [("UP", 14, 7.5e6, 5e5, 1.0), ("DOWN", 14, -7.5e6, -5e5, -1.0), ("FLAT", 14, 1e6, 0.0, None)],
+        [
+            ("UP", 14, 7.5e6, 5e5, 1.0),
+            ("DOWN", 14, -7.5e6, -5e5, -1.0),
+            ("FLAT", 14, 1e6, 0.0, None),
+        ],
     )
 
 
