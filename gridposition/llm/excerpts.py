@@ -10,8 +10,8 @@ from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 
 from gridposition.llm.batches import Texts, offsets_of, positions_in
 from gridposition.llm.hashing import DEFAULT_BASE
@@ -21,6 +21,7 @@ ANCHOR_BYTES = 16
 _RANK_AT_ONCE = 1 << 16
 _SECOND_FACTOR = 0xD6E8FEB86659FD93
 _PLACE_FIELDS = 5
+_TEXT_COMPRESSION_LEVEL = 6
 
 
 def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
@@ -102,40 +103,45 @@ class Excerpts(NamedTuple):
             positions=positions_in(self.positions, counts),
         )
 
-    def to_blocks(self, groups: int) -> Iterator[tuple[int, bytes, bytes]]:
-        """For each ``bucket % groups``: that number, and the compressed places and bytes."""
-        packer = zstandard.ZstdCompressor()
-        ordered = self.where(np.argsort(self.buckets % groups, kind="stable"))
-        rest, group = np.divmod(ordered.buckets, groups)
-        firsts = np.flatnonzero(np.diff(group, prepend=-1))
-        steps = np.diff(ordered.ranks, prepend=0)
-        steps[firsts] = ordered.ranks[firsts]
-        places = np.stack([ordered.lengths, steps, ordered.variants, ordered.positions, rest], 1)
-        # Transposed, the numbers' high bytes are long runs of zeros.
-        planes = places.astype("<i8").view(np.uint8).T
-        text, offsets = ordered._end_to_end()
-        for first, end in pairwise([*firsts.tolist(), len(group)]):
-            packed_text = packer.compress(text[offsets[first] : offsets[end]])
-            yield int(group[first]), packer.compress(planes[:, first:end].tobytes()), packed_text
-
-    def _end_to_end(self) -> Texts:
-        views = pa.LargeListViewArray.from_arrays(self.starts, self.lengths, self.data)
-        return Texts(views.flatten().to_numpy(), offsets_of(self.lengths))
 
-    @classmethod
-    def from_blocks(cls, group: int, groups: int, blocks: Sequence[tuple[bytes, bytes]]) -> Self:
-        """The excerpts in the places and bytes that ``to_blocks(groups)`` gave for one group."""
-        unpack = zstandard.ZstdDecompressor().decompress
+class BlockCodec:
+    """Packs excerpts for a shuffle: a block is their compressed places and their compressed bytes."""
+
+    def __init__(self, dictionary: bytes) -> None:
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        self._pack_text = zstandard.ZstdCompressor(_TEXT_COMPRESSION_LEVEL, shared).compress
+        self._pack_places = zstandard.ZstdCompressor().compress
+        self._unpack_text = zstandard.ZstdDecompressor(shared).decompress
+        self._unpack_places = zstandard.ZstdDecompressor().decompress
+
+    def pack(self, excerpts: Excerpts, groups: int) -> Iterator[tuple[int, bytes, bytes]]:
+        """For each value of ``bucket % groups``: that value and the block of its excerpts."""
+        order = np.argsort(excerpts.buckets % groups, kind="stable")
+        firsts = np.flatnonzero(np.diff(excerpts.buckets[order] % groups, prepend=-1))
+        columns = np.arange(excerpts.lengths.max(initial=1))
+        rows = sliding_window_view(np.pad(excerpts.data, (0, len(columns))), len(columns))
+        for first, end in pairwise([*firsts.tolist(), len(order)]):
+            part = excerpts.where(order[first:end])
+            fields = [part.lengths, part.ranks, part.variants, part.positions, part.buckets // groups]
+            table = np.array(fields, "<i8").T.copy()
+            table[1:, 1] -= part.ranks[:-1]
+            # Transposed, the numbers' high bytes are long runs of zeros.
+            places = self._pack_places(table.view(np.uint8).T.tobytes())
+            text = self._pack_text(rows[part.starts][columns < part.lengths[:, None]])
+            yield int(part.buckets[0] % groups), places, text
+
+    def unpack(self, group: int, groups: int, blocks: Sequence[tuple[bytes, bytes]]) -> Excerpts:
+        """The excerpts in the blocks that ``pack`` made for one of ``groups``."""
         tables = []
         for places, _ in blocks:
-            planes = np.frombuffer(unpack(places), np.uint8).reshape(8 * _PLACE_FIELDS, -1)
-            table = planes.T.copy().view("<i8")
+            planes = np.frombuffer(self._unpack_places(places), np.uint8)
+            table = planes.reshape(8 * _PLACE_FIELDS, -1).T.copy().view("<i8")
             table[:, 1] = table[:, 1].cumsum()
             tables.append(table)
         lengths, ranks, variants, positions, rest = np.concatenate(tables).T.copy()
-        data = np.frombuffer(b"".join(unpack(text) for _, text in blocks), np.uint8)
+        data = np.frombuffer(b"".join(self._unpack_text(text) for _, text in blocks), np.uint8)
         starts = offsets_of(lengths)[:-1]
-        return cls(data, starts, lengths, ranks, variants, positions, rest * groups + group)
+        return Excerpts(data, starts, lengths, ranks, variants, positions, rest * groups + group)
 
 
 def _short_runs(edges: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:

@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridposition.llm.batches import Texts, add_columns, byte_strings, positions_in
-from gridposition.llm.excerpts import ANCHOR_BYTES, Excerpts, window_anchors
+from gridposition.llm.dictionaries import sample_documents, train_dictionary
+from gridposition.llm.excerpts import ANCHOR_BYTES, BlockCodec, Excerpts, window_anchors
 from gridposition.llm.id_ranges import order_key, shuffle_partitions
 from gridposition.llm.spans import SPANS_TYPE, merge_spans, outside
 from gridposition.llm.suffix_sort import Suffixes
+from gridposition.storage.scratch import stage
 
 WINDOW_BYTES = 50
 # Sorting a bucket takes about 100 bytes of memory for each of its windows.
@@ -38,7 +40,7 @@ BUCKET_WINDOWS = 1_500_000
 # their bucket in two or more shuffles.
 FAN_OUT = 16_384
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 6 << 20
 _BUCKETS_PER_TASK = 16
 _SAMPLE_ONE_IN = 100
 _LEAST_CROWD = 10_000
@@ -121,16 +123,17 @@ def _apply_cuts(rows: DataFrame) -> DataFrame:
     return applied.select("doc_id", "n_bytes", "removed", "kept", text)
 
 
-def _crowded_anchors(docs: DataFrame, window: int, crowd: float) -> np.ndarray:
+def _crowded_anchors(sample: DataFrame, window: int, crowd: float) -> np.ndarray:
     """The anchors of about ``crowd`` windows or more. A wrong guess cannot change the result."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            anchors = window_anchors(Texts.of(batch["text"]).data, window)
-            values, counts = np.unique(anchors, return_counts=True)
-            yield pa.record_batch({"anchor": values.astype(np.int64), "windows": counts})
+            data = Texts.of(batch["text"]).data
+            for first in range(0, len(data), _BATCH_BYTES):
+                anchors = window_anchors(data[first : first + _BATCH_BYTES], window)
+                values, counts = np.unique(anchors, return_counts=True)
+                yield pa.record_batch({"anchor": values.astype(np.int64), "windows": counts})
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_ONE_IN)) == 0).select("text")
     crowded = (
         sample.mapInArrow(count, "anchor long, windows long")
         .groupBy("anchor")
@@ -151,6 +154,7 @@ class _Layout:
     levels: int
     tasks: int
     crowded: Broadcast
+    dictionary: bytes
 
     @classmethod
     def of(cls, docs: DataFrame, window: int, bucket_windows: int, fan_out: int) -> "_Layout":
@@ -159,8 +163,10 @@ class _Layout:
         buckets = max(math.ceil(total / bucket_windows), shuffle_partitions(spark))
         levels = max(math.ceil(math.log(buckets, fan_out)), 1)
         tasks = max(buckets // _BUCKETS_PER_TASK, shuffle_partitions(spark))
-        crowded = spark.sparkContext.broadcast(_crowded_anchors(docs, window, total / buckets / 2))
-        return cls(window, math.ceil(buckets ** (1 / levels)), levels, tasks, crowded)
+        sample = stage(sample_documents(docs, _SAMPLE_ONE_IN).select("text"), "text-sample")
+        crowded = spark.sparkContext.broadcast(_crowded_anchors(sample, window, total / buckets / 2))
+        fan = math.ceil(buckets ** (1 / levels))
+        return cls(window, fan, levels, tasks, crowded, train_dictionary(sample, "text"))
 
     def groups(self, level: int) -> int:
         """Into how many groups the buckets are told apart in shuffle number ``level``."""
@@ -168,6 +174,7 @@ class _Layout:
 
     def deal(self, documents: Batches) -> Batches:
         """Turn documents into blocks for the first shuffle."""
+        codec = BlockCodec(self.dictionary)
         for texts, ranks, variants in _unpacked(documents):
             for excerpts in Excerpts.cut(texts, ranks, variants, self.window, 2 * _BATCH_BYTES):
                 suffixes = Suffixes(excerpts.data)
@@ -179,31 +186,34 @@ class _Layout:
                 del suffixes
                 for part in (fresh.where(~crowded), single._replace(buckets=spread)):
                     part = part._replace(buckets=part.buckets % self.groups(self.levels))
-                    yield from _block_batches(part.to_blocks(self.groups(1)))
+                    yield from _block_batches(codec.pack(part, self.groups(1)))
                 yield from _block_batches(self._settled(seen, seen_single))
 
     def relay(self, blocks: Batches, level: int) -> Batches:
         """Sort the blocks of shuffle number ``level`` into the finer groups of the next one."""
+        codec = BlockCodec(self.dictionary)
         for group, rows in _by_group(blocks):
-            for part in _up_to(rows, _BATCH_BYTES):
+            for part in _up_to(rows, _BATCH_BYTES // 2):
                 yield from _block_batches((group, *row) for row in part if row[1] is None)
                 if open_blocks := [row for row in part if row[1] is not None]:
-                    excerpts = Excerpts.from_blocks(group, self.groups(level), open_blocks)
+                    excerpts = codec.unpack(group, self.groups(level), open_blocks)
                     fresh, seen = _split_seen(excerpts, Suffixes(excerpts.data))
-                    yield from _block_batches(fresh.to_blocks(self.groups(level + 1)))
+                    yield from _block_batches(codec.pack(fresh, self.groups(level + 1)))
                     yield from _block_batches(self._settled(seen))
 
     def search(self, blocks: Batches) -> Batches:
         """The cuts of each bucket: first whole excerpts, then single windows of the others."""
+        codec = BlockCodec(self.dictionary)
         for group, rows in _by_group(blocks):
             rows = list(rows)
             yield from (_read_cuts(places) for places, text in rows if text is None)
             if open_blocks := [row for row in rows if row[1] is not None]:
-                excerpts = Excerpts.from_blocks(group, self.groups(self.levels), open_blocks)
+                excerpts = codec.unpack(group, self.groups(self.levels), open_blocks)
                 suffixes = Suffixes(excerpts.data)
                 fresh, seen = _split_seen(excerpts, suffixes)
                 yield _cuts(seen)
                 yield _cuts(self._seen_windows(fresh, suffixes))
+                del suffixes
 
     def _seen_windows(self, excerpts: Excerpts, suffixes: Suffixes) -> Excerpts:
         """As ``_split_seen`` on all ``windows``, without spelling out every column of them."""
