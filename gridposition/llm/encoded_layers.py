@@ -1,6 +1,6 @@
 """One step of decoding: the texts that hide inside a text, and where each of their parts came from.
 
-Bytes that are not UTF-8 are held as lone surrogates, so every layer is a ``str`` and none loses data.
+Bytes that are not UTF-8 are held as lone surrogates, so every layer can be a ``str``.
 """
 
 import base64

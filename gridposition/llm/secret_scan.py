@@ -28,7 +28,7 @@ _FINDINGS = "array<struct<kind: string, start: int, end: int, encodings: array<s
 
 
 class Detector(NamedTuple):
-    """A match is a secret if its ``group`` has at least ``min_length`` characters."""
+    """The ``group`` of a match is a secret if it has at least ``min_length`` characters."""
 
     kind: str
     pattern: re.Pattern
@@ -90,7 +90,7 @@ def _scan_layers(text: str, detectors: Sequence[Detector]) -> Iterator[Finding]:
         for kind, pattern, group, min_length in detectors:
             for match in pattern.finditer(layer.text):
                 if len(match[group]) >= min_length:
-                    yield layer.finding(kind, *match.span())
+                    yield layer.finding(kind, *match.span(group))
         # Four bytes make at least one character, so a stream that is cut off is over the allowance.
         for decoded in decode_once(layer.text, 4 * (allowance + 1)):
             inner, size = _Layer(decoded.text, (*layer.path, decoded)), len(decoded.text)

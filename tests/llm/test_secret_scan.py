@@ -26,6 +26,10 @@ def b64(content):
     return base64.b64encode(content if isinstance(content, bytes) else content.encode()).decode()
 
 
+def percent_encoded(text):
+    return "".join(f"%{byte:02X}" for byte in text.encode())
+
+
 def plainly_written(text):
     """Each pattern's matches without a length, and then those that are long enough."""
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -34,7 +38,8 @@ def plainly_written(text):
         *(("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *(("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]
-    return sorted(((kind, *match.span()) for kind, match in found), key=lambda span: span[1])
+    spans = ((kind, *match.span(match.lastindex or 0)) for kind, match in found)
+    return sorted(spans, key=lambda span: span[1])
 
 
 FRAGMENTS = ["Token", "api_key", "ſecret", "=", ": ", '"', "abc12", "AKIA", "ZZ09ZZ09", "0f" * 6]
@@ -52,20 +57,21 @@ def test_plain_findings_follow_the_patterns_and_all_spans_lie_in_the_text(parts)
 @pytest.mark.parametrize(
     ("hidden", "encodings"),
     [
-        (quote(SECRET), ("url",)),
-        (quote(quote(quote(SECRET))), ("url", "url", "url")),
-        ("\\u0074oken&#61;madeup9\\x39", ("unicode",)),
-        ("to\u200bken\uff1dmadeup99", ("unicode",)),
-        (b64(SECRET), ("base64",)),
-        (b64(b64(quote(SECRET))), ("base64", "base64", "url")),
-        (b64(gzip.compress(SECRET.encode(), mtime=0)), ("base64", "gzip")),
-        (b64(zlib.compress(bz2.compress(SECRET.encode()))), ("base64", "zlib", "bzip2")),
-        (b64(lzma.compress(f"{SECRET} {'x' * 999}".encode())), ("base64", "xz")),
-        (b64(zstandard.compress(zlib.compress(SECRET.encode()))), ("base64", "zstd", "zlib")),
+        (percent_encoded(KEY), ("url",)),
+        (quote(quote(percent_encoded(KEY))), ("url", "url", "url")),
+        (f"\\u0041&#75;{KEY[2:-1]}\\x30", ("unicode",)),
+        (f"\uff21K\u200b{KEY[2:]}", ("unicode",)),
+        (b64(KEY), ("base64",)),
+        (b64(b64(percent_encoded(KEY))), ("base64", "base64", "url")),
+        (b64(gzip.compress(KEY.encode(), mtime=0)), ("base64", "gzip")),
+        (b64(zlib.compress(bz2.compress(KEY.encode()))), ("base64", "zlib", "bzip2")),
+        (b64(lzma.compress(f"{KEY} {'x' * 999}".encode())), ("base64", "xz")),
+        (b64(zstandard.compress(zlib.compress(KEY.encode()))), ("base64", "zstd", "zlib")),
     ],
 )
 def test_nested_layers_map_back_to_the_code_points_that_hide_them(hidden, encodings):
-    assert find_secrets(f"é🙂\nsee {hidden} here") == [Finding("assign", 7, 7 + len(hidden), encodings)]
+    found = find_secrets(f"é🙂\nsee {hidden} here")
+    assert found == [Finding("access", 7, 7 + len(hidden), encodings)]
 
 
 def test_only_the_digits_that_hold_a_secret_are_marked():
@@ -82,7 +88,7 @@ def test_a_secret_split_over_the_lines_of_a_mail_attachment():
 
 
 def test_a_plain_secret_is_not_reported_again_from_a_decoded_line():
-    assert find_secrets(f"%20 &#32; {SECRET}") == [Finding("assign", 10, 24, ())]
+    assert find_secrets(f"%20 &#32; {SECRET}") == [Finding("assign", 16, 24, ())]
 
 
 def test_a_cycle_of_decodings_ends(monkeypatch):
@@ -90,22 +96,23 @@ def test_a_cycle_of_decodings_ends(monkeypatch):
         yield Decoded("mirror", text[::-1], lambda start, end: (len(text) - end, len(text) - start))
 
     monkeypatch.setattr(secret_scan, "decode_once", mirror)
-    assert find_secrets(SECRET[::-1]) == [Finding("assign", 0, 14, ("mirror",))]
+    assert find_secrets(SECRET[::-1]) == [Finding("assign", 0, 8, ("mirror",))]
 
 
 def test_deep_nesting_is_unwrapped_and_a_bomb_is_flagged():
-    deep = find_secrets("token%" + "25" * 1200 + "3Dmadeup99")[0]
-    assert (deep.kind, len(deep.encodings)) == ("assign", 1201)
+    text = "token%" + "25" * 1200 + "3Dmadeup99"
+    deep = find_secrets(text)[-1]
+    assert (text[deep.start : deep.end], len(deep.encodings)) == ("madeup99", 1201)
     bomb = b64(bz2.compress(bytes(20 << 20)))
     kinds = [one[:3] for one in find_secrets(f"{bomb} {b64(SECRET)}")]
-    assert kinds == [("opaque", 0, len(bomb)), ("assign", len(bomb) + 1, len(bomb) + 21)]
+    assert kinds == [("opaque", 0, len(bomb)), ("assign", len(bomb) + 9, len(bomb) + 21)]
 
 
 def test_redaction_changes_only_the_secrets(spark):
     long = prose(0, 50_000)
     changed = {
-        f"é {SECRET}, {b64(KEY)}.": "é [REDACTED], [REDACTED].",
-        f"secret: {'0f' * 12}!": "[REDACTED]!",
+        f"é {SECRET}, {b64(KEY)}.": "é token=[REDACTED], [REDACTED].",
+        f"secret: {'0f' * 12}!": "secret: [REDACTED]!",
         f"{long} {KEY}": f"{long} [REDACTED]",
     }
     rows = [(None, text) for text in [*AWKWARD_TEXTS, *changed, *changed]]
