@@ -19,15 +19,10 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridposition.llm.batches import Texts, add_columns
-from gridposition.llm.chunk_cache import (
-    SPLIT_PATTERN,
-    TOKENIZER_BATCH_BYTES,
-    encode_by_chunks,
-    worker_cache,
-)
+from gridposition.llm.chunk_cache import SPLIT_PATTERN, TOKENIZER_BATCH_BYTES, ChunkCache, PerWorker
 
 Tokens = tuple[bytes, ...]
 
@@ -93,47 +88,59 @@ class TreeEncoder:
         return tuple(parts)
 
 
-def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> DataFrame:
-    """Add ``token_ids``, the encoding of each whole text, without special tokens or a shuffle.
+class ByteLevelBpe:
+    """Encoding and decoding columns with one vocabulary, without special tokens or a shuffle.
 
-    A null or empty text has no ids. Every row stays, repeated ones too, and an existing
-    ``token_ids`` column is replaced.
+    Every row stays, repeated ones too, and an existing column of a new one's name is replaced.
     """
-    shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    chunks, encoders = worker_cache(docs.sparkSession), worker_cache(docs.sparkSession)
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        if not encoders.value:
-            encoders.value["tree"] = TreeEncoder(shared_ranks.value)
-        encoder = encoders.value["tree"]
-        return [encode_by_chunks(texts, lambda new: map(encoder.encode, new), chunks.value)]
+    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]) -> None:
+        shared_ranks = spark.sparkContext.broadcast(dict(ranks))
 
-    return add_columns(docs, [text], "token_ids array<int>", encode, TOKENIZER_BATCH_BYTES)
+        def cached_encoder() -> ChunkCache:
+            encoder = TreeEncoder(shared_ranks.value)
+            return ChunkCache(lambda chunks: list(map(encoder.encode, chunks)))
 
+        by_rank = {rank: token for token, rank in ranks.items()}
+        # The last entry, null, stands for every unknown id.
+        spellings = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.large_binary())
+        self._spellings = spark.sparkContext.broadcast(spellings)
+        self._encoder = PerWorker(spark, cached_encoder)
 
-def decode_ids(
-    rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids", into: str = "decoded"
-) -> DataFrame:
-    """Add the column ``into``, the bytes that each array of ids spells.
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Add ``token_ids``, the encoding of each whole ``text``; a null or empty text has none."""
 
-    They are bytes because a slice of an encoding may end inside a character. A null array gives
-    no bytes. An array with a null or unknown id gives null. An existing column is replaced.
-    """
-    spellings: list[bytes | None] = [None] * (max(ranks.values()) + 2)
-    for token, rank in ranks.items():
-        spellings[rank] = token
-    unknown = len(spellings) - 1
-    table = rows.sparkSession.sparkContext.broadcast(pa.array(spellings, pa.large_binary()))
-
-    def decode(arrays: pa.ListArray) -> list[list[bytes | None]]:
-        arrays = arrays.fill_null([])
-        flat = arrays.flatten().fill_null(unknown).to_numpy()
-        tokens = table.value.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
+        def encode(texts: pa.Array) -> list[pa.Array]:
+            return [self._encoder.get().encode_texts(texts)]
+
+        return add_columns(docs, ["text"], "token_ids array<int>", encode, TOKENIZER_BATCH_BYTES)
+
+    def decode(self, rows: DataFrame, into: str = "decoded") -> DataFrame:
+        """Add the column ``into``, the bytes that each array of ``token_ids`` spells.
+
+        They are bytes because a slice of an encoding may end inside a character. A null array
+        gives no bytes. An array with a null or unknown id gives null.
+        """
+        return add_columns(rows, ["token_ids"], f"`{into}` binary", lambda ids: [self._spell(ids)])
+
+    def round_trip(self, docs: DataFrame, into: str = "decoded") -> DataFrame:
+        """``decode(encode(docs))``, with one Python worker for each task instead of two."""
+
+        def both(texts: pa.Array) -> tuple[pa.Array, list[bytes | None]]:
+            ids = self._encoder.get().encode_texts(texts)
+            return ids, self._spell(ids)
+
+        columns = f"token_ids array<int>, `{into}` binary"
+        return add_columns(docs, ["text"], columns, both, TOKENIZER_BATCH_BYTES)
+
+    def _spell(self, arrays: pa.ListArray) -> list[bytes | None]:
+        spellings, arrays = self._spellings.value, arrays.fill_null([])
+        unknown = len(spellings) - 1
+        ids = arrays.flatten().fill_null(unknown).to_numpy()
+        tokens = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         offsets = arrays.offsets.to_numpy()
         each = (tokens[start:end] for start, end in pairwise((offsets - offsets[0]).tolist()))
-        return [[None if row.null_count else _concatenate(row) for row in each]]
-
-    return add_columns(rows, [ids], f"`{into}` binary", decode)
+        return [None if row.null_count else _concatenate(row) for row in each]
 
 
 def _concatenate(tokens: pa.Array) -> bytes:

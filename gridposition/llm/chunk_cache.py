@@ -4,28 +4,31 @@ Byte-level BPE never merges across the matches of its split pattern. Texts are t
 a match is certain to end, and each distinct chunk is encoded on its own.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from gridposition.llm.batches import Texts
+from gridposition.llm.batches import Texts, offsets_of
+from gridposition.llm.hashing import PrefixHashes
 
 # The split pattern of the GPT-2 family of vocabularies. The cuts below are safe for this one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Larger batches repeat more of their words.
 TOKENIZER_BATCH_BYTES = 4 << 20
-# A full cache takes about 180 MB.
-MAX_CACHED_CHUNKS = 1_200_000
-MAX_CACHED_CHUNK_BYTES = 48
+# Room for about two million words.
+CACHE_BYTES = 96 << 20
 
-_ENCODE_AT_ONCE = 4096
+_ENCODE_AT_ONCE = 1024
+_ID_BYTES = 4
 _OTHER, _BLANK, _MARK, _ALPHANUMERIC = range(4)
 
-ChunkEncoder = Callable[[list[str]], Iterable[Sequence[int]]]
+ChunkEncoder = Callable[[list[str]], Sequence[Sequence[int]]]
 
 
 def _kind(byte: int) -> int:
@@ -40,12 +43,21 @@ def _kind(byte: int) -> int:
 _KINDS = bytes(map(_kind, range(256)))
 
 
-def worker_cache(spark: SparkSession) -> Broadcast:
-    """A dict of which each Python worker keeps its own copy from task to task.
+class PerWorker:
+    """A value that each Python worker makes once and keeps from task to task.
 
     Losing it with an executor costs only time.
     """
-    return spark.sparkContext.broadcast({})
+
+    def __init__(self, spark: SparkSession, make: Callable[[], Any]) -> None:
+        # A worker unpickles a broadcast once, and lets go of it when its job is over.
+        self._slot = spark.sparkContext.broadcast([])
+        self._make = make
+
+    def get(self) -> Any:
+        if not self._slot.value:
+            self._slot.value.append(self._make())
+        return self._slot.value[0]
 
 
 def chunk_offsets(texts: Texts) -> np.ndarray:
@@ -63,35 +75,65 @@ def chunk_offsets(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def encode_by_chunks(column: pa.Array, encode: ChunkEncoder, cache: dict) -> pa.ListArray:
-    """The ids of each text; ``encode`` sees only the chunks that ``cache`` does not hold."""
-    texts = Texts.of(column)
-    offsets = chunk_offsets(texts)
-    chunks = Texts(texts.data, offsets).to_arrow().dictionary_encode()
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-    packed = pa.array(_packed_ids(distinct, encode, cache), pa.large_binary())
-    ids = Texts.of(packed.take(chunks.indices))
-    id_offsets = ids.offsets[np.searchsorted(offsets, texts.offsets)] // np.int32().itemsize
-    return pa.ListArray.from_arrays(id_offsets.astype(np.int32), ids.data.view(np.int32))
-
-
-def _packed_ids(chunks: list[bytes], encode: ChunkEncoder, cache: dict) -> list[bytes]:
-    """Each chunk's ids as 32-bit integers."""
-    packed = list(map(cache.get, chunks))
-    missing = [place for place, ids in enumerate(packed) if ids is None]
-    for first in range(0, len(missing), _ENCODE_AT_ONCE):
-        if len(cache) > MAX_CACHED_CHUNKS:
-            _forget_newer_half(cache)
-        places = missing[first : first + _ENCODE_AT_ONCE]
-        encoded = encode([chunks[place].decode(errors="replace") for place in places])
-        for place, ids in zip(places, encoded, strict=True):
-            packed[place] = np.array(ids, np.int32).tobytes()
-            if len(chunks[place]) <= MAX_CACHED_CHUNK_BYTES:
-                cache[chunks[place]] = packed[place]
-    return packed
-
-
-def _forget_newer_half(cache: dict) -> None:
-    """Frequent words are met early, so the older entries are the ones worth keeping."""
-    for _ in range(len(cache) // 2):
-        cache.popitem()
+class ChunkCache:
+    """Encodes texts, passing to ``encode`` only the chunks that it has not met before.
+
+    Entries lie in flat arrays, at a third of the memory of a dict. They are found by hash, and a
+    hit counts only if the bytes are the same.
+    """
+
+    def __init__(self, encode: ChunkEncoder, max_bytes: int = CACHE_BYTES) -> None:
+        self._encode, self._max_bytes = encode, max_bytes
+        self._chunks = self._ids = pa.array([], pa.binary())
+        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._chunks, self._ids, self._hashes, self._entries))
+
+    def encode_texts(self, column: pa.Array) -> pa.ListArray:
+        """The ids of each text; null has none."""
+        texts = Texts.of(column)
+        offsets = chunk_offsets(texts)
+        chunks = Texts(texts.data, offsets).to_arrow().dictionary_encode()
+        ids = Texts.of(self._packed_ids(chunks.dictionary.cast(pa.binary())).take(chunks.indices))
+        id_offsets = ids.offsets[np.searchsorted(offsets, texts.offsets)] // _ID_BYTES
+        return pa.ListArray.from_arrays(id_offsets.astype(np.int32), ids.data.view(np.int32))
+
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each distinct chunk, as the bytes of 32-bit integers."""
+        while self.nbytes > self._max_bytes:
+            self._forget_newer_half()
+        data, offsets = Texts.of(chunks)
+        hashes = PrefixHashes(data).between(offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        chunks, hashes = chunks.take(order), hashes[order]
+        places = self._hashes.searchsorted(hashes)
+        entries, missing = np.zeros(len(chunks), np.int32), np.arange(len(chunks))
+        if len(self._entries):
+            entries = self._entries.take(places, mode="clip")
+            missing = np.flatnonzero(pc.not_equal(self._chunks.take(entries), chunks))
+        entries[missing] = self._append(chunks.take(missing))
+        self._hashes = np.insert(self._hashes, places[missing], hashes[missing])
+        self._entries = np.insert(self._entries, places[missing], entries[missing])
+        entries[order] = entries.copy()
+        return self._ids.take(entries)
+
+    def _append(self, chunks: pa.Array) -> np.ndarray:
+        """Encode and store new chunks, and return the numbers of their entries."""
+        packed = [self._ids]
+        for first in range(0, len(chunks), _ENCODE_AT_ONCE):
+            some = chunks[first : first + _ENCODE_AT_ONCE].to_numpy(zero_copy_only=False)
+            encoded = self._encode([chunk.decode(errors="replace") for chunk in some])
+            ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+            offsets = offsets_of(list(map(len, encoded))) * _ID_BYTES
+            packed.append(Texts(ids.view(np.uint8), offsets).to_arrow().cast(pa.binary()))
+        self._ids, self._chunks = pa.concat_arrays(packed), pa.concat_arrays([self._chunks, chunks])
+        return np.arange(len(self._ids) - len(chunks), len(self._ids))
+
+    def _forget_newer_half(self) -> None:
+        """Frequent words are met early, so the older entries are the ones worth keeping."""
+        count = len(self._chunks) // 2
+        older = self._entries < count
+        self._chunks, self._ids = self._chunks[:count], self._ids[:count]
+        self._hashes, self._entries = self._hashes[older], self._entries[older]

@@ -71,9 +71,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of what they decode to."""
-    ranks = read_ranks(MULTILINGUAL_RANKS)
-    encoded = bpe.encode_texts(_texts(spark, data_dir), ranks).drop("text")
-    return bpe.decode_ids(encoded, ranks).select(
+    tokenizer = bpe.ByteLevelBpe(spark, read_ranks(MULTILINGUAL_RANKS))
+    return tokenizer.round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),

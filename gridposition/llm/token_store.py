@@ -12,7 +12,8 @@ Shards, and the frames in them, are in ascending ``doc_id``. A frame holds littl
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -25,16 +26,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridposition.llm.batches import add_columns, bounded_slices, offsets_of
-from gridposition.llm.chunk_cache import TOKENIZER_BATCH_BYTES, encode_by_chunks, worker_cache
+from gridposition.llm.chunk_cache import TOKENIZER_BATCH_BYTES, ChunkCache, PerWorker
+from gridposition.llm.dictionaries import TRAINING_DOCS, sample_documents, train_dictionary
 from gridposition.llm.id_ranges import order_key, range_number, range_starts, shuffle_partitions
 from gridposition.storage import task_files
 from gridposition.storage.folders import Folder
 
 MAGIC = b"TOKZSTD1"
-DICTIONARY_BYTES = 110 << 10
-# The dictionary is trained on at most this many documents, and this many ids of each.
-TRAINING_DOCS = 2000
-TRAINING_IDS_PER_DOC = 2048
 
 _DICTIONARY, _INDEX, _MANIFEST = "dictionary.zstd", "index", "manifest.json"
 _INDEX_SCHEMA = "doc_id long, shard int, offset long, size long, tokens_before long, n_tokens long"
@@ -48,33 +46,34 @@ class DocumentTokenizer:
     """
 
     def __init__(self, spark: SparkSession, definition: bytes, end_id: int) -> None:
-        self._definition = spark.sparkContext.broadcast(definition)
-        self._chunks, self._loaded = worker_cache(spark), worker_cache(spark)
-        self._by_chunks = _splits_into_chunks(json.loads(definition))
+        shared = spark.sparkContext.broadcast(definition)
+        self._encoder = PerWorker(spark, lambda: _load_encoder(shared.value))
         self._end_id = end_id
         highest_id = max(end_id, *Tokenizer.from_buffer(definition).get_vocab().values())
         self.id_type = "<u2" if highest_id < 1 << 16 else "<u4"
 
     def serialise(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids and the end id, as ``id_type``. Null is the empty text."""
-        if self._by_chunks:
-            lists = encode_by_chunks(texts, self._encode, self._chunks.value)
-        else:
-            lists = pa.array(self._encode(texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
+        lists = self._encoder.get()(texts)
         ids = lists.values.to_numpy().astype(self.id_type)
         end = np.array(self._end_id, self.id_type).tobytes()
         return [ids[first:last].tobytes() + end for first, last in pairwise(lists.offsets.tolist())]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        loaded = self._loaded.value
-        if not loaded:
-            loaded["tokenizer"] = Tokenizer.from_buffer(self._definition.value)
-            loaded["tokenizer"].encode_special_tokens = True
-            loaded["tokenizer"].no_truncation()
-            loaded["tokenizer"].no_padding()
-        # The batch call would start a thread for every core of the machine.
-        encode = loaded["tokenizer"].encode
-        return [encode(text, add_special_tokens=False).ids for text in texts]
+
+def _load_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
+    # The library would start a thread for every core of the machine, not of the task.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    if _splits_into_chunks(json.loads(definition)):
+        return ChunkCache(encode).encode_texts
+    return lambda texts: pa.array(encode(texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
 
 
 def _splits_into_chunks(definition: dict) -> bool:
@@ -112,7 +111,7 @@ def write_token_store(
         raise FileExistsError(f"{path} already exists")
     root = folder.qualified()
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    dictionary = _train_dictionary(docs, tokenizer)
+    dictionary = _train_on_ids(docs, tokenizer)
     digest = hashlib.sha256(dictionary)
     header = MAGIC + digest.digest()
     folder.create_bytes(_DICTIONARY, dictionary)
@@ -135,22 +134,10 @@ def write_token_store(
     return TokenStore(spark, path)
 
 
-def _train_dictionary(docs: DataFrame, tokenizer: DocumentTokenizer) -> bytes:
-    """The sample affects only how well documents compress, never what they decode to."""
-    limit = TRAINING_IDS_PER_DOC * np.dtype(tokenizer.id_type).itemsize
-
-    def excerpts(texts: pa.Array) -> list[list[bytes]]:
-        return [[ids[:limit] for ids in tokenizer.serialise(texts)]]
-
-    one_in = docs.count() // TRAINING_DOCS + 1
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    encoded = add_columns(chosen, ["text"], "ids binary", excerpts).select("doc_id", "ids")
-    samples = [row.ids for row in encoded.orderBy("doc_id", "ids").take(TRAINING_DOCS)]
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=6).as_bytes()
-    except zstandard.ZstdError:
-        # Too little to train on: zstandard also takes plain content as a dictionary.
-        return (MAGIC + b"".join(samples))[:DICTIONARY_BYTES]
+def _train_on_ids(docs: DataFrame, tokenizer: DocumentTokenizer) -> bytes:
+    sample = sample_documents(docs, docs.count() // TRAINING_DOCS + 1)
+    encoded = add_columns(sample, ["text"], "ids binary", lambda texts: [tokenizer.serialise(texts)])
+    return train_dictionary(encoded, "ids")
 
 
 def _compress(docs: DataFrame, tokenizer: DocumentTokenizer, dictionary: bytes) -> DataFrame:
