@@ -55,13 +55,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays; a null text has no tokens. Columns of the same names are replaced.
     """
-    ranks = read_ranks(MULTILINGUAL_RANKS)
+    tokenizer = bpe.ByteLevelBpe(spark, read_ranks(MULTILINGUAL_RANKS))
     # The decoded bytes borrow the name of their verdict, so they displace no further column.
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks, into="round_trip")
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumns(
-        {"round_trip": F.col("round_trip") == original, "n_tokens": F.size("token_ids").cast("long")}
-    )
+    decoded = tokenizer.round_trip(docs, into="round_trip")
+    same = F.col("round_trip") == F.coalesce("text", F.lit("")).cast("binary")
+    return decoded.withColumns({"round_trip": same, "n_tokens": F.size("token_ids").cast("long")})
 
 
 STAGES = [
