@@ -96,16 +96,11 @@ class ByteLevelBpe:
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]) -> None:
         shared_ranks = spark.sparkContext.broadcast(dict(ranks))
-
-        def cached_encoder() -> ChunkCache:
-            encoder = TreeEncoder(shared_ranks.value)
-            return ChunkCache(lambda chunks: list(map(encoder.encode, chunks)))
-
         by_rank = {rank: token for token, rank in ranks.items()}
         # The last entry, null, stands for every unknown id.
         spellings = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.large_binary())
         self._spellings = spark.sparkContext.broadcast(spellings)
-        self._encoder = PerWorker(spark, cached_encoder)
+        self._encoder = PerWorker(spark, lambda: ChunkCache(TreeEncoder(shared_ranks.value).encode))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids``, the encoding of each whole ``text``; a null or empty text has none."""

@@ -4,7 +4,7 @@ Byte-level BPE never merges across the matches of its split pattern. Texts are t
 a match is certain to end, and each distinct chunk is encoded on its own.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from itertools import chain
 from typing import Any
 
@@ -28,8 +28,6 @@ _ENCODE_AT_ONCE = 1024
 _ID_BYTES = 4
 _OTHER, _BLANK, _MARK, _ALPHANUMERIC = range(4)
 
-ChunkEncoder = Callable[[list[str]], Sequence[Sequence[int]]]
-
 
 def _kind(byte: int) -> int:
     character = bytes([byte])
@@ -82,7 +80,7 @@ class ChunkCache:
     hit counts only if the bytes are the same.
     """
 
-    def __init__(self, encode: ChunkEncoder, max_bytes: int = CACHE_BYTES) -> None:
+    def __init__(self, encode: Callable[[str], list[int]], max_bytes: int = CACHE_BYTES) -> None:
         self._encode, self._max_bytes = encode, max_bytes
         self._chunks = self._ids = pa.array([], pa.binary())
         self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
@@ -124,7 +122,7 @@ class ChunkCache:
         packed = [self._ids]
         for first in range(0, len(chunks), _ENCODE_AT_ONCE):
             some = chunks[first : first + _ENCODE_AT_ONCE].to_numpy(zero_copy_only=False)
-            encoded = self._encode([chunk.decode(errors="replace") for chunk in some])
+            encoded = [self._encode(chunk.decode(errors="replace")) for chunk in some]
             ids = np.fromiter(chain.from_iterable(encoded), np.int32)
             offsets = offsets_of(list(map(len, encoded))) * _ID_BYTES
             packed.append(Texts(ids.view(np.uint8), offsets).to_arrow().cast(pa.binary()))

@@ -18,8 +18,14 @@ def sample_documents(docs: DataFrame, one_in: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
 
 
+def training_documents(docs: DataFrame) -> DataFrame:
+    """About ``TRAINING_DOCS`` documents, independent of any ``sample_documents`` before."""
+    one_in = docs.count() // TRAINING_DOCS + 1
+    return docs.where(F.pmod(F.hash("doc_id"), F.lit(one_in)) == 0)
+
+
 def train_dictionary(sample: DataFrame, column: str) -> bytes:
-    """A dictionary for data like the text or bytes in ``column``."""
+    """A dictionary for data like the text or bytes in ``column`` of the ``training_documents``."""
     excerpt = F.substring(F.col(column).cast("binary"), 1, TRAINING_BYTES_PER_DOC).alias("excerpt")
     excerpts = sample.select(excerpt).dropna().orderBy(F.xxhash64("excerpt"))
     chosen = [row.excerpt for row in excerpts.take(TRAINING_DOCS)]

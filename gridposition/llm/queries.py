@@ -4,11 +4,8 @@ They condense an operator's output into counts and digests, which are cheap to k
 between runs. Call the operators themselves for the texts, spans and files.
 """
 
-import zlib
 from importlib.resources import files
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +21,6 @@ from gridposition.llm import (
     token_store,
     url_filter,
 )
-from gridposition.llm.batches import add_columns
 from gridposition.llm.tables import read_documents, read_table
 from gridposition.llm.url_filter import ALLOW, BLOCK, Rule
 from gridposition.llm.vocabularies import MULTILINGUAL_RANKS, read_ranks, read_vocabulary
@@ -106,16 +102,12 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     definition = read_vocabulary(STORE_TOKENIZER)
     tokenizer = token_store.DocumentTokenizer(spark, definition, END_OF_DOCUMENT)
     path = scratch_folder(spark, "token-store")
-    stored = token_store.write_token_store(_texts(spark, data_dir), tokenizer, path).read()
-
-    def summarise(arrays: pa.ListArray) -> list[list[tuple[int, int]]]:
-        ids = arrays.values.to_numpy()
-        bounds = pairwise(arrays.offsets.tolist())
-        return [[(end - start, zlib.crc32(ids[start:end].astype("<u4"))) for start, end in bounds]]
-
-    summary = "token_ids struct<n_tokens: long, ids_crc32: long>"
-    return add_columns(stored, ["token_ids"], summary, summarise).select(
-        "doc_id", "start", "token_ids.*"
+    store = token_store.write_token_store(_texts(spark, data_dir), tokenizer, path)
+    return store.read(packed=True).select(
+        "doc_id",
+        "start",
+        F.floor(F.length("token_ids") / 4).alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

@@ -7,12 +7,12 @@ Short documents compress badly on their own, so all share one trained zstandard
     index/             Parquet: doc_id, shard, offset, size, tokens_before (in the shard), n_tokens
     manifest.json      id width, dictionary hash and tokens per shard; written last
 
-Shards, and the frames in them, are in ascending ``doc_id``. A frame holds little-endian unsigned ids.
+Shards and their frames are in ascending ``doc_id``. A frame holds little-endian unsigned ids.
 """
 
 import hashlib
 import json
-import os
+from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, groupby, pairwise
@@ -24,10 +24,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gridposition.llm.batches import add_columns, bounded_slices, offsets_of
 from gridposition.llm.chunk_cache import TOKENIZER_BATCH_BYTES, ChunkCache, PerWorker
-from gridposition.llm.dictionaries import TRAINING_DOCS, sample_documents, train_dictionary
+from gridposition.llm.dictionaries import train_dictionary, training_documents
 from gridposition.llm.id_ranges import order_key, range_number, range_starts, shuffle_partitions
 from gridposition.storage import task_files
 from gridposition.storage.folders import Folder
@@ -61,19 +62,32 @@ class DocumentTokenizer:
 
 
 def _load_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
-    # The library would start a thread for every core of the machine, not of the task.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge, alphabet = tokenizer.model.tokenize, _byte_alphabet()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(text: str) -> list[int]:
+        # The batch call would start a thread for every core of the machine, not of the task.
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode_chunk(chunk: str) -> list[int]:
+        """A plain word needs no splitting, which is most of the cost of ``encode``."""
+        if not chunk.removeprefix(" ").isalpha():
+            return encode(chunk)
+        return [token.id for token in merge(charmap_decode(chunk.encode(), None, alphabet)[0])]
 
     if _splits_into_chunks(json.loads(definition)):
-        return ChunkCache(encode).encode_texts
-    return lambda texts: pa.array(encode(texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
+        return ChunkCache(encode_chunk).encode_texts
+    return lambda texts: pa.array(map(encode, texts.fill_null("").tolist()), pa.list_(pa.int32()))
+
+
+def _byte_alphabet() -> str:
+    """The character that stands for each byte: itself if it is printable, else a substitute."""
+    alphabet = sorted(ByteLevel.alphabet())
+    substitutes = (character for character in alphabet if ord(character) > 0xFF)
+    return "".join(chr(byte) if chr(byte) in alphabet else next(substitutes) for byte in range(256))
 
 
 def _splits_into_chunks(definition: dict) -> bool:
@@ -135,9 +149,9 @@ def write_token_store(
 
 
 def _train_on_ids(docs: DataFrame, tokenizer: DocumentTokenizer) -> bytes:
-    sample = sample_documents(docs, docs.count() // TRAINING_DOCS + 1)
-    encoded = add_columns(sample, ["text"], "ids binary", lambda texts: [tokenizer.serialise(texts)])
-    return train_dictionary(encoded, "ids")
+    sample = training_documents(docs)
+    ids = add_columns(sample, ["text"], "ids binary", lambda texts: [tokenizer.serialise(texts)])
+    return train_dictionary(ids, "ids")
 
 
 def _compress(docs: DataFrame, tokenizer: DocumentTokenizer, dictionary: bytes) -> DataFrame:
@@ -205,17 +219,19 @@ class TokenStore:
         if hashlib.sha256(self._dictionary).hexdigest() != self.manifest.dictionary_sha256:
             raise ValueError(f"the dictionary of {path} is not the one it was written with")
 
-    def read(self, doc_ids: DataFrame | None = None) -> DataFrame:
+    def read(self, doc_ids: DataFrame | None = None, packed: bool = False) -> DataFrame:
         """``doc_id``, ``start`` and ``token_ids`` of all documents, or of those in ``doc_ids``.
 
         ``start`` counts the ids of all earlier documents. Only the wanted frames are fetched.
+        ``packed`` gives the ids as little-endian unsigned 32-bit integers instead of as an array.
         """
         wanted = self.index if doc_ids is None else self.index.join(doc_ids, "doc_id", "left_semi")
-        reader = _ShardReader(self._root, self.manifest, self._dictionary)
+        reader = _ShardReader(self._root, self.manifest, self._dictionary, packed)
+        ids_type = "binary" if packed else "array<int>"
         return (
             wanted.repartitionById(max(len(self.manifest.shard_tokens), 1), "shard")
             .sortWithinPartitions("shard", "offset")
-            .mapInArrow(reader.read, "doc_id long, start long, token_ids array<int>")
+            .mapInArrow(reader.read, f"doc_id long, start long, token_ids {ids_type}")
         )
 
 
@@ -224,6 +240,7 @@ class _ShardReader:
     root: str
     manifest: Manifest
     dictionary: bytes
+    packed: bool
 
     def read(self, index: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary))
@@ -235,11 +252,15 @@ class _ShardReader:
                     np.frombuffer(unpacker.decompress(frame), self.manifest.id_type)
                     for frame in self._frames(rows)
                 ]
-                offsets = offsets_of([len(ids) for ids in arrays]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(offsets, np.concatenate(arrays).astype(np.int32))
+                ids = self._column_of(arrays)
                 start = shard_starts[rows["shard"].to_numpy()] + rows["tokens_before"].to_numpy()
                 yield pa.record_batch({"doc_id": rows["doc_id"], "start": start, "token_ids": ids})
 
+    def _column_of(self, arrays: list[np.ndarray]) -> pa.Array:
+        if self.packed:
+            return pa.array([ids.astype("<u4").tobytes() for ids in arrays], pa.binary())
+        return pa.array([ids.astype(np.int32) for ids in arrays], pa.list_(pa.int32()))
+
     def _frames(self, rows: pa.RecordBatch) -> Iterator[bytes]:
         header = MAGIC + bytes.fromhex(self.manifest.dictionary_sha256)
         places = zip(*(rows[name].to_pylist() for name in ("shard", "offset", "size")), strict=True)

@@ -6,9 +6,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridposition.llm import chunk_cache, queries
-from gridposition.llm.bpe import TreeEncoder, decode_ids, encode_texts
-from gridposition.llm.chunk_cache import SPLIT_PATTERN, encode_by_chunks
+from gridposition.llm import queries
+from gridposition.llm.bpe import ByteLevelBpe, TreeEncoder
+from gridposition.llm.chunk_cache import SPLIT_PATTERN, ChunkCache
 from gridposition.llm.vocabularies import MULTILINGUAL_RANKS, read_ranks
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, plan_of, sha256, table_rows, with_ids
 
@@ -22,7 +22,17 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.fixture(scope="module")
+def small_cache(ranks):
+    return ChunkCache(TreeEncoder(ranks).encode, max_bytes=3000)
+
+
+@pytest.fixture(scope="module")
+def tokenizer(spark, ranks):
+    return ByteLevelBpe(spark, ranks)
 
 
 @settings(deadline=None, max_examples=400)
