@@ -88,6 +88,8 @@ def _parser() -> ArgumentParser:
     check.add_argument("--output", help="a folder for the table of failed requests")
     add("ingest", commands.ingest, data, output)
     add("validate", commands.validate, data, output)
+    type_times = add("type-times", commands.type_times, data, output)
+    type_times.add_argument("--strict", action="store_true", help="fail on an unreadable time")
     add("merge", commands.merge, data, output)
 
     add("build", commands.build, data, fleet, rules)

@@ -13,8 +13,9 @@ from gridposition.jobs.ingest import Deliveries, ingest_commitments, ingest_pric
 from gridposition.jobs.merge import CurrentCommitments, CurrentPrices
 from gridposition.jobs.outlook import Outlook
 from gridposition.jobs.publish import publish_reports
+from gridposition.jobs.type_times import type_feed_times
 from gridposition.jobs.validate import validate_feeds
-from gridposition.market import DateRange, PriceSeries
+from gridposition.market import CAPACITY, COMMITMENTS, PRICES, DateRange, PriceSeries
 from gridposition.operators.portfolios import traders_of
 from gridposition.operators.time_formats import ISO_TIMES, TimeFormats
 from gridposition.plans.catalog import all_queries, purpose
@@ -107,6 +108,13 @@ def validate(options: Namespace) -> None:
     quarantine.groupBy("feed").count().show()
 
 
+def type_times(options: Namespace) -> None:
+    """Infer how each source of the landed feeds spells its times, and store them typed."""
+    feeds = dict(zip((CAPACITY, COMMITMENTS, PRICES), _landing(options).feeds, strict=True))
+    summary = type_feed_times(options.output, options.strict, **feeds)
+    summary.groupBy("feed", "time_format").sum("row_count", "bad_rows").show()
+
+
 def merge(options: Namespace) -> None:
     """Upsert the landed replies into the tables of current commitments and prices."""
     spark, landing, new = _spark(options), _landing(options), _deliveries(options)

@@ -83,6 +83,13 @@ def test_a_job_leaves_its_table_in_the_output_folder(
     assert_matches_sql(Table(spark, f"{tmp_path}/{table}").read(), statement, odd_dir)
 
 
+def test_times_of_the_landed_feeds_are_typed(spark, run, tmp_path):
+    rows = [("GVIO", None, "13/07/2024 05:00:00", 1, july(1, 0))]
+    data = write_landing(tmp_path / "landing", commitments=rows)
+    assert "day_first" in run("type-times", "--data", data, "--output", tmp_path, "--strict")
+    assert Table(spark, f"{tmp_path}/typed_commitments").read().first().ts == july(13, 5)
+
+
 def test_stream_catches_up_with_its_inbox(spark, run, odd_dir, tmp_path):
     (tmp_path / "commitment_responses").mkdir()
     shutil.copy(f"{odd_dir}/commitment_responses.parquet", tmp_path / "commitment_responses")
