@@ -21,7 +21,7 @@ ANCHOR_BYTES = 16
 _RANK_AT_ONCE = 1 << 16
 _SECOND_FACTOR = 0xD6E8FEB86659FD93
 _PLACE_FIELDS = 5
-_TEXT_COMPRESSION_LEVEL = 6
+_TEXT_COMPRESSION_LEVEL = 5
 
 
 def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
@@ -71,24 +71,34 @@ class Excerpts(NamedTuple):
         """
         for origin in range(0, len(texts.data) - window + 1, at_once):
             data = texts.data[origin : origin + at_once + window - 1]
-            anchors = window_anchors(data, window)
-            text_starts = texts.offsets - origin
-            opens = np.ones(len(anchors) + 1, bool)
-            opens[1:-1] = anchors[1:] != anchors[:-1]
-            for edges in (text_starts, text_starts - window + 1):
-                opens[edges.clip(0, len(anchors))] = True
-            starts, counts = _short_runs(np.flatnonzero(opens), window)
-            text = np.searchsorted(text_starts, starts, "right") - 1
-            excerpts = cls(
-                data,
-                starts,
-                counts + window - 1,
-                ranks[text],
-                variants[text],
-                starts - text_starts[text],
-                anchors[starts].astype(np.int64),
-            )
-            yield excerpts.where(starts + window <= text_starts[text + 1])
+            yield cls._of_stretch(data, texts.offsets - origin, ranks, variants, window)
+
+    @classmethod
+    def _of_stretch(
+        cls,
+        data: np.ndarray,
+        text_starts: np.ndarray,
+        ranks: np.ndarray,
+        variants: np.ndarray,
+        window: int,
+    ) -> Self:
+        anchors = window_anchors(data, window)
+        opens = np.ones(len(anchors) + 1, bool)
+        opens[1:-1] = anchors[1:] != anchors[:-1]
+        for edges in (text_starts, text_starts - window + 1):
+            opens[edges.clip(0, len(anchors))] = True
+        starts, counts = _short_runs(np.flatnonzero(opens), window)
+        text = np.searchsorted(text_starts, starts, "right") - 1
+        excerpts = cls(
+            data,
+            starts,
+            counts + window - 1,
+            ranks[text],
+            variants[text],
+            starts - text_starts[text],
+            anchors[starts].astype(np.int64),
+        )
+        return excerpts.where(starts + window <= text_starts[text + 1])
 
     def where(self, chosen: np.ndarray) -> Self:
         return type(self)(self.data, *(column[chosen] for column in self[1:]))
@@ -105,7 +115,7 @@ class Excerpts(NamedTuple):
 
 
 class BlockCodec:
-    """Packs excerpts for a shuffle: a block is their compressed places and their compressed bytes."""
+    """Packs excerpts for a shuffle: a block is their places and their bytes, both compressed."""
 
     def __init__(self, dictionary: bytes) -> None:
         shared = zstandard.ZstdCompressionDict(dictionary)
@@ -122,7 +132,8 @@ class BlockCodec:
         rows = sliding_window_view(np.pad(excerpts.data, (0, len(columns))), len(columns))
         for first, end in pairwise([*firsts.tolist(), len(order)]):
             part = excerpts.where(order[first:end])
-            fields = [part.lengths, part.ranks, part.variants, part.positions, part.buckets // groups]
+            rest = part.buckets // groups
+            fields = [part.lengths, part.ranks, part.variants, part.positions, rest]
             table = np.array(fields, "<i8").T.copy()
             table[1:, 1] -= part.ranks[:-1]
             # Transposed, the numbers' high bytes are long runs of zeros.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridposition.llm.batches import Texts, add_columns, byte_strings, positions_in
-from gridposition.llm.dictionaries import sample_documents, train_dictionary
+from gridposition.llm.dictionaries import sample_documents, train_dictionary, training_documents
 from gridposition.llm.excerpts import ANCHOR_BYTES, BlockCodec, Excerpts, window_anchors
 from gridposition.llm.id_ranges import order_key, shuffle_partitions
 from gridposition.llm.spans import SPANS_TYPE, merge_spans, outside
@@ -34,14 +34,15 @@ from gridposition.llm.suffix_sort import Suffixes
 from gridposition.storage.scratch import stage
 
 WINDOW_BYTES = 50
-# Sorting a bucket takes about 100 bytes of memory for each of its windows.
-BUCKET_WINDOWS = 1_500_000
+# Sorting a bucket takes about 80 bytes of memory for each of its windows.
+BUCKET_WINDOWS = 1_250_000
 # With more buckets than this, a batch's blocks would be too small to compress, so excerpts reach
 # their bucket in two or more shuffles.
 FAN_OUT = 16_384
 
 _BATCH_BYTES = 6 << 20
-_BUCKETS_PER_TASK = 16
+_ROWS_AT_ONCE = 256
+_BUCKETS_PER_TASK = 4
 _SAMPLE_ONE_IN = 100
 _LEAST_CROWD = 10_000
 # 8 MB to broadcast. An anchor that is left out only makes its bucket larger.
@@ -52,6 +53,8 @@ _CUTS_ARROW = pa.schema({"rank": "int64", "variant": "int32", "start": "int32",
 _BLOCKS, _CUTS = from_arrow_schema(_BLOCKS_ARROW), from_arrow_schema(_CUTS_ARROW)
 
 Batches = Iterator[pa.RecordBatch]
+# A group with its compressed places and text.
+Block = tuple[int, bytes, bytes | None]
 
 
 def remove_repeated_passages(
@@ -86,7 +89,7 @@ def remove_repeated_passages(
     buckets = blocks.repartitionById(layout.tasks, task).sortWithinPartitions("group")
     cuts = buckets.mapInArrow(layout.search, _CUTS)
 
-    # A document's cuts are spread over all tasks, so there is nothing to combine before the shuffle.
+    # A document's cuts are spread over all tasks, so combining them early would gain nothing.
     cut = F.struct("variant", "start", "end")
     per_document = cuts.repartition("rank").groupBy("rank").agg(F.collect_list(cut).alias("cuts"))
     return _apply_cuts(packed.join(per_document.hint("merge"), "rank", "left"))
@@ -163,10 +166,12 @@ class _Layout:
         buckets = max(math.ceil(total / bucket_windows), shuffle_partitions(spark))
         levels = max(math.ceil(math.log(buckets, fan_out)), 1)
         tasks = max(buckets // _BUCKETS_PER_TASK, shuffle_partitions(spark))
-        sample = stage(sample_documents(docs, _SAMPLE_ONE_IN).select("text"), "text-sample")
-        crowded = spark.sparkContext.broadcast(_crowded_anchors(sample, window, total / buckets / 2))
+        sample = stage(sample_documents(docs, _SAMPLE_ONE_IN), "text-sample")
+        crowded = _crowded_anchors(sample, window, total / buckets / 2)
+        shared = spark.sparkContext.broadcast(crowded)
         fan = math.ceil(buckets ** (1 / levels))
-        return cls(window, fan, levels, tasks, crowded, train_dictionary(sample, "text"))
+        dictionary = train_dictionary(training_documents(sample), "text")
+        return cls(window, fan, levels, tasks, shared, dictionary)
 
     def groups(self, level: int) -> int:
         """Into how many groups the buckets are told apart in shuffle number ``level``."""
@@ -177,17 +182,19 @@ class _Layout:
         codec = BlockCodec(self.dictionary)
         for texts, ranks, variants in _unpacked(documents):
             for excerpts in Excerpts.cut(texts, ranks, variants, self.window, 2 * _BATCH_BYTES):
-                suffixes = Suffixes(excerpts.data)
-                fresh, seen = _split_seen(excerpts, suffixes)
-                crowded = np.isin(fresh.buckets, self.crowded.value)
-                windows = fresh.where(crowded).windows(self.window)
-                single, seen_single = _split_seen(windows, suffixes)
-                spread = suffixes.hash(single.starts, single.lengths).astype(np.int64)
-                del suffixes
-                for part in (fresh.where(~crowded), single._replace(buckets=spread)):
-                    part = part._replace(buckets=part.buckets % self.groups(self.levels))
-                    yield from _block_batches(codec.pack(part, self.groups(1)))
-                yield from _block_batches(self._settled(seen, seen_single))
+                yield from _block_batches(self._first_blocks(excerpts, codec))
+
+    def _first_blocks(self, excerpts: Excerpts, codec: BlockCodec) -> Iterator[Block]:
+        suffixes = Suffixes(excerpts.data)
+        fresh, seen = _split_seen(excerpts, suffixes)
+        crowded = np.isin(fresh.buckets, self.crowded.value)
+        single, seen_single = _split_seen(fresh.where(crowded).windows(self.window), suffixes)
+        spread = suffixes.hash(single.starts, single.lengths).astype(np.int64)
+        del suffixes
+        for part in (fresh.where(~crowded), single._replace(buckets=spread)):
+            buckets = part.buckets % self.groups(self.levels)
+            yield from codec.pack(part._replace(buckets=buckets), self.groups(1))
+        yield from self._settled(seen, seen_single)
 
     def relay(self, blocks: Batches, level: int) -> Batches:
         """Sort the blocks of shuffle number ``level`` into the finer groups of the next one."""
@@ -225,7 +232,7 @@ class _Layout:
         positions = owners.positions + starts - owners.starts
         return owners._replace(starts=starts, lengths=depths[: len(starts)], positions=positions)
 
-    def _settled(self, *seen: Excerpts) -> Iterator[tuple[int, bytes, None]]:
+    def _settled(self, *seen: Excerpts) -> Iterator[Block]:
         """Cuts that are already known ride along as blocks without text."""
         for cuts in filter(len, map(_cuts, seen)):
             group = cuts["rank"][0].as_py() % self.fan
@@ -245,7 +252,9 @@ def _unpacked(documents: Batches) -> Iterator[tuple[Texts, np.ndarray, np.ndarra
 
 
 def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(batch[name].to_pylist() for name in names), strict=True)
+    for first in range(0, len(batch), _ROWS_AT_ONCE):
+        some = batch[first : first + _ROWS_AT_ONCE]
+        yield from zip(*(some[name].to_pylist() for name in names), strict=True)
 
 
 def _up_to(rows: Iterable[tuple], limit: int) -> Iterator[list[tuple]]:
@@ -267,7 +276,7 @@ def _by_group(blocks: Batches) -> Iterator[tuple[int, Iterator[tuple[bytes, byte
         yield group, map(itemgetter(1, 2), members)
 
 
-def _block_batches(blocks: Iterable[tuple[int, bytes, bytes | None]]) -> Batches:
+def _block_batches(blocks: Iterable[Block]) -> Batches:
     if columns := list(zip(*blocks, strict=True)):
         yield pa.record_batch(columns, schema=_BLOCKS_ARROW)
 

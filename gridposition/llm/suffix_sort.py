@@ -20,7 +20,7 @@ _SLOT_SHIFT = 10
 
 
 class Suffixes:
-    """The suffixes of one buffer. Suffix ``i`` of a call is ``depths[i]`` bytes from ``starts[i]``."""
+    """The suffixes of one buffer. Suffix ``i`` is ``depths[i]`` bytes from ``starts[i]``."""
 
     def __init__(self, data: np.ndarray, base: int = DEFAULT_BASE) -> None:
         self._data = data

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from gridposition.llm import queries
 from gridposition.llm.batches import Texts
-from gridposition.llm.excerpts import Excerpts
+from gridposition.llm.excerpts import BlockCodec, Excerpts
 from gridposition.llm.hashing import PrefixHashes
 from gridposition.llm.substring_dedup import remove_repeated_passages
 from gridposition.llm.suffix_sort import Suffixes
@@ -94,10 +94,11 @@ def test_a_hash_collision_is_not_taken_for_a_repeat():
 @pytest.mark.parametrize("at_once", [37, 1000, 10**6])
 def test_excerpts_hold_each_window_once_and_equal_windows_share_a_bucket(at_once):
     texts = [*AWKWARD_TEXTS, *(text for _, text in patchwork(30))]
+    codec = BlockCodec(prose(0, 60).encode())
     ranks, places, buckets = np.arange(len(texts)), [], {}
     for excerpts in Excerpts.cut(Texts.of(pa.array(texts)), ranks, 0 * ranks, 50, at_once):
-        for group, *block in excerpts.to_blocks(5):
-            each = Excerpts.from_blocks(group, 5, [block]).windows(50)
+        for group, *block in codec.pack(excerpts, 5):
+            each = codec.unpack(group, 5, [block]).windows(50)
             for start, _, rank, _, position, bucket in zip(*each[1:], strict=True):
                 content = each.data[start : start + 50].tobytes()
                 assert content == texts[rank].encode()[position : position + 50]
@@ -123,7 +124,8 @@ def test_overlapping_repeats_under_any_layout(spark, like_a_cluster, options):
 
 def test_a_line_in_every_document_crowds_its_anchor_without_changing_the_result(spark):
     line = prose(0, 25)
-    assert_like_brute_force(spark, [(n, f"{prose(n, 7)} {line} {prose(-n, 7)}") for n in range(900)])
+    rows = [(n, f"{prose(n, 7)} {line} {prose(n + 900, 7)}") for n in range(900)]
+    assert_like_brute_force(spark, rows)
 
 
 def test_odd_texts_null_ids_and_repeated_rows(spark):
