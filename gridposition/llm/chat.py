@@ -96,7 +96,7 @@ class Rendering(PartVisitor):
 
 @dataclass(frozen=True)
 class ExpandedTokens(PartVisitor):
-    """How many tokens the model puts in a placeholder's place. An unknown size counts as one unit."""
+    """How many tokens the model puts in a placeholder's place. An unknown size is one unit."""
 
     patch_pixels: int = 28
     tokens_per_second: int = 25
@@ -143,9 +143,10 @@ def format_conversations(
     """
     segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
     order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "parts")
-    # Only the input crosses the shuffle; everything is rendered after it.
-    placed = turns.select("conv_id", segment, "turn", "role", "parts")
-    flat = placed.repartition("conv_id", "segment").withColumn("pieces", _pieces(tokens))
+    flat = turns.select("conv_id", segment, "turn", "role", "parts")
+    # Numbering comes first, so that only the input crosses the shuffle and not what is rendered.
+    flat = flat.withColumn("place", F.row_number().over(order))
+    flat = flat.withColumn("pieces", _pieces(tokens))
 
     role = F.concat(F.lit(" "), escape(F.col("role")))
     flat = flat.withColumn("opening", F.concat_ws("", F.lit(_OPEN), role, F.lit(">")))
@@ -154,7 +155,7 @@ def format_conversations(
     flat = flat.withColumn("start", through - F.length("text"))
 
     located = _located(F.col("start") + F.length("opening"), F.col("role").eqNullSafe(trained_role))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "text", located.alias("pieces"))))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text", located.alias("pieces"))))
     segments = flat.groupBy("conv_id", "segment").agg(in_order.alias("turns"))
 
     pieces = F.flatten("turns.pieces")

@@ -168,7 +168,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     A SHA-256 cannot be computed in parts, so unlike the formatting, this summary needs each
     conversation's text in one row. A null role counts as empty.
     """
-    turns = conversations.withColumn("parts", chat.text_parts(F.col("text")))
+    # Formatting can work in these partitions too, which saves a second shuffle of all texts.
+    turns = conversations.repartition("conv_id").withColumn("parts", chat.text_parts(F.col("text")))
     formatted = F.col("formatted")
     segments = chat.format_conversations(turns).withColumn("turns", chat.parse_turns(formatted))
     lines = F.transform(

@@ -98,7 +98,10 @@ def expected_digests(rows):
 
 def test_an_endless_conversation_is_formatted_in_bounded_segments(spark):
     rows = spark.range(3000).selectExpr(
-        "1 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "hex(id) AS text"
+        "1 AS conv_id",
+        "id AS turn",
+        "if(id % 2 = 0, 'user', 'assistant') AS role",
+        "hex(id) AS text",
     )
     parts = [(1, row.turn, row.role, [say(row.text)]) for row in rows.collect()]
     assert format_conversations(turns(spark, parts)).count() == 12
@@ -108,6 +111,7 @@ def test_an_endless_conversation_is_formatted_in_bounded_segments(spark):
 
 def test_sample_conversations_without_python(spark, small_dir):
     digests = queries.chat_digests(read_table(spark, small_dir, "conversations"))
+    assert plan_of(digests).count("Exchange") == 1
     expected = expected_digests(table_rows(small_dir, "conversations"))
     assert by_id(digests.drop("formatted_chars")) == dict(expected)
     assert not re.search("Python|Arrow|RDD", plan_of(digests))
