@@ -28,12 +28,13 @@ def range_starts(rows: DataFrame, key: Column, ranges: int) -> list[int]:
     Each is a key that occurs. A fixed number of keys per range is collected.
     """
     keys = rows.select(key.alias("key"))
-    sample = keys.orderBy(F.xxhash64("key")).limit(ranges * _SAMPLES_PER_RANGE).collect()
-    if not sample:
+    count, lowest = keys.agg(F.count("*"), F.min("key")).first()
+    if not count:
         return []
-    ordered = sorted(row.key for row in sample)
-    later = (ordered[len(ordered) * number // ranges] for number in range(1, ranges))
-    return sorted({keys.agg(F.min("key")).first()[0], *later})
+    wanted, luck = ranges * _SAMPLES_PER_RANGE, F.xxhash64("key")
+    sample = keys.where(F.pmod(luck, F.lit(count // wanted + 1)) == 0).orderBy(luck).take(wanted)
+    ordered = sorted([lowest, *(row.key for row in sample)])
+    return sorted({ordered[len(ordered) * number // ranges] for number in range(ranges)})
 
 
 def range_start(starts: Sequence[int], number: Column) -> Column:
