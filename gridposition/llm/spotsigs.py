@@ -46,7 +46,7 @@ class SpotSignatures:
 
     anchors: str = ANCHORS
     function_words: str = FUNCTION_WORDS
-    spot_distance: int = 2
+    spot_distance: int = 1
     chain_length: int = 3
     longest_gap: int = 24
 

@@ -27,7 +27,7 @@ def plain_chains(text):
     for at, word in enumerate(words):
         if word in anchors or anchors.isdisjoint(words[max(at - 24, 0) : at]):
             content = [later for later in words[at + 1 : at + 200] if later not in skipped]
-            chains[word, *content[1:6:2]] += 1
+            chains[word, *content[:3]] += 1
     return chains
 
 
@@ -44,8 +44,8 @@ def edited_versions(seed, words, versions):
 
 
 def test_chains_skip_function_words_and_count_repeats():
-    scheme = SpotSignatures(spot_distance=1, chain_length=2)
-    texts = ["The cat of Lima", "the CAT, and... Lima!", "the cat Lima the cat Lima", "a cat Lima"]
+    scheme = SpotSignatures(spot_distance=2, chain_length=1)
+    texts = ["The cat of Lima", "the DOG, and... LIMA!", "the cat Lima the cat Lima", "a cat Lima"]
     once, same, twice, other = scheme.of(pa.array(texts)).to_pylist()
     assert len(once) == 1
     assert (same, twice) == (once, [once[0], once[0] + 1])
