@@ -44,7 +44,7 @@ def near_duplicate_classes(
 
     firsts = index.groupBy(_LIST).agg(F.min("entry").alias("other"))
     links = stage(_alike(join_group(index, firsts, _LIST), sets, threshold), "links")
-    undecided = _across_classes(_with_roots(index, links))
+    undecided = _across_classes(_with_roots(index, links), threshold)
     rooted = _with_roots(members, links.union(_alike(undecided, sets, threshold)))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return join_group(rooted.select("doc_id", "root"), names, ["root"]).drop("root")
@@ -74,12 +74,23 @@ def _with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
-def _across_classes(index: DataFrame) -> DataFrame:
-    """Pair each ``entry`` with every ``other`` of its list that is in a lower class."""
-    others = index.select(*_LIST, F.col("root").alias("lower"), F.col("entry").alias("other"))
-    classes = others.drop("other").distinct()
-    wanted = join_group(index, classes, _LIST).where(F.col("lower") < F.col("root"))
-    return join_group(wanted, others, [*_LIST, "lower"])
+def _across_classes(index: DataFrame, threshold: float) -> DataFrame:
+    """Pair each ``entry`` with the ``other`` ones of its list that may be alike but are not linked.
+
+    The smaller of two alike sets meets the other within about half of its indexed signatures. So
+    sets that only share boilerplate, which comes last among those, are never paired. A class is
+    expanded into its members only if the most promising of them is within reach.
+    """
+    size, rest = F.col("other.size"), F.col("other.rest")
+    others = index.select(*_LIST, F.col("root").alias("class"), F.col("entry").alias("other"))
+    others = others.where(rest >= size * (2 * threshold / (1 + threshold)) - _ROUNDING)
+    at_best = F.struct(F.min(size).alias("size"), F.max(rest).alias("rest"))
+    classes = others.groupBy(*_LIST, "class").agg(at_best.alias("other"))
+
+    is_possible = (size <= F.col("entry.size")) & _within_reach(threshold)
+    wanted = join_group(index, classes, _LIST).where(F.col("class") != F.col("root"))
+    wanted = wanted.where(is_possible).drop("other")
+    return join_group(wanted, others, [*_LIST, "class"]).where(is_possible)
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
