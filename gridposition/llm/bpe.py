@@ -2,7 +2,7 @@
 
 Encodings form a monoid: ``join(encode(a), encode(b)) == encode(a + b)``. A piece is halved until
 the parts are tiny, and neighbours are joined on the way back up by re-encoding a window around
-their boundary. A piece of any length thus costs about linear time, where plain merging is quadratic.
+their boundary. Words share most of their halves, so those are remembered.
 
 Why a window suffices: call two tokens compatible if encoding their bytes gives just those two.
 A sequence is an encoding exactly if all its neighbours are compatible, because the first merge to
@@ -11,9 +11,9 @@ window's outermost tokens as they were, every pair inside, outside and across it
 compatible, and no token outside can change.
 """
 
-import sys
 from collections.abc import Mapping
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import chain, pairwise
 
 import numpy as np
@@ -30,11 +30,10 @@ _LEAF_BYTES = 4
 _LEAF_TOKENS = 2048
 _REMEMBERED_BYTES = 16
 _REMEMBERED_RESULTS = 1 << 16
-_NO_RANK = sys.maxsize
 
 
 class TreeEncoder:
-    """Encodes text by token ranks: the adjacent pair of lowest rank merges first, leftmost first."""
+    """Encodes text by token ranks: the leftmost adjacent pair of the lowest rank merges first."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = ranks
@@ -52,8 +51,9 @@ class TreeEncoder:
         """The tokens of one piece, from those of its halves."""
         if len(piece) <= _LEAF_BYTES:
             return self._merge(piece)
-        middle = len(piece) // 2
-        reduce = self._reduce_short if middle < _REMEMBERED_BYTES else self.reduce
+        # At the power of two nearest the middle, where the tokens of a long run of one byte end.
+        middle = 1 << (len(piece) // 3).bit_length()
+        reduce = self._reduce_short if len(piece) <= 2 * _REMEMBERED_BYTES else self.reduce
         return self.join(reduce(piece[:middle]), reduce(piece[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -74,18 +74,21 @@ class TreeEncoder:
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain merging, for leaves and boundary windows."""
-        rank = self._ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        pairs = [rank(one + other, _NO_RANK) for one, other in pairwise(parts)]
-        while pairs and (lowest := min(pairs)) != _NO_RANK:
-            at = pairs.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del pairs[at]
-            if at > 0:
-                pairs[at - 1] = rank(parts[at - 1] + parts[at], _NO_RANK)
-            if at < len(pairs):
-                pairs[at] = rank(parts[at] + parts[at + 1], _NO_RANK)
-        return tuple(parts)
+        rank_of, size = self._ranks.get, len(data)
+        # The token that starts at a place ends at ``ends[place]``, which is 0 inside a token.
+        ends, starts = list(range(1, size + 1)), list(range(-1, size))
+        pairs = ((rank_of(data[at : at + 2]), at, at + 2) for at in range(size - 1))
+        queue = sorted(pair for pair in pairs if pair[0] is not None)
+        while queue:
+            _, start, end = heappop(queue)
+            middle = ends[start]
+            if start < middle < end == ends[middle]:
+                ends[start], ends[middle], starts[end] = end, 0, start
+                if start > 0 and (rank := rank_of(data[starts[start] : end])) is not None:
+                    heappush(queue, (rank, starts[start], end))
+                if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
+                    heappush(queue, (rank, start, ends[end]))
+        return tuple([data[start:end] for start, end in enumerate(ends) if end])
 
 
 class ByteLevelBpe:

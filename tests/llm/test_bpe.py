@@ -37,10 +37,10 @@ def tokenizer(spark, ranks):
 
 @settings(deadline=None, max_examples=400)
 @given(st.lists(TRICKY, min_size=1, max_size=4))
-def test_chunks_encode_like_whole_texts(ranks, library, texts):
-    encoder = TreeEncoder(ranks)
-    encoded = encode_by_chunks(pa.array(texts), lambda new: map(encoder.encode, new), {})
+def test_chunks_encode_like_whole_texts_while_the_cache_overflows(small_cache, library, texts):
+    encoded = small_cache.encode_texts(pa.array(texts))
     assert encoded.to_pylist() == [library.encode_ordinary(text) for text in texts]
+    assert small_cache.nbytes < 9000
 
 
 @settings(deadline=None, max_examples=300)
@@ -58,25 +58,21 @@ def test_joining_encodings_is_encoding_the_join_for_any_ranks(tokens, word, cut)
     assert [ranks[token] for token in joined] == library.encode_ordinary(word)
 
 
-def test_one_huge_word(ranks, library):
-    word = "".join(random.Random(0).choices("etaoinsh", k=60_000))
+@pytest.mark.parametrize("letters", ["etaoinsh", "a", "0", "=", ["ha"], ["abc"], "é"])
+def test_one_huge_word(ranks, library, letters):
+    word = " " + "".join(random.Random(0).choices(letters, k=60_001))
     assert TreeEncoder(ranks).encode(word) == library.encode_ordinary(word)
 
 
-def test_a_full_cache_stays_bounded_and_right(ranks, library, monkeypatch):
-    monkeypatch.setattr(chunk_cache, "MAX_CACHED_CHUNKS", 20)
-    encoder, cache = TreeEncoder(ranks), {}
-    for first in range(0, 300, 5):
-        text = " ".join(map(str, range(first, first + 10)))
-        encoded = encode_by_chunks(pa.array([text]), lambda new: map(encoder.encode, new), cache)
-        assert encoded.to_pylist() == [library.encode_ordinary(text)]
-    assert len(cache) <= 30
+def test_chunks_with_the_same_hash_are_told_apart(small_cache, library):
+    for text in ["-", "-\0", "-\0\0", "-"]:
+        assert small_cache.encode_texts(pa.array([text])).tolist() == [library.encode(text)]
 
 
-def test_odd_rows_round_trip_without_a_shuffle(spark, ranks, library):
+def test_odd_rows_round_trip_without_a_shuffle(spark, tokenizer, library):
     rows = [*enumerate(AWKWARD_TEXTS), (None, "no id"), (4, "a")]
     docs = with_ids(spark, rows).selectExpr("*", "'old' AS token_ids", "0 AS Decoded", "7 AS extra")
-    result = decode_ids(encode_texts(docs, ranks), ranks)
+    result = tokenizer.decode(tokenizer.encode(docs))
     assert result.columns == ["doc_id", "text", "extra", "token_ids", "decoded"]
     assert [tuple(row) for row in result.collect()] == [
         (doc_id, text, 7, library.encode_ordinary(text or ""), (text or "").encode())
@@ -85,15 +81,15 @@ def test_odd_rows_round_trip_without_a_shuffle(spark, ranks, library):
     assert "Exchange" not in plan_of(result)
 
 
-def test_unknown_ids_decode_to_null(spark, ranks):
+def test_unknown_ids_decode_to_null(spark, ranks, tokenizer):
     arrays = [None, [], [ranks[b"a"], ranks[b"\xc3"]], [10**6], [-1], [None]]
     rows = spark.createDataFrame([(ids,) for ids in arrays], "token_ids array<int>").coalesce(1)
-    decoded = [row.decoded for row in decode_ids(rows, ranks).collect()]
+    decoded = [row.decoded for row in tokenizer.decode(rows).collect()]
     assert decoded == [b"", b"", b"a\xc3", None, None, None]
 
 
-def test_no_rows(spark, ranks):
-    assert decode_ids(encode_texts(documents(spark, []), ranks), ranks).isEmpty()
+def test_no_rows(spark, tokenizer):
+    assert tokenizer.round_trip(documents(spark, [])).isEmpty()
 
 
 def test_a_vocabulary_must_spell_every_byte(tmp_path):
