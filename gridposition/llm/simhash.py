@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gridposition.llm.batches import add_columns, byte_strings
 from gridposition.llm.columns import restore, set_aside
+from gridposition.llm.id_ranges import order_key
 from gridposition.operators.components import connected_components
 from gridposition.operators.groups import join_group
 from gridposition.storage.scratch import stage
@@ -91,23 +92,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each of the ``near_duplicate_groups``.
 
-    It has the group's smallest id; ties go to the lower fingerprint, then the lower text.
+    It has the group's smallest id; a tie goes to the text with the lower checksum. ``docs`` is
+    read twice, and its texts are shuffled once.
     """
-    members = stage(add_fingerprints(set_aside(docs, "doc_id", "text"), shingle_words), "documents")
-    components = _components(members, max_distance, bucket_size)
-    winners = components.where(F.col("fingerprint") == F.col("first.fingerprint")).select("first")
-    chosen = members.withColumn("first", _seniority()).join(winners, "first", "left_semi")
-    place = F.row_number().over(Window.partitionBy("fingerprint").orderBy("text"))
-    return restore(chosen.withColumn("place", place).where(F.col("place") == 1), docs)
-
-
-def _seniority() -> Column:
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint")
+    identity = {"id": order_key("doc_id"), "checksum": F.xxhash64("text")}
+    rows = set_aside(docs, "doc_id", "text").withColumns(identity)
+    hashed = add_fingerprints(rows.select("doc_id", *identity, "text"), shingle_words)
+    components = _components(stage(hashed.drop("text"), "fingerprints"), max_distance, bucket_size)
+    winners = components.where(F.col("fingerprint") == F.col("first.fingerprint")).select("first.*")
+    # Spark applies this limit before the shuffle too, so a much repeated row cannot crowd a task.
+    copy = F.row_number().over(Window.partitionBy(*identity).orderBy(F.desc("doc_id")))
+    single = rows.withColumn("copy", copy).where(F.col("copy") == 1)
+    return restore(single.join(winners, list(identity), "left_semi"), docs)
 
 
 def _components(members: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with ``first``, the most senior member of its component."""
-    distinct = members.groupBy("fingerprint").agg(F.min(_seniority()).alias("first"))
+    """Each distinct ``fingerprint`` with ``first``, the lowest row of its component's members."""
+    seniority = F.struct(F.isnull("doc_id").alias("unnamed"), *members.columns)
+    distinct = members.groupBy("fingerprint").agg(F.min(seniority).alias("first"))
     distinct = stage(distinct, "distinct-fingerprints")
     links = hamming_links(distinct.select("fingerprint"), max_distance, bucket_size)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")

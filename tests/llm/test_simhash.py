@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     AWKWARD_TEXTS,
     by_id,
     documents,
+    plan_of,
     prose,
     smallest_reachable,
     table_rows,
@@ -38,7 +39,7 @@ def close_pairs(fingerprints, radius=2):
     return [(a, b) for (a, x), (b, y) in pairs if ((x ^ y) & ALL_BITS).bit_count() <= radius]
 
 
-@pytest.mark.parametrize("text", [*AWKWARD_TEXTS, "Two words", "a b c d", "x " * 70_000], ids=count())
+@pytest.mark.parametrize("text", [*AWKWARD_TEXTS, "A b", "a b c d", "x " * 70_000], ids=count())
 def test_fingerprints_follow_the_definition(text):
     assert simhash((text or "").encode()) == plain_simhash(text)
 
@@ -56,7 +57,7 @@ def test_some_table_ignores_any_differing_bits_at_every_level(radius):
 
 
 @pytest.mark.parametrize(("radius", "bucket_size"), [(2, 512), (2, 6), (3, 20)])
-def test_crowded_buckets_are_split_without_losing_a_link(spark, like_a_cluster, radius, bucket_size):
+def test_splitting_crowded_buckets_loses_no_link(spark, like_a_cluster, radius, bucket_size):
     pick, values = random.Random(radius), set()
     for centre in (pick.getrandbits(64) for _ in range(3)):
         places = pick.sample(range(64), 22)
@@ -83,7 +84,7 @@ def test_groups_follow_chains_of_edits(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three, four = (prose(seed, 50) for seed in range(4))
-    rows = [(5, one), (5, one), (9, one.upper()), (None, one), (5, two), (None, three), (None, three)]
+    rows = [(5, one), (5, one), (9, one.upper()), (None, one), (5, two), *[(None, three)] * 2]
     rows += [(7, None), (8, " "), *((doc_id, four) for doc_id in range(100, 400))]
     docs = with_ids(spark, rows).selectExpr("'x' AS fingerprint", "*", "1 AS first", "2 AS aside")
     kept = drop_near_duplicates(docs)
@@ -94,6 +95,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     )
 
 
+def test_dropping_shuffles_the_texts_once(spark, like_a_cluster):
+    plan = plan_of(drop_near_duplicates(documents(spark, ["a", "b"])))
+    assert plan.index("Window") < plan.index("Exchange")
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
