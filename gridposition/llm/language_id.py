@@ -77,7 +77,7 @@ class LanguageModel:
         for first, size in zip(window_offsets, np.diff(laid_out.offsets).tolist(), strict=False):
             own = labels[first:].ravel()[:size]
             edges = [*np.flatnonzero(np.diff(own, prepend=-1)).tolist(), size]
-            runs.append([(start, end, self.languages[own[start]]) for start, end in pairwise(edges)])
+            runs.append([(at, end, self.languages[own[at]]) for at, end in pairwise(edges)])
         return runs
 
 

@@ -24,6 +24,7 @@ from gridposition.llm import (
 from gridposition.llm.tables import read_documents, read_table
 from gridposition.llm.url_filter import ALLOW, BLOCK, Rule
 from gridposition.llm.vocabularies import MULTILINGUAL_RANKS, read_ranks, read_vocabulary
+from gridposition.operators.groups import spread
 from gridposition.storage.scratch import scratch_folder
 
 STORE_TOKENIZER = "byte_bpe_50k.json"
@@ -46,6 +47,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
 
+def _spread_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts, for work that is too costly to leave to the few tasks of a single file."""
+    return spread(_texts(spark, data_dir), "doc_id")
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 
@@ -68,7 +74,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of what they decode to."""
     tokenizer = bpe.ByteLevelBpe(spark, read_ranks(MULTILINGUAL_RANKS))
-    return tokenizer.round_trip(_texts(spark, data_dir)).select(
+    return tokenizer.round_trip(_spread_texts(spark, data_dir)).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
@@ -93,8 +99,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that never saw the held-out ones."""
     docs = read_documents(spark, data_dir).withColumn("held_out", language_id.is_held_out())
     model = language_id.fit_language_model(docs.where(~F.col("held_out")))
-    predicted = language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model)
-    return predicted.drop("text")
+    texts = spread(docs.select("doc_id", "held_out", "text"), "doc_id")
+    return language_id.identify_languages(texts, model).drop("text")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +142,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return _count(F.filter("plain", lambda one: one["kind"] == kind)).alias(f"n_{kind}")
 
     plain = F.filter("secrets", lambda one: F.size(one["encodings"]) == 0)
-    scanned = secret_scan.scan_secrets(_texts(spark, data_dir)).withColumn("plain", plain)
+    scanned = secret_scan.scan_secrets(_spread_texts(spark, data_dir)).withColumn("plain", plain)
     return scanned.select(
         "doc_id",
         *(count_of(detector.kind) for detector in secret_scan.DETECTORS),

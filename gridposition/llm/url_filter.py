@@ -73,7 +73,7 @@ def _labels(host: Column | str) -> Column:
 
 
 def _with_digest(expressions: DataFrame, host: str, path: str) -> DataFrame:
-    """Add the SHA-256 ``digest`` of host and path, and ``hash_prefix``, the short key to join on."""
+    """Add the SHA-256 ``digest`` of host and path, and its ``hash_prefix`` to join on."""
     # No host contains "#", so the separator keeps "a.co" + "m/" apart from "a.com" + "/".
     digest = F.unhex(F.sha2(F.concat_ws("#", host, path), 256))
     prefix = F.conv(F.hex(F.substring("digest", 1, _HASH_PREFIX_BYTES)), 16, 10).cast("long")
@@ -156,4 +156,5 @@ def _expressions(places: DataFrame, shapes: _RuleShapes) -> DataFrame:
         .withColumn("suffix", F.explode(suffixes))
         .withColumn("prefix", F.explode(prefixes))
     )
-    return _with_digest(expanded, "suffix", "prefix").select("host", "path", "digest", "hash_prefix")
+    hashed = _with_digest(expanded, "suffix", "prefix")
+    return hashed.select("host", "path", "digest", "hash_prefix")

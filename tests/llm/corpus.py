@@ -35,8 +35,8 @@ def with_ids(spark: SparkSession, rows: Sequence[tuple[int | None, str | None]])
 
 def prose(seed: int, words: int, glue: Sequence[str] = ("the", "a", "is", "of", "and")) -> str:
     """Nonsense words with a function word after every other one."""
-    pick = random.Random(seed)
-    nonsense = ("".join(pick.choices("bcdfgklmnprstuvz", k=pick.randint(3, 8))) for _ in range(words))
+    pick, letters = random.Random(seed), "bcdfgklmnprstuvz"
+    nonsense = ("".join(pick.choices(letters, k=pick.randint(3, 8))) for _ in range(words))
     return " ".join(pick.choice(glue) if n % 3 == 2 else word for n, word in enumerate(nonsense))
 
 

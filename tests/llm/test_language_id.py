@@ -14,7 +14,7 @@ from gridposition.llm.language_id import (
     keep_identified,
 )
 from gridposition.llm.tables import read_documents
-from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, table_rows, with_ids
+from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, table_rows, with_ids
 
 QUICK = Training(steps=60)
 

@@ -1,12 +1,15 @@
+import os
 import struct
 import zlib
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from gridposition.llm import queries
+from gridposition.llm import queries, token_store
+from gridposition.llm.batches import offsets_of
 from gridposition.llm.token_store import MAGIC, DocumentTokenizer, TokenStore, write_token_store
 from gridposition.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, table_rows, with_ids
@@ -69,6 +72,20 @@ def test_short_documents_gain_from_the_dictionary_and_can_be_read_alone(spark, t
     assert len(frame) < len(zstandard.compress(serialised)) / 2
 
 
+def test_a_writer_that_dies_midway_spoils_no_shard(spark, tokenizer, path, monkeypatch):
+    def die_once(lengths):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return offsets_of(lengths)
+
+    rows = [(n, prose(n, 30)) for n in range(20)]
+    with monkeypatch.context() as patch:
+        patch.setattr(token_store, "offsets_of", die_once)
+        store = write_token_store(with_ids(spark, rows), tokenizer, str(path), shards=2)
+    assert len(list(path.glob(".*.draft"))) == 2
+    assert read_back(store) == list(expected_rows(rows))
+
+
 def test_no_rows_make_an_empty_store_that_is_not_overwritten(spark, tokenizer, path):
     assert read_back(write_token_store(documents(spark, []), tokenizer, str(path))) == []
     with pytest.raises(FileExistsError):
