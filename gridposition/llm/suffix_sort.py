@@ -148,7 +148,8 @@ class _Mergesort:
             before = self._compare(order[middle], order[movers[searching]]) <= 0
             low[searching[before]] = middle[before] + 1
             high[searching[~before]] = middle[~before]
-        targets = low + (movers - run_starts - width)
+        # Collisions can make the searches disagree; the result must still be a permutation.
+        targets = np.maximum.accumulate(low) + (movers - run_starts - width)
         vacant = np.setdiff1d(positions_in(lefts, ends - lefts), targets, assume_unique=True)
         order[targets], order[vacant] = order[movers], order[positions_in(lefts, rights - lefts)]
 

@@ -52,7 +52,7 @@ def test_each_stage_acts_on_its_own_cases(stages):
     assert planted["simhash_near_dedup"] == [1000, 1003, 1004]
     assert planted["benchmark_decontamination"] == planted["bpe_encoding"] == [1000, 1004]
     (leaky,) = (row for row in stages["bpe_encoding"] if row.doc_id == 1004)
-    assert leaky.text.endswith(" [REDACTED]")
+    assert leaky.text.endswith(" password=[REDACTED]")
     assert leaky.n_chars == len(leaky.text)
 
 

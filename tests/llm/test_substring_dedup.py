@@ -5,7 +5,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from gridposition.llm import queries
@@ -70,6 +70,7 @@ def patchwork(count):
     st.integers(1, 70),
     st.sampled_from([1, 3, 0x9E3779B97F4A7C15]),
 )
+@example([b"a" * 22, b"b", b"a" * 20, b"\0"], 40, 1)
 def test_suffixes_sort_like_bytes_even_under_a_base_that_collides(parts, depth, base):
     data = b"".join(parts)
     starts = np.arange(len(data))
