@@ -18,11 +18,18 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from gridposition.llm.batches import Texts, add_columns
-from gridposition.llm.chunk_cache import SPLIT_PATTERN, TOKENIZER_BATCH_BYTES, ChunkCache, PerWorker
+from gridposition.llm.chunk_cache import (
+    SPLIT_PATTERN,
+    TOKENIZER_BATCH_BYTES,
+    ChunkCache,
+    PerWorker,
+    is_plain_word,
+)
 
 Tokens = tuple[bytes, ...]
 
@@ -37,13 +44,15 @@ class TreeEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = ranks
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # This regex engine has tiktoken's Unicode tables. Those of `regex` know more letters.
+        self._matches = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._merge_short = lru_cache(_REMEMBERED_RESULTS)(self._merge)
         self._reduce_short = lru_cache(_REMEMBERED_RESULTS)(self.reduce)
 
     def encode(self, text: str) -> list[int]:
         """The ids of every match of the split pattern; a match that is a token stays whole."""
-        pieces = map(str.encode, self._split(text))
+        matches = [text] if is_plain_word(text) else [match for match, _ in self._matches(text)]
+        pieces = map(str.encode, matches)
         tokens = ((piece,) if piece in self._ranks else self.reduce(piece) for piece in pieces)
         return [self._ranks[token] for token in chain.from_iterable(tokens)]
 

@@ -73,6 +73,11 @@ def chunk_offsets(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def is_plain_word(chunk: str) -> bool:
+    """Whether a chunk is just letters after at most one space, and so needs no splitting."""
+    return chunk.removeprefix(" ").isalpha()
+
+
 class ChunkCache:
     """Encodes texts, passing to ``encode`` only the chunks that it has not met before.
 

@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from gridposition.llm.batches import add_columns, bounded_slices, offsets_of
-from gridposition.llm.chunk_cache import TOKENIZER_BATCH_BYTES, ChunkCache, PerWorker
+from gridposition.llm.chunk_cache import TOKENIZER_BATCH_BYTES, ChunkCache, PerWorker, is_plain_word
 from gridposition.llm.dictionaries import train_dictionary, training_documents
 from gridposition.llm.id_ranges import order_key, range_number, range_starts, shuffle_partitions
 from gridposition.storage import task_files
@@ -74,7 +74,7 @@ def _load_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
 
     def encode_chunk(chunk: str) -> list[int]:
         """A plain word needs no splitting, which is most of the cost of ``encode``."""
-        if not chunk.removeprefix(" ").isalpha():
+        if not is_plain_word(chunk):
             return encode(chunk)
         return [token.id for token in merge(charmap_decode(chunk.encode(), None, alphabet)[0])]
 

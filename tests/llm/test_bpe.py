@@ -1,4 +1,5 @@
 import random
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -64,6 +65,28 @@ def test_one_huge_word(ranks, library, letters):
     assert TreeEncoder(ranks).encode(word) == library.encode_ordinary(word)
 
 
+def test_every_character_is_a_letter_number_blank_or_mark_as_for_tiktoken():
+    # With these ranks, "a", "1" and "!" merge with any byte after them in the same match.
+    single = [bytes([byte]) for byte in range(256)]
+    spellings = [*single, *(lead + byte for lead in (b"a", b"1", b"!") for byte in single)]
+    ranks = {token: rank for rank, token in enumerate(spellings)}
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = TreeEncoder(ranks)
+    # Unicode has letters, numbers and blanks only in its first four planes.
+    characters = [chr(code) for code in range(4 << 16) if not 0xD800 <= code <= 0xDFFF]
+    for block in batched(characters, 4096):
+        texts = [lead + lead.join(block) for lead in "a1!"]
+        texts.append("a" + "a".join(filter(str.isalpha, block)))
+        for text in texts:
+            assert encoder.encode(text) == library.encode_ordinary(text), f"U+{ord(block[0]):04X}"
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", " \u3000"])
+def test_a_huge_run_of_blanks(ranks, library, blank):
+    text = f"a{blank * 50_000}b"
+    assert TreeEncoder(ranks).encode(text) == library.encode_ordinary(text)
+
+
 def test_chunks_with_the_same_hash_are_told_apart(small_cache, library):
     for text in ["-", "-\0", "-\0\0", "-"]:
         assert small_cache.encode_texts(pa.array([text])).tolist() == [library.encode(text)]
