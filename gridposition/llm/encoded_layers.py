@@ -4,19 +4,19 @@ Bytes that are not UTF-8 are held as lone surrogates, so every layer can be a ``
 """
 
 import base64
-import bz2
-import io
-import lzma
 import re
 import unicodedata
-import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from functools import cache, partial
+from html.entities import html5
 from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
-import zstandard
+import numpy as np
 
+from gridposition.llm.batches import offsets_of
+from gridposition.llm.compressed_streams import STREAM_START, find_streams
 from gridposition.llm.spans import Span
 
 _BASE64 = "[A-Za-z0-9+/_-]"
@@ -25,14 +25,22 @@ _BASE64_RUN = re.compile(_BASE64 + "{16,}={0,2}")
 _WRAPPED_BASE64 = re.compile(rf"(?<!{_BASE64})(?:{_BASE64}{{60,}}+\r?\n)+{_BASE64}*={{0,2}}")
 _LINE, _LINE_BREAK = re.compile(r"[^\n]+"), re.compile(r"\r?\n")
 _PERCENT = re.compile(r"%(?:[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|[0-9A-Fa-f]{2})")
+# The escapes of string literals, then the HTML entities that stand for ASCII.
+_NAMED_ESCAPES = {
+    **{r"\n": "\n", r"\r": "\r", r"\t": "\t"},
+    **{"\\" + mark: mark for mark in "\"'/\\"},
+    **{f"&{name}": text for name, text in html5.items() if name.endswith(";") and text.isascii()},
+}
 _ESCAPE = re.compile(
-    r"\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})"
-    r"|&#[Xx]([0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
+    r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})"
+    r"|&#[Xx]([0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});|"
+    + "|".join(map(re.escape, _NAMED_ESCAPES))
 )
+# ASCII as UTF-16 or UTF-32, in either byte order.
+_WIDE_RUN, _NULS = re.compile(r"(?:[\t\n\r -~]\x00{1,3}){11,}+[ -~]?"), re.compile(r"\x00+")
 # Invisible characters, then the full-width forms of ASCII.
 _DISGUISE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]")
 _READABLE = re.compile(r"[^\x00-\x1f\x7f\udc80-\udcff]{12}")
-_MAX_DECODER_MEMORY = 128 << 20
 
 
 class Decoded(NamedTuple):
@@ -49,6 +57,7 @@ def decode_once(text: str, max_bytes: int) -> Iterator[Decoded]:
     yield from _by_line(text, "unicode", _ESCAPE, _unescape)
     if not text.isascii():
         yield from _by_line(text, "unicode", _DISGUISE, _undisguise)
+    yield from _wide_layers(text)
     yield from _base64_layers(text)
     yield from _compressed_layers(text, max_bytes)
 
@@ -61,11 +70,20 @@ def _to_bytes(text: str) -> bytes:
     return text.encode(errors="surrogateescape")
 
 
+def _byte_offsets(text: str) -> np.ndarray:
+    """Where each character starts in the text's bytes, and where the last one ends."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    widths = 1 + np.searchsorted([0x80, 0x800, 0x10000], codes, "right")
+    return offsets_of(np.where((codes >= 0xDC80) & (codes <= 0xDCFF), 1, widths))
+
+
 def _unquote(match: re.Match) -> str:
     return _to_text(unquote_to_bytes(match[0]))
 
 
 def _unescape(match: re.Match) -> str:
+    if match[0] in _NAMED_ESCAPES:
+        return _NAMED_ESCAPES[match[0]]
     code = int(match[match.lastindex], 10 if match["decimal"] else 16)
     return "\ufffd" if 0xD800 <= code <= 0xDFFF or code > 0x10FFFF else chr(code)
 
@@ -130,56 +148,27 @@ def _base64_layer(text: str, origin: int, end_of_run: int) -> Decoded | None:
     digits = text[origin:end_of_run].rstrip("=")
     data = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
     decoded = _to_text(data)
-    if not _READABLE.search(decoded) and not _compression(data):
+    if not (_READABLE.search(decoded) or _WIDE_RUN.search(decoded) or STREAM_START.search(data)):
         return None
+    offsets = cache(partial(_byte_offsets, decoded))
 
     def to_source(start: int, end: int) -> Span:
         """The groups of four digits that hold the span's bytes."""
         if len(decoded) != len(data):
-            start, end = (len(_to_bytes(decoded[:position])) for position in (start, end))
+            start, end = offsets()[[start, end]].tolist()
         return origin + start // 3 * 4, min(origin + (end + 2) // 3 * 4, end_of_run)
 
     return Decoded("base64", decoded, to_source)
 
 
-def _inflate(data: bytes, limit: int) -> bytes:
-    return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, limit)
-
-
-def _unzstd(data: bytes, limit: int) -> bytes:
-    return zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data)).read(limit)
-
-
-def _unbzip(data: bytes, limit: int) -> bytes:
-    return bz2.BZ2Decompressor().decompress(data, limit)
-
-
-def _unxz(data: bytes, limit: int) -> bytes:
-    return lzma.LZMADecompressor(memlimit=_MAX_DECODER_MEMORY).decompress(data, limit)
-
-
-# Each format's name, the bytes that its streams start with, and its decoder.
-_COMPRESSIONS = [
-    ("gzip", (b"\x1f\x8b\x08",), _inflate),
-    ("zlib", (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), _inflate),
-    ("zstd", (b"\x28\xb5\x2f\xfd",), _unzstd),
-    ("bzip2", (b"BZh",), _unbzip),
-    ("xz", (b"\xfd7zXZ\x00",), _unxz),
-]
-_LONGEST_MAGIC = 6
-
-
-def _compression(data: bytes) -> tuple[str, Callable[[bytes, int], bytes]] | None:
-    found = ((name, expand) for name, magic, expand in _COMPRESSIONS if data.startswith(magic))
-    return next(found, None)
+def _wide_layers(text: str) -> Iterator[Decoded]:
+    for run in _WIDE_RUN.finditer(text) if "\0" in text else ():
+        yield _substitute(run, "wide", _NULS, lambda _: "")
 
 
 def _compressed_layers(text: str, max_bytes: int) -> Iterator[Decoded]:
-    """The content of a text that is a compressed stream. Any part of it maps to the whole."""
-    if found := _compression(_to_bytes(text[:_LONGEST_MAGIC])):
-        name, expand = found
-        try:
-            content = expand(_to_bytes(text), max_bytes)
-        except (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError):
-            return
-        yield Decoded(name, _to_text(content), lambda start, end: (0, len(text)))
+    """The content of each compressed stream in a text. Any part of it maps to the whole stream."""
+    offsets = cache(partial(_byte_offsets, text))
+    for stream in find_streams(_to_bytes(text), max_bytes):
+        span = bisect_right(offsets(), stream.start) - 1, bisect_left(offsets(), stream.end)
+        yield Decoded(stream.format, _to_text(stream.content), lambda start, end, span=span: span)

@@ -3,9 +3,12 @@
 import base64
 import bz2
 import gzip
+import html
+import json
 import lzma
 import re
 import zlib
+from functools import partial
 from urllib.parse import quote
 
 import pytest
@@ -60,8 +63,10 @@ def test_plain_findings_follow_the_patterns_and_all_spans_lie_in_the_text(parts)
         (percent_encoded(KEY), ("url",)),
         (quote(quote(percent_encoded(KEY))), ("url", "url", "url")),
         (f"\\u0041&#75;{KEY[2:-1]}\\x30", ("unicode",)),
+        (f"\\u{{41}}{KEY[1:]}", ("unicode",)),
         (f"\uff21K\u200b{KEY[2:]}", ("unicode",)),
         (b64(KEY), ("base64",)),
+        (b64(KEY.encode("utf-16-be")), ("base64", "wide")),
         (b64(b64(percent_encoded(KEY))), ("base64", "base64", "url")),
         (b64(gzip.compress(KEY.encode(), mtime=0)), ("base64", "gzip")),
         (b64(zlib.compress(bz2.compress(KEY.encode()))), ("base64", "zlib", "bzip2")),
@@ -87,6 +92,61 @@ def test_a_secret_split_over_the_lines_of_a_mail_attachment():
     assert KEY.encode() in base64.b64decode(text[finding.start : finding.end])
 
 
+@pytest.mark.parametrize("wrap", [json.dumps, html.escape])
+@pytest.mark.parametrize("depth", [1, 3])
+def test_settings_that_are_quoted_in_json_or_html(wrap, depth):
+    text = '{"password": "madeup99"}'
+    for _ in range(depth):
+        text = wrap(text)
+    (finding,) = find_secrets(text)
+    assert (text[finding.start : finding.end], len(finding.encodings)) == ("madeup99", depth)
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be", "utf-32"])
+def test_a_command_encoded_in_wide_characters(encoding):
+    text = "run -EncodedCommand " + b64(f"${SECRET}; start".encode(encoding))
+    (finding,) = find_secrets(text)
+    assert b"madeup99" in base64.b64decode(text[finding.start : finding.end]).replace(b"\0", b"")
+
+
+COMPRESSORS = [
+    partial(gzip.compress, mtime=0),
+    zlib.compress,
+    zstandard.compress,
+    bz2.compress,
+    lzma.compress,
+]
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_a_later_stream_behind_a_path_is_marked_alone(compress):
+    first, second = compress(b"nothing here " * 30), compress(f"{KEY} ".encode() * 30)
+    text = "https://example.com/files/" + b64(first + second + b"trailer")
+    (finding,) = (one for one in find_secrets(text) if len(one.encodings) == 2)
+    marked = base64.b64decode(text[finding.start : finding.end])
+    assert second in marked and len(marked) <= len(second) + 4
+
+
+def test_a_damaged_stream_is_searched_up_to_the_damage():
+    # The checksum is spoiled on purpose.
+    damaged = gzip.compress(f"{KEY} {prose(0, 500)}".encode(), mtime=0)[:-8] + bytes(8)
+    assert ("base64", "gzip") in [one.encodings for one in find_secrets(b64(damaged))]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.sampled_from(COMPRESSORS), st.integers(0, 99), st.binary(max_size=9))))
+def test_any_mix_of_cut_off_streams_and_other_bytes_gives_spans_in_the_text(parts):
+    text = b64(b"".join(compress(KEY.encode())[:cut] + other for compress, cut, other in parts))
+    assert all(0 <= one.start < one.end <= len(text) for one in find_secrets(text))
+
+
+def test_each_of_many_secrets_among_other_characters_maps_to_its_own_digits():
+    text = b64((f"é🙂 {KEY} ".encode() + b"\xff") * 50_000)
+    findings = find_secrets(text)
+    assert len(findings) == 50_000
+    assert all(KEY.encode() in base64.b64decode(text[one.start : one.end]) for one in findings)
+
+
 def test_a_plain_secret_is_not_reported_again_from_a_decoded_line():
     assert find_secrets(f"%20 &#32; {SECRET}") == [Finding("assign", 16, 24, ())]
 
