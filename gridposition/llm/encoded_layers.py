@@ -40,6 +40,8 @@ _ESCAPE = re.compile(
 _WIDE_RUN, _NULS = re.compile(r"(?:[\t\n\r -~]\x00{1,3}){11,}+[ -~]?"), re.compile(r"\x00+")
 # Invisible characters, then the full-width forms of ASCII.
 _DISGUISE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]")
+_ESCAPE_KINDS = [("url", _PERCENT), ("unicode", _ESCAPE), ("unicode", _DISGUISE)]
+_ANY_ESCAPE = re.compile("|".join(pattern.pattern for _, pattern in _ESCAPE_KINDS))
 _READABLE = re.compile(r"[^\x00-\x1f\x7f\udc80-\udcff]{12}")
 
 
@@ -53,10 +55,7 @@ class Decoded(NamedTuple):
 
 def decode_once(text: str, max_bytes: int) -> Iterator[Decoded]:
     """Every layer directly inside ``text``. Decompression stops after ``max_bytes``."""
-    yield from _by_line(text, "url", _PERCENT, _unquote)
-    yield from _by_line(text, "unicode", _ESCAPE, _unescape)
-    if not text.isascii():
-        yield from _by_line(text, "unicode", _DISGUISE, _undisguise)
+    yield from _escaped_lines(text)
     yield from _wide_layers(text)
     yield from _base64_layers(text)
     yield from _compressed_layers(text, max_bytes)
@@ -77,8 +76,10 @@ def _byte_offsets(text: str) -> np.ndarray:
     return offsets_of(np.where((codes >= 0xDC80) & (codes <= 0xDCFF), 1, widths))
 
 
-def _unquote(match: re.Match) -> str:
-    return _to_text(unquote_to_bytes(match[0]))
+def _decode_escape(match: re.Match) -> str:
+    if match[0].startswith("%"):
+        return _to_text(unquote_to_bytes(match[0]))
+    return _unescape(match) if match[0].isascii() else _undisguise(match)
 
 
 def _unescape(match: re.Match) -> str:
@@ -93,14 +94,16 @@ def _undisguise(match: re.Match) -> str:
     return "" if invisible else unicodedata.normalize("NFKC", match[0])
 
 
-def _by_line(
-    text: str, encoding: str, pattern: re.Pattern, decode: Callable[[re.Match], str]
-) -> Iterator[Decoded]:
-    """A layer for each line with a match. No secret spans lines, so the rest needs no rescan."""
-    if pattern.search(text):
-        for line in _LINE.finditer(text):
-            if pattern.search(text, *line.span()):
-                yield _substitute(line, encoding, pattern, decode)
+def _escaped_lines(text: str) -> Iterator[Decoded]:
+    """A layer for each line with an escape. No secret spans lines, so the rest needs no rescan.
+
+    A line's kinds of escapes are undone together, as in "url+unicode". Trying them in every order
+    would multiply their depths.
+    """
+    kinds = [(name, pattern) for name, pattern in _ESCAPE_KINDS if pattern.search(text)]
+    for line in _LINE.finditer(text) if kinds else ():
+        if names := [name for name, pattern in kinds if pattern.search(text, *line.span())]:
+            yield _substitute(line, "+".join(dict.fromkeys(names)), _ANY_ESCAPE, _decode_escape)
 
 
 def _substitute(

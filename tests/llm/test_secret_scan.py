@@ -151,6 +151,13 @@ def test_a_plain_secret_is_not_reported_again_from_a_decoded_line():
     assert find_secrets(f"%20 &#32; {SECRET}") == [Finding("assign", 16, 24, ())]
 
 
+def test_a_very_long_line_with_all_kinds_of_nested_escapes_is_searched_to_the_end():
+    line = f"{prose(0, 100)} a&amp;amp;amp;amp;b c%252520d e\u200bf " * 1500
+    assert find_secrets(line) == []
+    (finding,) = find_secrets(line + "to\u200bken&amp;#37;3Dmadeup99")
+    assert finding[:3] == ("assign", len(line) + 17, len(line) + 25)
+
+
 def test_a_cycle_of_decodings_ends(monkeypatch):
     def mirror(text, max_bytes):
         yield Decoded("mirror", text[::-1], lambda start, end: (len(text) - end, len(text) - start))
