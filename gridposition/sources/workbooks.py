@@ -81,6 +81,8 @@ def _read_sheet(content: bytes | None, plants: Collection[str] | None) -> dict:
         columns = _header_columns(rows)
         if columns is None:
             return {"fault": "missing_headers"}
+        if plants is not None and not sheet.may_hold(plants):
+            rows = ()
         raw = [
             _raw_row(number, *map(cells.get, columns))
             for number, cells in rows
@@ -108,7 +110,8 @@ def open_workbooks(workbooks: DataFrame, plants: Collection[str] | None = None)
     """Replace ``content`` by the sheet's raw ``rows``, its date system, and a ``fault``.
 
     The fault is empty_file, not_xlsx or missing_headers, and null for a readable workbook. Given
-    ``plants``, the rows of all others never leave the task that unzips them.
+    ``plants``, the rows of all others never leave the task that unzips them, and a sheet that
+    names none of them is only checked for damage.
     """
     others = workbooks.drop("content")
     schema = others.withColumn("sheet", F.lit(None).cast(from_arrow_type(_SHEET))).schema

@@ -3,14 +3,16 @@
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
+from xml.parsers.expat import ParserCreate
 
 Cell = str | float | None
 Row = tuple[int, dict[int, Cell]]
 
 _CHUNK_BYTES = 1 << 14
+_ROW_DIGITS = 7
 
 
 def _column_number(letters: str) -> int:
@@ -40,11 +42,15 @@ class FirstSheet:
             ]
 
     def rows(self) -> Iterator[Row]:
-        """Each stored row's number and its cells by column number; both count from 1."""
+        """Each stored row's number and its cells by column number; both count from 1.
+
+        A row without a possible number follows the one before it.
+        """
         columns: dict[str, int] = {}
         number = 0
         for row in self._children(self._part, "*/{*}sheetData"):
-            number = int(row.get("r", number + 1))
+            given = row.get("r", "")
+            number = int(given) if given.isdecimal() and len(given) <= _ROW_DIGITS else number + 1
             cells, column = {}, 0
             for cell in row:
                 letters = cell.get("r", "").rstrip("0123456789")
@@ -54,6 +60,29 @@ class FirstSheet:
                 cells[column] = self._value(cell)
             yield number, cells
 
+    def may_hold(self, texts: Collection[str]) -> bool:
+        """False only if no cell is one of ``texts``. It takes about half the time of ``rows``.
+
+        However a text is cut into runs, its first piece is a prefix of it. False means that the
+        whole sheet was parsed, so damage raises an error here as it does in ``rows``.
+        """
+        if "" in texts or any(text in texts for text in self._strings):
+            return True
+        prefixes = {text[: last + 1] for text in texts for last in range(len(text))}
+        return not all(map(prefixes.isdisjoint, self._text_pieces()))
+
+    def _text_pieces(self) -> Iterator[list[str]]:
+        """The sheet's character data, a chunk at a time. No piece spans two elements."""
+        parser = ParserCreate(namespace_separator="}")
+        with self._archive.open(self._part) as stream:
+            is_last = False
+            while not is_last:
+                chunk, pieces = stream.read(_CHUNK_BYTES), []
+                is_last = not chunk
+                parser.CharacterDataHandler = pieces.append
+                parser.Parse(chunk, is_last)
+                yield pieces
+
     def _related(self, part: str) -> dict[str, str]:
         """The parts that ``part`` points to, both by relationship id and by kind."""
         folder, name = posixpath.split(part)

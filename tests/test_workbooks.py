@@ -9,6 +9,7 @@ from gridposition.sources.schemas import CAPACITY_WORKBOOKS
 from gridposition.sources.workbook_folder import WorkbookArchive, scan_binary_files
 from gridposition.sources.workbook_links import download_workbooks
 from gridposition.sources.workbooks import Workbooks
+from gridposition.sources.xlsx import FirstSheet
 from gridposition.storage.tables import Table
 from tests.support.builders import RawCell, frame, july, xlsx
 from tests.support.compare import assert_same_rows, rows_of
@@ -115,6 +116,28 @@ def test_only_the_wanted_plants_leave_the_decoder(spark):
     assert_same_rows(narrowed.files(), books.files())
 
 
+def test_skimming_misses_no_spelling_of_a_plant_and_no_damage(spark):
+    others = [("OTHER", *ROW[1:])] * 500
+    spellings = [
+        "GVIO",
+        RawCell('t="inlineStr"><is><r><t/></r> <r><t>G</t></r> <r><t>VIO</t></r></is>'),
+        RawCell('t="str"><v>&#71;V<!-- note -->I<![CDATA[O]]></v>'),
+    ]
+    holding = [xlsx([*others, (plant, *ROW[1:])]) for plant in spellings]
+    holding.append(xlsx([(RawCell('t="s"><v>0</v>'), *ROW[1:])], shared_strings=["<t>GVIO</t>"]))
+    # Damaged on purpose.
+    closing = "</sheetData></worksheet>"
+    damaged = [xlsx(others, sheet_end=end) for end in ("<row", f"<unbound:row/>{closing}")]
+    misnumbered = xlsx(others, sheet_end=f'<row r="x"/><row r="9999999999"/>{closing}')
+    assert not FirstSheet(misnumbered).may_hold({"GVIO"})
+
+    books = Workbooks(received(spark, *holding, *damaged, misnumbered))
+    narrowed = books.of_plants(["GVIO"])
+    assert rows_of(narrowed.all_readings().select("plant", "unit", "ts", "kwh")) == [READING] * 4
+    assert_same_rows(narrowed.unreadable().select("workbook_id"), [(4,), (5,)])
+    assert_same_rows(narrowed.files(), books.files())
+
+
 def test_archiving_again_registers_only_new_workbooks(spark, tmp_path):
     archive = WorkbookArchive(spark, str(tmp_path))
     archive.add(received(spark, xlsx([ROW]), name="a.xlsx"))
