@@ -14,7 +14,7 @@ compatible, and no token outside can change.
 from collections.abc import Mapping
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ _LEAF_BYTES = 4
 _LEAF_TOKENS = 2048
 _REMEMBERED_BYTES = 16
 _REMEMBERED_RESULTS = 1 << 16
+_NO_RANK = 1 << 29
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
 class TreeEncoder:
@@ -46,20 +48,22 @@ class TreeEncoder:
         self._ranks = ranks
         # This regex engine has tiktoken's Unicode tables. Those of `regex` know more letters.
         self._matches = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
-        self._merge_short = lru_cache(_REMEMBERED_RESULTS)(self._merge)
+        self._merge_short = lru_cache(_REMEMBERED_RESULTS)(self._merge_by_scan)
         self._reduce_short = lru_cache(_REMEMBERED_RESULTS)(self.reduce)
 
     def encode(self, text: str) -> list[int]:
         """The ids of every match of the split pattern; a match that is a token stays whole."""
         matches = [text] if is_plain_word(text) else [match for match, _ in self._matches(text)]
-        pieces = map(str.encode, matches)
-        tokens = ((piece,) if piece in self._ranks else self.reduce(piece) for piece in pieces)
-        return [self._ranks[token] for token in chain.from_iterable(tokens)]
+        return [
+            self._ranks[token]
+            for piece in map(str.encode, matches)
+            for token in ((piece,) if piece in self._ranks else self.reduce(piece))
+        ]
 
     def reduce(self, piece: bytes) -> Tokens:
         """The tokens of one piece, from those of its halves."""
         if len(piece) <= _LEAF_BYTES:
-            return self._merge(piece)
+            return self._merge_by_scan(piece)
         # At the power of two nearest the middle, where the tokens of a long run of one byte end.
         middle = 1 << (len(piece) // 3).bit_length()
         reduce = self._reduce_short if len(piece) <= 2 * _REMEMBERED_BYTES else self.reduce
@@ -72,7 +76,7 @@ class TreeEncoder:
         back = ahead = 1
         while True:
             window = b"".join(left[-back:] + right[:ahead])
-            merge = self._merge_short if len(window) <= _REMEMBERED_BYTES else self._merge
+            merge = self._merge_short if len(window) <= _REMEMBERED_BYTES else self._merge_by_heap
             middle = merge(window)
             left_holds = back >= len(left) or middle[0] == left[-back]
             right_holds = ahead >= len(right) or middle[-1] == right[ahead - 1]
@@ -81,8 +85,23 @@ class TreeEncoder:
             back *= 1 if left_holds else 2
             ahead *= 1 if right_holds else 2
 
-    def _merge(self, data: bytes) -> Tokens:
-        """Plain merging, for leaves and boundary windows."""
+    def _merge_by_scan(self, data: bytes) -> Tokens:
+        """Plain merging, for leaves and short boundary windows."""
+        rank_of = self._ranks.get
+        tokens = [_SINGLE_BYTES[byte] for byte in data]
+        ranks = [rank_of(one + other, _NO_RANK) for one, other in pairwise(tokens)]
+        while ranks and (lowest := min(ranks)) != _NO_RANK:
+            at = ranks.index(lowest)
+            tokens[at] = merged = tokens[at] + tokens.pop(at + 1)
+            del ranks[at]
+            if at > 0:
+                ranks[at - 1] = rank_of(tokens[at - 1] + merged, _NO_RANK)
+            if at < len(ranks):
+                ranks[at] = rank_of(merged + tokens[at + 1], _NO_RANK)
+        return tuple(tokens)
+
+    def _merge_by_heap(self, data: bytes) -> Tokens:
+        """The same for long windows, where scanning for each merge would take quadratic time."""
         rank_of, size = self._ranks.get, len(data)
         # The token that starts at a place ends at ``ends[place]``, which is 0 inside a token.
         ends, starts = list(range(1, size + 1)), list(range(-1, size))
