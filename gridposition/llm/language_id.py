@@ -27,6 +27,7 @@ FOLDS = 5
 MAX_LANGUAGES = 500
 
 _WINDOWS_AT_ONCE = 384
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class LanguageModel:
             real = windows[part].T[:, None] != gru.PADDING
             sums[part] = (self.network.probabilities(windows[part]) * real).sum(axis=0).T
         pooled = np.array([sums[first:end].sum(axis=0) for first, end in pairwise(window_offsets)])
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).tolist()
+        has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).tolist()
         names = np.where(has_letter, np.array(self.languages)[pooled.argmax(axis=1)], UNDETERMINED)
         scores = pooled.max(axis=1) / np.maximum(pooled.sum(axis=1), 0.5)
         return names.tolist(), np.where(has_letter, scores, 0)
@@ -104,10 +105,10 @@ def is_held_out() -> Column:
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn the values of ``lang`` from a bounded sample of ``text``.
 
-    Every language gets an equal share of the sample, and each sampled document gives one excerpt
-    from anywhere in it. ``doc_id`` only draws the sample, so the model does not depend on the order
-    or partitioning of the rows. Rows without a language or a letter teach nothing; with no others,
-    the model knows no language.
+    Every language gets an equal share of the draws, and each drawn document gives one excerpt from
+    anywhere in it. ``doc_id`` only draws the sample, so the model does not depend on the order or
+    partitioning of the rows. Rows without a language are never drawn, and a drawn text without a
+    letter teaches nothing; with no others, the model knows no language.
     """
     sample = _excerpts(labelled, training)
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
@@ -129,8 +130,9 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
 
 
 def _excerpts(labelled: DataFrame, training: Training) -> pa.Table:
-    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    counts = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    """The training sample. Counting reads only ``lang``, and only drawn texts are searched."""
+    named = labelled.where(F.isnotnull("lang"))
+    counts = dict(named.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     rates = [training.sample_docs / len(counts) / count for count in counts.values()]
@@ -142,9 +144,9 @@ def _excerpts(labelled: DataFrame, training: Training) -> pa.Table:
     slack = F.greatest(F.octet_length("text") - training.excerpt_bytes, F.lit(0))
     start = F.pmod(draw, slack + 1).cast("int") + 1
     excerpt = F.col("text").cast("binary").substr(start, F.lit(training.excerpt_bytes))
+    usable = named.where((luck < 1) & F.col("text").rlike(_LETTER))
     drawn = usable.select(luck.alias("luck"), "lang", excerpt.alias("excerpt"))
-    drawn = drawn.where(F.col("luck") < 1).orderBy(*drawn.columns)
-    return drawn.limit(training.sample_docs).toArrow()
+    return drawn.orderBy(*drawn.columns).limit(training.sample_docs).toArrow()
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -114,3 +114,18 @@ def test_accuracy_on_held_out_documents_whose_labels_are_hidden(spark, medium_di
     assert {row.lang_pred for row in rows} <= {*truth.values(), "und"}
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert np.mean(right) >= 0.97
+
+
+def test_fitting_evaluates_each_text_at_most_once(spark):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        evaluated.add(1)
+        return text
+
+    labels = spark.range(400).selectExpr("id AS doc_id", "if(id % 2 = 0, 'aa', 'bb') AS lang")
+    docs = labels.withColumn("text", counted.asNondeterministic()("lang"))
+    model = fit_language_model(docs, Training(sample_docs=40, steps=1))
+    assert model.languages == ["aa", "bb"]
+    assert evaluated.value <= 400
