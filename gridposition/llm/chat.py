@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridposition.operators.groups import join_group, number_rows
+from gridposition.storage.scratch import stage
+
 TEXT, IMAGE, AUDIO, DOCUMENT = "text", "image", "audio", "document"
 PART_TYPE = (
     "struct<type: string, text: string, uri: string,"
@@ -24,6 +27,7 @@ TURNS_PER_SEGMENT = 256
 
 _OPEN, _CLOSE = "<turn", "</turn>\n"
 _ESCAPES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")]
+_SEGMENT, _ORDER = ["conv_id", "segment"], ["turn", "role", "parts"]
 
 
 def escape(text: Column) -> Column:
@@ -128,9 +132,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of ``PART_TYPE``).
 
-    There is one row per ``conv_id`` and ``segment``, a range of ``turns_per_segment`` turn numbers.
-    An ordinary conversation is one segment. An endless one is spread over many tasks, and its
-    segments, in order, concatenate to the whole. The other columns are:
+    No row of the result holds more than ``turns_per_segment`` turns. Its key is ``conv_id``,
+    ``segment``, a range of so many turn numbers, and ``overflow``, which is 0 unless repeated or
+    null numbers make a segment run over into further rows. An ordinary conversation is one row. An
+    endless one is spread over many tasks, and its rows, in the order of their keys, concatenate to
+    the whole. The other columns are:
 
     - ``formatted``: the text.
     - ``loss_spans``: ``start`` and ``end``, in code points, of each text part of ``trained_role``.
@@ -141,9 +147,8 @@ def format_conversations(
     first, ties are ordered by role and then content, and repeated rows are all written. Null
     ``conv_id`` is one conversation. Other columns are ignored.
     """
-    segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
-    order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "parts")
-    flat = turns.select("conv_id", segment, "turn", "role", "parts")
+    order = Window.partitionBy(*_SEGMENT, "overflow").orderBy(*_ORDER)
+    flat = _in_segments(turns, turns_per_segment)
     # Numbering comes first, so that only the input crosses the shuffle and not what is rendered.
     flat = flat.withColumn("place", F.row_number().over(order))
     flat = flat.withColumn("pieces", _pieces(tokens))
@@ -156,15 +161,15 @@ def format_conversations(
 
     located = _located(F.col("start") + F.length("opening"), F.col("role").eqNullSafe(trained_role))
     in_order = F.sort_array(F.collect_list(F.struct("place", "text", located.alias("pieces"))))
-    segments = flat.groupBy("conv_id", "segment").agg(in_order.alias("turns"))
+    segments = flat.groupBy(*_SEGMENT, "overflow").agg(in_order.alias("turns"))
 
     pieces = F.flatten("turns.pieces")
     trained = F.filter(pieces, lambda piece: piece["trained"] & (piece["type"] == TEXT))
     attached = F.filter(pieces, lambda piece: piece["type"] != TEXT)
     spans = F.transform(trained, lambda piece: piece.dropFields("type", "uri", "tokens", "trained"))
     return segments.select(
-        "conv_id",
-        "segment",
+        *_SEGMENT,
+        "overflow",
         F.array_join("turns.text", "").alias("formatted"),
         spans.alias("loss_spans"),
         F.transform(attached, lambda piece: piece.dropFields("trained")).alias("attachments"),
@@ -172,6 +177,24 @@ def format_conversations(
     )
 
 
+def _in_segments(turns: DataFrame, most: int) -> DataFrame:
+    """Add ``segment`` and ``overflow``, so that at ``most`` turns of a conversation share both.
+
+    Counting reads no text, and only the turns of a segment that runs over need to be ranked.
+    """
+    flat = turns.select("conv_id", F.floor(F.col("turn") / most).alias("segment"), *_ORDER)
+    flat = flat.withColumn("overflow", F.lit(0).cast("long"))
+    crowded = stage(flat.groupBy(_SEGMENT).count().where(F.col("count") > most), "crowded-segments")
+    if crowded.isEmpty():
+        return flat
+    # A number lets the copies of a row lie in several ranges. Once written, no retry changes it.
+    tied = join_group(flat, crowded, _SEGMENT, "semi")
+    tied = stage(tied.withColumn("copy", F.monotonically_increasing_id()), "tied-turns")
+    ranked = number_rows(tied, _SEGMENT, [*_ORDER, "copy"])
+    ranked = ranked.withColumn("overflow", F.floor((F.col("row_no") - 1) / most))
+    return join_group(flat, crowded, _SEGMENT, "anti").union(ranked.select(flat.columns))
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 

@@ -184,6 +184,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     )
     read_back = F.struct(
         "segment",
+        "overflow",
         F.array_join(lines, "").alias("lines"),
         chat.text_under(formatted, F.col("loss_spans")).alias("trained"),
     )

@@ -1,6 +1,7 @@
 """The conversations here are made up for the tests."""
 
 import re
+from itertools import chain
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -109,6 +110,36 @@ def test_an_endless_conversation_is_formatted_in_bounded_segments(spark):
     assert found == dict(expected_digests(rows.collect()))
 
 
+def test_repeated_and_null_turn_numbers_cannot_crowd_a_row(spark, like_a_cluster):
+    in_order = {
+        None: [(None, "again")] * 25 + [(0, "numbered")],
+        1: [(0, "again")] * 30 + [(1, f"{number:02}") for number in range(21)] + [(10, "end")],
+        2: [(number, "calm") for number in range(10)],
+    }
+    rows = [
+        (conv_id, turn, "assistant", [say(text)])
+        for conv_id, spoken in in_order.items()
+        for turn, text in reversed(spoken)
+    ]
+    formatted = format_conversations(turns(spark, rows), turns_per_segment=10)
+    found = {conv_id: [] for conv_id in in_order}
+    for row in formatted.orderBy("segment", "overflow").collect():
+        found[row.conv_id].append([row.formatted[start:end] for start, end in row.loss_spans])
+    sizes = {conv_id: list(map(len, parts)) for conv_id, parts in found.items()}
+    assert sizes == {None: [10, 10, 5, 1], 1: [10, 10, 10, 10, 10, 1, 1], 2: [10]}
+    for conv_id, spoken in in_order.items():
+        assert list(chain(*found[conv_id])) == [text for _, text in spoken]
+
+
+def test_digests_keep_the_order_of_a_segment_that_runs_over(spark):
+    # Role "a" sorts before "a\t", but its line "a\n" after "a\t\n".
+    rows = spark.range(600).selectExpr(
+        "1 AS conv_id", "0 AS turn", "if(id < 300, 'a', 'a\t') AS role", "lpad(id, 3, '0') AS text"
+    )
+    found = by_id(queries.chat_digests(rows).drop("formatted_chars"))
+    assert found == dict(expected_digests(rows.collect()))
+
+
 def test_sample_conversations_without_python(spark, small_dir):
     digests = queries.chat_digests(read_table(spark, small_dir, "conversations"))
     assert plan_of(digests).count("Exchange") == 1
