@@ -33,7 +33,7 @@ def percent_encoded(text):
     return "".join(f"%{byte:02X}" for byte in text.encode())
 
 
-def plainly_written(text):
+def plainly_written(text, whole=False):
     """Each pattern's matches without a length, and then those that are long enough."""
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     found = [
@@ -41,7 +41,7 @@ def plainly_written(text):
         *(("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *(("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]
-    spans = ((kind, *match.span(match.lastindex or 0)) for kind, match in found)
+    spans = ((kind, *match.span(0 if whole else match.lastindex or 0)) for kind, match in found)
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -195,9 +195,20 @@ def test_the_query_on_sample_documents(spark, medium_dir):
     found = by_id(queries.secret_findings(spark, medium_dir))
     assert any(row[-1] for row in found.values())
     for row in table_rows(medium_dir):
-        spans = plainly_written(row["text"])
+        spans = plainly_written(row["text"], whole=True)
         names = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         *summary, all_spans = found[row["doc_id"]]
         assert summary == [*counts, sha256(",".join(names))]
         assert set(names) <= set(all_spans.split(","))
+
+
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    text = f"🙂 API_KEY = '{'0f' * 12}' token=short {KEY}"
+    docs = with_ids(spark, [(1, text), (2, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:37,hex:13:37,access:51:71"
+    assert sorted(queries.secret_findings(spark, str(tmp_path)).collect()) == [
+        (1, 1, 1, 1, sha256(spans), spans),
+        (2, 0, 0, 0, sha256(""), ""),
+    ]
