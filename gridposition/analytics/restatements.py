@@ -7,6 +7,7 @@ from gridposition.functions.quantities import differs, total
 from gridposition.functions.times import midnight
 from gridposition.market import CAPACITY, COMMITMENTS
 from gridposition.operators.groups import number_rows, with_neighbour
+from gridposition.operators.hour_rows import CELLS, total_of_hours
 from gridposition.operators.normalize import placed, truncate_to_day
 from gridposition.operators.position import (
     PLANT_DAY,
@@ -17,7 +18,7 @@ from gridposition.operators.position import (
 )
 from gridposition.operators.repair import repair_readings
 from gridposition.operators.report import REPORT_COLUMNS
-from gridposition.operators.revisions import SLOT, latest_values
+from gridposition.operators.revisions import SLOT, UNIT, latest_hours
 from gridposition.sources.workbooks import Workbooks
 
 
@@ -27,16 +28,23 @@ def latest_revision_position(capacity: DataFrame, commitments: DataFrame) -> Dat
     The report counts every resend and revision again. The difference between ``net_kwh`` and
     ``plain_net_kwh`` is what those ``superseded_rows`` add.
     """
-    slots = latest_values(
+    latest = latest_hours(
         both_feeds(capacity, commitments),
-        [*SLOT, "feed"],
-        "kwh",
-        total("kwh").alias("all_kwh"),
-        (F.count("*") - 1).alias("superseded_rows"),
+        [*UNIT, "feed"],
+        all_kwh=total("kwh"),
+        all_rows=F.count("*"),
+    )
+    kept_rows = sum(F.isnotnull(cell).cast("int") for cell in CELLS)
+    unit_days = latest.withColumns(
+        {
+            "ts": F.col("start"),
+            "kwh": total_of_hours(),
+            "superseded_rows": F.col("all_rows") - kept_rows,
+        }
     )
     signed = F.when(F.col("feed") == CAPACITY, F.col("all_kwh")).otherwise(-F.col("all_kwh"))
     balances = (
-        truncate_to_day(slots)
+        truncate_to_day(unit_days)
         .groupBy(PLANT_DAY)
         .agg(
             feed_kwh(CAPACITY).alias("capacity_kwh"),

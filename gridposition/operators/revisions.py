@@ -5,8 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridposition.functions.times import time_literal
+from gridposition.operators.hour_rows import CELLS, pack_hours
+
 # What identifies a reading. A null unit is a unit like any other.
 SLOT = ["plant", "unit", "ts"]
+UNIT = ["plant", "unit"]
+
+# Stands in for an unknown arrival, which counts as earlier than any other.
+_LONG_AGO = "-290000-01-01"
 
 
 def latest_values(rows: DataFrame, keys: Sequence[str], value: str, *measures: Column) -> DataFrame:
@@ -22,6 +29,21 @@ def latest_values(rows: DataFrame, keys: Sequence[str], value: str, *measures: C
     )
 
 
+def latest_hours(readings: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
+    """The ``latest_values`` of placed readings per ``keys`` and time, as hour rows.
+
+    Nearly every reading is the only one of its time, so grouping by time would sort and shuffle
+    them all. ``sums`` are aggregates that add up, taken over kept and superseded readings alike.
+    """
+    arrival = F.coalesce("received_at", time_literal(_LONG_AGO))
+    latest = (f"max_by({cell}, arrival) FILTER (WHERE {cell} IS NOT NULL) {cell}" for cell in CELLS)
+    return (
+        pack_hours(readings.withColumn("arrival", arrival), [*keys, "arrival"], **sums)
+        .groupBy(*keys, "start")
+        .agg(*map(F.expr, latest), *(F.sum(name).alias(name) for name in sums))
+    )
+
+
 def merge_values(stored: DataFrame, new: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Upsert ``new`` into ``stored``, both unique on ``keys``; a new null replaces a value too.
 
