@@ -7,7 +7,7 @@ from gridposition.functions.quantities import differs, total
 from gridposition.functions.times import midnight
 from gridposition.market import CAPACITY, COMMITMENTS
 from gridposition.operators.groups import number_rows, with_neighbour
-from gridposition.operators.hour_rows import CELLS, total_of_hours
+from gridposition.operators.hour_rows import CELLS, pack_hours, total_of_hours, unpack_hours
 from gridposition.operators.normalize import placed, truncate_to_day
 from gridposition.operators.position import (
     PLANT_DAY,
@@ -136,23 +136,31 @@ def commitment_history(commitments: DataFrame) -> DataFrame:
 
     With it, any past report can be explained by what was known at the time. Resending the current
     value opens no version. Rows that came together are settled by their highest value before they
-    are shuffled, so a window holds only the distinct arrivals of one unit's hour.
+    are shuffled. A day's hours are shuffled and sorted as one row, so a window holds only the
+    distinct arrivals of one unit's day.
     """
-    slot = Window.partitionBy(SLOT).orderBy("received_at")
-    is_first = F.row_number().over(slot) == 1
-    return (
-        placed(commitments)
-        .groupBy(*SLOT, "received_at")
-        .agg(F.max("kwh").alias("kwh"))
-        .withColumn("opens", is_first | ~F.col("kwh").eqNullSafe(F.lag("kwh").over(slot)))
-        .where("opens")
-        .select(
-            *SLOT,
-            F.row_number().over(slot).alias("version_no"),
-            "kwh",
-            F.col("received_at").alias("valid_from"),
-            F.lead("received_at").over(slot).alias("valid_to"),
-        )
+    day = Window.partitionBy(*UNIT, "start")
+    earlier = day.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    later = day.orderBy(F.desc("received_at")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def changed(cell: str) -> Column:
+        return F.nullif(F.col(cell), F.last(cell, ignorenulls=True).over(earlier))
+
+    def next_change(cell: str) -> Column:
+        return F.min(F.when(F.isnotnull(cell), F.col("received_at"))).over(later)
+
+    arrivals = pack_hours(placed(commitments), [*UNIT, "received_at"])
+    versions = unpack_hours(
+        arrivals.withColumns({cell: changed(cell) for cell in CELLS}),
+        earlier_versions=[F.count(cell).over(earlier) for cell in CELLS],
+        valid_to=[next_change(cell) for cell in CELLS],
+    )
+    return versions.select(
+        *SLOT,
+        (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
+        "kwh",
+        F.col("received_at").alias("valid_from"),
+        "valid_to",
     )
 
 
