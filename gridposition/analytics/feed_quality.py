@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridposition.functions.quantities import total
 from gridposition.market import CAPACITY, COMMITMENTS
 from gridposition.operators.calendar import by_day, with_day_number
-from gridposition.operators.groups import join_group
+from gridposition.operators.groups import deal, join_group
 from gridposition.operators.medians import exact_medians, median_brackets
 from gridposition.operators.position import PLANT_DAY, both_feeds, daily_balances, stack_feeds
 from gridposition.operators.repair import clean_code, likely_date, years_off
@@ -28,9 +28,7 @@ def feed_quality_by_day(capacity: DataFrame, commitments: DataFrame) -> DataFram
         "late_rows": F.col("trade_date") < arrival_date,
     }
     return (
-        stack_feeds(capacity=capacity, commitments=commitments)
-        .groupBy("feed", "plant", "unit", "time_text", "trade_date", "kwh", "received_at")
-        .agg(F.count("*").alias("copies"))
+        stack_feeds(capacity=_count_copies(capacity), commitments=_count_copies(commitments))
         .groupBy("feed", arrival_date.alias("arrival_date"))
         .agg(
             F.sum("copies").alias("row_count"),
@@ -40,6 +38,17 @@ def feed_quality_by_day(capacity: DataFrame, commitments: DataFrame) -> DataFram
     )
 
 
+def _count_copies(readings: DataFrame) -> DataFrame:
+    """The distinct readings, each with its number of ``copies``.
+
+    Few rows repeat, so counting before the shuffle saves little. Rows that came together for one
+    unit's day differ in a few bytes, and compress far better side by side than scattered.
+    """
+    together = ["plant", "unit", "trade_date", "received_at"]
+    rows = deal(readings.select(*together, "kwh", "time_text"), together)
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+
+
 def unmatched_plant_days(capacity: DataFrame, commitments: DataFrame) -> DataFrame:
     """Plant-days that only one feed knows, with the rows and kWh of the feed that does.
 

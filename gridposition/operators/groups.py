@@ -15,6 +15,9 @@ from gridposition.storage.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+# So many narrow rows can be grouped and sorted in a few hundred megabytes.
+ROWS_PER_TASK = 1 << 20
+
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process.
@@ -25,6 +28,17 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= 2 * cores else rows.repartition(cores, key)
 
 
+def deal(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """Shuffle many small groups to enough tasks that each has about ``ROWS_PER_TASK`` at most.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that readings take.
+    Grouping by these and further keys needs no other shuffle. Without a ``row_count``, the rows
+    are counted first.
+    """
+    tasks = (rows.count() if row_count is None else row_count) // ROWS_PER_TASK + 1
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def join_group(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
