@@ -12,6 +12,7 @@ _TIME_TEXT = r"\A\d{4}-\d\d-\d\d(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _SLASHED_TIME = r"\A\d\d/\d\d/\d{4} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _TIME_WITH_MILLIS = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}\z"
 _FIRST_YEAR = "0001"
+_LAST_MONTH = "12"
 
 # Day zero of the two spreadsheet date systems.
 _EPOCH_1900 = date(1899, 12, 30)
@@ -29,23 +30,25 @@ def parse_time(text: Column) -> Column:
     """
     is_usual = (
         (F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss"))
-        & (F.instr(text, "-") == len("yyyy-"))
         & (F.instr(text, ":") == len("yyyy-MM-dd HH:"))
         & text.endswith(":00")
     )
-    is_exact = (is_usual | text.rlike(_TIME_TEXT)) & (text >= _FIRST_YEAR)
+    has_year_first = F.instr(text, "-") == len("yyyy-")
+    is_exact = has_year_first & (is_usual | text.rlike(_TIME_TEXT)) & (text >= _FIRST_YEAR)
     return F.when(is_exact, text.try_cast("timestamp_ntz"))
 
 
 def _parse_slashed(text: Column, month_at: int, day_at: int) -> Column:
     year, month, day = text.substr(7, 4), text.substr(month_at, 2), text.substr(day_at, 2)
     in_iso_order = F.concat_ws("-", year, month, F.concat(day, text.substr(11, 9)))
-    is_exact = text.rlike(_SLASHED_TIME) & (year >= _FIRST_YEAR)
+    # A cast that fails costs an exception, and in the wrong order most days are no month.
+    is_exact = (month <= _LAST_MONTH) & text.rlike(_SLASHED_TIME) & (year >= _FIRST_YEAR)
     return F.when(is_exact, in_iso_order.try_cast("timestamp_ntz"))
 
 
 def _parse_with_millis(text: Column) -> Column:
-    is_exact = text.rlike(_TIME_WITH_MILLIS) & (text >= _FIRST_YEAR)
+    has_length = F.octet_length(text) == len("yyyy-MM-ddTHH:mm:ss.SSS")
+    is_exact = has_length & text.rlike(_TIME_WITH_MILLIS) & (text >= _FIRST_YEAR)
     return F.when(is_exact, text.try_cast("timestamp_ntz"))
 
 
