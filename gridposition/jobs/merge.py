@@ -6,9 +6,10 @@ A merge is a single commit, so one that was stopped has changed nothing and can
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridposition.operators.hour_rows import unpack_hours
 from gridposition.operators.normalize import placed, truncate_to_day
-from gridposition.operators.revisions import SLOT, latest_values, merge_values
-from gridposition.storage.scratch import checkpoint
+from gridposition.operators.revisions import SLOT, UNIT, latest_hours, latest_values, merge_values
+from gridposition.storage.scratch import stage
 from gridposition.storage.tables import DailyTable, Table, days_of
 
 _PRICE_KEY = ["ts", "price_variable", "price_version"]
@@ -27,17 +28,18 @@ class CurrentCommitments:
 
     def merge(self, commitments: DataFrame) -> DataFrame:
         """Upsert readings, rewriting only their days; return all rows with ``merge_action``."""
-        new = checkpoint(self._current(commitments))
+        new = stage(self._current(commitments), "new-commitments")
         days = days_of(new)
         untouched = self.table.read_days(set(self.table.days()) - set(days))
-        merged = merge_values(self.table.read_days(days), new, SLOT, "kwh").drop("stored_kwh")
-        self.table.replace_days(truncate_to_day(merged), days)
+        stored = self.table.read_days(days)
+        merged = merge_values(stored, new, [*SLOT, "trade_date"], "kwh", [*UNIT, "trade_date"])
+        self.table.replace_days(merged.select(*SLOT, "kwh", "merge_action", "trade_date"), days)
         kept = untouched.withColumn("merge_action", F.lit("kept"))
         return self.table.read_days(days).unionByName(kept).drop("trade_date")
 
     @staticmethod
     def _current(commitments: DataFrame) -> DataFrame:
-        return truncate_to_day(latest_values(placed(commitments), SLOT, "kwh").drop("received_at"))
+        return truncate_to_day(unpack_hours(latest_hours(placed(commitments), UNIT)))
 
 
 class CurrentPrices:

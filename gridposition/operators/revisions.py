@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.functions.times import time_literal
+from gridposition.operators.groups import deal
 from gridposition.operators.hour_rows import CELLS, pack_hours
 
 # What identifies a reading. A null unit is a unit like any other.
@@ -44,19 +45,24 @@ def latest_hours(readings: DataFrame, keys: Sequence[str], **sums: Column) -> Da
     )
 
 
-def merge_values(stored: DataFrame, new: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def merge_values(
+    stored: DataFrame, new: DataFrame, keys: Sequence[str], value: str, dealt_by: Sequence[str] = ()
+) -> DataFrame:
     """Upsert ``new`` into ``stored``, both unique on ``keys``; a new null replaces a value too.
 
     Returns the keys, the merged value, the value before as ``stored_<value>``, and
     ``merge_action``: inserted, kept, unchanged or updated.
+
+    Args:
+        dealt_by: For large tables, some of the ``keys`` by which to ``deal`` the rows to tasks.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*keys, F.col(value).alias(name), F.lit(True).alias(f"is_{name}"))
 
+    both = side(stored, "old").unionByName(side(new, "new"), allowMissingColumns=True)
     paired = (
-        side(stored, "old")
-        .unionByName(side(new, "new"), allowMissingColumns=True)
+        (deal(both, dealt_by) if dealt_by else both)
         .groupBy(*keys)
         .agg(*(F.max(name).alias(name) for name in ("old", "is_old", "new", "is_new")))
     )
