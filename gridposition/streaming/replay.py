@@ -24,8 +24,12 @@ def replay(job: StreamJob, landing: Landing, batches: int = 3) -> DataFrame:
     period = _period_of_arrival(history.values(), job.arrival_column, batches)
     folder = Folder(job.spark, job.output)
     for name, rows in history.items():
-        periods = spread(rows, job.arrival_column).withColumn("period", period)
-        periods.write.partitionBy("period").parquet(f"{job.output}/history/{name}")
+        # One write partitioned by period would have every task sort all of its rows.
+        for number in range(batches):
+            arrived = rows.where(period == number)
+            if not arrived.isEmpty():
+                path = f"{job.output}/history/{name}/period={number}"
+                spread(arrived, job.arrival_column).write.parquet(path)
         folder.make(f"inbox/{name}")
 
     for number in range(batches):
