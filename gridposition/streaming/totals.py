@@ -9,10 +9,10 @@ from gridposition.functions.quantities import total
 from gridposition.functions.times import midnight
 from gridposition.jobs.fleet_report import FleetReport
 from gridposition.market import CAPACITY, COMMITMENTS, PRICES, SPOT_PRICE, PriceSeries
-from gridposition.operators.groups import join_group
+from gridposition.operators.groups import deal, join_group
 from gridposition.operators.normalize import placed, typed
 from gridposition.operators.position import PLANT_DAY, both_feeds, feed_kwh
-from gridposition.operators.revisions import SLOT, latest_values
+from gridposition.operators.revisions import SLOT, UNIT, latest_values
 from gridposition.sources import schemas
 from gridposition.sources.workbooks import Workbooks, current_versions
 from gridposition.storage.scratch import checkpoint, stage
@@ -125,7 +125,9 @@ class CurrentCapacityStream(StreamJob):
         append_once(self.readings, batch, batch_id)
         touched = stage(batch.select(PLANT_DAY).distinct(), "touched")
         days = days_of(touched)
-        restated = self._totals_of(self.readings.read_days(days).join(touched, PLANT_DAY, "semi"))
+        logged = self.readings.read_days(days)
+        affected = logged.join(touched, PLANT_DAY, "semi")
+        restated = self._totals_of(deal(affected, [*UNIT, "trade_date"], logged.count()))
         kept = self.totals.read_days(days).join(touched, PLANT_DAY, "anti")
         self.totals.replace_days(kept.unionByName(restated), days)
 
