@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from gridposition.functions.quantities import finite
 from gridposition.functions.times import time_of_day
 from gridposition.models.features import median_of
-from gridposition.operators.groups import join_group
+from gridposition.operators.groups import deal, join_group
 from gridposition.operators.normalize import placed, truncate_to_day
 from gridposition.operators.position import PLANT_DAY
 from gridposition.operators.revisions import SLOT
-from gridposition.storage.scratch import checkpoint
+from gridposition.storage.scratch import stage
 
 _UNIT_DAY = ["plant", "unit", "trade_date"]
 _UNIT_CLOCK = ["plant", "unit", "clock"]
@@ -33,10 +33,18 @@ def impute_missing_capacity(capacity: DataFrame, hold_out: Column | None = None)
         hold_out: A condition on ``trade_date`` and ``clock``, the interval since midnight. These
             slots are hidden from the model and estimated too.
     """
-    slots = checkpoint(_slots(capacity, wednesday_noon() if hold_out is None else hold_out))
-    context = checkpoint(_days_to_fill(slots))
-    plant_days = context.groupBy(PLANT_DAY).agg(F.avg("ratio").alias("plant_ratio"))
-    wanted = context.withColumn("hints", _hints()).where("is_wanted")
+    readings = placed(capacity).select(*SLOT, "kwh", time_of_day(F.col("ts")).alias("clock"))
+    row_count = readings.count()
+    hidden = wednesday_noon() if hold_out is None else hold_out
+    slots = _with_ratio(_slots(deal(readings, _UNIT_CLOCK, row_count), hidden))
+    hints = F.when(F.col("is_wanted"), _hints())
+    context = stage(deal(slots, _UNIT_DAY, row_count).withColumn("hints", hints), "slots")
+    plant_days = (
+        context.groupBy(PLANT_DAY)
+        .agg(F.avg("ratio").alias("plant_ratio"), F.some("is_wanted").alias("has_wanted"))
+        .where("has_wanted")
+    )
+    wanted = context.where("is_wanted")
     scale = F.coalesce(median_of(F.sort_array(F.array_compact("hints"))), "plant_ratio", F.lit(1.0))
     return join_group(wanted, plant_days, PLANT_DAY).select(
         *SLOT,
@@ -46,28 +54,28 @@ def impute_missing_capacity(capacity: DataFrame, hold_out: Column | None = None)
     )
 
 
-def _slots(capacity: DataFrame, hold_out: Column) -> DataFrame:
+def _slots(readings: DataFrame, hold_out: Column) -> DataFrame:
     """Each slot's mean ``actual_kwh``, and in ``known_kwh`` what the model may learn from."""
     actual, held_out = F.col("actual_kwh"), F.col("held_out")
     return (
-        truncate_to_day(placed(capacity).groupBy(SLOT).agg(F.avg("kwh").alias("actual_kwh")))
-        .withColumn("clock", time_of_day(F.col("ts")))
+        truncate_to_day(readings.groupBy(*SLOT, "clock").agg(F.avg("kwh").alias("actual_kwh")))
         .withColumn("held_out", actual.isNotNull() & hold_out)
         .withColumn("is_wanted", held_out | actual.isNull())
         .withColumn("known_kwh", F.when(~held_out & (actual >= 0), finite(actual)))
     )
 
 
-def _days_to_fill(slots: DataFrame) -> DataFrame:
-    """All slots of the plant-days that need an estimate, with ``typical`` and their ``ratio``."""
+def _with_ratio(slots: DataFrame) -> DataFrame:
+    """Replace ``known_kwh`` by the unit's ``typical`` value at that time, and its ``ratio``."""
     known = F.col("known_kwh")
     # A unit has one slot per day at each time of day, so the calendar bounds these medians.
-    typical = slots.groupBy(_UNIT_CLOCK).agg(F.median(F.nullif(known, F.lit(0.0))).alias("typical"))
-    wanted_days = slots.where("is_wanted").select(PLANT_DAY).distinct()
-    nearby = join_group(slots, wanted_days, PLANT_DAY, "semi")
-    context = join_group(nearby, typical, _UNIT_CLOCK, "left")
+    typical = F.median(F.nullif(known, F.lit(0.0))).over(Window.partitionBy(_UNIT_CLOCK))
     ratio = known / F.col("typical")
-    return context.withColumn("ratio", F.when(ratio < _SPIKE_RATIO, ratio))
+    return (
+        slots.withColumn("typical", typical)
+        .withColumn("ratio", F.when(ratio < _SPIKE_RATIO, ratio))
+        .drop("known_kwh", "clock")
+    )
 
 
 def _hints() -> Column:
