@@ -28,6 +28,7 @@ from gridposition.transport import json_object
 logger = logging.getLogger(__name__)
 
 _REPLY = f"feed string, {COMMITMENT_RESPONSES.ddl}"
+_TAKEN_REPLY = f"{_REPLY}, ticket string"
 
 
 class ReplyStore:
@@ -139,11 +140,12 @@ def _until_usable(replies: Iterator[Message]) -> Iterator[Message]:
 def _send(service: MarketService, requests: DataFrame) -> DataFrame:
     """The replies of one pass over ``requests``; the requests go out when these are computed."""
     attempts = service.attempts
-    schema = to_arrow_schema(StructType.fromDDL(_REPLY))
+    schema = to_arrow_schema(StructType.fromDDL(_TAKEN_REPLY))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for request in batch.to_pylist():
+            for row in range(len(batch)):
+                (request,) = batch.slice(row, 1).to_pylist()
                 yield pa.RecordBatch.from_pylist(list(_until_usable(attempts(request))), schema)
 
-    return service.prepare(requests).mapInArrow(ask, _REPLY)
+    return service.redeem(service.prepare(requests).mapInArrow(ask, _TAKEN_REPLY)).drop("ticket")

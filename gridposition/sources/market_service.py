@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 from typing import Any, Protocol
 from urllib.parse import urlencode
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridposition.functions.json_text import is_json_object
 from gridposition.market import COMMITMENTS, PRICES, DateRange
 from gridposition.operators.groups import first_rows, join_group
 from gridposition.operators.position import stack_feeds
@@ -55,6 +56,9 @@ class MarketService(Protocol):
     def attempts(self, request: Message) -> Iterator[Message]:
         """Send the request once for every reply that is taken. Runs inside tasks."""
 
+    def redeem(self, replies: DataFrame) -> DataFrame:
+        """Put in the body of each reply that ``attempts`` gave with a ``ticket`` for it."""
+
 
 @dataclass(frozen=True)
 class HttpMarket:
@@ -109,6 +113,9 @@ class HttpMarket:
                 "body": body,
             }
 
+    def redeem(self, replies: DataFrame) -> DataFrame:
+        return replies
+
     def _address(self, dataset: Dataset, window: DateRange) -> str:
         query = {
             dataset.start_parameter: window.start,
@@ -123,15 +130,24 @@ class RecordedMarket:
 
     A pass hands each request its next ``max_attempts`` replies, so no task has to hold a long
     log. Further passes play the rest.
+
+    Python would hold several copies of a body, so one of over ``max_inline_bytes`` is played as a
+    ticket, with a stub that is just as well or badly formed. The body itself stays in the JVM and
+    joins its reply before that is checked and stored.
     """
 
     max_passes = None
 
     def __init__(
-        self, commitment_replies: DataFrame, price_replies: DataFrame, max_attempts: int = 10
+        self,
+        commitment_replies: DataFrame,
+        price_replies: DataFrame,
+        max_attempts: int = 10,
+        max_inline_bytes: int = 1 << 20,
     ) -> None:
         self._log = stack_feeds(commitments=commitment_replies, prices=price_replies)
         self._max_attempts = max_attempts
+        self._is_long = F.octet_length("body") > max_inline_bytes
 
     def requests(
         self, spark: SparkSession, datasets: Sequence[Dataset], period: DateRange
@@ -143,9 +159,16 @@ class RecordedMarket:
         unplayed = join_group(self._log, requests, REQUEST).where(
             F.col("last_reply").isNull() | (reply_order() > F.col("last_reply"))
         )
-        script = F.collect_list(F.struct("place", *self._log.columns))
+        stub = F.when(is_json_object(F.col("body")), "{}").otherwise("{")
+        shortened = unplayed.withColumns(
+            {
+                "ticket": F.when(self._is_long, _ticket()),
+                "body": F.when(self._is_long, stub).otherwise(F.col("body")),
+            }
+        )
+        script = F.collect_list(F.struct("place", *self._log.columns, "ticket"))
         return (
-            first_rows(unplayed, REQUEST, [reply_order()], self._max_attempts)
+            first_rows(shortened, REQUEST, [reply_order()], self._max_attempts)
             .groupBy(REQUEST)
             .agg(F.sort_array(script).alias("script"))
         )
@@ -153,3 +176,18 @@ class RecordedMarket:
     @staticmethod
     def attempts(request: Message) -> Iterator[Message]:
         return iter(request["script"])
+
+    def redeem(self, replies: DataFrame) -> DataFrame:
+        key = [*REQUEST, "ticket"]
+        held = (
+            self._log.where(self._is_long)
+            .select(*REQUEST, _ticket().alias("ticket"), F.col("body").alias("long_body"))
+            .dropDuplicates(key)
+        )
+        # Bodies compress so well that Spark would take them to be small enough to broadcast.
+        joined = replies.join(held.hint("merge"), key, "left")
+        return joined.withColumn("body", F.coalesce("long_body", "body")).select(replies.columns)
+
+
+def _ticket() -> Column:
+    return F.sha2("body", 256)

@@ -178,3 +178,23 @@ def test_ingestion_sets_unusable_replies_aside_with_the_reason(spark, log, tmp_p
         Table(spark, f"{tmp_path}/set_aside").read().select("response_id", "fault"),
         [(3, "bad_status"), (4, "malformed_body"), (5, "empty_body"), (6, "empty_body")],
     )
+
+
+def test_long_recorded_bodies_are_stored_unchanged_without_entering_python(spark, tmp_path):
+    # The bodies are made up, and the first one is cut off on purpose.
+    body = '{"filler": "' + "é" * (1 << 20) + '"}'
+    replies = [reply(1, 1, body[:-1]), reply(2, 1, body), reply(3, 1, body), reply(4, 2, "{ }")]
+    log = frame(spark, COMMITMENT_RESPONSES, replies)
+
+    def short_attempts(request):
+        assert all(len(played["body"]) < 100 for played in request["script"])
+        return iter(request["script"])
+
+    market, store = RecordedMarket(log, log.limit(0)), ReplyStore(spark, str(tmp_path))
+    market.attempts = short_attempts
+    store.fetch(market, DateRange(july(9), july(9)))
+    assert sorted(store.table.read().select("response_id", "fault", "body").collect()) == [
+        (1, "malformed_body", body[:-1]),
+        (2, None, body),
+        (4, None, "{ }"),
+    ]
