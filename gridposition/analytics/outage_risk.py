@@ -6,8 +6,8 @@ spread over many tasks, whose partial sums are then added.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
-from itertools import batched, groupby
+from functools import partial
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -30,6 +30,12 @@ _TRADER_DAY = ["trader_id", "trade_date"]
 _POSITION = [*_TRADER_DAY, "net_kwh", "unit_count", "expected_loss_kwh"]
 # A loss that equals the net may differ from it by the rounding of two sums.
 _ROUNDING_KWH = 1e-6
+# A unit's outages are drawn once for this many days, whose losses are then held together.
+_PERIOD_DAYS = 32
+# A larger portfolio is summed in parts of this many Arrow batches.
+_BATCHES_AT_ONCE = 32
+# With so few units, most scenarios repeat one another.
+_FEW_UNITS = 16
 _SIMULATED = pa.schema(
     {
         "trader_id": pa.int64(),
@@ -97,12 +103,14 @@ def _unit_days(capacity: DataFrame) -> DataFrame:
 
 def _simulate(exposed: DataFrame, confidence: float) -> DataFrame:
     """Each range of rows finishes the trader-days it holds whole, and passes on those it cuts."""
-    add_up, schema = partial(_add_up, confidence=confidence), from_arrow_schema(_SIMULATED)
-    order = [*_TRADER_DAY, "seed"]
-    ranges = exposed.repartitionByRange(*order).sortWithinPartitions(order)
-    summed = stage(ranges.mapInArrow(add_up, schema), "losses")
+    schema = from_arrow_schema(_SIMULATED)
+    order = ["trader_id", "period", "seed"]
+    periods = exposed.withColumn("period", F.floor(F.unix_date("trade_date") / _PERIOD_DAYS))
+    ranges = periods.drop("plant").repartitionByRange(*order).sortWithinPartitions(order)
+    summed = stage(ranges.mapInArrow(partial(_add_units, confidence=confidence), schema), "losses")
     cut = summed.where(F.isnotnull("losses")).repartition(*_TRADER_DAY)
-    joined = cut.sortWithinPartitions(_TRADER_DAY).mapInArrow(add_up, schema)
+    add_parts = partial(_add_parts, confidence=confidence)
+    joined = cut.sortWithinPartitions(_TRADER_DAY).mapInArrow(add_parts, schema)
     return summed.where(F.isnull("losses")).union(joined).drop("units", "losses")
 
 
@@ -112,32 +120,99 @@ def _outages(seed: int, rate: float) -> np.ndarray:
     return draw.choice(SCENARIOS, draw.binomial(SCENARIOS, rate), replace=False, shuffle=False)
 
 
-def _add_up(batches: Iterable[pa.RecordBatch], confidence: float) -> Iterator[pa.RecordBatch]:
-    """Sum the losses of each trader-day's rows, which are single units or partial sums."""
-    outages = lru_cache(256)(_outages)
-
-    def summed(rows: Iterator[dict]) -> dict:
-        losses, units = np.zeros(SCENARIOS), 0
-        for row in rows:
-            units += row.get("units", 1)
-            if "losses" in row:
-                losses += np.frombuffer(row["losses"])
-            elif row["rate"]:
-                losses[outages(row["seed"], row["rate"])] += row["kwh"]
-        position = {name: row[name] for name in _POSITION}
-        if units < row["unit_count"]:
-            return position | {"units": units, "losses": losses.tobytes()}
-        rank = min(int(confidence * SCENARIOS), SCENARIOS - 1)
-        deficits = np.count_nonzero(losses > row["net_kwh"] + _ROUNDING_KWH)
-        return position | {
-            "deficit_probability": deficits / SCENARIOS,
-            "firm_net_kwh": row["net_kwh"] - _ranked(losses, rank),
-        }
+def _add_units(batches: Iterable[pa.RecordBatch], confidence: float) -> Iterator[pa.RecordBatch]:
+    """Sum the losses of each trader-day's units, one trader and period at a time."""
+    periods = (
+        pa.Table.from_batches(some)
+        for _, pieces in groupby(_pieces(batches), itemgetter(0))
+        for some in batched(map(itemgetter(1), pieces), _BATCHES_AT_ONCE)
+    )
+    return _as_batches(day for period in periods for day in _simulate_period(period, confidence))
+
+
+def _add_parts(batches: Iterable[pa.RecordBatch], confidence: float) -> Iterator[pa.RecordBatch]:
+    """Finish each trader-day from its partial sums."""
+
+    def summed(parts: Iterator[dict]) -> dict:
+        losses = np.zeros(SCENARIOS)
+        for part in parts:
+            losses += np.frombuffer(part["losses"])
+        return _judge({name: part[name] for name in _POSITION}, losses, None, confidence)
 
     rows = (row for batch in batches for row in batch.to_pylist())
-    results = (summed(group) for _, group in groupby(rows, itemgetter(*_TRADER_DAY)))
-    for some in batched(results, 1000):
-        yield pa.RecordBatch.from_pylist(list(some), _SIMULATED)
+    return _as_batches(summed(parts) for _, parts in groupby(rows, itemgetter(*_TRADER_DAY)))
+
+
+def _as_batches(results: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(list(some), _SIMULATED) for some in batched(results, 200))
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Cut batches wherever the trader or the period changes; each piece comes with its key."""
+    for batch in filter(len, batches):
+        trader = batch["trader_id"]
+        parts = trader.is_null(), trader.fill_null(0), batch["period"]
+        keys = np.column_stack([part.to_numpy(zero_copy_only=False) for part in parts])
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+            yield keys[start].tolist(), batch[start:end]
+
+
+def _simulate_period(rows: pa.Table, confidence: float) -> Iterator[dict]:
+    """For each day of one trader's ``rows``: its result, or its partial sum if units are absent."""
+    day_rows, day_of = _distinct(rows["trade_date"])
+    unit_rows, unit_of = _distinct(rows["seed"])
+    kwh = np.zeros((len(unit_rows), len(day_rows)))
+    np.add.at(kwh, (unit_of, day_of), rows["kwh"].to_numpy())
+    positions = rows.select(_POSITION).take(day_rows).to_pylist()
+    present = np.bincount(day_of).tolist()
+
+    seeds, rates = (rows[name].to_numpy()[unit_rows].tolist() for name in ("seed", "rate"))
+    outages, copies = map(_outages, seeds, rates), None
+    if len(seeds) <= _FEW_UNITS and present == [day["unit_count"] for day in positions]:
+        outages, copies = _merge_scenarios(list(outages))
+    losses = np.zeros((SCENARIOS if copies is None else len(copies), len(positions)))
+    for scenarios, daily_kwh in zip(outages, kwh, strict=True):
+        losses[scenarios] += daily_kwh
+
+    for position, units, lost in zip(positions, present, losses.T.copy(), strict=True):
+        if units < position["unit_count"]:
+            yield position | {"units": units, "losses": lost.tobytes()}
+        else:
+            yield _judge(position, lost, copies, confidence)
+
+
+def _distinct(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct value, in order of value, and each row's number among them."""
+    return np.unique(values.to_numpy(), return_index=True, return_inverse=True)[1:]
+
+
+def _merge_scenarios(outages: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each unit's outages among the distinct scenarios, and how often each of those was drawn."""
+    units_out = np.zeros(SCENARIOS, np.intp)
+    for unit, scenarios in enumerate(outages):
+        units_out[scenarios] |= 1 << unit
+    copies = np.bincount(units_out)
+    drawn = np.flatnonzero(copies)
+    return [np.flatnonzero(drawn & (1 << unit)) for unit in range(len(outages))], copies[drawn]
+
+
+def _judge(
+    position: dict, losses: np.ndarray, copies: np.ndarray | None, confidence: float
+) -> dict:
+    """Add a trader-day's risk, from a loss for each scenario or for so many ``copies`` of one."""
+    rank = min(int(confidence * SCENARIOS), SCENARIOS - 1)
+    is_deficit = losses > position["net_kwh"] + _ROUNDING_KWH
+    if copies is None:
+        deficits, loss = np.count_nonzero(is_deficit), _ranked(losses, rank)
+    else:
+        order = losses.argsort()
+        deficits = copies @ is_deficit
+        loss = losses[order[copies[order].cumsum().searchsorted(rank, "right")]]
+    return position | {
+        "deficit_probability": int(deficits) / SCENARIOS,
+        "firm_net_kwh": position["net_kwh"] - float(loss),
+    }
 
 
 def _ranked(losses: np.ndarray, rank: int) -> float:
