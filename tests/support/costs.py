@@ -16,7 +16,7 @@ def hourly_readings(spark: SparkSession) -> DataFrame:
     return typed(
         spark.range(READINGS, numPartitions=2).select(
             F.format_string("P%d", F.floor(F.col("id") / (DAYS * 24))).alias("plant"),
-            F.lit("U1").alias("unit"),
+            F.format_string("U%d", F.floor(F.col("id") / (DAYS * 24)) % 3).alias("unit"),
             (time_literal("2024-07-01") + hours).cast("string").alias("time_text"),
             (F.col("id") % 97 * 100).cast("double").alias("kwh"),
             midnight((time_literal("2024-06-30") + hours).cast("date")).alias("received_at"),
