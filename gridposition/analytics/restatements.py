@@ -28,20 +28,19 @@ def latest_revision_position(capacity: DataFrame, commitments: DataFrame) -> Dat
     The report counts every resend and revision again. The difference between ``net_kwh`` and
     ``plain_net_kwh`` is what those ``superseded_rows`` add.
     """
-    latest = latest_hours(
-        both_feeds(capacity, commitments),
-        [*UNIT, "feed"],
-        all_kwh=total("kwh"),
-        all_rows=F.count("*"),
-    )
     kept_rows = sum(F.isnotnull(cell).cast("int") for cell in CELLS)
-    unit_days = latest.withColumns(
-        {
-            "ts": F.col("start"),
-            "kwh": total_of_hours(),
-            "superseded_rows": F.col("all_rows") - kept_rows,
-        }
-    )
+
+    def resolved(feed: DataFrame) -> DataFrame:
+        return latest_hours(feed, UNIT, all_kwh=total("kwh"), all_rows=F.count("*")).select(
+            "plant",
+            F.col("start").alias("ts"),
+            total_of_hours().alias("kwh"),
+            "all_kwh",
+            (F.col("all_rows") - kept_rows).alias("superseded_rows"),
+        )
+
+    # Each feed is resolved in tasks of its own, so that none holds the hour rows of both.
+    unit_days = both_feeds(resolved(capacity), resolved(commitments))
     signed = F.when(F.col("feed") == CAPACITY, F.col("all_kwh")).otherwise(-F.col("all_kwh"))
     balances = (
         truncate_to_day(unit_days)

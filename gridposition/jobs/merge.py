@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridposition.operators.hour_rows import unpack_hours
-from gridposition.operators.normalize import placed, truncate_to_day
+from gridposition.operators.normalize import truncate_to_day
 from gridposition.operators.revisions import SLOT, UNIT, latest_hours, latest_values, merge_values
 from gridposition.storage.scratch import stage
 from gridposition.storage.tables import DailyTable, Table, days_of
@@ -28,7 +28,9 @@ class CurrentCommitments:
 
     def merge(self, commitments: DataFrame) -> DataFrame:
         """Upsert readings, rewriting only their days; return all rows with ``merge_action``."""
-        new = stage(self._current(commitments), "new-commitments")
+        # Readings are counted before they are resolved, and replies should be decoded only once.
+        arrived = stage(commitments.select(*SLOT, "kwh", "received_at"), "arrived-commitments")
+        new = stage(self._current(arrived), "new-commitments")
         days = days_of(new)
         untouched = self.table.read_days(set(self.table.days()) - set(days))
         stored = self.table.read_days(days)
@@ -39,7 +41,7 @@ class CurrentCommitments:
 
     @staticmethod
     def _current(commitments: DataFrame) -> DataFrame:
-        return truncate_to_day(unpack_hours(latest_hours(placed(commitments), UNIT)))
+        return truncate_to_day(unpack_hours(latest_hours(commitments, UNIT)))
 
 
 class CurrentPrices:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridposition.functions.times import midnight, time_of_day
+from gridposition.operators.normalize import with_time
 
 # Space, tab and no-break space.
 _PADDING = " \t\N{NO-BREAK SPACE}"
@@ -19,7 +20,9 @@ _DAYS_PER_YEAR = 365.25
 def clean_code(code: Column | str) -> Column:
     """A plant code without padding and with a-z in upper case; other letters are left alone."""
     unpadded = F.btrim(code, F.lit(_PADDING))
-    return F.translate(unpadded, string.ascii_lowercase, string.ascii_uppercase)
+    raised = F.translate(unpadded, string.ascii_lowercase, string.ascii_uppercase)
+    # Translating is slow, and a code without lower-case letters does not need it.
+    return F.when(F.upper(unpadded) == unpadded, unpadded).otherwise(raised)
 
 
 def years_off() -> Column:
@@ -35,11 +38,6 @@ def likely_date() -> Column:
 
 def repair_readings(readings: DataFrame) -> DataFrame:
     """Clean each reading's plant code, and move a mistyped year to the likely one."""
-    day = likely_date()
-    return readings.withColumns(
-        {
-            "plant": clean_code("plant"),
-            "trade_date": day,
-            "ts": midnight(day) + time_of_day(F.col("ts")),
-        }
-    )
+    moved = midnight(likely_date()) + time_of_day(F.col("ts"))
+    ts = F.when(years_off() == 0, F.col("ts")).otherwise(moved)
+    return with_time(readings.withColumn("plant", clean_code("plant")), ts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridposition.functions.times import time_literal
 from gridposition.operators.groups import deal
 from gridposition.operators.hour_rows import CELLS, pack_hours
+from gridposition.operators.normalize import placed
 
 # What identifies a reading. A null unit is a unit like any other.
 SLOT = ["plant", "unit", "ts"]
@@ -31,15 +32,19 @@ def latest_values(rows: DataFrame, keys: Sequence[str], value: str, *measures: C
 
 
 def latest_hours(readings: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
-    """The ``latest_values`` of placed readings per ``keys`` and time, as hour rows.
+    """The ``latest_values`` of those readings that are placed, per ``keys`` and time, as hour rows.
 
     Nearly every reading is the only one of its time, so grouping by time would sort and shuffle
     them all. ``sums`` are aggregates that add up, taken over kept and superseded readings alike.
+
+    Choosing among arrivals takes one beside every cell, which doubles a row and seldom merges
+    two. So it happens only after a ``deal``, for which the readings are counted first.
     """
     arrival = F.coalesce("received_at", time_literal(_LONG_AGO))
+    packed = pack_hours(placed(readings).withColumn("arrival", arrival), [*keys, "arrival"], **sums)
     latest = (f"max_by({cell}, arrival) FILTER (WHERE {cell} IS NOT NULL) {cell}" for cell in CELLS)
     return (
-        pack_hours(readings.withColumn("arrival", arrival), [*keys, "arrival"], **sums)
+        deal(packed, [*keys, "start"], readings.count())
         .groupBy(*keys, "start")
         .agg(*map(F.expr, latest), *(F.sum(name).alias(name) for name in sums))
     )

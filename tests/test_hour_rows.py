@@ -4,11 +4,12 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from gridposition.analytics.restatements import latest_revision_position
+from gridposition.operators import groups
 from gridposition.operators.hour_rows import unpack_hours
 from gridposition.operators.revisions import SLOT, UNIT, latest_hours, latest_values
 from tests.support.builders import readings
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.costs import READINGS, hourly_readings, shuffled
+from tests.support.costs import DAYS, PLANTS, READINGS, hourly_readings, shuffled
 
 
 def test_hour_rows_hold_the_latest_value_of_any_time(spark):
@@ -31,3 +32,11 @@ def test_hour_rows_hold_the_latest_value_of_any_time(spark):
 def test_the_latest_position_shuffles_days_and_not_readings(spark):
     feed = hourly_readings(spark)
     assert 0 < shuffled(latest_revision_position(feed, feed)) < READINGS / 2
+
+
+def test_arrivals_are_resolved_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", READINGS // 30)
+    tasks = latest_hours(hourly_readings(spark), UNIT).selectExpr("spark_partition_id() AS task")
+    sizes = [rows for _, rows in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == PLANTS * DAYS
+    assert max(sizes) < PLANTS * DAYS / 12

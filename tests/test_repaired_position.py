@@ -5,3 +5,9 @@ from tests.support.costs import READINGS, hourly_readings, shuffled
 def test_repairing_shuffles_days_and_not_readings(spark):
     feed = hourly_readings(spark)
     assert 0 < shuffled(repaired_position(feed, feed)) < READINGS / 2
+
+
+def test_repairing_shuffles_no_arrival_for_each_hour(spark, like_a_cluster):
+    feed = hourly_readings(spark)
+    # Each kWh travels twice, in 8 bytes; keys and daily sums have to fit in the rest.
+    assert 0 < shuffled(repaired_position(feed, feed), "dataSize") < 2 * READINGS * 28
